@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.text import tokens, with_bigrams
 from fieldlens.operators.joins import stack
+from fieldlens.sources.literals import one_row
 from fieldlens.sources.scratch import materialize
 
 _FEATURES = 2**14
@@ -66,13 +67,10 @@ def confusion(rows: DataFrame, expected: str, chosen: str, labels: Sequence[str]
 
     Where the two labels are equal, the shares are precision and recall.
     """
-    every_pair = (
-        rows.sparkSession.range(0, 1, 1, 1)
-        .select(F.explode(F.lit(list(labels))).alias(expected))
-        .withColumn(chosen, F.explode(F.lit(list(labels))))
-    )
-    judged = rows.where(F.col(expected).isin(*labels)).select(expected, chosen, F.lit(1).alias("n"))
-    counts = stack([judged, every_pair]).groupBy(expected, chosen).agg(F.count("n").alias("n"))
+    each_label = F.explode(F.lit(list(labels)))
+    every_pair = one_row(rows.sparkSession, each_label.alias(expected), each_label.alias(chosen))
+    scored = rows.where(F.col(expected).isin(*labels)).select(expected, chosen, F.lit(1).alias("n"))
+    counts = stack([scored, every_pair]).groupBy(expected, chosen).agg(F.count("n").alias("n"))
     shares = {
         "share_of_chosen": F.try_divide("n", F.sum("n").over(Window.partitionBy(chosen))),
         "share_of_expected": F.try_divide("n", F.sum("n").over(Window.partitionBy(expected))),

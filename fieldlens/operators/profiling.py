@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldlens.functions.measures import total, total_if
 from fieldlens.operators.joins import stack
 from fieldlens.operators.ranking import top_k
+from fieldlens.sources.literals import one_row
 
 # 2^15 registers give a standard error of 0.6%.
 SKETCH_BITS = 15
@@ -18,7 +19,7 @@ SKETCH_BITS = 15
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``tbl`` and ``row_count`` of each table, largest first; an empty table counts 0."""
     spark = next(iter(tables.values())).sparkSession
-    listed = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(tables))).alias("tbl"))
+    listed = one_row(spark, F.explode(F.lit(list(tables))).alias("tbl"))
     marks = [rows.select(F.lit(name).alias("tbl"), F.lit(1).alias("row")) for name, rows in tables.items()]
     counts = stack([listed, *marks]).groupBy("tbl").agg(F.count("row").alias("row_count"))
     return counts.orderBy(F.desc("row_count"), "tbl")
@@ -60,7 +61,7 @@ def exact_profile(rows: DataFrame) -> DataFrame:
         )
         for column, own in rows.dtypes
     ]
-    weightless = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("_weight"))
+    weightless = one_row(rows.sparkSession, F.lit(0).alias("_weight"))
     values = (
         stack([rows.withColumn("_weight", F.lit(1)), weightless])
         .select("_weight", F.inline(F.array(*cells)))

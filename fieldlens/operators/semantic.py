@@ -19,6 +19,7 @@ from fieldlens.errors import ModelError
 from fieldlens.functions.measures import or_zero
 from fieldlens.operators.integrity import link_report
 from fieldlens.operators.joins import broadcast_if_small, lookup, stack
+from fieldlens.sources.literals import one_row
 
 
 @dataclass(frozen=True)
@@ -127,9 +128,8 @@ class Model:
         homes = dict.fromkeys(self.measures[name].table for name in request.measures)
         frames = [self._aggregate(tables, home, request) for home in homes]
         # Spark gives no grand total of no rows, so one that adds nothing is put in.
-        one_row = frames[0].sparkSession.range(0, 1, 1, 1)
         frames += [
-            one_row.select(F.lit(level).alias("level"))
+            one_row(frames[0].sparkSession, F.lit(level).alias("level"))
             for level, subset in enumerate(request.subtotals)
             if not subset
         ]

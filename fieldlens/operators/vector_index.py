@@ -30,21 +30,20 @@ from fieldlens.operators.ranking import best_hits
 from fieldlens.operators.sizing import rows_if_few
 from fieldlens.sources.scratch import materialize
 
-MAX_BROADCAST_QUERIES = 20_000
+# Up to this many queries are broadcast. More meet the vectors in tiles with sides this long.
+TILE = 20_000
 MAX_CELLS = 16_384
 
-# The largest matrix product that a task forms at once, and the largest tile that it holds.
 _QUERIES_PER_PRODUCT = 256
-_ROWS_PER_TILE = 20_000
 _TRIAL_QUERIES = 64
 
 
 def exact_search(
-    vectors: DataFrame, queries: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_QUERIES
+    vectors: DataFrame, queries: DataFrame, k: int, tile: int = TILE
 ) -> DataFrame:
     """The ``k`` vectors with the greatest cosine to each query."""
     everything = vectors.withColumn("cell", F.lit(0))
-    return _search_cells(everything, queries.withColumn("cells", F.lit([0])), k, max_broadcast)
+    return _search_cells(everything, queries.withColumn("cells", F.lit([0])), k, tile)
 
 
 def draw_vectors(vectors: DataFrame, count: int, seed: int) -> list[Row]:
@@ -78,13 +77,13 @@ class VectorIndex:
         return cls(members, centroids, _probes_needed(members, centroids, points, k, recall))
 
     def search(
-        self, queries: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_QUERIES
+        self, queries: DataFrame, k: int, tile: int = TILE
     ) -> DataFrame:
         """The ``k`` best vectors of each query among the cells nearest to it."""
         if not len(self.centroids):
             return exact_search(self.members, queries, k)
         routed = _with_cells(queries, self.centroids, self.n_probes)
-        return _search_cells(self.members, routed, k, max_broadcast)
+        return _search_cells(self.members, routed, k, tile)
 
 
 def _with_cells(rows: DataFrame, centroids: np.ndarray, count: int) -> DataFrame:
@@ -123,10 +122,13 @@ def _probes_needed(
     return math.ceil(np.quantile([place_of_cell[query, cell] for query, cell in found], recall))
 
 
-def _search_cells(members: DataFrame, queries: DataFrame, k: int, max_broadcast: int) -> DataFrame:
+def _search_cells(members: DataFrame, queries: DataFrame, k: int, tile: int) -> DataFrame:
     id_type = dict(queries.dtypes)["query_id"]
-    few = rows_if_few(queries, max_broadcast)
-    hits = _tiles(members, queries, id_type, k) if few is None else _scan(members, few, id_type, k)
+    few = rows_if_few(queries, tile)
+    if few is None:
+        hits = _tiles(members, queries, id_type, k, tile)
+    else:
+        hits = _scan(members, few, id_type, k)
     return best_hits(hits, "query_id", "id", "cosine", k)
 
 
@@ -154,10 +156,10 @@ def _scan(members: DataFrame, queries: Sequence[Row], id_type: str, k: int) -> D
     return hits.withColumn("query_id", F.col("query_id").cast(id_type))
 
 
-def _tiles(members: DataFrame, queries: DataFrame, id_type: str, k: int) -> DataFrame:
+def _tiles(members: DataFrame, queries: DataFrame, id_type: str, k: int, tile: int) -> DataFrame:
     """Meet many queries with the vectors in tiles that are bounded on both sides."""
     probes = materialize(queries.select("query_id", "vector", F.explode("cells").alias("cell")))
-    n_shards = F.ceil(F.count("*") / _ROWS_PER_TILE)
+    n_shards = F.ceil(F.count("*") / tile)
     grid = materialize(
         probes.groupBy("cell")
         .agg(n_shards.alias("n_rows"))

@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.functions.templates import fill
+from fieldlens.functions.text import TOKEN
 from fieldlens.operators.joins import flag_known, lookup
 from fieldlens.operators.overlap import best_overlap
-from fieldlens.operators.phrases import concepts, tags
+from fieldlens.operators.phrases import concepts, mentions, tags
 from fieldlens.operators.semantic import Between, request_json
 from fieldlens.operators.trends import totals_as_of
-from fieldlens.plans.answers.routing import routed_questions
+from fieldlens.plans.answers.routing import routed_questions, with_tool
+from fieldlens.plans.answers.wording import leniently_matched_questions
 from fieldlens.plans.commercial import Commercial
 from fieldlens.plans.notes.reading import matched_notes
 from fieldlens.sources.lake import Lake
@@ -27,7 +29,9 @@ MEASURE_SENTENCES = {
     "copay": "Up to {day} their patients' copay for {subject} came to {copay_total}.",
     "penetration": "Across all products, market penetration in their territory is {penetration}.",
     "reps": "The number of active reps in their territory is {reps}.",
+    "addressable_patients": "The number of addressable patients in their territory is {patients}.",
 }
+BREAKDOWN_CAVEAT = "That is a total for the prescriber on screen, not the breakdown you asked for."
 NOTE_SENTENCES = {
     "relevant": 'Note {note_id} of {note_date} says: "{note_text}"',
     "latest": 'No note on them touches on this. The latest, {note_id} of {note_date}, says: "{note_text}"',
@@ -48,7 +52,8 @@ def answer_questions(
     Writes ``app.answers``, where each answer also has the ``request`` that was run for it.
     """
     answered = ["question_id", "tool", "n_prescriptions", "volume", "note_id"]
-    answers = _answers(Commercial(spark, source_dir)).select(*answered, "hcp_id", "request")
+    data = Commercial(spark, source_dir)
+    answers = _answers(data, routed_questions(data)).select(*answered, "hcp_id", "request")
     return Lake(spark, output_dir)["app.answers"].replace(answers).select(answered)
 
 
@@ -62,10 +67,8 @@ def compose_answer_text(
     why a question was not answered. Writes ``app.replies``.
     """
     data = Commercial(spark, source_dir)
-    answers = materialize(_answers(data))
-    profiles = lookup(data.prescribers, data.territories, "territory_id", row_id="hcp_id").select(
-        "hcp_id", "tier", "territory_id", "region", "market_penetration", "active_reps"
-    )
+    answers = materialize(_answers(data, with_tool(leniently_matched_questions(data))))
+    profiles = lookup(data.prescribers, data.territories, "territory_id", row_id="hcp_id")
     cited = data.notes.join(answers.select("note_id").distinct(), "note_id", "left_semi")
     quotes = data.redactor.redact(cited, "note_id", "note_text")
     rows = lookup(answers, profiles, "hcp_id", row_id="question_id")
@@ -90,8 +93,9 @@ def compose_answer_text(
     return Lake(spark, output_dir)["app.replies"].replace(replies)
 
 
-def _answers(data: Commercial) -> DataFrame:
-    routed = routed_questions(data, data["rep_questions"]).select(
+def _answers(data: Commercial, routed: DataFrame) -> DataFrame:
+    """The routed questions with their figures, their cited note and the request that was run."""
+    routed = routed.select(
         "question_id",
         "hcp_id",
         F.to_date("asked_at").alias("day"),
@@ -99,6 +103,7 @@ def _answers(data: Commercial) -> DataFrame:
         concepts("measure").alias("measures"),
         F.sort_array(concepts("product")).alias("products"),
         tags().alias("terms"),
+        mentions("dimension", "tier", "region").alias("wants_breakdown"),
     )
     questions = materialize(flag_known(routed, data["hcp_master"], "hcp_id", "known", "question_id"))
 
@@ -142,7 +147,8 @@ def _citations(data: Commercial, questions: DataFrame) -> DataFrame:
     """The note that shares most glossary concepts with each question, and among those the newest."""
     group = F.col("hcp_id").alias("group")
     asked_about = questions.select("hcp_id").distinct()
-    notes = matched_notes(data, lookup(data.notes, asked_about, "hcp_id", "left_semi", "note_id"))
+    worded = data.notes.where(F.col("note_text").rlike(TOKEN))
+    notes = matched_notes(data, lookup(worded, asked_about, "hcp_id", "left_semi", "note_id"))
     candidates = notes.select(
         group,
         tags().alias("terms"),
@@ -162,6 +168,7 @@ def _wording() -> dict[str, Column]:
         "subject": F.when(F.size("products") > 0, named).otherwise("all products"),
         "penetration": F.coalesce(F.concat(percent, F.lit("%")), unknown),
         "reps": F.coalesce(F.col("active_reps").cast("string"), unknown),
+        "patients": F.coalesce(F.col("addressable_patients").cast("string"), unknown),
     }
 
 
@@ -177,4 +184,5 @@ def _reply() -> Column:
         .when(F.col("overlap") == 0, fill(NOTE_SENTENCES["latest"]))
         .when(F.col("tool") != "metrics", fill(NOTE_SENTENCES["absent"]))
     )
-    return F.concat_ws(" ", F.concat_ws("", *map(fill, parts)), *figures, note)
+    caveat = F.when(F.col("wants_breakdown") & (F.col("tool") != "notes"), BREAKDOWN_CAVEAT)
+    return F.concat_ws(" ", F.concat_ws("", *map(fill, parts)), *figures, caveat, note)

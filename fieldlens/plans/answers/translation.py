@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.functions.arrays import constant
-from fieldlens.functions.text import tokens
 from fieldlens.operators.joins import lookup, stack
-from fieldlens.operators.phrases import Glossary, concepts
+from fieldlens.operators.phrases import concepts
 from fieldlens.operators.ranking import top_k
 from fieldlens.operators.semantic import Model, Request, request_json
-from fieldlens.operators.sizing import spread
+from fieldlens.plans.answers.wording import leniently_matched_questions
 from fieldlens.plans.commercial import Commercial
 from fieldlens.plans.metrics.model import commercial_model, model_tables
 from fieldlens.sources.scratch import materialize
@@ -31,17 +30,6 @@ MODEL_NAMES = {
     "territory": "territory_id",
 }
 
-# Everyday wording that implies a measure or a dimension without naming one.
-IMPLIED = {
-    ("measure", "volume"): ("how much", "up or down", "trending", "selling", "sales"),
-    ("measure", "addressable_patients"): ("addressable", "market size"),
-    ("dimension", "month"): ("up or down", "trend", "trending", "moved", "over time", "per month"),
-    ("dimension", "quarter"): ("quarterly", "by quarter", "per quarter"),
-    ("dimension", "product"): ("by brand", "per product", "which product", "which brand"),
-    ("dimension", "region"): ("by region", "per region", "which region"),
-    ("dimension", "hcp_id"): ("rank", "top prescribers", "biggest prescribers", "by prescriber"),
-}
-
 FILTERS = ("product", "tier", "region", "hcp_id", "territory_id")
 # A question that uses any other dimension is about more than the prescriber on screen.
 PERSONAL_DIMENSIONS = ("product", "month", "quarter")
@@ -73,11 +61,8 @@ def translate_questions(spark: SparkSession, source_dir: str, top: int = 10) ->
 
 def _requests(data: Commercial, model: Model, top: int) -> DataFrame:
     """One row per question and measure, with its ``dimensions`` and the values of each filter."""
-    glossary = _with_implied_phrases(data["glossary"])
-    questions = spread(data["rep_questions"], "question_id")
-    words = glossary.corrected(tokens("question_text"))
     homes = data.profiles.select("hcp_id", "territory_id")
-    named = glossary.with_matches(questions, "question_id", words).select(
+    named = leniently_matched_questions(data).select(
         "question_id",
         "hcp_id",
         _model_names(concepts("dimension")).alias("dimensions"),
@@ -86,8 +71,8 @@ def _requests(data: Commercial, model: Model, top: int) -> DataFrame:
     )
     located = lookup(named, homes, "hcp_id", row_id="question_id")
 
-    reach = constant({name: model.dimensions_of(name) for name in model.measures}, _LISTS_BY_NAME)
-    reachable = F.try_element_at(reach, F.col("measure"))
+    reach = {name: model.dimensions_of(name) for name in model.measures}
+    reachable = F.try_element_at(constant(reach, "map<string,array<string>>"), F.col("measure"))
     wider = F.concat(F.array_except("dimensions", F.lit(list(PERSONAL_DIMENSIONS))), "tier", "region")
     personal = F.col("hcp_id").isNotNull() & (F.size(wider) == 0)
     # A measure of territories cannot be had per prescriber, so it is given for their territory.
@@ -168,19 +153,6 @@ def _run_on_table(
     return stack([rows.where(~_is_ranking()), leaders]).select("request", "cell", "value")
 
 
-_LISTS_BY_NAME = "map<string,array<string>>"
-
-
-def _with_implied_phrases(glossary: DataFrame) -> Glossary:
-    implied = [
-        {"kind": kind, "phrase": phrase, "concept": concept}
-        for (kind, concept), phrases in IMPLIED.items()
-        for phrase in phrases
-    ]
-    listed = constant(implied, "array<struct<kind:string,phrase:string,concept:string>>")
-    return Glossary(glossary.union(glossary.sparkSession.range(0, 1, 1, 1).select(F.inline(listed))))
-
-
 def _model_names(found: Column) -> Column:
     names = constant(MODEL_NAMES, "map<string,string>")
     return F.array_distinct(F.transform(found, lambda c: F.coalesce(F.try_element_at(names, c), c)))

@@ -112,6 +112,11 @@ class Commercial:
         """All notes, laid out for work on their text."""
         return spread(self["field_notes"], "note_id")
 
+    @cached_property
+    def questions(self) -> DataFrame:
+        """All questions, laid out for work on their text."""
+        return spread(self["rep_questions"], "question_id")
+
     @cached_property
     def usable_notes(self) -> DataFrame:
         """Notes that have text. One without a prescriber can still be searched."""

@@ -17,6 +17,7 @@ from fieldlens.plans.curation.star import write_star
 from fieldlens.plans.quality.scorecards import scorecard
 from fieldlens.plans.search.note_index import index_notes, store_index
 from fieldlens.sources.lake import Lake, Table
+from fieldlens.sources.literals import one_row
 from fieldlens.sources.schemas import CORE_TABLES
 from fieldlens.sources.tables import Sources
 
@@ -95,10 +96,8 @@ def _run_unfinished(stages: Mapping[str, Callable[[], object]], run: str, journa
     finished = journal.mark("finished") if journal.mark("run") == run else []
 
     def record(event: str) -> None:
-        row = journal.location.spark.range(0, 1, 1, 1).select(
-            F.lit(run).alias("run"), F.lit(event).alias("event"), F.now().alias("logged_at")
-        )
-        journal.append(row, run=run, finished=finished)
+        row = one_row(journal.location.spark, F.lit(run), F.lit(event), F.now())
+        journal.append(row.toDF("run", "event", "logged_at"), run=run, finished=finished)
 
     if not finished:
         # Recorded before any table changes, so that no earlier run is mistaken for complete.

@@ -17,6 +17,7 @@ from fieldlens.plans.commercial import AS_OF, Commercial
 from fieldlens.plans.search.meaning import note_vectors
 from fieldlens.plans.segments.features import prescribing_behaviour, product_share, share_names
 from fieldlens.sources.lake import Lake
+from fieldlens.sources.literals import one_row
 from fieldlens.sources.schemas import EMBEDDING_SIZE
 from fieldlens.sources.scratch import materialize
 from fieldlens.sources.tables import Sources
@@ -45,7 +46,8 @@ def segment_prescribers(
 
     assigned = materialize(points.withColumn("segment", nearest_center(centers)))
     grouping = Grouping.of(assigned, "segment", len(features))
-    model = spark.range(0, 1, 1, 1).select(
+    model = one_row(
+        spark,
         constant(products, "array<string>").alias("products"),
         constant(scaling.means, "array<double>").alias("means"),
         constant(scaling.factors, "array<double>").alias("factors"),

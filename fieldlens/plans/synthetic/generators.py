@@ -40,8 +40,8 @@ class Generator:
 
         Their territories run one higher than those of :meth:`territories`, so the last is unknown.
         """
-        draw = self._draws("prescribers")
-        rows = self._numbers(count).select(
+        draw = self.draws("prescribers")
+        rows = self.numbers(count).select(
             HCP_ID.of(F.col("id")).alias("hcp_id"),
             draw.pick("name", words.NAMES).alias("hcp_full_name"),
             fill("hcp{id}@clinic.example").alias("email"),
@@ -56,8 +56,8 @@ class Generator:
 
     def targeting(self, count: int) -> DataFrame:
         """A second source on the same prescribers, with a tier of its own."""
-        draw = self._draws("targeting")
-        return self._numbers(count).select(
+        draw = self.draws("targeting")
+        return self.numbers(count).select(
             HCP_ID.of(F.col("id")).alias("hcp_id"),
             draw.pick("priority", _spellings(words.PRIORITY_SPELLINGS)).alias("priority"),
             draw.pick("tier", list(words.TIER_SPELLINGS)).alias("hcp_tier"),
@@ -68,8 +68,8 @@ class Generator:
 
     def territories(self) -> DataFrame:
         """This quarter's snapshot, with a few penetrations above 1."""
-        draw = self._draws("territories")
-        rows = self._numbers(N_TERRITORIES).select(
+        draw = self.draws("territories")
+        rows = self.numbers(N_TERRITORIES).select(
             TERRITORY_ID.of(F.col("id")).alias("territory_id"),
             draw.pick("region", words.REGIONS).alias("region"),
             draw.integer("patients", 50_000, 400_000).cast("int").alias("addressable_patients"),
@@ -83,8 +83,8 @@ class Generator:
 
     def prescriptions(self, count: int, n_prescribers: int) -> DataFrame:
         """Facts with null and unknown prescribers, product case drift and negative quantities."""
-        draw = self._draws("prescriptions")
-        rows = self._numbers(count).select(
+        draw = self.draws("prescriptions")
+        rows = self.numbers(count).select(
             PRESCRIPTION_ID.of(F.col("id")).alias("prescription_id"),
             HCP_ID.of(draw.integer("prescriber", 0, max(n_prescribers - 1, 0))).alias("hcp_id"),
             draw.pick("product", _spellings(words.PRODUCT_SPELLINGS)).alias("product"),
@@ -105,10 +105,10 @@ class Generator:
 
         ``prescribers`` has one row for each ``number`` from 0 to ``n_prescribers`` - 1.
         """
-        draw = self._draws("notes")
+        draw = self.draws("notes")
         people = prescribers.select("number", "hcp_id", "hcp_full_name", "specialty")
         # Notes lose their prescriber only after the join, so that its keys stay uniform.
-        visits = self._numbers(count).withColumn(
+        visits = self.numbers(count).withColumn(
             "number", draw.integer("prescriber", 0, max(n_prescribers - 1, 0))
         )
         visits = inject(
@@ -127,9 +127,11 @@ class Generator:
             "patients": draw.integer("patients", 3, 40),
             "weeks": draw.integer("weeks", 2, 12),
         }
-        slots = (words.OPENERS, words.THEMES.values(), words.DETAILS, words.ACTIONS.values())
+        themes = [theme.sentence for theme in words.THEMES]
+        actions = [action.sentence for action in words.ACTIONS]
+        slots = (words.OPENERS, themes, words.DETAILS, actions)
         sentences = [
-            fill_one_of(list(choices), draw.integer(f"sentence {i}", 0, len(choices) - 1))
+            fill_one_of(choices, draw.integer(f"sentence {i}", 0, len(choices) - 1))
             for i, choices in enumerate(slots)
         ]
         rows = visits.withColumns(facts).select(
@@ -143,10 +145,11 @@ class Generator:
         )
         return _spoiled(rows, draw, Defect("textless", "note_text", 0.02))
 
-    def _draws(self, table: str) -> Draws:
+    def draws(self, table: str) -> Draws:
+        """The draws for the rows of :meth:`numbers` in one table."""
         return Draws(self.seed, table, F.col("id"))
 
-    def _numbers(self, count: int) -> DataFrame:
+    def numbers(self, count: int) -> DataFrame:
         """The numbers below ``count``, in enough tasks to use the cluster and to bound each file."""
         fewest_rows, most_rows = _ROWS_PER_TASK
         busy_cores = min(self.spark.sparkContext.defaultParallelism, count // fewest_rows)

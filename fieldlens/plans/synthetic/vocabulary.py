@@ -1,5 +1,18 @@
 """The values that generated tables are drawn from. People, brands and towns are invented."""
 
+from __future__ import annotations
+
+from typing import NamedTuple
+
+
+class Remark(NamedTuple):
+    """A sentence on a ``concept``, and the ``phrase`` in it by which the glossary knows it."""
+
+    concept: str
+    phrase: str
+    sentence: str
+
+
 # Labels as the source systems write them, with their drifting spellings.
 SPECIALTIES = (
     "Endocrinology",
@@ -87,22 +100,22 @@ OPENERS = (
     "Back with {name} for the second time since {quarter} began.",
     "Caught up with {name} after the {specialty} conference.",
 )
-THEMES = {
-    "initiation": "We talked about which patients to put on {product} first.",
-    "device_usability": "Older hands struggle with the {product} injector.",
-    "comparative_data": "Will not decide without a direct comparison with {competitor}.",
-    "competitive_pressure": "The rival team behind {competitor} gets most new patients here.",
-    "switching": "Is unsure how to dose a changeover from {competitor} to {product}.",
-    "side_effects": "Several people felt nausea while stepping up {product}.",
-    "formulary": "The formulary board has still not listed {product}.",
-    "prior_authorisation": "Each {product} start needs an authorisation form, and that puts them off.",
-    "stockout": "A shortage of {product} has left the pharmacy empty-handed.",
-    "cardiovascular_outcomes": "Was persuaded by the heart outcomes shown for {product}.",
-    "paediatric_safety": "Wonders how long children may safely stay on {product}.",
-    "adherence": "Skipped doses are undoing the benefit of {product}.",
-    "real_world_evidence": "Would trust registry results on {product} more than trials.",
-    "reimbursement": "Without a subsidy few can afford {product}.",
-}
+THEMES = (
+    Remark("initiation", "getting started", "We talked about getting started on {product}."),
+    Remark("device_usability", "injector", "Older hands struggle with the {product} injector."),
+    Remark("comparative_data", "comparison", "Is waiting for a comparison with {competitor}."),
+    Remark("competitive_pressure", "rival", "Our rival {competitor} gets most new starts here."),
+    Remark("switching", "changeover", "Is wary of a changeover from {competitor} to {product}."),
+    Remark("side_effects", "nausea", "Several people felt nausea while stepping up {product}."),
+    Remark("formulary", "formulary", "The formulary board has still not listed {product}."),
+    Remark("prior_authorisation", "pre approval", "Each {product} start waits for pre-approval."),
+    Remark("stockout", "shortage", "A shortage of {product} has left the pharmacy empty-handed."),
+    Remark("cardiovascular_outcomes", "cardiac", "Likes {product} for those with cardiac risk."),
+    Remark("paediatric_safety", "children", "Wonders how long children may stay on {product}."),
+    Remark("adherence", "skipped doses", "Skipped doses are undoing the benefit of {product}."),
+    Remark("real_world_evidence", "registry", "Would trust a registry on {product} over trials."),
+    Remark("reimbursement", "subsidy", "Without a subsidy few can afford {product}."),
+)
 DETAILS = (
     "Can think of {patients} patients who might suit it.",
     "Treats {patients} patients, most of them for {weeks} weeks by now.",
@@ -115,17 +128,80 @@ DETAILS = (
     "Practices around {city} send {patients} patients a month.",
     "Our {quarter} goal here depends on deliveries.",
 )
-ACTIONS = {
-    "demonstration": "I will bring a practice device.",
-    "data_pack": "I owe them the trial summaries.",
-    "recontact": "Agreed that I ring again later in the year.",
-    "webinar": "Signed them up for the online seminar.",
-    "payer_escalation": "Handing this to our payer desk.",
-    "speaker_programme": "Could be asked to give a talk.",
-    "medical_affairs": "A medical adviser should take it from here.",
-    "no_action": "Nothing owed on either side.",
-    "nurse_training": "We set a date to coach the nurses.",
-    "follow_up": "Next visit in {weeks} weeks.",
-    "economic_data": "They need cost figures for their region.",
-    "patient_support": "Left leaflets about the helpline.",
+ACTIONS = (
+    Remark("demonstration", "practice device", "I will bring a practice device."),
+    Remark("data_pack", "trial summaries", "I owe them the trial summaries."),
+    Remark("recontact", "ring again", "Agreed that I ring again later in the year."),
+    Remark("webinar", "online seminar", "Signed them up for the online seminar."),
+    Remark("payer_escalation", "payer desk", "Handing this to our payer desk."),
+    Remark("speaker_programme", "give a talk", "Could be asked to give a talk."),
+    Remark("medical_affairs", "medical adviser", "A medical adviser should take it from here."),
+    Remark("no_action", "nothing owed", "Nothing owed on either side."),
+    Remark("nurse_training", "coach the nurses", "We set a date to coach the nurses."),
+    Remark("follow_up", "next visit", "Next visit in {weeks} weeks."),
+    Remark("economic_data", "cost figures", "They need cost figures for their region."),
+    Remark("patient_support", "helpline", "Left leaflets about the helpline."),
+)
+
+# Questions that a rep might ask, each with the tool that answers it.
+QUESTIONS = {
+    "What is their {product} volume?": "metrics",
+    "How many prescriptions so far, and what copay?": "metrics",
+    "Show {product} units by month for top tier accounts in {region}.": "metrics",
+    "How high is our penetration around here?": "metrics",
+    "What have colleagues noted about {topic}?": "notes",
+    "Did {topic} ever come up with {product}?": "notes",
+    "Give me the {product} volume and any feedback on {topic}.": "both",
+    "Where can I charge the car?": "none",
+}
+
+# Glossary phrases for the words of questions, by kind and concept.
+QUESTION_PHRASES = {
+    "measure": {
+        "volume": ("volume", "units"),
+        "prescriptions": ("prescriptions",),
+        "copay": ("copay",),
+        "penetration": ("penetration",),
+        "reps": ("headcount",),
+    },
+    "dimension": {
+        name: (f"by {name}",)
+        for name in ("product", "tier", "specialty", "country", "territory", "month")
+    },
+    "tier": {"Tier 1": ("tier 1", "top tier"), "Tier 2": ("tier 2",), "Tier 3": ("tier 3",)},
+    "cue": {"notes": ("notes", "noted", "feedback")},
 }
+
+
+def aliases() -> list[tuple[str, str, str]]:
+    """``kind``, ``spelling`` and ``canonical`` of every generated label."""
+    kinds = {
+        "country": COUNTRY_SPELLINGS,
+        "tier": TIER_SPELLINGS,
+        "priority": PRIORITY_SPELLINGS,
+        "product": PRODUCT_SPELLINGS,
+    }
+    return sorted(
+        {
+            (kind, spelling.lower(), canonical)
+            for kind, labels in kinds.items()
+            for canonical, spellings in labels.items()
+            for spelling in spellings
+        }
+    )
+
+
+def glossary() -> list[tuple[str, str, str]]:
+    """``kind``, ``phrase`` and ``concept`` of everything that generated texts talk about."""
+    named = {
+        "product": {*PRODUCT_SPELLINGS, *DISCUSSED_PRODUCTS},
+        "competitor": COMPETITORS,
+        "city": CITIES,
+        "region": REGIONS,
+    }
+    rows = [(kind, name.lower(), name) for kind, names in named.items() for name in names]
+    for kind, remarks in (("theme", THEMES), ("action", ACTIONS)):
+        rows += [(kind, remark.phrase, remark.concept) for remark in remarks]
+    for kind, concepts in QUESTION_PHRASES.items():
+        rows += [(kind, phrase, name) for name, phrases in concepts.items() for phrase in phrases]
+    return sorted(rows)

@@ -15,12 +15,12 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlens.errors import StorageError
 from fieldlens.session import side_by_side
 from fieldlens.sources.files import Location
+from fieldlens.sources.literals import no_rows
 from fieldlens.sources.scratch import fresh_folder
 
 LAYERS = ("raw", "analytics", "quarantine", "app")
@@ -56,7 +56,7 @@ class Table:
         version = version or self._current()
         spark, schema = self.location.spark, StructType.fromJson(version.schema)
         if not version.folders:
-            return empty_frame(spark, schema)
+            return no_rows(spark, schema)
         reader = spark.read.schema(schema).option("basePath", self.location.path)
         paths = [(self.location / folder).path for folder in version.folders]
         return reader.parquet(*paths).select(schema.names)
@@ -152,10 +152,5 @@ class Lake:
         return {name: self[name].publish(version) for name, version in staged.items()}
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that Spark knows to be empty."""
-    return spark.range(0).select([F.lit(None).cast(c.dataType).alias(c.name) for c in schema])
-
-
 def _partition(folder: str) -> str:
     return folder.partition("/")[2]

@@ -10,7 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fieldlens.sources.lake import Lake, Table, empty_frame
+from fieldlens.sources.lake import Lake, Table
+from fieldlens.sources.literals import no_rows
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -42,7 +43,7 @@ def run_stream(
     finally:
         query.stop()
     if not lake[result].exists():
-        handle(empty_frame(lake.spark, stream.schema), _NO_BATCH)
+        handle(no_rows(lake.spark, stream.schema), _NO_BATCH)
 
 
 def holds_batch(table: Table, batch: int) -> bool:

@@ -4,12 +4,15 @@ import math
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fieldlens.plans.commercial import AS_OF
+from fieldlens.sources.lake import Table
 from fieldlens.sources.schemas import SCHEMAS
 from fieldlens.sql import statement_of, with_shared_views
 
@@ -95,6 +98,37 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def unit_vectors(source_dir, table):
+    """The usable embeddings of a table by its first column, scaled to length 1."""
+    vectors = {}
+    for row in query(source_dir, f"FROM {table} WHERE len(embedding) = 32"):
+        vector = np.array(row["embedding"], dtype=float)
+        if np.isfinite(vector).all() and vector.any():
+            vectors[next(iter(row.values()))] = vector / np.linalg.norm(vector)
+    return vectors
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stop_before_publishing(table, after=0):
+    """Crash a job once it has written, but not published, a version of ``layer/table``.
+
+    The first ``after`` versions of that table are let through.
+    """
+    publish, allowed = Table.publish, iter(range(after))
+
+    def crashing(self, version):
+        if self.location.path.endswith(f"/{table}") and next(allowed, None) is None:
+            raise Stopped(table)
+        return publish(self, version)
+
+    with mock.patch.object(Table, "publish", crashing):
+        yield
+
+
 @contextmanager
 def session_settings(spark, settings):
     previous = {name: spark.conf.get(name, None) for name in settings}
