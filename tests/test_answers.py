@@ -9,11 +9,13 @@ from decimal import Decimal
 import pytest
 import regex
 
+from fieldlens.functions.text import tokens
 from fieldlens.operators.classification import classify_texts
 from fieldlens.operators.semantic import Request
 from fieldlens.plans import answers, metrics, search
 from fieldlens.plans.answers.briefs import stored_briefs
 from fieldlens.plans.answers.routing import TOOLS, load_router
+from fieldlens.plans.commercial import Commercial
 from fieldlens.sources.lake import Lake
 from tests.awkward import ALIASES, GLOSSARY
 from tests.support import (
@@ -154,12 +156,22 @@ def test_replies_state_the_figures_and_quote_or_refuse(spark, story_dir):
 @pytest.mark.parametrize("source", ["medium_dir", "awkward_dir", "empty_dir"])
 def test_every_question_gets_one_reply_that_names_nobody(spark, request, source):
     folder = request.getfixturevalue(source)
-    replies = dict(tuples(answers.compose_answer_text(spark, folder), "question_id", "answer_text"))
-    answered = answers.answer_questions(spark, folder).collect()
-    assert sorted(replies) == sorted(answer.question_id for answer in answered)
-    for answer in answered:
-        text = replies[answer.question_id]
-        assert (answer.note_id or "") in text and not regex.search(r"Dr\. \p{Lu}|\w@\w", text)
+    replies = {row.question_id: row for row in answers.compose_answer_text(spark, folder).collect()}
+    questions = {row["question_id"]: row for row in query(folder, "FROM rep_questions")}
+    notes = {row["note_id"]: row for row in query(folder, "FROM redacted_notes")}
+    assert replies.keys() == questions.keys()
+    for number, reply in replies.items():
+        assert not regex.search(r"Dr\. \p{Lu}|\w@\w", reply.answer_text)
+        if reply.note_id:
+            assert notes[reply.note_id]["redacted_text"] in reply.answer_text
+            assert notes[reply.note_id]["hcp_id"] == questions[number]["hcp_id"]
+
+    # Replies read through typos. Where there is none, they cite the note of the bulk answer.
+    data, words = Commercial(spark, folder), tokens("question_text")
+    spelled_right = data.questions.where(data.glossary.corrected(words) == words)
+    cited = answers.answer_questions(spark, folder).join(spelled_right, "question_id", "left_semi")
+    for number, note in tuples(cited.dropna(subset="note_id"), "question_id", "note_id"):
+        assert replies[number].note_id == note
 
 
 def test_questions_become_requests_and_tables(spark, story_dir):
