@@ -19,6 +19,7 @@ from fieldlens.operators.semantic import Request
 from fieldlens.plans.synthetic.demo import write_demo_sources
 from fieldlens.session import build_session
 from fieldlens.sources.lake import Lake
+from fieldlens.sources.scratch import scratch_scope
 
 # How a parameter is read from the command line, by its annotation. Others need the Python API.
 OPTION_TYPES = {
@@ -39,7 +40,15 @@ def show_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
     return Lake(spark, output_dir)[table].read()
 
 
-COMMANDS = {**JOBS, "write_demo_sources": write_demo_sources, "show_table": show_table}
+def compact_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """Rewrite a stored table into few files, and list the folders that it no longer needs."""
+    stored = Lake(spark, output_dir)[table]
+    stored.compact()
+    return spark.createDataFrame(zip(stored.superseded()), "superseded_folder string")
+
+
+TOOLS = (write_demo_sources, show_table, compact_table)
+COMMANDS = JOBS | {tool.__name__: tool for tool in TOOLS}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -63,11 +72,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("fieldlens").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        result = COMMANDS[command](spark, **arguments)
-        if save:
-            result.write.parquet(save)
-            result = spark.read.parquet(save)
-        result.show(show, truncate=100)
+        with scratch_scope(spark):
+            result = COMMANDS[command](spark, **arguments)
+            if save:
+                result.write.parquet(save)
+                result = spark.read.parquet(save)
+            result.show(show, truncate=100)
     except (FieldlensError, AnalysisException, ValueError) as error:
         print(f"fieldlens {command}: {error}", file=sys.stderr)
         return 1

@@ -13,8 +13,29 @@ MASK = "***"
 # ended. Saying so changes no match and keeps the scan linear on very long runs without an "@".
 EMAIL = r"(?:(?<![A-Za-z0-9._+-])|\G)[A-Za-z0-9._+-]++@[A-Za-z0-9.-]*[A-Za-z0-9]"
 TITLED_NAME = r"Dr\.(?: \p{Lu}[\p{L}-]*){1,2}"
-DETECTORS = {"email": EMAIL, "name": TITLED_NAME}
-IDENTIFIER = "|".join(DETECTORS.values())
+IDENTIFIER = f"{EMAIL}|{TITLED_NAME}"
+
+
+def hide_identifiers(text: Column) -> Column:
+    """Replace every email and titled name. Only a text with an "@" needs the slower pattern."""
+    both = F.regexp_replace(text, IDENTIFIER, MASK)
+    return F.when(text.contains("@"), both).otherwise(F.regexp_replace(text, TITLED_NAME, MASK))
+
+
+def count_identifiers(text: Column) -> Column:
+    """How many replacements :func:`hide_identifiers` makes."""
+    both = F.regexp_count(text, F.lit(IDENTIFIER))
+    return F.when(text.contains("@"), both).otherwise(F.regexp_count(text, F.lit(TITLED_NAME)))
+
+
+def has_email(text: Column) -> Column:
+    """Detector for an email address anywhere in the text."""
+    return text.contains("@") & text.rlike(EMAIL)
+
+
+def has_titled_name(text: Column) -> Column:
+    """Detector for "Dr." and a capitalised name anywhere in the text."""
+    return text.contains("Dr.") & text.rlike(TITLED_NAME)
 
 
 def clear(value: Column) -> Column:

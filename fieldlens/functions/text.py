@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.arrays import bind, running_starts
 
-TOKEN = r"[\p{L}\p{Nd}]+"
-TOKEN_OR_GAP = TOKEN + r"|[^\p{L}\p{Nd}]+"
+# Java's name for the Unicode categories L and Nd, which it tests faster than their union.
+TOKEN = r"\p{javaLetterOrDigit}++"
+TOKEN_OR_GAP = TOKEN + r"|\P{javaLetterOrDigit}++"
 SENTENCE_BREAK = r"(?<=[.!?])\s+"
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -14,11 +16,18 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.arrays import bind, constant
 from fieldlens.functions.vectors import mean_vector, squared_distance
-from fieldlens.operators.sizing import rows_if_few, shuffle_width
+from fieldlens.operators.matrices import as_matrix
+from fieldlens.operators.sizing import rows_if_few
 from fieldlens.session import side_by_side
+from fieldlens.sources.scratch import cached
 
 MAX_GROUPS = 10_000
 
+_STARTS = 3
+_STARTING_POINTS = 50_000
+_STARTING_POINTS_PER_TASK = 5_000
+# Centres have settled when moving them would lower the total distance by less than this share.
+_SETTLED = 2e-4
 # Mean distances closer than this are equal but for floating-point noise.
 _NOISE = 1e-18
 
@@ -46,35 +55,38 @@ class Scaling:
         return F.array(*((feature - mean) * factor for feature, mean, factor in scaled))
 
 
-def fit_centers(
-    points: DataFrame, row_id: str, k: int, seed: int, starts: int = 3
-) -> list[list[float]]:
-    """The centres of the best of several k-means runs, sorted; fewer only for fewer points.
+def fit_centers(points: DataFrame, row_id: str, k: int, seed: int) -> list[list[float]]:
+    """``k`` sorted centres that are the means of their points; fewer only for fewer points.
 
-    The points are laid out by id first, so the result does not depend on how they arrived.
+    Starting centres come from a bounded draw of the points, where trying several starts is cheap.
+    Passes over all points then move them until they settle, which takes few from a good start.
     """
-    spark = points.sparkSession
-    features = (
-        points.repartition(shuffle_width(spark), row_id)
-        .sortWithinPartitions(row_id)
-        .select(array_to_vector("point").alias("features"))
-        .persist()
-    )
-    try:
-        if not features.count():
-            return []
-        runs = [KMeans(k=k, seed=seed + run, maxIter=100, tol=1e-2) for run in range(starts)]
-        models = side_by_side(spark, *(partial(run.fit, features) for run in runs))
-    finally:
-        features.unpersist()
-    best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
-    return sorted(_fill_up(points, row_id, np.array(best.clusterCenters()).tolist(), k))
-
-
-def nearest_center(centers: Sequence[Sequence[float]]) -> Column:
-    """The position of the centre nearest to ``point``."""
-    place = bind(_distances(centers), lambda to_each: F.array_position(to_each, F.array_min(to_each)))
-    return (place - 1).cast("int")
+    centers = _starting_centers(points, row_id, k, seed)
+    while centers:
+        assigned = with_nearest_center(points.select("point"), centers, "cluster")
+        found = Grouping.of(assigned, "cluster", len(centers[0]))
+        moves = np.square(np.subtract(found.centers, [centers[i] for i in found.groups])).sum(axis=1)
+        centers = sorted(found.centers)
+        if len(centers) < k and (outlier := _served_worst(points, row_id, centers)):
+            centers.append(outlier)
+        elif np.dot(found.sizes, moves - _SETTLED * np.array(found.spreads) - _NOISE) <= 0:
+            break
+    return centers
+
+
+def with_nearest_center(
+    points: DataFrame, centers: Sequence[Sequence[float]], name: str
+) -> DataFrame:
+    """Add the column ``name``: the position of the centre nearest to each ``point``."""
+    matrix = np.array(centers)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = as_matrix(batch["point"])
+            distances = [np.square(rows - center).sum(axis=1) for center in matrix]
+            yield batch.append_column(name, pa.array(np.argmin(distances, axis=0), pa.int32()))
+
+    return points.mapInArrow(assign, f"{points.schema.toDDL()}, {name} int")
 
 
 @dataclass(frozen=True)
@@ -136,15 +148,23 @@ def _distances(centers: Sequence[Sequence[float]]) -> Column:
     )
 
 
-def _fill_up(points: DataFrame, row_id: str, centers: list, k: int) -> list:
-    """Replace centres that attract no point by the points that are served worst."""
-    while True:
-        used = points.select(nearest_center(centers)).distinct().take(k)
-        centers = [centers[place] for (place,) in sorted(used)]
-        if len(centers) == k:
-            return centers
-        gap = F.array_min(_distances(centers)).alias("gap")
-        worst = points.select("point", gap, row_id).orderBy(F.desc("gap"), row_id).first()
-        if worst.gap <= _NOISE:
-            return centers
-        centers.append(worst.point)
+def _starting_centers(points: DataFrame, row_id: str, k: int, seed: int) -> list[list[float]]:
+    """The best of several k-means runs on points that are drawn and laid out by their id."""
+    spark, count = points.sparkSession, points.count()
+    if not count:
+        return []
+    drawn = F.pmod(F.xxhash64(row_id, F.lit(seed)), F.lit(count)) < _STARTING_POINTS
+    n_tasks = math.ceil(min(count, _STARTING_POINTS) / _STARTING_POINTS_PER_TASK)
+    laid_out = points.where(drawn).repartition(n_tasks, row_id).sortWithinPartitions(row_id)
+    with cached(laid_out.select(array_to_vector("point").alias("features"))) as features:
+        runs = [KMeans(k=k, seed=seed + run, maxIter=30, tol=0.02) for run in range(_STARTS)]
+        models = side_by_side(spark, *(partial(run.fit, features) for run in runs))
+    best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
+    return np.array(best.clusterCenters()).tolist()
+
+
+def _served_worst(points: DataFrame, row_id: str, centers: list) -> list[float] | None:
+    """The point farthest from every centre, unless all points lie on one."""
+    gap = F.array_min(_distances(centers)).alias("gap")
+    worst = points.select("point", gap, row_id).orderBy(F.desc("gap"), row_id).first()
+    return worst.point if worst.gap > _NOISE else None

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,8 @@ from fieldlens.functions.measures import or_zero, total
 from fieldlens.functions.text import term_counts, token_set
 from fieldlens.operators.joins import lookup, stack
 from fieldlens.operators.ranking import best_hits
-from fieldlens.operators.sizing import measured, rows_if_few
+from fieldlens.operators.sizing import measured, rows_if_few, shuffle_width
+from fieldlens.sources.scratch import materialize
 
 # BM25: how fast repeats of a term stop counting, and how much a document's length matters.
 K1 = 1.2
@@ -38,18 +39,26 @@ class KeywordIndex:
     postings: DataFrame
     terms: DataFrame
     corpus: DataFrame
+    vocabulary: Sequence[str] | None = None
 
     @classmethod
-    def of(cls, tokenized: DataFrame, doc_id: str, day: str) -> KeywordIndex:
-        """Index documents by their array column ``terms``. Only the term table needs a shuffle."""
-        sized = tokenized.withColumn("doc_len", F.size("terms")).where(F.col("doc_len") > 0)
-        counted = sized.select(doc_id, day, "doc_len", F.inline(term_counts("terms")))
+    def of(
+        cls, tokenized: DataFrame, doc_id: str, day: str, vocabulary: Sequence[str] | None = None
+    ) -> KeywordIndex:
+        """Index documents by their array column ``terms``. Only the term table needs a shuffle.
+
+        With a ``vocabulary``, other terms count towards lengths but cannot be searched for.
+        """
+        kept = F.filter("terms", lambda term: _is_among(term, vocabulary))
+        columns = {"doc_len": F.size("terms"), "terms": term_counts(kept)}
+        sized = materialize(tokenized.withColumns(columns)).where(F.col("doc_len") > 0)
+        counted = sized.select(doc_id, day, "doc_len", F.inline("terms"))
         terms = counted.groupBy("term").agg(
             F.count("*").alias("df"), F.sum("tf").alias("total_tf"), F.max(day).alias("last_day")
         )
         sizes = sized.select(F.lit(1).alias("n_documents"), F.col("doc_len").alias("n_tokens"))
         postings = counted.select(doc_id, "term", "tf", "doc_len")
-        return cls(doc_id, sized.drop("terms"), postings, terms, add_up_corpus(sizes))
+        return cls(doc_id, sized.drop("terms"), postings, terms, add_up_corpus(sizes), vocabulary)
 
     def search(
         self, queries: DataFrame, query_id: str, text: str, k: int, admits: Column | None = None
@@ -60,9 +69,8 @@ class KeywordIndex:
         applies before the cut to ``k`` and leaves the statistics, and so the scores, unchanged.
         """
         asked = queries.withColumn("term", F.explode(token_set(text))).drop(text)
-        wanted = rows_if_few(asked.select("term").distinct(), _MAX_PUSHED_TERMS)
         # A short list of terms goes into the scans, which skip by the sorted term column.
-        is_wanted = F.lit(True) if wanted is None else F.col("term").isin([r.term for r in wanted])
+        is_wanted = _is_among(F.col("term"), self.vocabulary or query_terms(queries, text))
 
         n_documents = self.corpus.select("n_documents").scalar()
         df, tf = F.col("df"), F.col("tf")
@@ -74,7 +82,8 @@ class KeywordIndex:
 
         # Postings are grouped by document before they meet the queries. The far more numerous
         # query-document pairs are then summed and cut to the top k without another shuffle.
-        postings = self.postings.where(is_wanted).repartition(self.doc_id)
+        width = shuffle_width(queries.sparkSession)
+        postings = self.postings.where(is_wanted).repartition(width, self.doc_id)
         if admits is not None:
             postings = postings.join(self.documents.drop("doc_len"), self.doc_id)
         pairs = lookup(postings, measured(weights), "term", "inner", self.doc_id)
@@ -86,6 +95,12 @@ class KeywordIndex:
         return best_hits(scored, query_id, self.doc_id, "score", k)
 
 
+def query_terms(queries: DataFrame, text: str) -> list[str] | None:
+    """The distinct terms of all queries, or None if they are too many to list."""
+    few = rows_if_few(queries.select(F.explode(token_set(text))).distinct(), _MAX_PUSHED_TERMS)
+    return None if few is None else [term for (term,) in few]
+
+
 def add_up_terms(terms: DataFrame) -> DataFrame:
     """Merge the stacked term tables of disjoint sets of documents."""
     return terms.groupBy("term").agg(
@@ -109,3 +124,7 @@ def fuse_rankings(rankings: Mapping[str, DataFrame], query: str, item: str, k: i
     ranks = listed.groupBy(query, item).agg(*(F.min(name).alias(name) for name in rankings))
     score = sum(or_zero(1 / (FUSION_OFFSET + F.col(name))) for name in rankings)
     return best_hits(ranks.withColumn("fused_score", score), query, item, "fused_score", k)
+
+
+def _is_among(term: Column, vocabulary: Sequence[str] | None) -> Column:
+    return F.lit(True) if vocabulary is None else term.isin(list(vocabulary))

@@ -11,10 +11,15 @@ import pyarrow.compute as pc
 from fieldlens.operators.ranking import SCORE_PLACES
 
 
-def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists as a matrix with rows of length 1."""
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long lists as a matrix of doubles."""
     flat = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
-    return normalized(flat.astype(np.float64).reshape(len(vectors), -1))
+    return flat.astype(np.float64).reshape(len(vectors), -1)
+
+
+def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Like :func:`as_matrix`, with each row scaled to length 1."""
+    return normalized(as_matrix(vectors))
 
 
 def normalized(matrix: np.ndarray) -> np.ndarray:

@@ -130,7 +130,7 @@ def range_violations(rows: DataFrame, bounds: Mapping[str, tuple]) -> DataFrame:
     return per_column(rows, list(bounds), statistics).withColumn("fail_rate", rate)
 
 
-def pattern_rates(rows: DataFrame, detectors: Mapping[str, str]) -> DataFrame:
+def pattern_rates(rows: DataFrame, detectors: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
     """How many values of each string column contain a match of each ``detector``."""
 
     def statistics(column: str) -> dict[str, Column]:
@@ -138,9 +138,9 @@ def pattern_rates(rows: DataFrame, detectors: Mapping[str, str]) -> DataFrame:
             F.struct(
                 F.lit(name).alias("detector"),
                 F.count(column).alias("n_values"),
-                F.count_if(F.col(column).rlike(pattern)).alias("n_matches"),
+                F.count_if(detects(F.col(column))).alias("n_matches"),
             )
-            for name, pattern in detectors.items()
+            for name, detects in detectors.items()
         ]
         return {"hits": F.array(*hits)}
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldlens.functions.arrays import bind
 from fieldlens.functions.measures import or_zero
-from fieldlens.functions.pii import IDENTIFIER, MASK
+from fieldlens.functions.pii import MASK, count_identifiers, hide_identifiers
 from fieldlens.functions.text import TOKEN_OR_GAP, token_set, tokens
 from fieldlens.operators.joins import broadcast_if_small, lookup
 from fieldlens.operators.sizing import fits_broadcast
@@ -23,40 +24,42 @@ class WordsByOwner:
 
     def __init__(self, words: DataFrame, owner: str, max_inline: int = 256):
         self.owner = owner
-        self._words = words.select(owner, "word")
-        self._crowded: DataFrame | None = None
-        if not fits_broadcast(words):
-            self._words = materialize(self._words.distinct())
-            crowded = self._words.groupBy(owner).count().where(F.col("count") > max_inline)
-            if not crowded.isEmpty():
-                self._crowded = materialize(crowded.select(owner))
-
-    def attach(self, rows: DataFrame, row_id: str, text: str, skewed: bool = True) -> DataFrame:
+        self._inline = words.select(owner, "word")
+        self._crowded_owners = self._crowded_words = None
+        if fits_broadcast(words):
+            return
+        self._inline = distinct = materialize(self._inline.distinct())
+        crowded = distinct.groupBy(owner).count().where(F.col("count") > max_inline)
+        crowded = materialize(crowded.select(owner))
+        if not crowded.isEmpty():
+            self._crowded_owners = crowded
+            self._crowded_words = materialize(lookup(distinct, crowded, owner, "left_semi", "word"))
+            self._inline = lookup(distinct, crowded, owner, "left_anti", "word")
+
+    def attach(self, rows: DataFrame, row_id: str, text: Column, skewed: bool = True) -> DataFrame:
         """Add ``own_words``: words of the row's owner, including all that are tokens of its text.
 
         Pass ``skewed=False`` when every owner has few rows, to skip the search for hot owners.
         """
-        words = self._words
-        if self._crowded is not None:
-            words = lookup(words, self._crowded, self.owner, "left_anti", "word")
-        arrays = words.groupBy(self.owner).agg(F.collect_set("word").alias("own_words"))
+        arrays = self._inline.groupBy(self.owner).agg(F.collect_set("word").alias("own_words"))
         if skewed:
             attached = lookup(rows, arrays, self.owner, row_id=row_id)
         else:
             attached = rows.join(broadcast_if_small(arrays), self.owner, "left")
-        if self._crowded is None:
+        if self._crowded_owners is None:
             return attached.withColumn("own_words", F.coalesce("own_words", F.array()))
+        found = materialize(self._found_by_join(rows, row_id, text))
         return (
-            attached.join(self._found_by_join(rows, row_id, text), row_id, "left")
+            attached.join(broadcast_if_small(found), [self.owner, row_id], "left")
             .withColumn("own_words", F.coalesce("own_words", "_found", F.array()))
             .drop("_found")
         )
 
-    def _found_by_join(self, rows: DataFrame, row_id: str, text: str) -> DataFrame:
-        theirs = lookup(rows, self._crowded, self.owner, "left_semi", row_id)
-        used = theirs.select(row_id, self.owner, F.explode(token_set(text)).alias("word"))
-        found = lookup(used, self._words, [self.owner, "word"], "left_semi", row_id)
-        return found.groupBy(row_id).agg(F.collect_set("word").alias("_found"))
+    def _found_by_join(self, rows: DataFrame, row_id: str, text: Column) -> DataFrame:
+        theirs = lookup(rows, self._crowded_owners, self.owner, "left_semi", row_id)
+        used = theirs.select(self.owner, row_id, F.explode(token_set(text)).alias("word"))
+        found = lookup(used, self._crowded_words, [self.owner, "word"], "left_semi", row_id)
+        return found.groupBy(self.owner, row_id).agg(F.collect_set("word").alias("_found"))
 
 
 class Redactor:
@@ -65,31 +68,46 @@ class Redactor:
     ``people`` may hold many rows per ``owner``; the names on all of them count.
     """
 
-    def __init__(self, people: DataFrame, owner: str, name: str, pattern: str = IDENTIFIER):
-        self.pattern = pattern
-        self.names = WordsByOwner(people.select(owner, F.explode(tokens(name)).alias("word")), owner)
+    def __init__(self, people: DataFrame, owner: str, name: str):
+        name_parts = people.select(owner, F.explode(tokens(name)).alias("word"))
+        self.names = WordsByOwner(name_parts, owner)
 
     def redact(self, rows: DataFrame, row_id: str, text: str, skewed: bool = True) -> DataFrame:
         """Redact ``text`` in place; ``n_pattern`` and ``n_known`` count the two kinds of hits."""
-        patterned = F.regexp_replace(text, self.pattern, MASK)
-        # Name tokens become null, which the join below writes as the mask.
+        rest = F.col("_rest")
+        # Name tokens become null, which joining the pieces writes as the mask.
         pieces = F.transform(
-            F.regexp_extract_all(patterned, F.lit(TOKEN_OR_GAP), 0),
+            F.regexp_extract_all(rest, F.lit(TOKEN_OR_GAP), 0),
             lambda piece: F.when(~F.array_contains("own_words", F.lower(piece)), piece),
         )
         result = {
-            text: F.array_join("_pieces", "", MASK),
-            "n_pattern": or_zero(F.regexp_count(text, F.lit(self.pattern))),
+            text: F.coalesce(F.array_join("_pieces", "", MASK), rest),
+            "n_pattern": or_zero(count_identifiers(F.col(text))),
             "n_known": or_zero(F.array_size(F.filter("_pieces", lambda piece: piece.isNull()))),
         }
-        named = self.names.attach(rows, row_id, text, skewed)
-        return named.withColumn("_pieces", pieces).withColumns(result).drop("_pieces", "own_words")
+        return (
+            self._with_names(rows, row_id, text, skewed)
+            .withColumn("_pieces", F.when(_may_hold_own_words(rest), pieces))
+            .withColumns(result)
+            .drop("_rest", "_pieces", "own_words")
+        )
 
     def terms(self, rows: DataFrame, row_id: str, text: str) -> DataFrame:
         """Replace ``text`` by ``terms``, the tokens it would have after :meth:`redact`."""
-        kept = F.filter(
-            tokens(F.regexp_replace(text, self.pattern, MASK)),
-            lambda token: ~F.array_contains("own_words", token),
-        )
-        named = self.names.attach(rows, row_id, text)
-        return named.withColumn("terms", kept).drop(text, "own_words")
+        kept = F.filter(tokens("_rest"), lambda token: ~F.array_contains("own_words", token))
+        named = self._with_names(rows, row_id, text, skewed=True)
+        return named.withColumn("terms", kept).drop(text, "_rest", "own_words")
+
+    def _with_names(self, rows: DataFrame, row_id: str, text: str, skewed: bool) -> DataFrame:
+        # A match can end inside a word, so names are looked for in what the patterns leave.
+        rest = hide_identifiers(F.col(text))
+        return self.names.attach(rows, row_id, rest, skewed).withColumn("_rest", rest)
+
+
+def _may_hold_own_words(text: Column) -> Column:
+    """A quick test that spares most texts from being split, and never misses a token.
+
+    Capital sigma is the one letter that can be lower-cased differently in a text and in a token.
+    """
+    found = bind(F.lower(text), lambda lower: F.exists("own_words", lambda w: lower.contains(w)))
+    return found | text.contains("Σ")

@@ -205,16 +205,18 @@ class Model:
         if len(links) == 1 and not borrowed:
             # One row per key and group goes into the join, however many rows a hot key has.
             (link,) = links
-            kept = [link.key, *counted.values()]
-            kept += [_slot(name) for name in own if name in request.dimensions]
-            sums = [F.sum(value).alias(part) for part, value in parts.items()] or [F.count("*")]
+            grouped = [_slot(name) for name in own if name in request.dimensions]
+            rows = self._select(tables[home], own, request).withColumns(parts)
+            rows = _summed(rows, [link.key, *counted.values(), *grouped], parts)
             parent = broadcast_if_small(self._with_parents(tables, link.parent, needed))
-            rows = self._select(tables[home], own, request).groupBy(*dict.fromkeys(kept)).agg(*sums)
             rows = rows.join(parent, link.key, _join_type(link))
         else:
             rows = self._select(self._with_parents(tables, home, needed), own, request)
             rows = rows.withColumns(parts)
         rows = self._select(rows, [name for name in used if name not in own], request)
+        if len(request.subtotals) > 1 and not counted:
+            # Every row is repeated per subtotal, so they are first reduced to the finest groups.
+            rows = _summed(rows, map(_slot, request.dimensions), parts)
         aggregates = [F.sum(part).alias(part) for part in parts]
         aggregates += [F.count_distinct(column).alias(part) for part, column in counted.items()]
         return _group(rows, request, aggregates)
@@ -289,6 +291,11 @@ def request_json(measures: Column | list[str], filters: Mapping[str, Any], **mor
     return F.to_json(request, {"ignoreNullFields": "true"})
 
 
+def _summed(rows: DataFrame, keys: Iterable[str], parts: Iterable[str]) -> DataFrame:
+    sums = [F.sum(part).alias(part) for part in parts]
+    return rows.groupBy(*dict.fromkeys(keys)).agg(F.count("*"), *sums)
+
+
 def _group(rows: DataFrame, request: Request, aggregates: Sequence[Column]) -> DataFrame:
     slots = {_slot(name): name for name in request.dimensions}
     if not request.subtotals:

@@ -46,8 +46,8 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, row_id: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work; leave a large one be."""
+    """Deal a few small files out to all cores ahead of costly per-row work; leave any more be."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(rows) >= cores * _BYTES_PER_CORE:
+    if input_bytes(rows) >= cores * _BYTES_PER_CORE or len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores, row_id)

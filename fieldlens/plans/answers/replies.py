@@ -132,11 +132,17 @@ def _numbers(data: Commercial, questions: DataFrame) -> DataFrame:
     }
     keys, scope = ["hcp_id", "scope"], F.concat_ws("", F.concat(F.lit("="), "product"))
     probes = questions.withColumn("product", F.explode_outer("products")).withColumn("scope", scope)
-    events = data.with_canonical_product(data.dispensed).withColumns(
-        {
-            "day": F.col("prescription_date"),
-            "scope": F.explode(F.array_distinct(F.array(scope, F.lit("")))),
-        }
+    asked = probes.groupBy("hcp_id").agg(
+        F.collect_set("scope").alias("scopes"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )
+    # Only scopes that were asked for are kept, and all history before the first question is one day.
+    events = (
+        lookup(data.with_canonical_product(data.dispensed), asked, "hcp_id", "inner")
+        .where(F.col("prescription_date") <= F.col("last_day"))
+        .withColumn("day", F.greatest("prescription_date", "first_day"))
+        .withColumn("scope", F.explode(F.array_intersect("scopes", F.array(scope, F.lit("")))))
     )
     totals = totals_as_of(probes, events, keys, "day", sums)
     found = lookup(probes, totals, [*keys, "day"], "inner", "question_id")

@@ -7,7 +7,9 @@ picks its rows by an equi-join on its filter values.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,11 @@ from fieldlens.operators.joins import lookup, stack
 from fieldlens.operators.phrases import concepts
 from fieldlens.operators.ranking import top_k
 from fieldlens.operators.semantic import Model, Request, request_json
+from fieldlens.operators.sizing import fits_broadcast
 from fieldlens.plans.answers.wording import leniently_matched_questions
 from fieldlens.plans.commercial import Commercial
 from fieldlens.plans.metrics.model import commercial_model, model_tables
+from fieldlens.session import side_by_side
 from fieldlens.sources.scratch import materialize
 
 # The model's names for the glossary's concepts, where the two differ.
@@ -108,14 +112,15 @@ def _run(model: Model, tables: Mapping[str, DataFrame], requests: DataFrame, top
     most = len(model.measures) * 2 ** (len(model.dimensions) + len(FILTERS))
     kinds = requests.select("measure", "shape", "filtered").distinct().take(most)
     nothing = requests.limit(0).select("request", F.lit("").alias("cell"), F.lit(0.0).alias("value"))
-    results = [nothing]
-    for home in sorted({model.measures[kind.measure].table for kind in kinds}):
-        own = [kind for kind in kinds if model.measures[kind.measure].table == home]
-        results.append(_run_on_table(model, tables, requests, own, top))
-    return stack(results)
+    # Shapes per prescriber are kept apart, so that the others are subtotals of one small table.
+    families = defaultdict(list)
+    for kind in kinds:
+        families[model.measures[kind.measure].table, "hcp_id" in kind.shape].append(kind)
+    runs = [partial(_run_family, model, tables, requests, own, top) for own in families.values()]
+    return stack([nothing, *side_by_side(requests.sparkSession, *runs)])
 
 
-def _run_on_table(
+def _run_family(
     model: Model, tables: Mapping[str, DataFrame], requests: DataFrame, kinds: Sequence, top: int
 ) -> DataFrame:
     measures = sorted({kind.measure for kind in kinds})
@@ -147,6 +152,8 @@ def _run_on_table(
 
     value = F.coalesce(*(F.when(F.col("measure") == name, F.col(name)) for name in measures))
     cell = F.to_json(F.struct(*(value_if_in("dimensions", name) for name in model.dimensions)))
+    if not fits_broadcast(wanted):
+        cells = materialize(cells)
     rows = lookup(cells, wanted, ["shape", "filtered", "filter"], "inner")
     rows = materialize(rows.select("request", "dimensions", cell.alias("cell"), value.alias("value")))
     leaders = top_k(rows.where(_is_ranking()), ["request"], [F.desc("value"), "cell"], top, "place")

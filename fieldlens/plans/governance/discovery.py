@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.functions.measures import total
-from fieldlens.functions.pii import DETECTORS, EMAIL
+from fieldlens.functions.pii import EMAIL, has_email, has_titled_name
 from fieldlens.functions.text import folded, tokens
 from fieldlens.operators.exposure import documents_per_owner
 from fieldlens.operators.joins import stack, stack_labelled
@@ -16,6 +16,7 @@ from fieldlens.plans.commercial import Commercial
 from fieldlens.sources.schemas import CORE_TABLES
 from fieldlens.sources.tables import Sources
 
+DETECTORS = {"email": has_email, "name": has_titled_name}
 SCANNED_TABLES = (*CORE_TABLES, "hcp_changes", "rep_questions")
 
 
@@ -49,7 +50,7 @@ def _name_leaks(data: Commercial) -> DataFrame:
     family_name = F.try_element_at(tokens("hcp_full_name"), F.lit(-1)).alias("word")
     names = WordsByOwner(data["hcp_master"].select("hcp_id", family_name), "hcp_id")
     return (
-        names.attach(data.notes, "note_id", "note_text")
+        names.attach(data.notes, "note_id", F.col("note_text"))
         .where(F.arrays_overlap("own_words", tokens("note_text")))
         .select("hcp_id", F.lit(1).alias("n_name_notes"), "note_date")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.errors import LeakError
 from fieldlens.functions.measures import total
-from fieldlens.functions.pii import IDENTIFIER, keyed_token
+from fieldlens.functions.pii import has_email, has_titled_name, keyed_token
 from fieldlens.operators.joins import lookup, stack
 from fieldlens.operators.masking import MaskingPolicy
 from fieldlens.operators.profiling import count_rows, text_columns
@@ -92,10 +92,10 @@ def publish_masked_layer(
 
 def refuse_leaks(tables: dict[str, DataFrame]) -> None:
     """Raise :class:`LeakError` if any text in the tables holds an email or a titled name."""
-    leaking = {
-        name: rows.where(F.concat_ws("\n", *text_columns(rows.drop("hcp_token"))).rlike(IDENTIFIER))
-        for name, rows in tables.items()
-    }
+    leaking = {}
+    for name, rows in tables.items():
+        texts = F.concat_ws("\n", *text_columns(rows.drop("hcp_token")))
+        leaking[name] = rows.where(has_email(texts) | has_titled_name(texts))
     counts = count_rows(leaking).take(len(leaking))
     found = [f"{row_count} rows of {name}" for name, row_count in counts if row_count]
     if found:

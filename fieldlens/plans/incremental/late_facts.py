@@ -41,8 +41,8 @@ def retry_quarantined(
     released, waiting = split_by_reasons(materialize(_rechecked(data, lake[_WAITING].read())))
     # A run that stopped between the two writes has released rows that are still in quarantine.
     earlier = lake[_ACCEPTED].read().where(arrived)
-    accepted = lake[_ACCEPTED].append(released.join(earlier, "prescription_id", "left_anti"))
-    quarantined = lake[_WAITING].replace(waiting)
+    lake[_ACCEPTED].append(released.join(earlier, "prescription_id", "left_anti"))
+    accepted, quarantined = lake[_ACCEPTED].read(), lake[_WAITING].replace(waiting)
 
     orphans = stack([accepted.where(arrived), quarantined.where(arrived | _is_orphan())])
     outcome = F.when(~arrived, "still_unknown").otherwise(F.coalesce("reasons", F.lit("released")))

@@ -83,14 +83,14 @@ def declining_cohort_themes(
         )
     )
     listed = data["glossary"].where(F.col("kind") == "theme").select(F.col("concept").alias("theme"))
-    counts = (
+    counts = materialize(
         stack([having, listed])
         .groupBy("theme")
         .agg(F.count_if("is_down").alias("n_down"), F.count_if(~F.col("is_down")).alias("n_other"))
     )
-    all_themes = Window.partitionBy()
+    sizes = counts.where(F.isnull("theme"))
     rates = {
-        f"{group}_rate": F.try_divide(f"n_{group}", F.max(f"n_{group}").over(all_themes))
+        f"{group}_rate": F.try_divide(f"n_{group}", sizes.select(f"n_{group}").scalar())
         for group in ("down", "other")
     }
     lift = F.try_divide("down_rate", "other_rate")

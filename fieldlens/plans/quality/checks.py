@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.functions.dates import month_of
@@ -105,8 +105,8 @@ def check_tier_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("master_tier", "targeting_tier", F.col("tier_conflict").alias("conflict"))
         .agg(F.count("*").alias("n_prescribers"), total("volume").alias("volume"))
     )
-    # The window sees one row per pair of canonical tiers.
-    share = F.col("n_prescribers") / F.sum("n_prescribers").over(Window.partitionBy())
+    in_both = data.of_known_prescribers(data["hcp_targeting"]).agg(F.count("*")).scalar()
+    share = F.col("n_prescribers") / in_both
     return pairs.select(
         "master_tier", "targeting_tier", "n_prescribers", share.alias("share"), "volume", "conflict"
     )

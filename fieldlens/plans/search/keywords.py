@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.operators.joins import lookup
-from fieldlens.operators.keyword_index import KeywordIndex, fuse_rankings
+from fieldlens.operators.keyword_index import KeywordIndex, fuse_rankings, query_terms
 from fieldlens.plans.commercial import Commercial
 from fieldlens.plans.search.meaning import vector_search
 from fieldlens.plans.search.note_index import index_notes, open_index, store_index
@@ -69,7 +69,8 @@ def hybrid_search(
 def _index(spark: SparkSession, data: Commercial, index_dir: str | None) -> KeywordIndex:
     if index_dir:
         return open_index(Lake(spark, index_dir))
-    return index_notes(data["field_notes"], data.redactor)
+    searched = query_terms(data["saved_searches"], "query_text")
+    return index_notes(data["field_notes"], data.redactor, searched)
 
 
 def _passes_filters() -> Column:

@@ -18,6 +18,7 @@ from fieldlens.plans.commercial import Commercial
 from fieldlens.plans.search.note_index import redacted_terms
 from fieldlens.sources.lake import Lake
 from fieldlens.sources.schemas import EMBEDDING_SIZE
+from fieldlens.sources.scratch import materialize
 from fieldlens.sources.tables import Sources
 
 _HIT_COLUMNS = ("search_id", "hit_rank", "note_id", "cosine")
@@ -87,7 +88,8 @@ def write_embeddings(data: Commercial, lake: Lake) -> tuple[DataFrame, DataFrame
 
     The model goes to ``analytics.embedding_model``, so that later texts can be embedded alike.
     """
-    notes = redacted_terms(data["field_notes"], data.redactor).select("note_id", "terms")
+    redacted = redacted_terms(data["field_notes"], data.redactor)
+    notes = materialize(redacted.select("note_id", "terms"))
     searches = data["saved_searches"].select("search_id", tokens("query_text").alias("terms"))
     model = TextEmbedding.fit(notes, EMBEDDING_SIZE)
     stored = lake.replace_all(

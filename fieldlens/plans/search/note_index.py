@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from fieldlens.operators.keyword_index import KeywordIndex
 from fieldlens.operators.redaction import Redactor
 from fieldlens.operators.sizing import spread
 from fieldlens.sources.lake import Lake
-from fieldlens.sources.scratch import materialize
 
 BATCH_INDEX = "analytics.note_index"
 FILTER_ATTRIBUTES = ("hcp_id", "doc_type", "region", "note_date")
@@ -17,14 +18,16 @@ _PARTS = ("documents", "postings", "terms", "corpus")
 
 
 def redacted_terms(notes: DataFrame, redactor: Redactor) -> DataFrame:
-    """Each note's ``terms`` and filter attributes, tokenised once for all later steps."""
+    """Each note's ``terms`` and filter attributes."""
     texts = spread(notes.select("note_id", *FILTER_ATTRIBUTES, "note_text"), "note_id")
-    return materialize(redactor.terms(texts, "note_id", "note_text"))
+    return redactor.terms(texts, "note_id", "note_text")
 
 
-def index_notes(notes: DataFrame, redactor: Redactor) -> KeywordIndex:
-    """An index of these notes that is ready to search or to store."""
-    return KeywordIndex.of(redacted_terms(notes, redactor), "note_id", "note_date")
+def index_notes(
+    notes: DataFrame, redactor: Redactor, vocabulary: Sequence[str] | None = None
+) -> KeywordIndex:
+    """An index of these notes, for all terms or just a ``vocabulary``, to search or to store."""
+    return KeywordIndex.of(redacted_terms(notes, redactor), "note_id", "note_date", vocabulary)
 
 
 def store_index(index: KeywordIndex, lake: Lake) -> KeywordIndex:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.arrays import constant
 from fieldlens.functions.vectors import mean_vector, unit
-from fieldlens.operators.clustering import Grouping, Scaling, fit_centers, nearest_center
+from fieldlens.operators.clustering import Grouping, Scaling, fit_centers, with_nearest_center
 from fieldlens.operators.joins import stack_labelled
 from fieldlens.operators.sizing import spread
 from fieldlens.plans.commercial import AS_OF, Commercial
@@ -41,10 +41,10 @@ def segment_prescribers(
     features = _segment_features(products)
     behaviour = materialize(data.of_known_prescribers(prescribing_behaviour(data, as_of)))
     scaling = Scaling.fit(behaviour, features)
-    points = spread(behaviour, "hcp_id").select("hcp_id", scaling.apply(features).alias("point"))
+    points = behaviour.select("hcp_id", scaling.apply(features).alias("point"))
     centers = fit_centers(points, "hcp_id", k, seed)
 
-    assigned = materialize(points.withColumn("segment", nearest_center(centers)))
+    assigned = materialize(with_nearest_center(points, centers, "segment"))
     grouping = Grouping.of(assigned, "segment", len(features))
     model = one_row(
         spark,
@@ -70,7 +70,7 @@ def assign_segments(data: Commercial, lake: Lake, as_of: date = AS_OF) -> DataFr
     point = Scaling(model.means, model.factors).apply(_segment_features(model.products))
     behaviour = data.of_known_prescribers(prescribing_behaviour(data, as_of))
     points = behaviour.select("hcp_id", point.alias("point"))
-    return points.select("hcp_id", nearest_center(model.centers).alias("segment"))
+    return with_nearest_center(points, model.centers, "segment").drop("point")
 
 
 def evaluate_segments(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -111,8 +111,7 @@ def cluster_note_topics(
     """
     vectors = spread(note_vectors(Sources(spark, source_dir)["note_vectors"]), "id")
     points = materialize(vectors.select("id", unit(F.col("vector")).alias("point")))
-    topic = nearest_center(fit_centers(points, "id", k, seed))
-    assigned = materialize(points.withColumn("topic", topic))
+    assigned = materialize(with_nearest_center(points, fit_centers(points, "id", k, seed), "topic"))
     grouping = Grouping.of(assigned, "topic", EMBEDDING_SIZE)
     topics = assigned.groupBy("topic").agg(
         F.count("*").alias("n_notes"), mean_vector("point", EMBEDDING_SIZE).alias("center")

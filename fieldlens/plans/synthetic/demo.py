@@ -22,6 +22,7 @@ from fieldlens.plans.synthetic.generators import N_TERRITORIES, TERRITORY_ID, Ge
 from fieldlens.plans.synthetic.jobs import N_DUPLICATES, SEED
 from fieldlens.session import side_by_side
 from fieldlens.sources.schemas import EMBEDDING_SIZE, SCHEMAS, ddl
+from fieldlens.sources.scratch import materialize
 
 N_USERS = 400
 N_SEARCHES = 50
@@ -64,7 +65,7 @@ def write_demo_sources(
         label_aliases=spark.createDataFrame(words.aliases(), ddl("label_aliases")).coalesce(1),
         glossary=spark.createDataFrame(words.glossary(), ddl("glossary")).coalesce(1),
     )
-    terms = redacted_terms(data["field_notes"], data.redactor)
+    terms = materialize(redacted_terms(data["field_notes"], data.redactor))
     model = TextEmbedding.fit(terms, EMBEDDING_SIZE)
     write(note_vectors=model.transform(terms), saved_searches=model.transform(_searches(generate)))
     return count_rows({table: data[table] for table in SCHEMAS})

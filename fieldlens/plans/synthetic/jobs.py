@@ -165,4 +165,5 @@ def synthetic_lake(spark: SparkSession, output_dir: str | None = None) -> Lake:
 
 
 def _store_with_duplicates(rows: DataFrame, table: Table, n: int = N_DUPLICATES) -> DataFrame:
-    return table.append(lowest_keyed(table.replace(rows), "hcp_id", n))
+    table.append(lowest_keyed(table.replace(rows), "hcp_id", n))
+    return table.read()

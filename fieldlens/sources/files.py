@@ -37,6 +37,12 @@ class Location:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern, if there is one."""
+        system, path = (self / pattern)._open()
+        in_order = system.globStatus(path)
+        return in_order[-1].getPath().getName() if in_order else None
+
     def fingerprint(self) -> str:
         """A text that changes when the file, or the set of files in the folder, changes."""
         system, path = self._open()
@@ -65,6 +71,11 @@ class Location:
         if system.exists(target) or not system.rename(pending, target):
             raise StorageError(f"another writer has already published {self.path}/{name}")
 
-    def _open(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def _open(self) -> tuple:
+        return hadoop_path(self.spark, self.path)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for ``path``."""
+    parsed = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed

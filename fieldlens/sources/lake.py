@@ -37,7 +37,7 @@ class Version:
 
 
 class Table:
-    """One stored table. The writing methods return the table as it is stored afterwards."""
+    """One stored table. Any ``marks`` given to a write are published together with its rows."""
 
     def __init__(self, location: Location):
         self.location = location
@@ -45,7 +45,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a complete version has been published."""
-        return bool(self._versions.names())
+        return self._latest() > 0
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A progress mark of the current version, such as the last batch that it holds."""
@@ -62,18 +62,35 @@ class Table:
         return reader.parquet(*paths).select(schema.names)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, **marks: Any) -> DataFrame:
-        """Make ``rows`` the whole content."""
-        return self.publish(replace(self.stage(rows, partition_by), marks=marks))
+        """Make ``rows`` the whole content, and return them as stored."""
+        version = replace(self.stage(rows, partition_by), marks=marks)
+        self.publish(version)
+        return self.read(version)
 
-    def append(self, rows: DataFrame, partition_by: str | None = None, **marks: Any) -> DataFrame:
+    def append(self, rows: DataFrame, partition_by: str | None = None, **marks: Any) -> None:
         """Add ``rows``, creating the table if need be."""
-        if not self.exists():
-            return self.replace(rows, partition_by, **marks)
-        return self._extend(rows, marks, replace_partitions=False)
+        if self.exists():
+            self._extend(rows, marks, replace_partitions=False)
+        else:
+            self.replace(rows, partition_by, **marks)
 
-    def replace_partitions(self, rows: DataFrame, **marks: Any) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame, **marks: Any) -> None:
         """Replace the partitions that ``rows`` fall in, leaving the others' files alone."""
-        return self._extend(rows, marks, replace_partitions=True)
+        self._extend(rows, marks, replace_partitions=True)
+
+    def compact(self) -> DataFrame:
+        """Rewrite a table that many appends have left in small files; its marks are kept."""
+        old = self._current()
+        rows = self.read(old) if old.partition_by else self.read(old).hint("rebalance")
+        return self.replace(rows, old.partition_by, **old.marks)
+
+    def superseded(self) -> list[str]:
+        """Folders that the current version does not use.
+
+        They can be deleted once no job is writing the table or reading an older version.
+        """
+        used = {folder.partition("/")[0] for folder in self._current().folders}
+        return [(self.location / name).path for name in self.location.names() if name not in used]
 
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> Version:
         """Write ``rows`` where no reader of the table sees them yet."""
@@ -87,20 +104,20 @@ class Table:
         partitions = [f"{folder}/{name}" for name in target.names()]
         return Version(rows.schema.jsonValue(), partition_by, partitions)
 
-    def publish(self, version: Version) -> DataFrame:
+    def publish(self, version: Version) -> None:
         """Switch readers over to a staged version."""
-        numbers = [int(name.removesuffix(".json")) for name in self._versions.names()]
-        name = f"{max(numbers, default=0) + 1:010d}.json"
-        self._versions.publish_text(name, json.dumps(asdict(version)))
-        return self.read(version)
+        self._versions.publish_text(_version_file(self._latest() + 1), json.dumps(asdict(version)))
+
+    def _latest(self) -> int:
+        return int((self._versions.last_name("*.json") or "0").removesuffix(".json"))
 
     def _current(self) -> Version:
-        names = self._versions.names()
-        if not names:
+        number = self._latest()
+        if not number:
             raise StorageError(f"no table has been stored at {self.location.path}")
-        return Version(**json.loads((self._versions / names[-1]).read_text()))
+        return Version(**json.loads((self._versions / _version_file(number)).read_text()))
 
-    def _extend(self, rows: DataFrame, marks: dict, replace_partitions: bool) -> DataFrame:
+    def _extend(self, rows: DataFrame, marks: dict, replace_partitions: bool) -> None:
         old = self._current()
         columns = {c.name: c.dataType.simpleString() for c in StructType.fromJson(old.schema)}
         if dict(rows.dtypes) != columns:
@@ -108,7 +125,7 @@ class Table:
         added = self.stage(rows, old.partition_by).folders
         replaced = {_partition(folder) for folder in added} if replace_partitions else set()
         kept = [folder for folder in old.folders if _partition(folder) not in replaced]
-        return self.publish(replace(old, folders=kept + added, marks={**old.marks, **marks}))
+        self.publish(replace(old, folders=kept + added, marks={**old.marks, **marks}))
 
 
 class Lake:
@@ -147,9 +164,16 @@ class Lake:
             for name, rows in tables.items()
         ]
         staged = dict(zip(tables, side_by_side(self.spark, *writes)))
+        written = {name: self[name].read(version) for name, version in staged.items()}
         if check:
-            check({name: self[name].read(version) for name, version in staged.items()})
-        return {name: self[name].publish(version) for name, version in staged.items()}
+            check(written)
+        for name, version in staged.items():
+            self[name].publish(version)
+        return written
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 def _partition(folder: str) -> str:

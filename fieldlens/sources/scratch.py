@@ -6,10 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlens.errors import StorageError
+from fieldlens.sources.files import hadoop_path
+
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,9 +45,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = fresh_folder(spark, "step")
     rows.write.parquet(path)
+    _written_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the folders that :func:`materialize` created inside this block.
+
+    Frames made in the block must not be used after it. Nothing else is ever removed.
+    """
+    written: list[str] = []
+    token = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(token)
+        for folder in written:
+            system, path = hadoop_path(spark, folder)
+            system.delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several outputs are written from them.

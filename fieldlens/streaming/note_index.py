@@ -29,13 +29,14 @@ def stream_note_index(
     """
     data, lake = Commercial(spark, source_dir), Lake(spark, output_dir)
     terms = KeyedTable(lake[f"{LIVE_INDEX}_terms"], "term")
+    redactor = data.redactor
 
     def count_terms(counts: DataFrame, batch: int) -> None:
         if not holds_batch(terms.table, batch):
             terms.merge(counts, lambda old, new: add_up_terms(old.unionByName(new)), batch=batch)
 
     def extend(notes: DataFrame, batch: int) -> None:
-        added = index_notes(notes, data.redactor)
+        added = index_notes(notes, redactor)
         postings = added.postings.sortWithinPartitions("term")
         side_by_side(
             spark,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from fieldlens.sources.lake import Lake, Table
 from fieldlens.sources.literals import no_rows
+from fieldlens.sources.scratch import scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -28,14 +29,20 @@ def run_stream(
 ) -> None:
     """Feed ``stream`` to ``handle`` until it ends; progress is kept beside the table ``result``.
 
-    If no file has ever arrived, an empty batch is handled so that the tables exist.
+    A batch's intermediate tables are removed after it, so whatever all batches use must be made
+    beforehand. If no file has ever arrived, an empty batch is handled so that the tables exist.
     """
+
+    def handle_and_tidy(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(lake.spark):
+            handle(rows, batch)
+
     trigger = {"processingTime": target_lag} if target_lag else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", (lake.root / "streams" / result).path)
         .trigger(**trigger)
-        .foreachBatch(handle)
+        .foreachBatch(handle_and_tidy)
         .start()
     )
     try:

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from fieldlens.errors import SchemaError, StorageError
 from fieldlens.operators.upserts import KeyedTable
+from fieldlens.session import side_by_side
 from fieldlens.sources.lake import Lake
-from fieldlens.sources.scratch import materialize, shared_folder
+from fieldlens.sources.scratch import materialize, scratch_scope, shared_folder
 from fieldlens.sources.tables import Sources
 from tests.support import session_settings, tuples, write_sources
 
@@ -74,7 +76,18 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, table):
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, table):
     assert table.replace(numbers(spark, 0, 0), "part").dtypes == numbers(spark, 0, 0).dtypes
-    assert table.append(numbers(spark, 0, 2)).count() == 2
+    table.append(numbers(spark, 0, 2))
+    assert table.read().count() == 2
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_compaction_keeps_rows_and_marks_and_frees_the_old_folders(spark, table, partition_by):
+    for batch in range(3):
+        table.append(numbers(spark, batch * 5, batch * 5 + 5), partition_by, batch=batch)
+    assert table.superseded() == []
+    compacted = table.compact()
+    assert (tuples(compacted), table.mark("batch")) == (tuples(numbers(spark, 0, 15)), 2)
+    assert len(compacted.inputFiles()) <= 3 == len(table.superseded())
 
 
 def test_rows_of_another_shape_cannot_be_appended(spark, table):
@@ -96,6 +109,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = side_by_side(spark, lambda: materialize(spark.range(4)))
+        files = [Path(urlparse(file).path) for file in inside.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
