@@ -45,7 +45,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = hot_keys(rows, keys)
+    table, hot = narrowed(table, rows, keys), hot_keys(rows, keys)
     if not hot:
         return rows.join(table, keys, how)
     pieces = _pieces(F.xxhash64(*keys), hot)
@@ -55,6 +55,16 @@ def lookup(
     return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece")
 
 
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large ``table`` cut down to the keys of few ``rows``, so that joining them shuffles little.
+
+    This is what keeps a small batch cheap against a huge dimension.
+    """
+    if fits_broadcast(table) or not fits_broadcast(rows):
+        return table
+    return table.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
+
+
 def flag_known(
     rows: DataFrame, parent: DataFrame, key: str, flag: str, row_id: str | None = None
 ) -> DataFrame:

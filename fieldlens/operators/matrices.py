@@ -37,6 +37,8 @@ def list_column(matrix: np.ndarray) -> pa.Array:
 def greatest_columns(values: np.ndarray, k: int) -> np.ndarray:
     """For each row, the positions of its ``k`` greatest values, greatest first."""
     k = min(k, values.shape[1])
+    if k == 1:
+        return values.argmax(axis=1, keepdims=True)
     chosen = np.argpartition(values, -k, axis=1)[:, -k:]
     order = np.argsort(-np.take_along_axis(values, chosen, axis=1), axis=1, kind="stable")
     return np.take_along_axis(chosen, order, axis=1)

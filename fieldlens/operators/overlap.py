@@ -10,7 +10,9 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +43,14 @@ def best_overlap(
             ]
         )
     )
-    schema = entries.select(*_SIGNATURE, F.lit(0).alias("overlap"), "candidate").schema
+    schema = entries.select(
+        *_SIGNATURE, F.lit(0).alias("overlap"), F.col("day").alias("candidate_day"), "candidate"
+    ).schema
     matches = (
         _with_tiles(entries, shard_size)
         .repartition("group", "tile")
         .sortWithinPartitions("group", "tile", "day", "is_probe", "candidate")
-        .mapInPandas(_sweep, schema.add("candidate_day", entries.schema["day"].dataType))
+        .mapInArrow(lambda batches: map(_sweep, _whole_tiles(batches)), schema)
     )
     best = first_row(
         matches, _SIGNATURE, [F.desc("overlap"), F.desc("candidate_day"), F.desc("candidate")]
@@ -76,24 +80,49 @@ def _with_tiles(entries: DataFrame, shard_size: int) -> DataFrame:
     return lookup(entries, measured(crowded), "group", row_id="terms").select(*entries.columns, tile)
 
 
-def _sweep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recut sorted batches so that no tile is split between two."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pa.concat_batches([held, batch])
+        last_start = np.flatnonzero(_starts_tile(held))[-1]
+        if last_start:
+            yield held[:last_start]
+            held = held[last_start:]
+    if held is not None:
+        yield held
+
+
+def _starts_tile(entries: pa.RecordBatch) -> np.ndarray:
+    changes = [pc.not_equal(entries[key][1:], entries[key][:-1]) for key in ("group", "tile")]
+    return np.concatenate([[True], pc.or_(*changes).to_numpy(zero_copy_only=False)])
+
+
+def _sweep(entries: pa.RecordBatch) -> pa.RecordBatch:
     """Walk each tile in day order, indexing candidates and answering probes as they come."""
-    current, seen, holders = None, [], defaultdict(int)
-    for frame in frames:
-        answers = []
-        for entry in frame.itertuples():
-            if (entry.group, entry.tile) != current:
-                current, seen, holders = (entry.group, entry.tile), [], defaultdict(int)
-            if not entry.is_probe:
-                bit = 1 << len(seen)
-                seen.append((entry.candidate, entry.day))
-                for term in entry.terms:
-                    holders[term] |= bit
-            elif seen:
-                overlap, place = _most_shared((holders[term] for term in entry.terms), len(seen))
-                answers.append((entry.group, entry.terms, entry.day, overlap, *seen[place]))
-        if answers:
-            yield pd.DataFrame(answers)
+    words = pc.list_flatten(entries["terms"]).dictionary_encode().indices.to_numpy().tolist()
+    ends = np.cumsum(pc.list_value_length(entries["terms"]).to_numpy()).tolist()
+    is_probe = entries["is_probe"].to_numpy(zero_copy_only=False)
+    answers, seen, holders = [], [], defaultdict(int)
+    for row, (is_new, start, end) in enumerate(zip(_starts_tile(entries), [0, *ends], ends)):
+        if is_new:
+            seen, holders = [], defaultdict(int)
+        if not is_probe[row]:
+            bit = 1 << len(seen)
+            seen.append(row)
+            for word in words[start:end]:
+                holders[word] |= bit
+        elif seen:
+            overlap, place = _most_shared((holders[word] for word in words[start:end]), len(seen))
+            answers.append((row, overlap, seen[place]))
+    asking, overlaps, chosen = np.array(answers, dtype=np.int32).reshape(-1, 3).T
+    return (
+        entries.select(_SIGNATURE)
+        .take(asking)
+        .append_column("overlap", pa.array(overlaps))
+        .append_column("candidate_day", entries["day"].take(chosen))
+        .append_column("candidate", entries["candidate"].take(chosen))
+    )
 
 
 def _most_shared(postings: Iterable[int], size: int) -> tuple[int, int]:

@@ -10,7 +10,6 @@ from fieldlens.functions.measures import or_zero
 from fieldlens.functions.pii import MASK, count_identifiers, hide_identifiers
 from fieldlens.functions.text import TOKEN_OR_GAP, token_set, tokens
 from fieldlens.operators.joins import broadcast_if_small, lookup
-from fieldlens.operators.sizing import fits_broadcast
 from fieldlens.sources.scratch import materialize
 
 
@@ -22,19 +21,16 @@ class WordsByOwner:
     that owner's texts are split into tokens and joined to the words instead.
     """
 
-    def __init__(self, words: DataFrame, owner: str, max_inline: int = 256):
+    def __init__(self, words: DataFrame, owner: str, max_inline: int = 64):
         self.owner = owner
         self._inline = words.select(owner, "word")
         self._crowded_owners = self._crowded_words = None
-        if fits_broadcast(words):
+        if _crowded(self._inline, owner, max_inline).isEmpty():
             return
-        self._inline = distinct = materialize(self._inline.distinct())
-        crowded = distinct.groupBy(owner).count().where(F.col("count") > max_inline)
-        crowded = materialize(crowded.select(owner))
-        if not crowded.isEmpty():
-            self._crowded_owners = crowded
-            self._crowded_words = materialize(lookup(distinct, crowded, owner, "left_semi", "word"))
-            self._inline = lookup(distinct, crowded, owner, "left_anti", "word")
+        distinct = materialize(self._inline.distinct())
+        self._crowded_owners = crowded = materialize(_crowded(distinct, owner, max_inline))
+        self._crowded_words = materialize(lookup(distinct, crowded, owner, "left_semi", "word"))
+        self._inline = lookup(distinct, crowded, owner, "left_anti", "word")
 
     def attach(self, rows: DataFrame, row_id: str, text: Column, skewed: bool = True) -> DataFrame:
         """Add ``own_words``: words of the row's owner, including all that are tokens of its text.
@@ -104,6 +100,10 @@ class Redactor:
         return self.names.attach(rows, row_id, rest, skewed).withColumn("_rest", rest)
 
 
+def _crowded(words: DataFrame, owner: str, limit: int) -> DataFrame:
+    return words.groupBy(owner).count().where(F.col("count") > limit).select(owner)
+
+
 def _may_hold_own_words(text: Column) -> Column:
     """A quick test that spares most texts from being split, and never misses a token.
 

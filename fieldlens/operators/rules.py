@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldlens.errors import ReconciliationError
 from fieldlens.functions.arrays import constant
 from fieldlens.functions.measures import total, total_if
-from fieldlens.operators.joins import broadcast_if_small, flag_known, lookup
+from fieldlens.operators.joins import broadcast_if_small, flag_known, lookup, narrowed
 from fieldlens.operators.profiling import count_rows
 
 
@@ -48,21 +48,27 @@ class UniqueRule:
 Rule = RowRule | LinkRule | UniqueRule
 
 
-def count_failures(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
+def count_failures(
+    rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """``n_checked``, ``n_failed`` and ``fail_rate`` per ``rule`` and group, from a single scan.
 
-    Rows collapse to one per key before any parent is joined, so a hot key joins as one row.
+    Rows collapse to one per key before any parent is joined, so a hot key joins as one row. The
+    column ``weight``, if named, says how many rows each row stands for.
     """
     keys = list(dict.fromkeys(rule.key for rule in rules if not isinstance(rule, RowRule)))
-    per_key = rows.groupBy(*by, *keys).agg(
-        F.count("*").alias("_rows"),
-        *(F.count_if(rule.fails).alias(_slot(rule)) for rule in rules if isinstance(rule, RowRule)),
+    row_rules = [rule for rule in rules if isinstance(rule, RowRule)]
+    weighted = rows.withColumn("_rows", F.col(weight) if weight else F.lit(1))
+    per_key = weighted.groupBy(*by, *keys).agg(
+        F.sum("_rows").alias("_rows"),
+        *(total_if(rule.fails, "_rows").alias(_slot(rule)) for rule in row_rules),
     )
     for rule in rules:
         if isinstance(rule, LinkRule):
             known = rule.parent.select(rule.key).distinct().withColumn(_slot(rule), F.lit(True))
             if keys == [rule.key]:
-                per_key = per_key.join(broadcast_if_small(known), rule.key, "left")
+                known = broadcast_if_small(narrowed(known, rows, keys))
+                per_key = per_key.join(known, rule.key, "left")
             else:
                 per_key = lookup(per_key, known, rule.key)
     outcomes = [
@@ -94,7 +100,9 @@ def with_previous_rate(rates: DataFrame, period: str) -> DataFrame:
     return rates.withColumn("previous_rate", previous).withColumn("worsened", worsened)
 
 
-def with_reasons(rows: DataFrame, rules: Sequence[RowRule | LinkRule], row_id: str) -> DataFrame:
+def with_reasons(
+    rows: DataFrame, rules: Sequence[RowRule | LinkRule], row_id: str | None = None
+) -> DataFrame:
     """Add ``reasons``: the names of all failed rules joined by commas, empty for a good row."""
     checked, reasons = rows, []
     for rule in rules:

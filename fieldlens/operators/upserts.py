@@ -1,83 +1,63 @@
-"""Keyed tables that take in changes by rewriting only the hash buckets that these touch."""
+"""Keyed tables that take in a batch of changes at a cost that follows the batch, not the table."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlens.operators.sizing import input_bytes
+from fieldlens.operators.ranking import first_row
+from fieldlens.operators.sizing import fits_broadcast, input_bytes
 from fieldlens.sources.lake import Table
-from fieldlens.sources.scratch import materialize
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-
-_MIN_BUCKETS = 4
-_MAX_BUCKETS = 16_384
+_MAX_REVISIONS = 256
 
 
 class KeyedTable:
-    """A stored table with one row per ``key``.
+    """A stored table that reads as one row per ``key``.
 
-    It starts with a few buckets and doubles their number whenever they outgrow ``bucket_bytes``.
+    Changes are appended as a numbered ``revision``, and ``reduce`` turns a key's rows into one when
+    the table is read; by default the latest wins. Once the revisions have grown to the share
+    ``rewrite_at`` of the rest, the table is rewritten without them.
     """
 
-    def __init__(self, table: Table, key: str, bucket_bytes: int = 128 * 1024 * 1024):
+    def __init__(
+        self,
+        table: Table,
+        key: str,
+        reduce: Callable[[DataFrame], DataFrame] | None = None,
+        rewrite_at: float = 0.25,
+    ):
         self.table = table
         self.key = key
-        self.bucket_bytes = bucket_bytes
+        self.reduce = reduce or (lambda rows: first_row(rows, [key], [F.desc("revision")]))
+        self.rewrite_at = rewrite_at
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self.table.read().drop("bucket")
-
-    def find(self, value: Any) -> DataFrame:
-        """The row with this key, read from its bucket alone."""
-        stored = self.table.read()
-        key = F.lit(value).cast(stored.schema[self.key].dataType)
-        bucket = F.pmod(F.xxhash64(key), F.lit(self.table.mark("n_buckets")))
-        return stored.where((F.col("bucket") == bucket) & (F.col(self.key) == key)).drop("bucket")
-
-    def replace(self, rows: DataFrame, **marks: Any) -> DataFrame:
-        """Make ``rows`` the whole content."""
-        self._rewrite(rows, self._buckets_for(rows), marks)
-        return self.read()
-
-    def merge(self, changes: DataFrame, combine: Merge | None = None, **marks: Any) -> None:
-        """Publish ``combine(stored rows, changes)`` for the touched buckets as one new version.
-
-        By default a change replaces the row with its key. ``combine`` has to return a row for
-        every key that it is given, so a deletion is stored as a flagged row. The first changes
-        create the table.
-        """
-        changes = materialize(changes)
+        """The current rows. While the changes are few, the other rows are not shuffled."""
+        settled, changed = self.table.read_split()
+        if not self.table.mark("revision"):
+            return settled.drop("revision")
+        columns = settled.drop("revision").columns
+        if not fits_broadcast(changed):
+            return self.reduce(settled.union(changed)).select(columns)
+        keys = F.broadcast(changed.select(self.key))
+        merged = self.reduce(settled.join(keys, self.key, "left_semi").unionByName(changed))
+        return settled.join(keys, self.key, "left_anti").select(columns).union(merged.select(columns))
+
+    def replace(self, rows: DataFrame, **marks: Any) -> None:
+        """Make ``rows``, which have one row per key, the whole content."""
+        self.table.replace(rows.withColumn("revision", F.lit(0)), revision=0, **marks)
+
+    def merge(self, changes: DataFrame, **marks: Any) -> None:
+        """Publish ``changes``, which have one row per key. The first ones create the table."""
         if not self.table.exists():
             self.replace(changes, **marks)
             return
-        combine = combine or self._overwrite
-        stored, n_buckets = self.table.read(), self.table.mark("n_buckets")
-        wanted = self._buckets_for(stored)
-        if wanted > n_buckets:
-            self._rewrite(combine(stored.drop("bucket"), changes), wanted, marks)
-            return
-        touched = changes.select(self._bucket(n_buckets)).distinct().take(n_buckets)
-        affected = stored.where(F.col("bucket").isin([bucket for (bucket,) in touched]))
-        merged = combine(affected.drop("bucket"), changes)
-        self.table.replace_partitions(merged.withColumn("bucket", self._bucket(n_buckets)), **marks)
-
-    def _rewrite(self, rows: DataFrame, n_buckets: int, marks: dict) -> None:
-        bucketed = rows.withColumn("bucket", self._bucket(n_buckets))
-        self.table.replace(bucketed, "bucket", n_buckets=n_buckets, **marks)
-
-    def _overwrite(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes, self.key, "left_anti").unionByName(changes)
-
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(n_buckets)).cast("int")
-
-    def _buckets_for(self, rows: DataFrame) -> int:
-        needed = max(input_bytes(rows) / self.bucket_bytes, _MIN_BUCKETS)
-        return min(2 ** math.ceil(math.log2(needed)), _MAX_BUCKETS)
+        number = self.table.mark("revision") + 1
+        self.table.append(changes.withColumn("revision", F.lit(number)), revision=number, **marks)
+        settled, changed = map(input_bytes, self.table.read_split())
+        if changed > self.rewrite_at * settled or number >= _MAX_REVISIONS:
+            self.replace(self.read(), **marks)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.functions.dates import in_last_days, window_start
@@ -13,8 +14,8 @@ from fieldlens.operators.joins import lookup
 from fieldlens.operators.ranking import top_k
 from fieldlens.operators.redaction import Redactor
 from fieldlens.operators.semantic import Between, request_json
+from fieldlens.operators.sizing import input_bytes
 from fieldlens.operators.trends import trend
-from fieldlens.operators.upserts import KeyedTable
 from fieldlens.plans.commercial import (
     AS_OF,
     DEFAULT_ROLE,
@@ -28,6 +29,9 @@ from fieldlens.plans.notes.reading import newest_notes
 from fieldlens.sources.lake import Lake
 from fieldlens.sources.scratch import materialize
 
+_MASTER_BYTES_PER_BUCKET = 32 * 1024 * 1024
+_MAX_BUCKETS = 16_384
+
 
 def declining_prescribers_with_notes(
     spark: SparkSession,
@@ -80,7 +84,7 @@ def pre_call_brief(
 ) -> DataFrame:
     """Store one masked brief per prescriber: tier, volume, trend, territory and the latest note.
 
-    Writes ``app.briefs``; :func:`stored_briefs` looks one up without reading the others.
+    Writes ``app.briefs``; :func:`find_brief` looks one up without reading the others.
     """
     data = Commercial(spark, source_dir)
     briefs = build_briefs(
@@ -92,12 +96,21 @@ def pre_call_brief(
         as_of,
         role,
     )
-    return stored_briefs(Lake(spark, output_dir)).replace(briefs)
+    return store_briefs(briefs, Lake(spark, output_dir), data["hcp_master"])
+
+
+def store_briefs(briefs: DataFrame, lake: Lake, master: DataFrame) -> DataFrame:
+    """Store briefs in hash buckets of their prescriber; the master's size decides how many."""
+    n_buckets = min(math.ceil(input_bytes(master) / _MASTER_BYTES_PER_BUCKET), _MAX_BUCKETS) or 1
+    bucketed = briefs.withColumn("bucket", _bucket(F.col("hcp_id"), n_buckets))
+    return lake["app.briefs"].replace(bucketed, "bucket", n_buckets=n_buckets).drop("bucket")
 
 
-def stored_briefs(lake: Lake) -> KeyedTable:
-    """The stored briefs, keyed by prescriber."""
-    return KeyedTable(lake["app.briefs"], "hcp_id")
+def find_brief(lake: Lake, hcp_id: str) -> DataFrame:
+    """One prescriber's stored brief, read from its bucket alone."""
+    briefs = lake["app.briefs"]
+    in_bucket = F.col("bucket") == _bucket(F.lit(hcp_id), briefs.mark("n_buckets"))
+    return briefs.read().where(in_bucket & (F.col("hcp_id") == hcp_id)).drop("bucket")
 
 
 def build_briefs(
@@ -180,6 +193,10 @@ def answer_evidence(
     )
 
 
+def _bucket(hcp_id: Column, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(hcp_id), F.lit(n_buckets)).cast("int")
+
+
 def _product_mentions(data: Commercial, as_of: date) -> DataFrame:
     """Each note up to ``as_of``, once for every canonical product that is among its tokens."""
     products = data.labels.canonical_values("product").withColumn("word", F.lower("product"))

@@ -16,7 +16,7 @@ from fieldlens.operators.phrases import concepts, mentions, tags
 from fieldlens.operators.semantic import Between, request_json
 from fieldlens.operators.trends import totals_as_of
 from fieldlens.plans.answers.routing import routed_questions, with_tool
-from fieldlens.plans.answers.wording import leniently_matched_questions
+from fieldlens.plans.answers.wording import with_lenient_matches
 from fieldlens.plans.commercial import Commercial
 from fieldlens.plans.notes.reading import matched_notes
 from fieldlens.sources.lake import Lake
@@ -49,12 +49,14 @@ def answer_questions(
 ) -> DataFrame:
     """Answer every question: pick the tool, fetch the prescriber's numbers, cite the best note.
 
-    Writes ``app.answers``, where each answer also has the ``request`` that was run for it.
+    Writes ``app.answers``, where each answer also has the metric ``request`` and the
+    ``note_search`` that were run for it.
     """
     answered = ["question_id", "tool", "n_prescriptions", "volume", "note_id"]
     data = Commercial(spark, source_dir)
-    answers = _answers(data, routed_questions(data)).select(*answered, "hcp_id", "request")
-    return Lake(spark, output_dir)["app.answers"].replace(answers).select(answered)
+    answers = _answers(data, routed_questions(data).withColumn("terms", tags()))
+    traceable = answers.select(*answered, "hcp_id", "request", "note_search")
+    return Lake(spark, output_dir)["app.answers"].replace(traceable).select(answered)
 
 
 def compose_answer_text(
@@ -67,7 +69,7 @@ def compose_answer_text(
     why a question was not answered. Writes ``app.replies``.
     """
     data = Commercial(spark, source_dir)
-    answers = materialize(_answers(data, with_tool(leniently_matched_questions(data))))
+    answers = materialize(_answers(data, with_tool(with_lenient_matches(data, data.questions))))
     profiles = lookup(data.prescribers, data.territories, "territory_id", row_id="hcp_id")
     cited = data.notes.join(answers.select("note_id").distinct(), "note_id", "left_semi")
     quotes = data.redactor.redact(cited, "note_id", "note_text")
@@ -102,13 +104,13 @@ def _answers(data: Commercial, routed: DataFrame) -> DataFrame:
         "tool",
         concepts("measure").alias("measures"),
         F.sort_array(concepts("product")).alias("products"),
-        tags().alias("terms"),
+        "terms",
         mentions("dimension", "tier", "region").alias("wants_breakdown"),
     )
     questions = materialize(flag_known(routed, data["hcp_master"], "hcp_id", "known", "question_id"))
 
-    def using(tool: str) -> DataFrame:
-        return questions.where(F.col("known") & F.col("tool").isin(tool, "both"))
+    def uses(tool: str) -> Column:
+        return F.col("known") & F.col("tool").isin(tool, "both")
 
     filters = {
         "hcp_id": F.col("hcp_id"),
@@ -116,10 +118,12 @@ def _answers(data: Commercial, routed: DataFrame) -> DataFrame:
         "date": Between(high=F.col("day")),
     }
     request = request_json(["n_prescriptions", "volume", "copay_total"], filters)
+    search = F.to_json(F.struct("hcp_id", F.col("terms").alias("concepts"), F.col("day").alias("up_to")))
     return (
-        questions.join(_numbers(data, using("metrics")), "question_id", "left")
-        .join(_citations(data, using("notes")), "question_id", "left")
-        .withColumn("request", F.when(F.col("volume").isNotNull(), request))
+        questions.join(_numbers(data, questions.where(uses("metrics"))), "question_id", "left")
+        .join(_citations(data, questions.where(uses("notes"))), "question_id", "left")
+        .withColumn("request", F.when(uses("metrics"), request))
+        .withColumn("note_search", F.when(uses("notes"), search))
     )
 
 

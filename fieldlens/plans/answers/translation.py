@@ -1,29 +1,18 @@
-"""From freely worded questions to metric requests, all answered together.
-
-Questions differ endlessly, but their requests have few shapes: the dimensions grouped or filtered
-on. The model is asked once per table for all shapes as subtotals, and each distinct request then
-picks its rows by an equi-join on its filter values.
-"""
+"""From freely worded questions to metric requests, and from those to result tables."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.functions.arrays import constant
-from fieldlens.operators.joins import lookup, stack
+from fieldlens.operators.bulk_requests import BulkRequests
+from fieldlens.operators.joins import lookup
 from fieldlens.operators.phrases import concepts
-from fieldlens.operators.ranking import top_k
-from fieldlens.operators.semantic import Model, Request, request_json
-from fieldlens.operators.sizing import fits_broadcast
-from fieldlens.plans.answers.wording import leniently_matched_questions
+from fieldlens.operators.semantic import Model
+from fieldlens.plans.answers.wording import with_lenient_matches
 from fieldlens.plans.commercial import Commercial
 from fieldlens.plans.metrics.model import commercial_model, model_tables
-from fieldlens.session import side_by_side
 from fieldlens.sources.scratch import materialize
 
 # The model's names for the glossary's concepts, where the two differ.
@@ -34,130 +23,57 @@ MODEL_NAMES = {
     "territory": "territory_id",
 }
 
-FILTERS = ("product", "tier", "region", "hcp_id", "territory_id")
-# A question that uses any other dimension is about more than the prescriber on screen.
-PERSONAL_DIMENSIONS = ("product", "month", "quarter")
+# Filters whose values a question names, and those that come from the prescriber on screen.
+NAMED_FILTERS = ("product", "tier", "region")
+SCREEN_FILTERS = ("hcp_id", "territory_id")
+PERIODS = ("month", "quarter")
 
 
 def translate_questions(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
     """Translate each question into metric requests, run them, and return their result tables.
 
     There is one request per measure asked for, and one row per row of its result: ``cell`` holds
-    the dimension values as JSON and ``value`` the figure. ``request`` can be run again with
-    ``metric_query``. A ranking of prescribers has ``top`` rows. ``status`` is ``answered``,
-    ``no_data``, ``not_understood`` (no measure was recognised) or ``unanswerable`` (the measure
-    cannot be split that way, such as reps by product).
+    the dimension values as JSON, ``value`` the figure and ``chart`` a fitting way to draw the
+    table. ``request`` can be run again with ``metric_query``. A ranking of prescribers has ``top``
+    rows. ``status`` is ``answered``, ``no_data``, ``not_understood`` (no measure was recognised) or
+    ``unanswerable`` (the measure cannot be split that way, such as reps by product).
     """
     data, model = Commercial(spark, source_dir), commercial_model()
-    asked = materialize(_requests(data, model, top))
-    runnable = asked.where("answerable").drop("question_id", "answerable").distinct()
-    results = materialize(_run(model, model_tables(data), materialize(runnable), top))
+    bulk = BulkRequests(model, (*NAMED_FILTERS, *SCREEN_FILTERS), ranked="hcp_id", top=top)
+    asked = materialize(bulk.describe(_read_questions(data, model)))
+    results = bulk.answer(model_tables(data), asked)
     status = (
         F.when(F.isnull("measure"), "not_understood")
         .when(~F.col("answerable"), "unanswerable")
         .when(F.isnull("cell"), "no_data")
         .otherwise("answered")
     )
+    chart = F.when(F.col("cell").isNotNull(), _chart()).alias("chart")
     return lookup(asked, results, "request", row_id="question_id").select(
-        "question_id", status.alias("status"), "request", "measure", "cell", "value"
+        "question_id", status.alias("status"), "request", chart, "measure", "cell", "value"
     )
 
 
-def _requests(data: Commercial, model: Model, top: int) -> DataFrame:
-    """One row per question and measure, with its ``dimensions`` and the values of each filter."""
+def _read_questions(data: Commercial, model: Model) -> DataFrame:
+    """One row per question and ``measure``, with its ``dimensions`` and each filter's values."""
     homes = data.profiles.select("hcp_id", "territory_id")
-    named = leniently_matched_questions(data).select(
+    located = lookup(data.questions, homes, "hcp_id", row_id="question_id")
+    named = with_lenient_matches(data, located).select(
         "question_id",
-        "hcp_id",
+        *SCREEN_FILTERS,
+        *(F.sort_array(concepts(kind)).alias(kind) for kind in NAMED_FILTERS),
         _model_names(concepts("dimension")).alias("dimensions"),
-        *(F.sort_array(concepts(kind)).alias(kind) for kind in ("product", "tier", "region")),
         F.explode_outer(_model_names(concepts("measure"))).alias("measure"),
     )
-    located = lookup(named, homes, "hcp_id", row_id="question_id")
-
-    reach = {name: model.dimensions_of(name) for name in model.measures}
-    reachable = F.try_element_at(constant(reach, "map<string,array<string>>"), F.col("measure"))
-    wider = F.concat(F.array_except("dimensions", F.lit(list(PERSONAL_DIMENSIONS))), "tier", "region")
+    # A question that names a wider group, or compares across one, is not about who is on screen.
+    wider = F.concat(F.array_except("dimensions", F.lit(["product", *PERIODS])), "tier", "region")
     personal = F.col("hcp_id").isNotNull() & (F.size(wider) == 0)
-    # A measure of territories cannot be had per prescriber, so it is given for their territory.
-    per_prescriber = F.array_contains(reachable, "hcp_id")
-    scoped = located.withColumns(
-        {
-            "hcp_id": _listed(personal & per_prescriber, F.col("hcp_id")),
-            "territory_id": _listed(personal & ~per_prescriber, F.col("territory_id")),
-        }
-    )
-
-    # Naming several values of one kind asks to compare them.
-    dimensions = F.sort_array(F.array_union("dimensions", _filters_with(2)))
-    shaped = scoped.withColumns({"dimensions": dimensions, "filtered": _filters_with(1)})
-    shape = F.sort_array(F.array_union("dimensions", "filtered"))
-    request = request_json(
-        F.array("measure"),
-        {name: F.when(F.size(name) > 0, F.col(name)) for name in FILTERS},
-        dimensions=F.col("dimensions"),
-        top=F.when(_is_ranking(), top),
-    )
-    return shaped.withColumns(
-        {
-            "shape": shape,
-            "answerable": (F.array_size(F.array_except(shape, reachable))).eqNullSafe(0),
-            "request": F.when(F.col("measure").isNotNull(), request),
-        }
-    )
-
-
-def _run(model: Model, tables: Mapping[str, DataFrame], requests: DataFrame, top: int) -> DataFrame:
-    """The ``cell`` and ``value`` rows of every distinct ``request``."""
-    most = len(model.measures) * 2 ** (len(model.dimensions) + len(FILTERS))
-    kinds = requests.select("measure", "shape", "filtered").distinct().take(most)
-    nothing = requests.limit(0).select("request", F.lit("").alias("cell"), F.lit(0.0).alias("value"))
-    # Shapes per prescriber are kept apart, so that the others are subtotals of one small table.
-    families = defaultdict(list)
-    for kind in kinds:
-        families[model.measures[kind.measure].table, "hcp_id" in kind.shape].append(kind)
-    runs = [partial(_run_family, model, tables, requests, own, top) for own in families.values()]
-    return stack([nothing, *side_by_side(requests.sparkSession, *runs)])
-
-
-def _run_family(
-    model: Model, tables: Mapping[str, DataFrame], requests: DataFrame, kinds: Sequence, top: int
-) -> DataFrame:
-    measures = sorted({kind.measure for kind in kinds})
-    shapes = sorted({tuple(kind.shape) for kind in kinds})
-    dimensions = sorted({name for shape in shapes for name in shape})
-    filtered_in = [sorted({tuple(k.filtered) for k in kinds if tuple(k.shape) == s}) for s in shapes]
-
-    def of_level(lists: list, data_type: str) -> Column:
-        return F.get(constant(lists, f"array<{data_type}>"), "level")
-
-    def value_if_in(names: str, name: str) -> Column:
-        value = F.col(f"values.{name}") if name in dimensions else F.lit(None).cast("string")
-        return F.when(F.array_contains(names, name), value).alias(name)
-
-    cells = (
-        model.query(tables, Request(measures, dimensions, subtotals=shapes))
-        .select(
-            of_level(shapes, "array<string>").alias("shape"),
-            F.struct(*dimensions, F.lit(None).cast("string").alias("_")).alias("values"),
-            F.explode(of_level(filtered_in, "array<array<string>>")).alias("filtered"),
-            *(F.col(measure).cast("double") for measure in measures),
-        )
-        .withColumn("filter", F.struct(*(value_if_in("filtered", name) for name in FILTERS)))
+    # A measure that cannot be had per prescriber is given for their territory.
+    own = F.col("measure").isin([m for m in model.measures if "hcp_id" in model.dimensions_of(m)])
+    applies = {"hcp_id": personal & own, "territory_id": personal & ~own}
+    return named.withColumns(
+        {name: F.when(applies[name], F.array(name)).otherwise(F.array()) for name in SCREEN_FILTERS}
     )
-    wanted = requests.where(F.col("measure").isin(measures))
-    for name in FILTERS:
-        wanted = wanted.withColumn(name, F.explode_outer(name))
-    wanted = wanted.withColumn("filter", F.struct(*FILTERS)).drop(*FILTERS)
-
-    value = F.coalesce(*(F.when(F.col("measure") == name, F.col(name)) for name in measures))
-    cell = F.to_json(F.struct(*(value_if_in("dimensions", name) for name in model.dimensions)))
-    if not fits_broadcast(wanted):
-        cells = materialize(cells)
-    rows = lookup(cells, wanted, ["shape", "filtered", "filter"], "inner")
-    rows = materialize(rows.select("request", "dimensions", cell.alias("cell"), value.alias("value")))
-    leaders = top_k(rows.where(_is_ranking()), ["request"], [F.desc("value"), "cell"], top, "place")
-    return stack([rows.where(~_is_ranking()), leaders]).select("request", "cell", "value")
 
 
 def _model_names(found: Column) -> Column:
@@ -165,14 +81,11 @@ def _model_names(found: Column) -> Column:
     return F.array_distinct(F.transform(found, lambda c: F.coalesce(F.try_element_at(names, c), c)))
 
 
-def _listed(condition: Column, value: Column) -> Column:
-    return F.when(condition, F.array(value)).otherwise(F.array())
-
-
-def _filters_with(n_values: int) -> Column:
-    """The names of the filters that have at least this many values."""
-    return F.array_compact(F.array(*(F.when(F.size(name) >= n_values, name) for name in FILTERS)))
-
-
-def _is_ranking() -> Column:
-    return F.array_contains("dimensions", "hcp_id")
+def _chart() -> Column:
+    n_dimensions = F.size("dimensions")
+    return (
+        F.when(n_dimensions == 0, "number")
+        .when(n_dimensions > 2, "table")
+        .when(F.arrays_overlap("dimensions", F.lit(list(PERIODS))), "line")
+        .otherwise("bar")
+    )

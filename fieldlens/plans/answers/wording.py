@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.arrays import constant
 from fieldlens.functions.text import tokens
-from fieldlens.operators.phrases import Glossary
+from fieldlens.operators.phrases import Glossary, tags
 from fieldlens.plans.commercial import Commercial
 from fieldlens.sources.literals import one_row
 
@@ -24,14 +24,20 @@ IMPLIED = {
 }
 
 
-def leniently_matched_questions(data: Commercial) -> DataFrame:
-    """The questions with their ``matches`` in the glossary and in the implied wording."""
+def with_lenient_matches(data: Commercial, questions: DataFrame) -> DataFrame:
+    """``questions`` with their ``matches`` in the glossary and in the implied wording.
+
+    ``terms`` lists only what they name outright, which is what notes should be searched for.
+    """
     implied = [
         {"kind": kind, "phrase": phrase, "concept": concept}
         for (kind, concept), phrases in IMPLIED.items()
         for phrase in phrases
     ]
     listed = constant(implied, "array<struct<kind:string,phrase:string,concept:string>>")
-    glossary = Glossary(data["glossary"].unionByName(one_row(data.sources.spark, F.inline(listed))))
-    words = glossary.corrected(tokens("question_text"))
-    return glossary.with_matches(data.questions, "question_id", words)
+    hints = Glossary(one_row(data.sources.spark, F.inline(listed)))
+    worded = questions.withColumn("words", data.glossary.corrected(tokens("question_text")))
+    named = data.glossary.with_matches(worded, "question_id", F.col("words"))
+    named = named.withColumn("terms", tags()).withColumnRenamed("matches", "named")
+    both = hints.with_matches(named, "question_id", F.col("words"))
+    return both.withColumn("matches", F.concat("named", "matches")).drop("named", "words")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.measures import is_outside, null_outside
 from fieldlens.functions.text import is_missing
-from fieldlens.operators.joins import lookup
+from fieldlens.operators.joins import lookup, narrowed
 from fieldlens.operators.labels import Labels
 from fieldlens.operators.phrases import Glossary
 from fieldlens.operators.redaction import Redactor
@@ -105,7 +105,7 @@ class Commercial:
     @cached_property
     def accepted(self) -> DataFrame:
         """The accepted prescriptions, row by row."""
-        return lookup(self.dispensed, self.prescriber_ids, "hcp_id", "left_semi", "prescription_id")
+        return lookup(self.dispensed, self.prescriber_ids, "hcp_id", "left_semi")
 
     @cached_property
     def notes(self) -> DataFrame:
@@ -143,8 +143,9 @@ class Commercial:
     def of_known_prescribers(self, totals: DataFrame) -> DataFrame:
         """The rows whose ``hcp_id`` is in the master, for a frame with few rows per prescriber."""
         ids = self["hcp_master"].select("hcp_id")
-        known = F.broadcast(ids) if fits_broadcast(ids) else ids.distinct()
-        return totals.join(known, "hcp_id", "left_semi")
+        if fits_broadcast(ids):
+            return totals.join(F.broadcast(ids), "hcp_id", "left_semi")
+        return totals.join(narrowed(ids, totals, ["hcp_id"]).distinct(), "hcp_id", "left_semi")
 
     def with_canonical_product(self, prescriptions: DataFrame) -> DataFrame:
         """Make ``product`` canonical and keep the stored spelling as ``raw_product``."""
@@ -162,7 +163,10 @@ class Commercial:
     ) -> DataFrame:
         """Join profiles to targeting and settle ``tier``, ``tier_source`` and ``tier_conflict``."""
         master = self.with_canonical_profile(profiles).withColumn("in_master", F.lit(True))
-        both = master.join(self.targeting.withColumn("in_targeting", F.lit(True)), "hcp_id", how)
+        targeting = self.targeting.withColumn("in_targeting", F.lit(True))
+        if how != "full":
+            targeting = narrowed(targeting, profiles, ["hcp_id"])
+        both = master.join(targeting, "hcp_id", how)
         present = {flag: F.col(flag).isNotNull() for flag in ("in_master", "in_targeting")}
         claims = {"targeting": F.col("targeting_tier"), "master": F.col("master_tier")}
         return both.withColumns({**present, **resolve("tier", claims, precedence)})

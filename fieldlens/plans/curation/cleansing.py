@@ -80,7 +80,7 @@ def quarantine_bad_rows(
     """
     data = Commercial(spark, source_dir)
     prescriptions = with_reasons(data["prescriptions"], data.prescription_rules, "prescription_id")
-    notes = with_reasons(data["field_notes"], data.note_rules, "note_id")
+    notes = with_reasons(data["field_notes"], data.note_rules)
     checked = {"prescriptions": prescriptions, "field_notes": notes}
     names = {t: (f"analytics.accepted_{t}", f"quarantine.rejected_{t}") for t in checked}
 

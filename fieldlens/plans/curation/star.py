@@ -59,7 +59,7 @@ def write_star(data: Commercial, lake: Lake) -> dict[str, DataFrame]:
             }
         )
 
-    usable, textless = split_by_reasons(with_reasons(data["field_notes"], data.note_rules, "note_id"))
+    usable, textless = split_by_reasons(with_reasons(data["field_notes"], data.note_rules))
     prescriptions = spread(data["prescriptions"], "prescription_id")
     with cached(with_reasons(prescriptions, data.prescription_rules, "prescription_id")) as checked:
         accepted, rejected = split_by_reasons(checked)

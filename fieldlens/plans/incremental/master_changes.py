@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.operators.joins import stack
 from fieldlens.operators.ranking import first_row
 from fieldlens.operators.rules import RowRule, split_by_reasons, with_reasons
 from fieldlens.operators.upserts import KeyedTable
@@ -28,14 +27,14 @@ def merge_master_changes(
     ``quarantine.master_changes``.
     """
     data, lake = Commercial(spark, source_dir), Lake(spark, output_dir)
-    master = KeyedTable(lake["analytics.master"], "hcp_id")
+    master = KeyedTable(lake["analytics.master"], "hcp_id", keep_newest)
     if not master.table.exists():
         master.replace(initial_rows(data))
     winners, invalid = sort_out_changes(data["hcp_changes"])
     side_by_side(
         spark,
         lambda: KeyedTable(lake["quarantine.master_changes"], "change_id").merge(invalid),
-        lambda: master.merge(winners, keep_newest),
+        lambda: master.merge(winners),
     )
     outcome = (
         F.when(F.isnull("last_change_id"), "unchanged")
@@ -65,7 +64,7 @@ def sort_out_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         RowRule("null_hcp", F.isnull("hcp_id")),
         RowRule("bad_change_type", ~is_known_type.eqNullSafe(True)),
     ]
-    valid, invalid = split_by_reasons(with_reasons(changes, rules, "change_id"))
+    valid, invalid = split_by_reasons(with_reasons(changes, rules))
     winners = first_row(valid, ["hcp_id"], [F.desc("changed_at"), F.desc("change_id")]).select(
         "hcp_id",
         *PROFILE_ATTRIBUTES,
@@ -77,9 +76,11 @@ def sort_out_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return winners, invalid.distinct()
 
 
-def keep_newest(stored: DataFrame, changed: DataFrame) -> DataFrame:
+def keep_newest(rows: DataFrame) -> DataFrame:
     """Per prescriber, the row of the newest change; a row without a change is the oldest."""
-    content = F.struct(*stored.drop("hcp_id", "in_source").columns)
-    newest = F.max_by(content, F.struct("changed_at", "last_change_id")).alias("newest")
-    merged = stack([stored, changed]).groupBy("hcp_id").agg(newest, F.max("in_source").alias("in_source"))
+    content = F.struct(*rows.drop("hcp_id", "in_source").columns)
+    merged = rows.groupBy("hcp_id").agg(
+        F.max_by(content, F.struct("changed_at", "last_change_id")).alias("newest"),
+        F.max("in_source").alias("in_source"),
+    )
     return merged.select("hcp_id", "newest.*", "in_source")

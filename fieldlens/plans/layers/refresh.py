@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.operators.profiling import count_rows
-from fieldlens.plans.answers.briefs import build_briefs, stored_briefs
+from fieldlens.plans.answers.briefs import build_briefs, store_briefs
 from fieldlens.plans.commercial import AS_OF, DEFAULT_ROLE, Commercial
 from fieldlens.plans.curation.star import write_star
 from fieldlens.plans.quality.scorecards import scorecard
@@ -69,7 +69,8 @@ def refresh_all_layers(
 
     def brief() -> None:
         star = (lake[f"analytics.{table}"].read() for table in STAR_TABLES)
-        stored_briefs(lake).replace(build_briefs(*star, raw().redactor, as_of, role))
+        data = raw()
+        store_briefs(build_briefs(*star, data.redactor, as_of, role), lake, data["hcp_master"])
 
     stages = {
         "load": lambda: _write_raw(sources, lake),

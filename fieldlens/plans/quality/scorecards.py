@@ -11,7 +11,6 @@ from fieldlens.errors import ReconciliationError
 from fieldlens.functions.dates import month_of
 from fieldlens.functions.measures import total
 from fieldlens.operators.joins import stack_labelled
-from fieldlens.operators.profiling import count_rows
 from fieldlens.operators.rules import (
     LinkRule,
     RowRule,
@@ -27,6 +26,7 @@ from fieldlens.plans.commercial import LABEL_COLUMNS, Commercial, has_positive_q
 from fieldlens.session import side_by_side
 from fieldlens.sources.lake import Lake
 from fieldlens.sources.scratch import materialize
+from fieldlens.sources.tables import Sources
 
 RuleSet = Callable[[Commercial], Mapping[str, Sequence[Rule]]]
 
@@ -99,7 +99,7 @@ def quality_before_after(spark: SparkSession, source_dir: str) -> DataFrame:
     Raises :class:`ReconciliationError` unless the rows that curation removes are exactly the
     quarantined ones and the dropped master copies.
     """
-    data = Commercial(spark, source_dir)
+    data = _weighted(spark, source_dir)
     curated = {
         "hcp_master": data.labels.standardize(data.profiles, "country", "country"),
         "prescriptions": data.with_canonical_product(data.accepted),
@@ -109,7 +109,9 @@ def quality_before_after(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def outcome(stage: str, tables: Mapping[str, DataFrame] | Commercial) -> DataFrame:
         counts = {
-            table: count_failures(_with_rule_columns(data, table, tables[table]), rules[table])
+            table: count_failures(
+                _with_rule_columns(data, table, tables[table]), rules[table], weight="count"
+            )
             for table in rules
         }
         names = {"n_checked": f"rows_{stage}", "n_failed": f"failed_{stage}"}
@@ -163,6 +165,17 @@ def _with_rule_columns(data: Commercial, table: str, rows: DataFrame) -> DataFra
     return rows.join(tiers, "hcp_id", "left")
 
 
+def _weighted(spark: SparkSession, source_dir: str) -> Commercial:
+    """The tables with a ``count`` per row, so that the largest is scanned only once.
+
+    Prescriptions that curation and its rules cannot tell apart become one row.
+    """
+    sources, sign = Sources(spark, source_dir), F.signum("quantity").alias("quantity")
+    tables = {name: sources[name].withColumn("count", F.lit(1)) for name in ("hcp_master", "field_notes")}
+    alike = sources["prescriptions"].groupBy("hcp_id", "product", sign).count()
+    return Commercial(spark, source_dir, tables | {"prescriptions": materialize(alike)})
+
+
 def _curation_rules(data: Commercial) -> dict[str, list[Rule]]:
     def not_canonical(name: str, column: str) -> RowRule:
         is_canonical = F.col(column) == F.col(f"canonical_{column}")
@@ -186,12 +199,9 @@ def _curation_rules(data: Commercial) -> dict[str, list[Rule]]:
 
 def _explained_removals(data: Commercial) -> dict[str, int]:
     """Quarantined rows and surplus master copies, counted without the curated tables."""
-    prescriptions = with_reasons(data["prescriptions"], data.prescription_rules, "prescription_id")
-    notes = with_reasons(data["field_notes"], data.note_rules, "note_id")
-    rejected = {
-        "prescriptions": split_by_reasons(prescriptions)[1],
-        "field_notes": split_by_reasons(notes)[1],
-    }
-    copies = data["hcp_master"].groupBy("hcp_id").count()
-    surplus = copies.agg(F.lit("hcp_master"), total(F.col("count") - 1))
-    return dict(count_rows(rejected).union(surplus).take(len(rejected) + 1))
+    copies = data["hcp_master"].groupBy("hcp_id").agg((F.count("*") - 1).alias("count"))
+    removed = {"hcp_master": copies}
+    for table, rules in (("prescriptions", data.prescription_rules), ("field_notes", data.note_rules)):
+        _, removed[table] = split_by_reasons(with_reasons(data[table], rules))
+    totals = {table: rows.agg(total("count").alias("count")) for table, rows in removed.items()}
+    return dict(stack_labelled("table_name", totals).take(len(totals)))

@@ -44,5 +44,5 @@ def store_index(index: KeywordIndex, lake: Lake) -> KeywordIndex:
 
 
 def open_index(lake: Lake, name: str = BATCH_INDEX) -> KeywordIndex:
-    """A stored index, whether it was built at once or is kept up by a stream."""
+    """The stored index whose tables' names start with ``name``."""
     return KeywordIndex("note_id", *(lake[f"{name}_{part}"].read() for part in _PARTS))

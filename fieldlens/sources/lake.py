@@ -61,6 +61,12 @@ class Table:
         paths = [(self.location / folder).path for folder in version.folders]
         return reader.parquet(*paths).select(schema.names)
 
+    def read_split(self) -> tuple[DataFrame, DataFrame]:
+        """Of a table without partitions: the rows last put in place, and those appended since."""
+        version = self._current()
+        first, later = version.folders[:1], version.folders[1:]
+        return self.read(replace(version, folders=first)), self.read(replace(version, folders=later))
+
     def replace(self, rows: DataFrame, partition_by: str | None = None, **marks: Any) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
         version = replace(self.stage(rows, partition_by), marks=marks)
@@ -78,11 +84,14 @@ class Table:
         """Replace the partitions that ``rows`` fall in, leaving the others' files alone."""
         self._extend(rows, marks, replace_partitions=True)
 
-    def compact(self) -> DataFrame:
-        """Rewrite a table that many appends have left in small files; its marks are kept."""
+    def compact(self) -> None:
+        """Merge the small files that many appends have left. Rows and marks stay as they are."""
         old = self._current()
-        rows = self.read(old) if old.partition_by else self.read(old).hint("rebalance")
-        return self.replace(rows, old.partition_by, **old.marks)
+        if old.partition_by:
+            self.replace(self.read(old), old.partition_by, **old.marks)
+        elif len(old.folders) > 2:
+            appended = self.stage(self.read_split()[1].hint("rebalance"))
+            self.publish(replace(old, folders=old.folders[:1] + appended.folders))
 
     def superseded(self) -> list[str]:
         """Folders that the current version does not use.

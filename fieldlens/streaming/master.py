@@ -10,7 +10,7 @@ from fieldlens.plans.commercial import Commercial
 from fieldlens.plans.incremental.master_changes import initial_rows, keep_newest, sort_out_changes
 from fieldlens.session import side_by_side
 from fieldlens.sources.lake import Lake
-from fieldlens.streaming.sinks import holds_batch, run_stream
+from fieldlens.streaming.sinks import merge_once, run_stream
 
 LIVE_MASTER = "analytics.live_prescribers"
 
@@ -28,19 +28,17 @@ def stream_master_upsert(
     A late, older change neither overwrites a newer one nor revives a deleted prescriber.
     """
     data, lake = Commercial(spark, source_dir), Lake(spark, output_dir)
-    master = KeyedTable(lake[LIVE_MASTER], "hcp_id")
+    master = KeyedTable(lake[LIVE_MASTER], "hcp_id", keep_newest)
     quarantine = KeyedTable(lake["quarantine.live_master_changes"], "change_id")
     if not master.table.exists():
         master.replace(data.with_targeting(initial_rows(data)))
 
     def apply(changes: DataFrame, batch: int) -> None:
-        if holds_batch(master.table, batch) and holds_batch(quarantine.table, batch):
-            return
         winners, invalid = sort_out_changes(changes)
         side_by_side(
             spark,
-            lambda: quarantine.merge(invalid, batch=batch),
-            lambda: master.merge(data.with_targeting(winners), keep_newest, batch=batch),
+            lambda: merge_once(quarantine, invalid, batch),
+            lambda: merge_once(master, data.with_targeting(winners), batch),
         )
 
     arrivals = data.sources.stream("hcp_changes", files_per_batch)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldlens.operators.keyword_index import add_up_corpus, add_up_terms
+from fieldlens.operators.keyword_index import KeywordIndex, add_up_corpus, add_up_terms
 from fieldlens.operators.upserts import KeyedTable
 from fieldlens.plans.commercial import Commercial
-from fieldlens.plans.search.note_index import index_notes
+from fieldlens.plans.search.note_index import index_notes, open_index
 from fieldlens.session import side_by_side
 from fieldlens.sources.lake import Lake
-from fieldlens.streaming.sinks import append_once, fold_once, holds_batch, run_stream
+from fieldlens.streaming.sinks import append_once, fold_once, merge_once, run_stream
 
 LIVE_INDEX = "analytics.live_note_index"
 
@@ -24,16 +26,11 @@ def stream_note_index(
 ) -> DataFrame:
     """Redact and index notes as they arrive, and return the statistics of every term.
 
-    Postings are only ever appended, and old notes are not read again. The tables are laid out like
-    those of the batch index, so ``open_index(lake, LIVE_INDEX)`` can be searched.
+    Postings are only ever appended, and old notes are not read again. Search the index
+    with :func:`open_live_index`.
     """
     data, lake = Commercial(spark, source_dir), Lake(spark, output_dir)
-    terms = KeyedTable(lake[f"{LIVE_INDEX}_terms"], "term")
-    redactor = data.redactor
-
-    def count_terms(counts: DataFrame, batch: int) -> None:
-        if not holds_batch(terms.table, batch):
-            terms.merge(counts, lambda old, new: add_up_terms(old.unionByName(new)), batch=batch)
+    terms, redactor = _term_table(lake), data.redactor
 
     def extend(notes: DataFrame, batch: int) -> None:
         added = index_notes(notes, redactor)
@@ -43,9 +40,18 @@ def stream_note_index(
             lambda: append_once(lake[f"{LIVE_INDEX}_documents"], added.documents, batch),
             lambda: append_once(lake[f"{LIVE_INDEX}_postings"], postings, batch),
             lambda: fold_once(lake[f"{LIVE_INDEX}_corpus"], added.corpus, batch, add_up_corpus),
-            lambda: count_terms(added.terms, batch),
+            lambda: merge_once(terms, added.terms, batch),
         )
 
     arrivals = data.sources.stream("field_notes", files_per_batch)
     run_stream(arrivals, extend, lake, f"{LIVE_INDEX}_terms", target_lag)
     return terms.read().withColumnRenamed("last_day", "last_note_date")
+
+
+def open_live_index(lake: Lake) -> KeywordIndex:
+    """The index as the stream has left it."""
+    return replace(open_index(lake, LIVE_INDEX), terms=_term_table(lake).read())
+
+
+def _term_table(lake: Lake) -> KeyedTable:
+    return KeyedTable(lake[f"{LIVE_INDEX}_terms"], "term", add_up_terms)

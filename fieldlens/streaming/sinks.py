@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from fieldlens.operators.upserts import KeyedTable
 from fieldlens.sources.lake import Lake, Table
 from fieldlens.sources.literals import no_rows
 from fieldlens.sources.scratch import scratch_scope
@@ -53,21 +54,27 @@ def run_stream(
         handle(no_rows(lake.spark, stream.schema), _NO_BATCH)
 
 
-def holds_batch(table: Table, batch: int) -> bool:
-    """Whether this batch has already been published to the table."""
-    return table.mark("batch", _NO_BATCH - 1) >= batch
-
-
 def append_once(table: Table, rows: DataFrame, batch: int, partition_by: str | None = None) -> None:
     """Append the rows of a batch unless the table already holds them."""
-    if not holds_batch(table, batch):
+    if not _holds(table, batch):
         table.append(rows, partition_by, batch=batch)
 
 
+def merge_once(keyed: KeyedTable, changes: DataFrame, batch: int) -> None:
+    """Merge the changes of a batch into a keyed table unless it already holds them."""
+    if not _holds(keyed.table, batch):
+        keyed.merge(changes, batch=batch)
+
+
 def fold_once(
     table: Table, rows: DataFrame, batch: int, add_up: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Add the totals of a batch to a small table of totals, unless it already holds them."""
-    if not holds_batch(table, batch):
+    if not _holds(table, batch):
         both = table.read().unionByName(rows) if table.exists() else rows
         table.replace(add_up(both), batch=batch)
+
+
+def _holds(table: Table, batch: int) -> bool:
+    last = table.mark("batch")
+    return last is not None and last >= batch

@@ -13,7 +13,7 @@ from fieldlens.functions.text import tokens
 from fieldlens.operators.classification import classify_texts
 from fieldlens.operators.semantic import Request
 from fieldlens.plans import answers, metrics, search
-from fieldlens.plans.answers.briefs import stored_briefs
+from fieldlens.plans.answers.briefs import find_brief
 from fieldlens.plans.answers.routing import TOOLS, load_router
 from fieldlens.plans.commercial import Commercial
 from fieldlens.sources.lake import Lake
@@ -115,7 +115,7 @@ def test_the_cohort_follows_its_parameters(spark, story_dir, parameters, expecte
 def test_briefs_are_replaced_and_can_be_looked_up(spark, story_dir, output_dir):
     answers.pre_call_brief(spark, story_dir, output_dir, role="steward")
     assert answers.pre_call_brief(spark, story_dir, output_dir, role="analyst").count() == 6
-    brief = stored_briefs(Lake(spark, output_dir)).find("falls")
+    brief = find_brief(Lake(spark, output_dir), "falls")
     assert tuples(brief, "hcp_name", "trend", "n_notes", "quote") == [(None, "down", 2, "Met ***.")]
 
 

@@ -69,7 +69,8 @@ def test_a_failed_check_publishes_none_of_the_tables(spark, output_dir):
 
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, table):
     before = set(table.replace(numbers(spark, 0, 9), "part").inputFiles())
-    after = table.replace_partitions(numbers(spark, 10, 11))
+    table.replace_partitions(numbers(spark, 10, 11))
+    after = table.read()
     assert [row.id for row in after.orderBy("id").collect()] == [0, 2, 3, 5, 6, 8, 10]
     assert before & set(after.inputFiles()) == {file for file in before if "part=1" not in file}
 
@@ -85,9 +86,12 @@ def test_compaction_keeps_rows_and_marks_and_frees_the_old_folders(spark, table,
     for batch in range(3):
         table.append(numbers(spark, batch * 5, batch * 5 + 5), partition_by, batch=batch)
     assert table.superseded() == []
-    compacted = table.compact()
+    n_files = len(table.read().inputFiles())
+    table.compact()
+    compacted = table.read()
     assert (tuples(compacted), table.mark("batch")) == (tuples(numbers(spark, 0, 15)), 2)
-    assert len(compacted.inputFiles()) <= 3 == len(table.superseded())
+    assert len(compacted.inputFiles()) == 3 < n_files
+    assert len(table.superseded()) == (3 if partition_by else 2)
 
 
 def test_rows_of_another_shape_cannot_be_appended(spark, table):
@@ -124,20 +128,22 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_merge_rewrites_only_the_touched_bucket(spark, table):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_small_merges_leave_the_stored_files_alone(spark, table, broadcast_limit):
     keyed = KeyedTable(table, "id")
-    before = set(keyed.replace(materialize(numbers(spark, 0, 100))).inputFiles())
-    keyed.merge(spark.range(7, 8).withColumn("part", F.lit(-1)))
-    assert len(before - set(keyed.read().inputFiles())) == 1
-    assert (keyed.read().count(), tuples(keyed.find(7))) == (100, [(7, -1)])
-
-
-def test_a_growing_keyed_table_gets_more_buckets(spark, table):
-    keyed = KeyedTable(table, "id", bucket_bytes=4096)
-    keyed.merge(numbers(spark, 0, 10))
-    first = table.mark("n_buckets")
-    keyed.merge(numbers(spark, 5, 10_000))
-    keyed.merge(numbers(spark, 9_990, 10_010))
-    assert table.mark("n_buckets") > first
-    assert tuples(keyed.read()) == tuples(numbers(spark, 0, 10_010))
-    assert tuples(keyed.find(10_001)) == [(10_001, 2)]
+    keyed.merge(numbers(spark, 0, 10_000))
+    before = set(table.read().inputFiles())
+    for value in (-1, -2):
+        keyed.merge(spark.range(9_999, 10_001, 1, 1).withColumn("part", F.lit(value)))
+    assert before < set(table.read().inputFiles())
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert keyed.read().count() == 10_001
+        assert sorted(tuples(keyed.read().where("id > 9997"))) == [(9998, 2), (9999, -2), (10_000, -2)]
+
+
+def test_large_merges_are_folded_into_the_table(spark, table):
+    keyed = KeyedTable(table, "id")
+    keyed.merge(numbers(spark, 0, 100), batch=0)
+    keyed.merge(numbers(spark, 50, 200), batch=1)
+    assert tuples(table.read(), "id", "part") == tuples(numbers(spark, 0, 200))
+    assert (table.mark("revision"), table.mark("batch")) == (0, 1)

@@ -9,10 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from fieldlens import streaming
 from fieldlens.plans import search
-from fieldlens.plans.search.note_index import open_index
 from fieldlens.sources.lake import Lake
 from fieldlens.sources.tables import Sources
-from fieldlens.streaming.note_index import LIVE_INDEX
+from fieldlens.streaming.note_index import open_live_index
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_sql,
@@ -67,7 +66,7 @@ def test_a_streamed_index_ranks_like_one_built_at_once(spark, tmp_path, output_d
     deliver(1)
     streaming.stream_note_index(spark, folder, output_dir, files_per_batch=1)
     searches = Sources(spark, folder)["saved_searches"].select("search_id", "query_text")
-    hits = open_index(Lake(spark, output_dir), LIVE_INDEX).search(searches, "search_id", "query_text", 10)
+    hits = open_live_index(Lake(spark, output_dir)).search(searches, "search_id", "query_text", 10)
     assert_matches_sql(search.keyword_search, hits, folder)
 
 
