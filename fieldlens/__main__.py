@@ -1,4 +1,4 @@
-"""``python -m fieldlens``, and the script to give to ``spark-submit``."""
+"""``python -m fieldlens``."""
 
 import sys
 

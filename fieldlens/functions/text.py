@@ -62,7 +62,9 @@ def with_bigrams(words: Column) -> Column:
     """The words followed by each pair of neighbours."""
 
     def extend(single: Column) -> Column:
-        pairs = F.transform(single, lambda word, i: F.concat(word, F.lit(" "), F.get(single, i + 1)))
+        pairs = F.transform(
+            single, lambda word, i: F.concat(word, F.lit(" "), F.get(single, i + 1))
+        )
         return F.concat(single, F.array_compact(pairs))
 
     return bind(words, extend)

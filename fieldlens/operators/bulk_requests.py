@@ -49,29 +49,36 @@ class BulkRequests:
             dimensions=F.col("dimensions"),
             top=F.when(F.array_contains("dimensions", self.ranked), self.top),
         )
+        compared, unreachable = self._filters_with(2), F.array_except("shape", reachable)
         return (
             requests.withColumn("filtered", self._filters_with(1))
-            .withColumn("dimensions", F.sort_array(F.array_union("dimensions", self._filters_with(2))))
+            .withColumn("dimensions", F.sort_array(F.array_union("dimensions", compared)))
             .withColumn("shape", F.sort_array(F.array_union("dimensions", "filtered")))
-            .withColumn("answerable", F.array_size(F.array_except("shape", reachable)).eqNullSafe(0))
+            .withColumn("answerable", F.array_size(unreachable).eqNullSafe(0))
             .withColumn("request", F.when(F.col("measure").isNotNull(), request))
         )
 
     def answer(self, tables: Mapping[str, DataFrame], described: DataFrame) -> DataFrame:
         """For each distinct answerable ``request``, its rows as ``cell`` (JSON) and ``value``."""
-        # Shapes with the fine dimension are kept apart, so the others are subtotals of a small table.
+        # Shapes with the ranked dimension run apart, so the rest are subtotals of a small table.
         use = F.when(F.array_contains("dimensions", self.ranked), "ranking")
         use = use.when(F.array_contains("filtered", self.ranked), "single").otherwise("coarse")
         kind = ["measure", "shape", "filtered", "use"]
         requests = described.where("answerable").withColumn("use", use)
-        requests = materialize(requests.select("request", "dimensions", *kind, *self.filters).distinct())
+        requests = materialize(
+            requests.select("request", "dimensions", *kind, *self.filters).distinct()
+        )
 
         families = defaultdict(list)
         possible = len(self.model.measures) * 2 ** (len(self.model.dimensions) + len(self.filters))
         for found in requests.select(kind).distinct().take(possible):
             families[self.model.measures[found.measure].table, found.use].append(found)
-        runs = [partial(self._answer_family, tables, requests, kinds) for kinds in families.values()]
-        nothing = requests.limit(0).select("request", F.lit("").alias("cell"), F.lit(0.0).alias("value"))
+        runs = [
+            partial(self._answer_family, tables, requests, kinds) for kinds in families.values()
+        ]
+        nothing = requests.limit(0).select(
+            "request", F.lit("").alias("cell"), F.lit(0.0).alias("value")
+        )
         return stack([nothing, *side_by_side(requests.sparkSession, *runs)])
 
     def _answer_family(
@@ -103,7 +110,10 @@ class BulkRequests:
             filtered_by_shape[tuple(kind.shape)].add(tuple(kind.filtered))
         shapes = sorted(filtered_by_shape)
         uses = [
-            [{"shape": shape, "filtered": filtered} for filtered in sorted(filtered_by_shape[shape])]
+            [
+                {"shape": shape, "filtered": filtered}
+                for filtered in sorted(filtered_by_shape[shape])
+            ]
             for shape in shapes
         ]
         grouped = sorted({name for shape in shapes for name in shape})
@@ -111,7 +121,9 @@ class BulkRequests:
             (F.col(name) if name in grouped else F.lit(None)).cast("string").alias(name)
             for name in self.model.dimensions
         ]
-        by_level = constant(uses, "array<array<struct<shape:array<string>,filtered:array<string>>>>")
+        by_level = constant(
+            uses, "array<array<struct<shape:array<string>,filtered:array<string>>>>"
+        )
         return (
             self.model.query(tables, Request(measures, grouped, subtotals=shapes))
             .select(

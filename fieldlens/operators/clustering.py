@@ -65,7 +65,7 @@ def fit_centers(points: DataFrame, row_id: str, k: int, seed: int) -> list[list[
     while centers:
         assigned = with_nearest_center(points.select("point"), centers, "cluster")
         found = Grouping.of(assigned, "cluster", len(centers[0]))
-        moves = np.square(np.subtract(found.centers, [centers[i] for i in found.groups])).sum(axis=1)
+        moves = np.square(found.centers - np.array(centers)[found.groups]).sum(axis=1)
         centers = sorted(found.centers)
         if len(centers) < k and (outlier := _served_worst(points, row_id, centers)):
             centers.append(outlier)
@@ -134,7 +134,9 @@ class Grouping:
 
     def _place(self) -> Column:
         places = {str(group): i for i, group in enumerate(self.groups) if group is not None}
-        place = F.try_element_at(constant(places, "map<string,int>"), F.col(self.label).cast("string"))
+        place = F.try_element_at(
+            constant(places, "map<string,int>"), F.col(self.label).cast("string")
+        )
         return F.coalesce(place, F.lit(self.groups.index(None))) if None in self.groups else place
 
     def _own(self, values: list, data_type: str) -> Column:

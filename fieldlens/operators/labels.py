@@ -48,7 +48,7 @@ class Labels:
         return joined.withColumn(into, F.col("_canonical")).drop(*known.columns)
 
     def standardize_cells(self, cells: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
-        """Add ``canonical`` to rows of ``column_name`` and ``raw_value``, given each column's kind."""
+        """Add ``canonical`` to each ``raw_value``, by the kind of its ``column_name``."""
         kind = constant(dict(kinds), "map<string,string>")[F.col("column_name")]
         return self.standardize(cells, "raw_value", kind, into="canonical")
 

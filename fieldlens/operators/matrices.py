@@ -68,4 +68,5 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
             previous, pending = pending[:size], pending[size:]
             yield previous
     if pending is not None and len(pending):
-        yield pending if previous is None else pa.concat_batches([previous[len(pending) :], pending])
+        borrowed = [] if previous is None else [previous[len(pending) :]]
+        yield pa.concat_batches([*borrowed, pending])

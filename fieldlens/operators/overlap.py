@@ -77,7 +77,8 @@ def _with_tiles(entries: DataFrame, shard_size: int) -> DataFrame:
     along_row = F.sequence(row_start, row_start + n_columns - 1)
     down_column = F.sequence(F.pmod(spot, n_columns), n_rows * n_columns - 1, n_columns)
     tile = F.explode(F.when(is_probe, along_row).otherwise(down_column)).alias("tile")
-    return lookup(entries, measured(crowded), "group", row_id="terms").select(*entries.columns, tile)
+    gridded = lookup(entries, measured(crowded), "group", row_id="terms")
+    return gridded.select(*entries.columns, tile)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

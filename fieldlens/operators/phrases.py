@@ -128,7 +128,9 @@ def _match_in_row(text: Column, phrases: Sequence[Row]) -> Column:
             F.try_element_at(starting_with, F.get(text, index)),
             lambda phrase: F.slice(text, index + 1, F.size(phrase["words"])) == phrase["words"],
         )
-        return F.transform(complete, lambda phrase: _match(phrase["kind"], phrase["concept"], index))
+        return F.transform(
+            complete, lambda phrase: _match(phrase["kind"], phrase["concept"], index)
+        )
 
     starts = F.transform(text, lambda word, index: F.when(word.isin(list(by_first_word)), index))
     return F.flatten(F.transform(F.array_compact(starts), matches_at))

@@ -20,7 +20,10 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``tbl`` and ``row_count`` of each table, largest first; an empty table counts 0."""
     spark = next(iter(tables.values())).sparkSession
     listed = one_row(spark, F.explode(F.lit(list(tables))).alias("tbl"))
-    marks = [rows.select(F.lit(name).alias("tbl"), F.lit(1).alias("row")) for name, rows in tables.items()]
+    marks = [
+        rows.select(F.lit(name).alias("tbl"), F.lit(1).alias("row"))
+        for name, rows in tables.items()
+    ]
     counts = stack([listed, *marks]).groupBy("tbl").agg(F.count("row").alias("row_count"))
     return counts.orderBy(F.desc("row_count"), "tbl")
 
@@ -130,7 +133,9 @@ def range_violations(rows: DataFrame, bounds: Mapping[str, tuple]) -> DataFrame:
     return per_column(rows, list(bounds), statistics).withColumn("fail_rate", rate)
 
 
-def pattern_rates(rows: DataFrame, detectors: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+def pattern_rates(
+    rows: DataFrame, detectors: Mapping[str, Callable[[Column], Column]]
+) -> DataFrame:
     """How many values of each string column contain a match of each ``detector``."""
 
     def statistics(column: str) -> dict[str, Column]:

@@ -72,7 +72,8 @@ def count_failures(
             else:
                 per_key = lookup(per_key, known, rule.key)
     outcomes = [
-        F.struct(F.lit(rule.name).alias("rule"), _failures(rule).alias("n_failed")) for rule in rules
+        F.struct(F.lit(rule.name).alias("rule"), _failures(rule).alias("n_failed"))
+        for rule in rules
     ]
     return (
         per_key.groupBy(*by)

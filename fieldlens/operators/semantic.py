@@ -54,7 +54,7 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Measure:
-    """A figure over the rows of one table: ``finish`` of the sums of ``parts``, or a distinct count.
+    """A figure of one table: ``finish`` applied to the sums of ``parts``, or a distinct count.
 
     The parts may use columns of the parent tables in ``borrows``.
     """
@@ -273,7 +273,9 @@ class Model:
                 _require([link.key], tables[table].columns, f"{table} column")
 
 
-def request_json(measures: Column | list[str], filters: Mapping[str, Any], **more: Column) -> Column:
+def request_json(
+    measures: Column | list[str], filters: Mapping[str, Any], **more: Column
+) -> Column:
     """Per row, the text that :meth:`Request.from_json` reads. Any value may be a column.
 
     A null value leaves its filter or field out.
@@ -326,7 +328,9 @@ def _require(names: Iterable[str], known: Iterable[str], what: str) -> None:
         raise ModelError(f"unknown {what} {', '.join(unknown)}; known: {', '.join(sorted(known))}")
 
 
-def _resolve(name: str, tables: Mapping[str, DataFrame], used: Sequence[str], values: Iterable) -> None:
+def _resolve(
+    name: str, tables: Mapping[str, DataFrame], used: Sequence[str], values: Iterable
+) -> None:
     _require(used, tables, "table")
     try:
         stack(tables[table] for table in used).select(*values)

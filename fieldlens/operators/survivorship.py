@@ -55,7 +55,9 @@ def trace_copies(
     return traced.withColumn("outcome", outcome).drop("_kept")
 
 
-def resolve(name: str, claims: Mapping[str, Column], precedence: Sequence[str]) -> dict[str, Column]:
+def resolve(
+    name: str, claims: Mapping[str, Column], precedence: Sequence[str]
+) -> dict[str, Column]:
     """Columns that settle one attribute between sources.
 
     ``name`` is the first non-null claim in order of ``precedence``, ``<name>_source`` says whose

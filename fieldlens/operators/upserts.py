@@ -45,7 +45,8 @@ class KeyedTable:
             return self.reduce(settled.union(changed)).select(columns)
         keys = F.broadcast(changed.select(self.key))
         merged = self.reduce(settled.join(keys, self.key, "left_semi").unionByName(changed))
-        return settled.join(keys, self.key, "left_anti").select(columns).union(merged.select(columns))
+        untouched = settled.join(keys, self.key, "left_anti")
+        return untouched.select(columns).union(merged.select(columns))
 
     def replace(self, rows: DataFrame, **marks: Any) -> None:
         """Make ``rows``, which have one row per key, the whole content."""

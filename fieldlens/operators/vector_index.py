@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from fieldlens.functions.vectors import mean_vector
@@ -148,7 +148,9 @@ def _scan(members: DataFrame, queries: Sequence[Row], id_type: str, k: int) -> D
         for batch in batches:
             cells = batch["cell"].to_numpy()
             for cell in np.unique(cells):
-                yield from _score(all_queries.take(readers_of[cell]), batch.filter(cells == cell), k)
+                yield from _score(
+                    all_queries.take(readers_of[cell]), batch.filter(cells == cell), k
+                )
 
     wanted = members.where(F.col("cell").isin(list(readers))).select("id", "vector", "cell")
     wide_type = "string" if id_type == "string" else "bigint"
@@ -166,7 +168,7 @@ def _tiles(members: DataFrame, queries: DataFrame, id_type: str, k: int, tile: i
         .join(members.groupBy("cell").agg(n_shards.alias("n_columns")), "cell")
     )
 
-    def tiled(rows: DataFrame, row_id: str, own: str, other: str):
+    def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> GroupedData:
         shards = lookup(rows, grid, "cell", "inner", row_id).select(
             row_id,
             "vector",
@@ -182,8 +184,9 @@ def _tiles(members: DataFrame, queries: DataFrame, id_type: str, k: int, tile: i
         hits = [batch.cast(pa.schema(schema)) for pair in pairs for batch in _score(*pair, k)]
         return pa.Table.from_batches(hits, pa.schema(schema))
 
-    tiles = tiled(probes, "query_id", "row", "column").cogroup(tiled(members, "id", "column", "row"))
-    return tiles.applyInArrow(score, _hit_schema(members, id_type))
+    asking = tiled(probes, "query_id", "row", "column")
+    offered = tiled(members, "id", "column", "row")
+    return asking.cogroup(offered).applyInArrow(score, _hit_schema(members, id_type))
 
 
 def _score(queries: pa.RecordBatch, members: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,8 @@ WITH known AS (
         coalesce(sum(quantity) FILTER (counts), 0)::BIGINT AS volume
     FROM (
         SELECT question_id, quantity,
-            prescription_date <= day AND (products IS NULL OR list_contains(products, product)) AS counts
+            prescription_date <= day
+                AND (products IS NULL OR list_contains(products, product)) AS counts
         FROM known
         LEFT JOIN accepted USING (hcp_id)
         WHERE tool IN ('metrics', 'both')

@@ -59,7 +59,8 @@ def declining_prescribers_with_notes(
     )
     territories = data.territories.where(F.col("region") == region).select("territory_id")
     of_tier = data.prescribers.where(F.col("tier") == tier)
-    cohort = lookup(of_tier, territories, "territory_id", "left_semi", "hcp_id").join(falling, "hcp_id")
+    in_region = lookup(of_tier, territories, "territory_id", "left_semi", "hcp_id")
+    cohort = in_region.join(falling, "hcp_id")
     noted = cohort.join(newest_notes(data.usable_notes, as_of, n_notes), "hcp_id", "left")
     return data.redactor.redact(noted, "note_id", "note_text", skewed=False).select(
         "hcp_id",
@@ -184,7 +185,8 @@ def answer_evidence(
 
     in_order = F.sort_array(F.collect_list(F.struct("note_rank", "note_id")))["note_id"]
     citations = evidence.groupBy(keys).agg(F.array_join(in_order, ",").alias("note_ids"))
-    filters = {key: F.col(key) for key in keys} | {"date": Between(window_start(as_of, days), as_of)}
+    period = Between(window_start(as_of, days), as_of)
+    filters = {"hcp_id": F.col("hcp_id"), "product": F.col("product"), "date": period}
     return figures.join(citations, keys, "left").select(
         *figures.columns,
         F.coalesce("note_ids", F.lit("")).alias("note_ids"),

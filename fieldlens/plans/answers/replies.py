@@ -25,7 +25,7 @@ from fieldlens.sources.scratch import materialize
 # What a reply says for each measure in the glossary.
 MEASURE_SENTENCES = {
     "volume": "Up to {day} they had prescribed {volume} units of {subject}.",
-    "prescriptions": "Up to {day} their number of prescriptions for {subject} was {n_prescriptions}.",
+    "prescriptions": "Up to {day} their prescription count for {subject} was {n_prescriptions}.",
     "copay": "Up to {day} their patients' copay for {subject} came to {copay_total}.",
     "penetration": "Across all products, market penetration in their territory is {penetration}.",
     "reps": "The number of active reps in their territory is {reps}.",
@@ -34,7 +34,9 @@ MEASURE_SENTENCES = {
 BREAKDOWN_CAVEAT = "That is a total for the prescriber on screen, not the breakdown you asked for."
 NOTE_SENTENCES = {
     "relevant": 'Note {note_id} of {note_date} says: "{note_text}"',
-    "latest": 'No note on them touches on this. The latest, {note_id} of {note_date}, says: "{note_text}"',
+    "latest": (
+        'No note on them touches on this. The latest, {note_id} of {note_date}, says: "{note_text}"'
+    ),
     "absent": "Nobody had written a note on them by {day}.",
 }
 REFUSALS = {
@@ -107,7 +109,9 @@ def _answers(data: Commercial, routed: DataFrame) -> DataFrame:
         "terms",
         mentions("dimension", "tier", "region").alias("wants_breakdown"),
     )
-    questions = materialize(flag_known(routed, data["hcp_master"], "hcp_id", "known", "question_id"))
+    questions = materialize(
+        flag_known(routed, data["hcp_master"], "hcp_id", "known", "question_id")
+    )
 
     def uses(tool: str) -> Column:
         return F.col("known") & F.col("tool").isin(tool, "both")
@@ -118,7 +122,9 @@ def _answers(data: Commercial, routed: DataFrame) -> DataFrame:
         "date": Between(high=F.col("day")),
     }
     request = request_json(["n_prescriptions", "volume", "copay_total"], filters)
-    search = F.to_json(F.struct("hcp_id", F.col("terms").alias("concepts"), F.col("day").alias("up_to")))
+    search = F.to_json(
+        F.struct("hcp_id", F.col("terms").alias("concepts"), F.col("day").alias("up_to"))
+    )
     return (
         questions.join(_numbers(data, questions.where(uses("metrics"))), "question_id", "left")
         .join(_citations(data, questions.where(uses("notes"))), "question_id", "left")
@@ -141,7 +147,7 @@ def _numbers(data: Commercial, questions: DataFrame) -> DataFrame:
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
-    # Only scopes that were asked for are kept, and all history before the first question is one day.
+    # Only scopes that were asked for are kept, and all before the first question becomes one day.
     events = (
         lookup(data.with_canonical_product(data.dispensed), asked, "hcp_id", "inner")
         .where(F.col("prescription_date") <= F.col("last_day"))
@@ -154,7 +160,7 @@ def _numbers(data: Commercial, questions: DataFrame) -> DataFrame:
 
 
 def _citations(data: Commercial, questions: DataFrame) -> DataFrame:
-    """The note that shares most glossary concepts with each question, and among those the newest."""
+    """The newest of the notes that share most glossary concepts with each question."""
     group = F.col("hcp_id").alias("group")
     asked_about = questions.select("hcp_id").distinct()
     worded = data.notes.where(F.col("note_text").rlike(TOKEN))

@@ -1,7 +1,8 @@
 -- The measures, dimensions and filters that each question names, and its tool.
 SELECT question_id,
     coalesce(string_agg(concept, ',' ORDER BY concept) FILTER (kind = 'measure'), '') AS measures,
-    coalesce(string_agg(concept, ',' ORDER BY concept) FILTER (kind = 'dimension'), '') AS dimensions,
+    coalesce(string_agg(concept, ',' ORDER BY concept)
+        FILTER (kind = 'dimension'), '') AS dimensions,
     coalesce(string_agg(kind || '=' || concept, ',' ORDER BY kind || '=' || concept)
         FILTER (kind IN ('product', 'tier', 'region')), '') AS filters,
     tool

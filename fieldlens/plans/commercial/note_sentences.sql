@@ -1,6 +1,7 @@
 -- The sentences of the redacted notes. Each break is first marked with a private-use character.
 SELECT hcp_id, note_id, note_date,
-    (sum(length(span)) OVER (PARTITION BY note_id ORDER BY place) - length(span))::INT AS start_offset,
+    (sum(length(span)) OVER (PARTITION BY note_id ORDER BY place) - length(span))::INT
+        AS start_offset,
     regexp_replace(span, '([.!?])[[:space:]]+$', '\1') AS sentence,
     list_distinct([lower(t) FOR t IN regexp_extract_all(span, '[\p{L}\p{Nd}]+')]) AS words
 FROM (

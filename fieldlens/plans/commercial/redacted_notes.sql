@@ -17,7 +17,8 @@ WITH names AS (
     LEFT JOIN names USING (hcp_id)
 )
 SELECT note_id, hcp_id, doc_type, region, note_date,
-    array_to_string([if(list_contains(own, lower(p)), '***', p) FOR p IN parts], '') AS redacted_text,
+    array_to_string([if(list_contains(own, lower(p)), '***', p) FOR p IN parts], '')
+        AS redacted_text,
     n_pattern,
     coalesce(len([p FOR p IN parts IF list_contains(own, lower(p))]), 0)::INT AS n_known
 FROM pieces

@@ -1,4 +1,4 @@
--- Every value of every string column. A table's extra row of weight 0 lists its columns if it is empty.
+-- Every value of every string column. A row of weight 0 lists even an empty table's columns.
 SELECT 'hcp_master' AS table_name, column_name, value, weight
 FROM (SELECT *, 1 AS weight FROM hcp_master UNION ALL BY NAME SELECT 0 AS weight)
 UNPIVOT INCLUDE NULLS (value FOR column_name IN (

@@ -154,7 +154,9 @@ class Commercial:
 
     def with_canonical_profile(self, profiles: DataFrame) -> DataFrame:
         """Give master rows a canonical ``country`` and ``master_tier`` beside the raw labels."""
-        rows = profiles.withColumnsRenamed({"country": "raw_country", "hcp_tier": "raw_master_tier"})
+        rows = profiles.withColumnsRenamed(
+            {"country": "raw_country", "hcp_tier": "raw_master_tier"}
+        )
         rows = self.labels.standardize(rows, "raw_country", "country", into="country")
         return self.labels.standardize(rows, "raw_master_tier", "tier", into="master_tier")
 

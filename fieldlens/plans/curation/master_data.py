@@ -50,12 +50,16 @@ def link_prescriber_identities(spark: SparkSession, source_dir: str) -> DataFram
     """Group the ids of one person by following shared emails through the master and its changes."""
     data = Commercial(spark, source_dir)
     address = F.when(F.col("email").contains("@"), folded("email")).alias("address")
-    sightings = stack(data[table].select("hcp_id", address) for table in ("hcp_master", "hcp_changes"))
+    sightings = stack(
+        data[table].select("hcp_id", address) for table in ("hcp_master", "hcp_changes")
+    )
     people = group_by_shared_values(sightings.dropna(subset="hcp_id"), "hcp_id", "address")
     return people.toDF("hcp_id", "person_id", "n_ids")
 
 
-def record_lineage(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def record_lineage(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Tell for each raw prescriber row where it lies and what became of it in curation.
 
     Writes ``analytics.prescriber_lineage``.

@@ -66,7 +66,9 @@ def publish_masked_layer(
     ``FIELDLENS_TOKEN_SECRET`` and is never stored.
     """
     data = Commercial(spark, source_dir)
-    token = keyed_token(F.col("hcp_id"), secret or os.getenv(SECRET_VARIABLE) or _throwaway_secret())
+    token = keyed_token(
+        F.col("hcp_id"), secret or os.getenv(SECRET_VARIABLE) or _throwaway_secret()
+    )
     notes = data.redactor.redact(data.notes, "note_id", "note_text").drop("n_pattern", "n_known")
     tables = {
         "masked.prescribers": data.profiles.drop(*MASKING_POLICY.columns),

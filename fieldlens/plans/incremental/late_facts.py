@@ -66,7 +66,9 @@ def refresh_late_months(
     data, table = Commercial(spark, source_dir), Lake(spark, output_dir)["analytics.monthly_volume"]
     if not table.exists():
         first = _monthly(data, F.col("received_at") < _moment(first_load_before.isoformat()))
-        rows = first.drop("arrived").withColumns({"added_volume": F.lit(0).cast("bigint"), "refresh": F.lit(0)})
+        rows = first.drop("arrived").withColumns(
+            {"added_volume": F.lit(0).cast("bigint"), "refresh": F.lit(0)}
+        )
         table.replace(rows, "month", refresh=0, loaded_through=_summary(first).arrived)
     _refresh(data, table)
     rewritten = (F.col("refresh") > 0) & (F.col("refresh") == table.mark("refresh"))

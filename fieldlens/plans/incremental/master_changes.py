@@ -42,7 +42,9 @@ def merge_master_changes(
         .otherwise("inserted")
     )
     remaining = master.read().where(~F.col("deleted"))
-    return remaining.select("hcp_id", *PROFILE_ATTRIBUTES, "last_change_id", outcome.alias("outcome"))
+    return remaining.select(
+        "hcp_id", *PROFILE_ATTRIBUTES, "last_change_id", outcome.alias("outcome")
+    )
 
 
 def initial_rows(data: Commercial) -> DataFrame:

@@ -34,7 +34,9 @@ REPORTED_TABLES = (
 log = logging.getLogger(__name__)
 
 
-def load_raw_layer(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_raw_layer(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Copy the five source tables unchanged into the ``raw`` layer, and count what was stored.
 
     A missing or wrongly typed column stops the job before anything is written.

@@ -8,6 +8,8 @@ UNION ALL SELECT 'analytics', 'prescribers', count(*) FROM profiles
 UNION ALL SELECT 'analytics', 'territories', count(*) FROM territory_performance
 UNION ALL SELECT 'analytics', 'prescriptions', count(*) FROM accepted
 UNION ALL SELECT 'analytics', 'notes', count(*) FROM usable_notes
-UNION ALL SELECT 'quarantine', 'prescriptions', count(*) FROM prescription_reasons WHERE reasons <> ''
-UNION ALL SELECT 'quarantine', 'notes', count(*) FROM field_notes ANTI JOIN usable_notes USING (note_id)
+UNION ALL
+SELECT 'quarantine', 'prescriptions', count(*) FROM prescription_reasons WHERE reasons <> ''
+UNION ALL
+SELECT 'quarantine', 'notes', count(*) FROM field_notes ANTI JOIN usable_notes USING (note_id)
 UNION ALL SELECT 'app', 'briefs', count(*) FROM profiles

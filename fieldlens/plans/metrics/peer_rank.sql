@@ -4,7 +4,9 @@ SELECT hcp_id, specialty, country, volume,
     percent_rank() OVER (peers ORDER BY volume) AS percentile,
     volume / nullif(sum(volume) OVER peers, 0) AS share, priority, digital_engagement_score
 FROM (
-    SELECT *, (SELECT coalesce(sum(quantity), 0) FROM accepted WHERE hcp_id = p.hcp_id)::BIGINT AS volume
+    SELECT *,
+        (SELECT coalesce(sum(quantity), 0) FROM accepted WHERE hcp_id = p.hcp_id)::BIGINT
+            AS volume
     FROM prescribers p
 )
 WINDOW peers AS (PARTITION BY specialty, country)

@@ -66,7 +66,9 @@ def top_prescribers(spark: SparkSession, source_dir: str, k: int = 5) -> DataFra
     """List the biggest prescribers of each product in each territory, with their share of it."""
     data = Commercial(spark, source_dir)
     volumes = _volumes(data.with_canonical_product(data.dispensed), "product")
-    placed = volumes.join(broadcast_if_small(data.profiles.select("hcp_id", "territory_id")), "hcp_id")
+    placed = volumes.join(
+        broadcast_if_small(data.profiles.select("hcp_id", "territory_id")), "hcp_id"
+    )
     return top_k_with_share(placed, ["territory_id", "product"], "hcp_id", "volume", k)
 
 

@@ -65,7 +65,7 @@ def metric_rollup(
 def metric_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cross-tabulate volume by product and quarter, with tiers as columns and all margins."""
     by_tier = [(*grouped, "tier") for grouped in CROSSTAB_GRAINS.values()]
-    # The grand total comes last. It only makes sure that the total row exists when nothing else does.
+    # The grand total adds no volume. It makes sure that the total row exists even without data.
     request = Request(["volume"], ["product", "quarter", "tier"], subtotals=[*by_tier, ()])
     grain = F.get(F.lit([*CROSSTAB_GRAINS, "total"]), "level").alias("grain")
     volume = F.when(F.col("level") < len(by_tier), F.col("volume"))
@@ -76,7 +76,10 @@ def metric_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
         .withColumn("volume", volume)
         .groupBy(grain, "product", "quarter")
         .agg(
-            *(total_if(tier == label, "volume").alias(name) for name, label in TIER_COLUMNS.items()),
+            *(
+                total_if(tier == label, "volume").alias(name)
+                for name, label in TIER_COLUMNS.items()
+            ),
             total_if(is_other, "volume").alias("tier_other"),
             total("volume").alias("volume"),
         )

@@ -1,7 +1,8 @@
 -- Every prescriber's volume in each of 25 months, with its change and three-month mean.
 WITH calendar AS (
     SELECT hcp_id,
-        unnest(generate_series(DATE '2024-06-01', DATE '2026-06-01', INTERVAL 1 MONTH))::DATE AS month
+        unnest(generate_series(DATE '2024-06-01', DATE '2026-06-01', INTERVAL 1 MONTH))::DATE
+            AS month
     FROM profiles
 ), monthly AS (
     SELECT hcp_id, month, coalesce(sum(quantity), 0)::BIGINT AS volume

@@ -13,8 +13,10 @@ WITH having_theme AS (
     GROUP BY concept
 ), rates AS (
     SELECT *,
-        n_down / (SELECT nullif(count(*), 0) FROM prescriber_trends WHERE trend = 'down') AS down_rate,
-        n_other / (SELECT nullif(count(*), 0) FROM prescriber_trends WHERE trend <> 'down') AS other_rate
+        n_down / (SELECT nullif(count(*), 0) FROM prescriber_trends WHERE trend = 'down')
+            AS down_rate,
+        n_other / (SELECT nullif(count(*), 0) FROM prescriber_trends WHERE trend <> 'down')
+            AS other_rate
     FROM counts
 )
 SELECT *, down_rate / nullif(other_rate, 0) AS lift FROM rates

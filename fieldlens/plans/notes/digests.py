@@ -83,7 +83,8 @@ def declining_cohort_themes(
             F.col("trend").eqNullSafe("down").alias("is_down"),
         )
     )
-    listed = data["glossary"].where(F.col("kind") == "theme").select(F.col("concept").alias("theme"))
+    known = data["glossary"].where(F.col("kind") == "theme")
+    listed = known.select(F.col("concept").alias("theme"))
     counts = materialize(
         stack([having, listed])
         .groupBy("theme")

@@ -2,7 +2,8 @@
 WITH named AS (
     SELECT note_id,
         string_agg(DISTINCT concept, ',' ORDER BY concept) FILTER (kind = 'product') AS products,
-        string_agg(DISTINCT concept, ',' ORDER BY concept) FILTER (kind = 'competitor') AS competitors,
+        string_agg(DISTINCT concept, ',' ORDER BY concept) FILTER (kind = 'competitor')
+            AS competitors,
         string_agg(DISTINCT concept, ',' ORDER BY concept) FILTER (kind = 'city') AS cities
     FROM note_matches
     GROUP BY note_id

@@ -1,6 +1,9 @@
 -- Each product's monthly volume beside the notes that mention it.
 WITH prescribed AS (
-    SELECT product, month, sum(quantity) AS units FROM accepted WHERE product IS NOT NULL GROUP BY ALL
+    SELECT product, month, sum(quantity) AS units
+    FROM accepted
+    WHERE product IS NOT NULL
+    GROUP BY ALL
 ), mentioned AS (
     SELECT concept AS product, month, count(DISTINCT note_id) AS mentions
     FROM usable_notes

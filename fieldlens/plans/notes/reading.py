@@ -15,7 +15,9 @@ from fieldlens.operators.ranking import top_k
 from fieldlens.plans.commercial import AS_OF, Commercial, newest_first
 
 
-def latest_notes(spark: SparkSession, source_dir: str, as_of: date = AS_OF, k: int = 3) -> DataFrame:
+def latest_notes(
+    spark: SparkSession, source_dir: str, as_of: date = AS_OF, k: int = 3
+) -> DataFrame:
     """List the newest usable notes on each prescriber as of a date."""
     notes = newest_notes(Commercial(spark, source_dir).usable_notes, as_of, k)
     age = F.datediff(F.lit(as_of), "note_date").alias("age_days")

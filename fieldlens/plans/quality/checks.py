@@ -173,7 +173,7 @@ def check_arrival_lag(spark: SparkSession, source_dir: str, late_after_days: int
 
 
 def _contradictions(events: DataFrame, profiles: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    """One row per rule. A rule that is null for an event, for lack of a value, has not checked it."""
+    """One row per rule. An event for which a rule is null, lacking a value, is not checked."""
     outcomes = [
         F.struct(
             F.lit(rule).alias("rule"),

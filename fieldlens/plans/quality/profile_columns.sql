@@ -6,7 +6,8 @@ FROM (
     SELECT 'hcp_master' AS table_name, *
     FROM (
         SELECT {
-            'n_rows': count(*), 'n_filled': count(COLUMNS(*)), 'n_distinct': count(DISTINCT COLUMNS(*)),
+            'n_rows': count(*), 'n_filled': count(COLUMNS(*)),
+            'n_distinct': count(DISTINCT COLUMNS(*)),
             'low': min(COLUMNS(*))::TEXT, 'high': max(COLUMNS(*))::TEXT
         }
         FROM hcp_master
@@ -15,7 +16,8 @@ FROM (
     SELECT 'hcp_targeting' AS table_name, *
     FROM (
         SELECT {
-            'n_rows': count(*), 'n_filled': count(COLUMNS(*)), 'n_distinct': count(DISTINCT COLUMNS(*)),
+            'n_rows': count(*), 'n_filled': count(COLUMNS(*)),
+            'n_distinct': count(DISTINCT COLUMNS(*)),
             'low': min(COLUMNS(*))::TEXT, 'high': max(COLUMNS(*))::TEXT
         }
         FROM hcp_targeting
@@ -24,7 +26,8 @@ FROM (
     SELECT 'territory_performance' AS table_name, *
     FROM (
         SELECT {
-            'n_rows': count(*), 'n_filled': count(COLUMNS(*)), 'n_distinct': count(DISTINCT COLUMNS(*)),
+            'n_rows': count(*), 'n_filled': count(COLUMNS(*)),
+            'n_distinct': count(DISTINCT COLUMNS(*)),
             'low': min(COLUMNS(*))::TEXT, 'high': max(COLUMNS(*))::TEXT
         }
         FROM territory_performance
@@ -33,7 +36,8 @@ FROM (
     SELECT 'prescriptions' AS table_name, *
     FROM (
         SELECT {
-            'n_rows': count(*), 'n_filled': count(COLUMNS(*)), 'n_distinct': count(DISTINCT COLUMNS(*)),
+            'n_rows': count(*), 'n_filled': count(COLUMNS(*)),
+            'n_distinct': count(DISTINCT COLUMNS(*)),
             'low': min(COLUMNS(*))::TEXT, 'high': max(COLUMNS(*))::TEXT
         }
         FROM prescriptions
@@ -42,7 +46,8 @@ FROM (
     SELECT 'field_notes' AS table_name, *
     FROM (
         SELECT {
-            'n_rows': count(*), 'n_filled': count(COLUMNS(*)), 'n_distinct': count(DISTINCT COLUMNS(*)),
+            'n_rows': count(*), 'n_filled': count(COLUMNS(*)),
+            'n_distinct': count(DISTINCT COLUMNS(*)),
             'low': min(COLUMNS(*))::TEXT, 'high': max(COLUMNS(*))::TEXT
         }
         FROM field_notes

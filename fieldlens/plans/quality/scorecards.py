@@ -171,7 +171,9 @@ def _weighted(spark: SparkSession, source_dir: str) -> Commercial:
     Prescriptions that curation and its rules cannot tell apart become one row.
     """
     sources, sign = Sources(spark, source_dir), F.signum("quantity").alias("quantity")
-    tables = {name: sources[name].withColumn("count", F.lit(1)) for name in ("hcp_master", "field_notes")}
+    tables = {
+        name: sources[name].withColumn("count", F.lit(1)) for name in ("hcp_master", "field_notes")
+    }
     alike = sources["prescriptions"].groupBy("hcp_id", "product", sign).count()
     return Commercial(spark, source_dir, tables | {"prescriptions": materialize(alike)})
 
@@ -201,7 +203,8 @@ def _explained_removals(data: Commercial) -> dict[str, int]:
     """Quarantined rows and surplus master copies, counted without the curated tables."""
     copies = data["hcp_master"].groupBy("hcp_id").agg((F.count("*") - 1).alias("count"))
     removed = {"hcp_master": copies}
-    for table, rules in (("prescriptions", data.prescription_rules), ("field_notes", data.note_rules)):
+    gates = {"prescriptions": data.prescription_rules, "field_notes": data.note_rules}
+    for table, rules in gates.items():
         _, removed[table] = split_by_reasons(with_reasons(data[table], rules))
     totals = {table: rows.agg(total("count").alias("count")) for table, rows in removed.items()}
     return dict(stack_labelled("table_name", totals).take(len(totals)))

@@ -1,6 +1,7 @@
 -- The ten best notes by BM25 among those that pass each search's filters.
 SELECT search_id,
-    row_number() OVER (PARTITION BY search_id ORDER BY round(score, 6) DESC, note_id)::INT AS hit_rank,
+    row_number() OVER (PARTITION BY search_id ORDER BY round(score, 6) DESC, note_id)::INT
+        AS hit_rank,
     note_id, score
 FROM keyword_scores
 JOIN saved_searches s USING (search_id)

@@ -22,7 +22,9 @@ def quote_passage(spark: SparkSession, source_dir: str) -> DataFrame:
     data = Commercial(spark, source_dir)
     group, any_day = F.col("hcp_id").alias("group"), F.lit(0).alias("day")
     asked = data["rep_questions"].dropna(subset="hcp_id")
-    questions = asked.select("question_id", group, token_set("question_text").alias("terms"), any_day)
+    questions = asked.select(
+        "question_id", group, token_set("question_text").alias("terms"), any_day
+    )
     notes = lookup(data.notes, asked.select("hcp_id").distinct(), "hcp_id", "left_semi", "note_id")
     earliness = (-F.col("start_offset")).alias("earliness")
     candidates = _redacted_sentences(data, notes).select(

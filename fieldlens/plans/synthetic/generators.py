@@ -93,7 +93,7 @@ class Generator:
             draw.hundredths("copay", 20_00, 400_99).cast("decimal(5,2)").alias("copay_amount"),
             "id",
         )
-        # Unknown ids are the top tenth of the first power of ten that leaves room for the real ones.
+        # Unknown ids fill the top tenth of the first power of ten with room for the real ones.
         ceiling = 10**HCP_ID.width
         while n_prescribers > ceiling * 9 // 10:
             ceiling *= 10
@@ -150,7 +150,7 @@ class Generator:
         return Draws(self.seed, table, F.col("id"))
 
     def numbers(self, count: int) -> DataFrame:
-        """The numbers below ``count``, in enough tasks to use the cluster and to bound each file."""
+        """The numbers below ``count``, in enough tasks to use the cluster and bound each file."""
         fewest_rows, most_rows = _ROWS_PER_TASK
         busy_cores = min(self.spark.sparkContext.defaultParallelism, count // fewest_rows)
         return self.spark.range(0, count, 1, max(busy_cores, count // most_rows + 1))

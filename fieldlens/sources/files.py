@@ -48,7 +48,7 @@ class Location:
         system, path = self._open()
         content = system.getContentSummary(path)
         modified = system.getFileStatus(path).getModificationTime()
-        return f"{self.path}: {content.getFileCount()} files, {content.getLength()} B, at {modified}"
+        return repr((self.path, content.getFileCount(), content.getLength(), modified))
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

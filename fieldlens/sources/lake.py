@@ -64,8 +64,9 @@ class Table:
     def read_split(self) -> tuple[DataFrame, DataFrame]:
         """Of a table without partitions: the rows last put in place, and those appended since."""
         version = self._current()
-        first, later = version.folders[:1], version.folders[1:]
-        return self.read(replace(version, folders=first)), self.read(replace(version, folders=later))
+        first = replace(version, folders=version.folders[:1])
+        later = replace(version, folders=version.folders[1:])
+        return self.read(first), self.read(later)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, **marks: Any) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""

@@ -89,7 +89,9 @@ def stream_quality_alerts(
         lake[alerts].replace(daily.read().where(breaches(thresholds)))
 
     arrivals = data.sources.stream("prescriptions", files_per_batch)
-    run_stream(arrivals.select("hcp_id", "quantity", "received_at"), watch, lake, alerts, target_lag)
+    run_stream(
+        arrivals.select("hcp_id", "quantity", "received_at"), watch, lake, alerts, target_lag
+    )
     return lake[alerts].read()
 
 

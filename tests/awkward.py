@@ -12,7 +12,19 @@ from tests.support import days_ago, records
 HOT = "HCP_00000001"
 KNOWN = [f"HCP_{n:08d}" for n in range(2, 26)] + ["hcp_00000002", "HCP_123456789", "Å", " "]
 ARRIVING = ["HCP_00000090", "HCP_00000091", "HCP_00000092"]
-MISTYPED = [None, "", "  ", "hcp 3", " HCP-004 ", "5", "_6", "HCP__7", "HCP_000", "HCP_8\n", "HCP_٣"]
+MISTYPED = [
+    None,
+    "",
+    "  ",
+    "hcp 3",
+    " HCP-004 ",
+    "5",
+    "_6",
+    "HCP__7",
+    "HCP_000",
+    "HCP_8\n",
+    "HCP_٣",
+]
 
 NAMES = [
     None,
@@ -34,7 +46,15 @@ NOTE_TYPES = [None, "Rep Call Note", "Medical Inquiry"]
 AGES = [-40, -1, 0, 0, 1, 30, 89, 90, 91, 120, 179, 180, 540, 541, 730, 731, 759, 760]
 
 FRAGMENTS = [
-    *["Dr. Åsa Ørnvik", "Dr. Bo Lind-Ek Third", "Dr. lower", "DR. BO", "ørnvik", "ØRNVIK's", "Lind"],
+    *[
+        "Dr. Åsa Ørnvik",
+        "Dr. Bo Lind-Ek Third",
+        "Dr. lower",
+        "DR. BO",
+        "ørnvik",
+        "ØRNVIK's",
+        "Lind",
+    ],
     *["von", "zed2", "𠮷田", "Lindy", "a@x.example", "B@X.example.", "x@y.z_b@x.example", "no@"],
     *["p3@x.example", "p4@x.example", "p5@x.example", "c@d@y.example", "🙂", "x²", "Ⅳ", "\n", "\t"],
     *["alfa", "ALFA", "BetaMax", "two words", "out of stock", "out-of  STOCK", "stock", "nausea"],
@@ -96,9 +116,10 @@ def awkward_tables(seed=1):
         return pick([usable] * 20 + [[1.0] * 32, [3e38] * 32, [1e-40] * 32] * 2 + broken)
 
     def profile():
+        chained = f"p{chance.randint(0, 90)}@x.example"
         return {
             "hcp_full_name": pick(NAMES),
-            "email": pick(EMAILS) if chance.random() < 0.3 else f"p{chance.randint(0, 90)}@x.example",
+            "email": pick(EMAILS) if chance.random() < 0.3 else chained,
             "specialty": pick([None, "Cardiology", "Cardiology", "cardiology "]),
             "country": pick(COUNTRIES),
             "territory_id": pick(TERRITORIES),
@@ -106,7 +127,9 @@ def awkward_tables(seed=1):
             "onboarded_date": pick([None, days_ago(90), days_ago(90), days_ago(600)]),
         }
 
-    master = [{"hcp_id": hcp, **profile()} for hcp in KNOWN + [prescriber(KNOWN) for _ in range(40)]]
+    master = [
+        {"hcp_id": hcp, **profile()} for hcp in KNOWN + [prescriber(KNOWN) for _ in range(40)]
+    ]
     changes = [
         {
             "change_id": number,
@@ -126,7 +149,9 @@ def awkward_tables(seed=1):
                 "hcp_id": hcp,
                 "priority": pick([None, "High", "HIGH", "med", "urgent"]),
                 "hcp_tier": pick(TIERS),
-                "digital_engagement_score": pick([None, -1, 0, 33, 34, 66, 67, 100, 101, 2**31 - 1]),
+                "digital_engagement_score": pick(
+                    [None, -1, 0, 33, 34, 66, 67, 100, 101, 2**31 - 1]
+                ),
                 "high_priority_obesity": pick([None, True, False]),
             }
             for hcp in [HOT, *KNOWN[4:], ARRIVING[0]]

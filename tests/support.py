@@ -83,7 +83,7 @@ def query(source_dir, text):
 
 
 def assert_matches_sql(job, result, source_dir):
-    """``result``, a DataFrame or an Arrow table, has the columns, types and rows of the job's SQL."""
+    """A DataFrame or an Arrow table has the columns, types and rows of the job's SQL."""
     actual = result if isinstance(result, pa.Table) else result.toArrow()
     expected = run_sql(source_dir, statement_of(job))
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]

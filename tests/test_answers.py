@@ -81,13 +81,18 @@ def story_dir(tmp_path_factory):
         ),
         rep_questions=QUESTIONS,
         label_aliases=ALIASES,
-        glossary=[*GLOSSARY, {"kind": "measure", "phrase": "market share", "concept": "penetration"}],
+        glossary=[
+            *GLOSSARY,
+            {"kind": "measure", "phrase": "market share", "concept": "penetration"},
+        ],
     )
 
 
 def test_the_declining_cohort_is_the_planted_one(spark, story_dir):
     cohort = answers.declining_prescribers_with_notes(spark, story_dir)
-    assert tuples(cohort, "hcp_id", "hcp_name", "prior_qty", "recent_qty", "note_rank", "quote") == [
+    assert tuples(
+        cohort, "hcp_id", "hcp_name", "prior_qty", "recent_qty", "note_rank", "quote"
+    ) == [
         ("dips", "***", 10, 9, None, None),
         ("falls", "***", 40, 10, 1, "Met ***."),
         ("falls", "***", 40, 10, 2, "*** reports nausea on Alfa."),
@@ -125,7 +130,9 @@ def test_evidence_reproduces_each_figure_and_quotes_each_note(spark, awkward_dir
         again = metrics.metric_query(spark, awkward_dir, Request.from_json(figure.request))
         assert tuples(again) == [(figure.volume,)]
     texts = {r["note_id"]: r["redacted_text"] for r in query(awkward_dir, "FROM redacted_notes")}
-    cited = [(f.hcp_id, f.product, n, texts[n]) for f in figures for n in f.note_ids.split(",") if n]
+    cited = [
+        (f.hcp_id, f.product, n, texts[n]) for f in figures for n in f.note_ids.split(",") if n
+    ]
     evidence = Lake(spark, output_dir)["app.answer_evidence"].read()
     assert_same_rows(tuples(evidence, "hcp_id", "product", "note_id", "quote"), cited)
 
@@ -140,17 +147,28 @@ def test_a_stored_answer_has_the_request_that_gives_it(spark, awkward_dir, outpu
 
 
 def test_replies_state_the_figures_and_quote_or_refuse(spark, story_dir):
-    replies = {row.question_id: row for row in answers.compose_answer_text(spark, story_dir).collect()}
+    replies = {
+        row.question_id: row for row in answers.compose_answer_text(spark, story_dir).collect()
+    }
     assert replies[1].answer_text == (
         "falls is a Tier 1 prescriber in T1 (Nordics)."
         " Up to 2026-06-30 they had prescribed 57 units of Alfa."
         ' Note N1 of 2026-06-21 says: "*** reports nausea on Alfa."'
     )
     assert replies[2].answer_text.endswith("Nobody had written a note on them by 2026-06-30.")
-    assert 'touches on this. The latest, N2 of 2026-06-28, says: "Met ***."' in replies[6].answer_text
-    assert replies[7].answer_text.endswith("all products, market penetration in their territory is 25.0%.")
+    assert replies[6].answer_text.endswith(
+        'No note on them touches on this. The latest, N2 of 2026-06-28, says: "Met ***."'
+    )
+    assert replies[7].answer_text.endswith(
+        "all products, market penetration in their territory is 25.0%."
+    )
     refusals = {number: row.refusal for number, row in replies.items() if row.status == "refused"}
-    assert refusals == {3: "off_topic", 4: "no_prescriber", 5: "unknown_prescriber", 10: "no_prescriber"}
+    assert refusals == {
+        3: "off_topic",
+        4: "no_prescriber",
+        5: "unknown_prescriber",
+        10: "no_prescriber",
+    }
 
 
 @pytest.mark.parametrize("source", ["medium_dir", "awkward_dir", "empty_dir"])
@@ -205,20 +223,31 @@ def test_a_translated_request_gives_the_same_table_when_run_alone(spark, request
     for text in sorted(tables)[:: max(len(tables) // 6, 1)]:
         alone = Request.from_json(text)
         expected = [
-            (*(value and str(value) for value in row[:-1]), None if row[-1] is None else float(row[-1]))
+            (
+                *(value and str(value) for value in row[:-1]),
+                None if row[-1] is None else float(row[-1]),
+            )
             for row in metrics.metric_query(spark, folder, alone).collect()
         ]
-        cells = [(*map(json.loads(cell).get, alone.dimensions), value) for cell, value in tables[text]]
+        cells = [
+            (*map(json.loads(cell).get, alone.dimensions), value) for cell, value in tables[text]
+        ]
         assert_same_rows(cells, expected)
 
 
-def test_the_learned_router_is_accurate_on_held_out_questions(spark, medium_dir, tmp_path, output_dir):
+def test_the_learned_router_is_accurate_on_held_out_questions(
+    spark, medium_dir, tmp_path, output_dir
+):
     questions = query(medium_dir, "FROM rep_questions")
-    routes = {r[0]: r for r in answers.learn_question_router(spark, medium_dir, output_dir).collect()}
+    routes = {
+        r[0]: r for r in answers.learn_question_router(spark, medium_dir, output_dir).collect()
+    }
     assert routes.keys() == {question["question_id"] for question in questions}
     assert all(r.predicted_tool in TOOLS and 0 <= r.confidence <= 1 for r in routes.values())
     held_out = [q for q in questions if q["expected_tool"] in TOOLS and q["question_id"] % 5 == 0]
-    assert {q["question_id"] for q in held_out} == {n for n, r in routes.items() if r.split == "test"}
+    assert {q["question_id"] for q in held_out} == {
+        n for n, r in routes.items() if r.split == "test"
+    }
     correct = sum(routes[q["question_id"]].predicted_tool == q["expected_tool"] for q in held_out)
     assert correct >= 0.85 * len(held_out)
 
@@ -242,7 +271,9 @@ def test_the_router_copes_with_next_to_no_labels(spark, tmp_path, labels):
     questions = [{"question_id": n + 1, "expected_tool": label} for n, label in enumerate(labels)]
     routes = answers.learn_question_router(spark, write_sources(tmp_path, rep_questions=questions))
     predicted = [row.predicted_tool for row in routes.collect()]
-    assert len(predicted) == len(labels) and set(predicted) <= (set(filter(None, labels)) or set(TOOLS))
+    assert len(predicted) == len(labels) and set(predicted) <= (
+        set(filter(None, labels)) or set(TOOLS)
+    )
 
 
 def test_searches_can_use_the_stored_index(spark, awkward_dir, small_dir, output_dir):

@@ -17,7 +17,9 @@ def test_every_job_is_a_command():
 def test_a_request_is_answered_and_saved(spark, awkward_dir, tmp_path, capsys):
     request = '{"measures": ["active_reps"], "filters": {"region": "Nordics"}}'
     saved = str(tmp_path / "answer")
-    assert main(["metric_query", "--source-dir", awkward_dir, "--request", request, "--save", saved]) == 0
+    assert main(
+        ["metric_query", "--source-dir", awkward_dir, "--request", request, "--save", saved]
+    ) == 0
     assert "active_reps" in capsys.readouterr().out
     assert spark.read.parquet(saved).first().active_reps == 5
 
@@ -25,5 +27,7 @@ def test_a_request_is_answered_and_saved(spark, awkward_dir, tmp_path, capsys):
 def test_a_stored_table_can_be_shown(spark, awkward_dir, output_dir, capsys):
     shown = ["show_table", "--output-dir", output_dir, "--table", "app.quality_alerts"]
     assert main(shown) == 1 and "no table has been stored" in capsys.readouterr().err
-    assert main(["quality_monitor", "--source-dir", awkward_dir, "--output-dir", output_dir, "--show", "0"]) == 0
+    assert main(
+        ["quality_monitor", "--source-dir", awkward_dir, "--output-dir", output_dir, "--show", "0"]
+    ) == 0
     assert main(shown) == 0 and "bad_quantity" in capsys.readouterr().out

@@ -20,7 +20,9 @@ def is_near(estimate, exact):
 
 def test_distinct_counts(spark, source_dir):
     exact = run_sql(source_dir, statement_of(quality.profile_columns)).to_pylist()
-    estimated = {row[:2]: row for row in quality.profile_columns_approx(spark, source_dir).collect()}
+    estimated = {
+        row[:2]: row for row in quality.profile_columns_approx(spark, source_dir).collect()
+    }
     assert len(estimated) == len(exact)
     for truth in exact:
         row = estimated[truth["table_name"], truth["column_name"]]
@@ -39,12 +41,16 @@ def test_quantiles(spark, source_dir):
         GROUP BY ALL
         """,
     )
-    estimated = {row[:3]: row for row in quality.measure_quantiles_approx(spark, source_dir).collect()}
+    estimated = {
+        row[:3]: row for row in quality.measure_quantiles_approx(spark, source_dir).collect()
+    }
     assert len(estimated) == 5 * len(groups)
     for product, measure, values in map(dict.values, groups):
         for percentile in (1, 25, 50, 75, 99):
             row = estimated[product, measure, percentile]
-            first, last = bisect_left(values, row.approx_value) + 1, bisect_right(values, row.approx_value)
+            first, last = bisect_left(values, row.approx_value) + 1, bisect_right(
+                values, row.approx_value
+            )
             slack = 0.005 * len(values) + 1
             assert row.n_values == len(values) and first <= last
             assert first - slack <= len(values) * percentile / 100 <= last + slack
@@ -53,9 +59,12 @@ def test_quantiles(spark, source_dir):
 def test_reach(spark, source_dir):
     months = query(
         source_dir,
-        "SELECT product, month, sum(quantity) AS volume, list(hcp_id) AS ids FROM accepted GROUP BY ALL",
+        "SELECT product, month, sum(quantity) AS volume, list(hcp_id) AS ids"
+        " FROM accepted GROUP BY ALL",
     )
-    estimated = {row[:2]: row for row in metrics.prescriber_reach_approx(spark, source_dir).collect()}
+    estimated = {
+        row[:2]: row for row in metrics.prescriber_reach_approx(spark, source_dir).collect()
+    }
     assert len(estimated) == len(months)
 
     def number(month):
@@ -68,6 +77,8 @@ def test_reach(spark, source_dir):
             within = [
                 other["ids"]
                 for other in months
-                if other["product"] == product and 0 <= number(month) - number(other["month"]) < span
+                if other["product"] == product and 0 <= number(month) - number(
+                    other["month"]
+                ) < span
             ]
             assert is_near(row[f"reach_{span}m"], len(set().union(*within)))

@@ -77,5 +77,8 @@ def test_every_lookup_is_audited_without_personal_data(spark, awkward_dir, outpu
 
 def test_a_user_gets_the_rows_that_the_access_report_counts(spark, awkward_dir):
     data = Commercial(spark, awkward_dir)
-    for user, n_notes in [*tuples(governance.row_access(spark, awkward_dir), "user_id", "n_notes")[:3], (99, 0)]:
+    for user, n_notes in [
+        *tuples(governance.row_access(spark, awkward_dir), "user_id", "n_notes")[:3],
+        (99, 0),
+    ]:
         assert visible_to(data, data["field_notes"], user).count() == n_notes

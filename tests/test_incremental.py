@@ -20,10 +20,14 @@ from tests.support import (
 def test_changes_can_be_merged_in_parts_and_again(spark, tmp_path, awkward_dir, output_dir):
     tables, lake = awkward_tables(), Lake(spark, output_dir)
     for start in (0, 1):
-        part = write_sources(tmp_path / str(start), **tables | {"hcp_changes": tables["hcp_changes"][start::2]})
+        part = write_sources(
+            tmp_path / str(start), **tables | {"hcp_changes": tables["hcp_changes"][start::2]}
+        )
         merged = incremental.merge_master_changes(spark, part, output_dir)
     assert_matches_sql(incremental.merge_master_changes, merged, awkward_dir)
-    assert tuples(incremental.merge_master_changes(spark, awkward_dir, output_dir)) == tuples(merged)
+    assert tuples(
+        incremental.merge_master_changes(spark, awkward_dir, output_dir)
+    ) == tuples(merged)
 
     invalid = query(
         awkward_dir,
@@ -46,7 +50,9 @@ def test_a_stopped_merge_leaves_the_previous_master(spark, awkward_dir, output_d
 
 
 def test_a_retry_releases_each_row_once_even_after_a_stop(spark, awkward_dir, output_dir):
-    with stop_before_publishing("quarantine/waiting_prescriptions", after=1), pytest.raises(Stopped):
+    with stop_before_publishing(
+        "quarantine/waiting_prescriptions", after=1
+    ), pytest.raises(Stopped):
         incremental.retry_quarantined(spark, awkward_dir, output_dir)
     for _ in range(2):
         fates = incremental.retry_quarantined(spark, awkward_dir, output_dir)
@@ -56,7 +62,9 @@ def test_a_retry_releases_each_row_once_even_after_a_stop(spark, awkward_dir, ou
     waiting = tuples(lake["quarantine.waiting_prescriptions"].read(), "prescription_id")
     released = tuples(fates.where("outcome = 'released'"), "prescription_id")
     assert released and len(accepted) == len(query(awkward_dir, "FROM accepted")) + len(released)
-    assert sorted(accepted + waiting) == sorted((r["prescription_id"],) for r in awkward_tables()["prescriptions"])
+    assert sorted(accepted + waiting) == sorted(
+        (r["prescription_id"],) for r in awkward_tables()["prescriptions"]
+    )
 
 
 def test_a_stopped_or_repeated_refresh_counts_nothing_twice(spark, awkward_dir, output_dir):
@@ -70,7 +78,11 @@ def test_a_stopped_or_repeated_refresh_counts_nothing_twice(spark, awkward_dir,
 def test_a_late_prescription_rewrites_only_its_month(spark, awkward_dir, tmp_path, output_dir):
     before = set(incremental.refresh_late_months(spark, awkward_dir, output_dir).inputFiles())
     tables = awkward_tables()
-    late = {"prescription_date": date(2026, 1, 9), "received_at": datetime(2026, 9, 1), "quantity": 4}
+    late = {
+        "prescription_date": date(2026, 1, 9),
+        "received_at": datetime(2026, 9, 1),
+        "quantity": 4,
+    }
     tables["prescriptions"].append({"prescription_id": "late", "hcp_id": HOT, **late})
     volumes = incremental.refresh_late_months(spark, write_sources(tmp_path, **tables), output_dir)
     assert tuples(volumes.where("added_volume > 0"), "hcp_id", "added_volume") == [(HOT, 4)]

@@ -31,7 +31,9 @@ from tests.support import (
 def test_the_raw_layer_is_an_exact_copy_that_bad_input_cannot_replace(spark, tmp_path, output_dir):
     folder = write_sources(tmp_path, **awkward_tables())
     for _ in range(2):
-        counts = [row.row_count for row in layers.load_raw_layer(spark, folder, output_dir).collect()]
+        counts = [
+            row.row_count for row in layers.load_raw_layer(spark, folder, output_dir).collect()
+        ]
         assert counts == sorted(counts, reverse=True)
     copies = {table: tuples(Sources(spark, folder)[table]) for table in CORE_TABLES}
 
@@ -54,7 +56,9 @@ def test_a_stopped_refresh_resumes_and_new_settings_start_over(spark, awkward_di
     counts = layers.refresh_all_layers(spark, awkward_dir, output_dir)
     assert_matches_sql(layers.refresh_all_layers, counts, awkward_dir)
     assert lake["analytics.prescriptions"].read().inputFiles() == curated
-    assert_matches_sql(answers.pre_call_brief, lake["app.briefs"].read().drop("bucket"), awkward_dir)
+    assert_matches_sql(
+        answers.pre_call_brief, lake["app.briefs"].read().drop("bucket"), awkward_dir
+    )
     assert_matches_sql(quality.quality_scorecard, lake["app.quality_scorecard"].read(), awkward_dir)
 
     layers.refresh_all_layers(spark, awkward_dir, output_dir, role="analyst")
@@ -85,7 +89,10 @@ def test_the_star_keeps_raw_labels_flags_and_every_row(spark, awkward_dir, small
 
 
 @pytest.mark.parametrize(
-    ("module", "job"), [(star, curation.curate_star_schema), (cleansing, curation.quarantine_bad_rows)]
+    ("module", "job"), [
+        (star, curation.curate_star_schema),
+        (cleansing, curation.quarantine_bad_rows),
+    ]
 )
 def test_losing_a_row_stops_publication(spark, awkward_dir, output_dir, monkeypatch, module, job):
     def lossy(rows):
@@ -99,14 +106,20 @@ def test_losing_a_row_stops_publication(spark, awkward_dir, output_dir, monkeypa
 
 
 def test_unexplained_removals_are_reported(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(Commercial, "usable_notes", property(lambda data: data["field_notes"].limit(1)))
+    monkeypatch.setattr(
+        Commercial, "usable_notes", property(lambda data: data["field_notes"].limit(1))
+    )
     with pytest.raises(ReconciliationError, match="field_notes"):
         quality.quality_before_after(spark, awkward_dir)
 
 
 def test_the_master_can_be_given_precedence(spark, awkward_dir):
-    conflicts = curation.golden_record(spark, awkward_dir, ["master", "targeting"]).where("tier_conflict")
-    assert tuples(conflicts.selectExpr("tier = master_tier", "tier_source").distinct()) == [(True, "master")]
+    conflicts = curation.golden_record(
+        spark, awkward_dir, ["master", "targeting"]
+    ).where("tier_conflict")
+    assert tuples(
+        conflicts.selectExpr("tier = master_tier", "tier_source").distinct()
+    ) == [(True, "master")]
     with pytest.raises(ValueError, match="precedence"):
         curation.golden_record(spark, awkward_dir, ["rumour"])
 
@@ -135,7 +148,9 @@ def test_lineage_gives_each_raw_row_its_fate_and_its_place(spark, request, sourc
     assert_same_rows([row[:5] for row in lineage], [row.values() for row in expected])
     assert len({(row.source_file, row.source_row) for row in lineage}) == len(lineage)
     files = {row.source_file for row in lineage}
-    ids = {file: pq.read_table(unquote(urlparse(file).path))["hcp_id"].to_pylist() for file in files}
+    ids = {
+        file: pq.read_table(unquote(urlparse(file).path))["hcp_id"].to_pylist() for file in files
+    }
     assert all(ids[row.source_file][row.source_row] == row.hcp_id for row in lineage)
 
 
@@ -169,5 +184,7 @@ def test_the_dashboard_tables_agree_with_each_other(spark, awkward_dir, output_d
     volume, n_accepted = headline.agg(F.sum("volume"), F.sum("n_prescriptions")).first()
     assert tuples(lake["app.volume_by_product_and_tier"].read().agg(F.sum("volume"))) == [(volume,)]
     counts = {table: rest for table, *rest in lake["app.row_acceptance"].read().collect()}
-    assert {t: sum(pair) for t, pair in counts.items()} == {t: sources[t].count() for t in CORE_TABLES}
+    assert {t: sum(pair) for t, pair in counts.items()} == {
+        t: sources[t].count() for t in CORE_TABLES
+    }
     assert counts["prescriptions"][0] == n_accepted

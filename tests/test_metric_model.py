@@ -21,7 +21,11 @@ def test_volume_adds_up_under_every_dimension(spark, awkward_dir):
 
 
 def test_filters_take_values_lists_nulls_and_ranges(spark, awkward_dir):
-    filters = {"product": "Alfa", "country": ["Norway", None], "date": Between(days_ago(179), days_ago(1))}
+    filters = {
+        "product": "Alfa",
+        "country": ["Norway", None],
+        "date": Between(days_ago(179), days_ago(1)),
+    }
     request = Request(["n_prescriptions", "n_prescribers"], ["tier"], filters)
     expected = query(
         awkward_dir,
@@ -59,11 +63,15 @@ def test_a_model_that_names_something_missing_is_refused(spark, awkward_dir):
         "unknown table payers": {"links": [Link("prescriptions", "payers", "hcp_id")]},
         "column payer_id": {"links": [Link("prescriptions", "hcp_master", "payer_id")]},
         "colour does not fit": {"dimensions": {"colour": Dimension(("hcp_master",), F.col("hue"))}},
-        "profit does not fit": {"measures": {"profit": Measure.sum_of("prescriptions", F.col("x"))}},
+        "profit does not fit": {
+            "measures": {"profit": Measure.sum_of("prescriptions", F.col("x"))}
+        },
     }
     for message, change in broken.items():
         with pytest.raises(ModelError, match=message):
-            metrics.validate_semantic_model(spark, awkward_dir, replace(commercial_model(), **change))
+            metrics.validate_semantic_model(
+                spark, awkward_dir, replace(commercial_model(), **change)
+            )
 
 
 @pytest.mark.parametrize(("grain", "periods"), [("week", 27), ("quarter", 2)])
@@ -76,4 +84,7 @@ def test_series_of_other_grains_keep_the_volume(spark, awkward_dir, grain, perio
             BETWEEN date_trunc('{grain}', DATE '2026-01-01') AND DATE '2026-06-30'
         """,
     )
-    assert series.agg(F.count_distinct(grain), F.sum("volume")).first() == (periods, expected["volume"])
+    assert series.agg(F.count_distinct(grain), F.sum("volume")).first() == (
+        periods,
+        expected["volume"],
+    )

@@ -1,4 +1,4 @@
-"""Every job that SQL can state gives exactly that result: on realistic, awkward and empty tables."""
+"""Every job that SQL can state gives that result on realistic, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 

@@ -30,7 +30,9 @@ def best_kmeans_cost(points, k):
             centers = np.vstack([centers, chance.choice(points, p=gaps / gaps.sum())])
         previous, labels = None, squared_distances(points, centers).argmin(axis=1)
         while not np.array_equal(previous, labels):
-            centers = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+            centers = np.array(
+                [points[labels == label].mean(axis=0) for label in np.unique(labels)]
+            )
             previous, labels = labels, squared_distances(points, centers).argmin(axis=1)
         costs.append(squared_distances(points, centers).min(axis=1).sum())
     return min(costs)
@@ -52,7 +54,9 @@ def assert_good_clustering(result, points_by_id, k, slack):
     points = np.array([points_by_id[row[0]] for row in rows])
     labels, distances = (np.array([row[i] for row in rows]) for i in (1, 2))
     assert set(labels) == set(range(k))
-    to_means = squared_distances(points, np.array([points[labels == j].mean(axis=0) for j in range(k)]))
+    to_means = squared_distances(
+        points, np.array([points[labels == j].mean(axis=0) for j in range(k)])
+    )
     assert np.allclose(distances, to_means[np.arange(len(rows)), labels])
     assert np.mean(to_means.argmin(axis=1) == labels) >= 0.97
     assert distances.sum() <= slack * best_kmeans_cost(points, k)
@@ -102,7 +106,9 @@ def test_topics_are_a_good_clustering_and_are_stored(spark, request, source, out
     result = segments.cluster_note_topics(spark, folder, output_dir)
     points, labels = assert_good_clustering(result, unit_vectors(folder, "note_vectors"), 14, 1.25)
     for topic, size, center in Lake(spark, output_dir)["analytics.note_topics"].read().collect():
-        assert size == sum(labels == topic) and np.allclose(center, points[labels == topic].mean(axis=0))
+        assert size == sum(labels == topic) and np.allclose(
+            center, points[labels == topic].mean(axis=0)
+        )
 
 
 @pytest.mark.parametrize("n_different", [1, 3, 14])

@@ -99,7 +99,12 @@ def test_best_overlap_equals_comparing_all_pairs(spark, shard_size):
 def test_a_long_shuffled_chain_and_a_hub_are_each_one_component(spark):
     chain = random.Random(5).sample(range(1000, 1200), 200)
     rows = [(node, f"link {i + step}") for i, node in enumerate(chain) for step in (0, 1)]
-    rows += [(node, "hub") for node in range(5, 305)] + [(1, None), (2, None), (3, "own"), (3, "own")]
+    rows += [(node, "hub") for node in range(5, 305)] + [
+        (1, None),
+        (2, None),
+        (3, "own"),
+        (3, "own"),
+    ]
     found = group_by_shared_values(
         materialize(spark.createDataFrame(rows, "node int, value string")), "node", "value"
     )

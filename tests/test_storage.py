@@ -138,7 +138,11 @@ def test_small_merges_leave_the_stored_files_alone(spark, table, broadcast_limit
     assert before < set(table.read().inputFiles())
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         assert keyed.read().count() == 10_001
-        assert sorted(tuples(keyed.read().where("id > 9997"))) == [(9998, 2), (9999, -2), (10_000, -2)]
+        assert sorted(tuples(keyed.read().where("id > 9997"))) == [
+            (9998, 2),
+            (9999, -2),
+            (10_000, -2),
+        ]
 
 
 def test_large_merges_are_folded_into_the_table(spark, table):

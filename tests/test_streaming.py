@@ -32,7 +32,7 @@ STREAMS = [
 
 
 def deliveries(folder, feed, count):
-    """Write the other tables, and return functions that each deliver a file of the shuffled feed."""
+    """Write the other tables, and return a function that delivers a file of the shuffled feed."""
     tables = awkward_tables()
     write_sources(folder, skip=[feed], **tables)
     (folder / f"{feed}.parquet").mkdir()
@@ -47,7 +47,9 @@ def deliveries(folder, feed, count):
 
 
 @pytest.mark.parametrize(("job", "feed", "last_table"), STREAMS)
-def test_a_stream_survives_a_stop_in_the_middle_of_a_batch(spark, tmp_path, output_dir, job, feed, last_table):
+def test_a_stream_survives_a_stop_in_the_middle_of_a_batch(
+    spark, tmp_path, output_dir, job, feed, last_table
+):
     deliver, folder = deliveries(tmp_path, feed, 3), str(tmp_path)
     job(spark, folder, output_dir)
     deliver(0)
@@ -80,7 +82,9 @@ def test_with_a_target_lag_a_stream_keeps_taking_files(spark, tmp_path, output_d
         try:
             for number in (0, 1):
                 deliver(number)
-                while not any(p.batchId == number and p.numInputRows for p in stream.recentProgress):
+                while not any(
+                    p.batchId == number and p.numInputRows for p in stream.recentProgress
+                ):
                     stream.processAllAvailable()
         finally:
             stream.stop()

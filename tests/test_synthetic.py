@@ -70,7 +70,9 @@ def test_targeting(spark, large_dir):
 
 def test_prescriptions(spark, medium_dir):
     made = columns(synthetic.gen_prescriptions(spark, medium_dir))
-    (size,) = query(medium_dir, "SELECT count(*) AS n, (SELECT count(*) FROM profiles) AS h FROM prescriptions")
+    (size,) = query(
+        medium_dir, "SELECT count(*) AS n, (SELECT count(*) FROM profiles) AS h FROM prescriptions"
+    )
     assert sorted(made["prescription_id"]) == [f"RX_{k:010d}" for k in range(size["n"])]
     assert_rate((hcp is None for hcp in made["hcp_id"]), 0.02)
     numbers = [int(hcp.removeprefix("HCP_")) for hcp in made["hcp_id"] if hcp]
@@ -160,7 +162,9 @@ def test_injected_defects_are_flagged_and_leave_other_values_alone(spark, medium
 
 def test_injected_defects_do_not_depend_on_row_order(spark, awkward_dir, tmp_path):
     backwards = write_sources(tmp_path, **{t: rows[::-1] for t, rows in awkward_tables().items()})
-    results = [tuples(synthetic.inject_defects(spark, folder)) for folder in (awkward_dir, backwards)]
+    results = [
+        tuples(synthetic.inject_defects(spark, folder)) for folder in (awkward_dir, backwards)
+    ]
     assert results[0] == results[1]
 
 

@@ -102,10 +102,14 @@ def test_joined_aliases_give_what_inlined_ones_do(spark, awkward_dir):
 
 def test_an_owner_with_very_many_words_is_matched_by_a_join(spark, awkward_dir, without_broadcasts):
     data = Commercial(spark, awkward_dir)
-    words = data["hcp_master"].select("hcp_id", F.explode(text.tokens("hcp_full_name")).alias("word"))
+    words = data["hcp_master"].select(
+        "hcp_id", F.explode(text.tokens("hcp_full_name")).alias("word")
+    )
     present = F.sort_array(F.array_intersect("own_words", text.tokens("note_text")))
     joined, inlined = (
-        WordsByOwner(words, "hcp_id", limit).attach(data["field_notes"], "note_id", F.col("note_text"))
+        WordsByOwner(words, "hcp_id", limit).attach(
+            data["field_notes"], "note_id", F.col("note_text")
+        )
         for limit in (3, 100)
     )
     assert tuples(joined.select("note_id", present)) == tuples(inlined.select("note_id", present))

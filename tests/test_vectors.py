@@ -16,7 +16,9 @@ from tests.support import assert_same_rows, query, tuples, unit_vectors, write_s
 
 def random_vectors(spark, count, key="id", size=8, seed=0):
     points = np.random.default_rng(seed).normal(size=(count, size))
-    rows = spark.createDataFrame(list(enumerate(points.tolist())), f"{key} int, vector array<double>")
+    rows = spark.createDataFrame(
+        list(enumerate(points.tolist())), f"{key} int, vector array<double>"
+    )
     return materialize(rows), dict(enumerate(points / np.linalg.norm(points, axis=1)[:, None]))
 
 
@@ -32,7 +34,9 @@ def graded(hits, queries, stored, k, skip_self=False):
     for asker, rows in found.items():
         rows.sort()
         assert [row[0] for row in rows] == list(range(1, len(rows) + 1))
-        assert rows == sorted(rows, key=lambda row: row[1:]) and len({r[2] for r in rows}) == len(rows)
+        assert rows == sorted(
+            rows, key=lambda row: row[1:]
+        ) and len({r[2] for r in rows}) == len(rows)
         truth = np.sort(matrix @ queries[asker])[::-1][skip_self : k + skip_self]
         results += [(rank, cosine, truth) for rank, _, _, cosine in rows]
     return results, len(queries) * min(k, len(stored) - skip_self)
@@ -51,7 +55,9 @@ def test_the_vector_index_prunes_and_is_reused(spark, medium_dir, output_dir):
     index = open_vector_index(Lake(spark, output_dir))
     assert index.n_probes < len(index.centroids) / 2
     assert_same_rows(tuples(search.vector_search_approx(spark, medium_dir, output_dir)), first)
-    assert open_vector_index(Lake(spark, output_dir)).members.inputFiles() == index.members.inputFiles()
+    assert open_vector_index(
+        Lake(spark, output_dir)
+    ).members.inputFiles() == index.members.inputFiles()
 
 
 def test_the_vector_index_is_rebuilt_for_other_vectors(spark, small_dir, awkward_dir, output_dir):
@@ -65,7 +71,9 @@ def test_many_queries_get_the_same_hits_through_tiles(spark):
     queries, _ = random_vectors(spark, 90, "query_id", seed=1)
     index = VectorIndex.build(vectors, 4)
     assert_same_rows(
-        exact_search(vectors, queries, 4, tile=25).collect(), exact_search(vectors, queries, 4).collect()
+        exact_search(
+            vectors, queries, 4, tile=25
+        ).collect(), exact_search(vectors, queries, 4).collect()
     )
     assert_same_rows(index.search(queries, 4, tile=7).collect(), index.search(queries, 4).collect())
 
@@ -112,7 +120,8 @@ def test_embeddings_put_notes_on_one_theme_together(spark, medium_dir):
     assert embedded == {row["note_id"] for row in query(medium_dir, "FROM note_postings")}
     themed = query(
         medium_dir,
-        "SELECT note_id, list(concept) AS themes FROM note_matches WHERE kind = 'theme' GROUP BY ALL",
+        "SELECT note_id, list(concept) AS themes"
+        " FROM note_matches WHERE kind = 'theme' GROUP BY ALL",
     )
     points = np.array([notes[row["note_id"]] for row in themed])
     assert np.allclose(np.linalg.norm(points, axis=1), 1, atol=1e-5)
@@ -136,7 +145,9 @@ def test_an_embedding_links_words_that_only_occur_in_like_company(spark):
     texts = ["sick stomach dose"] * 5 + ["queasy stomach dose"] * 5 + ["price payer budget"] * 9
     corpus = spark.createDataFrame([(text.split(),) for text in texts], "terms array<string>")
     model = TextEmbedding.from_table(TextEmbedding.fit(corpus, 2).to_table(spark))
-    words = spark.createDataFrame([(w, [w]) for w in ("sick", "queasy", "price", "new")], ["w", "terms"])
+    words = spark.createDataFrame(
+        [(w, [w]) for w in ("sick", "queasy", "price", "new")], ["w", "terms"]
+    )
     vector = dict(model.transform(words).collect())
     assert np.dot(vector["sick"], vector["queasy"]) > 0.99
     assert abs(np.dot(vector["sick"], vector["price"])) < 0.01 and vector["new"] is None
