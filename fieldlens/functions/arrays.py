@@ -25,10 +25,32 @@ def sorted_csv(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")
 
 
-def running_starts(lengths: Column) -> Column:
-    """Where consecutive pieces of these lengths start, followed by where the last one ends."""
+def running_starts(lengths: Column, block: int = 256) -> Column:
+    """Where consecutive pieces of these lengths start.
+
+    Extending an array copies it, so a long one is summed block by block.
+    """
+
+    def by_blocks(values: Column) -> Column:
+        def part(number: Column) -> Column:
+            return F.slice(values, number * block + 1, block)
+
+        numbers = F.sequence(F.lit(0), ((F.size(values) - 1) / block).cast("int"))
+        sums = F.transform(numbers, lambda n: F.aggregate(part(n), F.lit(0), lambda a, b: a + b))
+        firsts = _starts(sums, F.lit(0))
+        return F.flatten(F.transform(firsts, lambda first, n: _starts(part(n), first)))
+
+    def either(values: Column) -> Column:
+        at_once = _starts(values, F.lit(0))
+        return F.when(F.size(values) > block, by_blocks(values)).otherwise(at_once)
+
+    return bind(lengths, either)
+
+
+def _starts(lengths: Column, first: Column) -> Column:
     return F.aggregate(
         lengths,
-        F.array(F.lit(0)),
+        F.array(first),
         lambda starts, length: F.concat(starts, F.array(F.element_at(starts, -1) + length)),
+        lambda starts: F.slice(starts, 1, F.size(starts) - 1),
     )

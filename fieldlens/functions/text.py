@@ -82,12 +82,7 @@ def sentences(text: Column | str) -> Column:
     A sentence ends at white space that follows a full stop, question or exclamation mark.
     """
     spans = F.regexp_extract_all(text, F.lit(rf"(?s).+?(?:{SENTENCE_BREAK}|\z)"), 0)
-    return bind(
-        running_starts(F.transform(spans, lambda span: F.length(span))),
-        lambda starts: F.transform(
-            F.split(text, SENTENCE_BREAK),
-            lambda sentence, i: F.struct(
-                sentence.alias("sentence"), F.get(starts, i).alias("start_offset")
-            ),
-        ),
-    )
+    starts = running_starts(F.transform(spans, lambda span: F.length(span)))
+    # A break at the very end leaves an empty piece, which is no sentence.
+    pieces = F.array_remove(F.split(text, SENTENCE_BREAK), "")
+    return F.arrays_zip(pieces.alias("sentence"), starts.alias("start_offset"))

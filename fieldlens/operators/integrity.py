@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.functions.measures import or_zero, total, total_if
-from fieldlens.operators.joins import stack
+from fieldlens.operators.joins import lookup, stack
+from fieldlens.sources.scratch import materialize
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,6 +25,23 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def resent_rows(rows: DataFrame, row_id: str, arrival: str) -> DataFrame:
+    """Rows equal in all other columns to one that arrived before: ``original_id`` and ``arrived``.
+
+    Among equal arrival times the least id is the original. Null equals null.
+    """
+    content = F.struct(*rows.drop(row_id, arrival).columns).alias("_content")
+    first = F.min(F.struct(F.col(arrival).alias("arrived"), F.col(row_id).alias("original_id")))
+    repeated = (
+        rows.groupBy(content)
+        .agg(F.count("*").alias("_copies"), first.alias("_first"))
+        .where(F.col("_copies") > 1)
+        .select("_content", "_first.*")
+    )
+    copies = lookup(rows.select("*", content), materialize(repeated), "_content", "inner", row_id)
+    return copies.where(F.col(row_id) != F.col("original_id")).drop("_content")
+
+
 def link_report(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """One row on a many-to-one link: null keys, orphans, childless and repeated parents.
 

@@ -138,14 +138,16 @@ def _match_in_row(text: Column, phrases: Sequence[Row]) -> Column:
 
 def _match_by_join(rows: DataFrame, row_id: str, words: Column, phrases: DataFrame) -> DataFrame:
     longest = phrases.agg(F.max(F.size("words"))).first()[0] or 1
-    length, index = F.col("length"), F.col("index")
-    sequences = (
-        rows.select(row_id, words.alias("text"))
-        .select(row_id, "text", F.posexplode("text").alias("index", "word"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(longest))))
-        .where(index + length <= F.size("text"))
-        .select(row_id, "index", F.slice("text", index + 1, length).alias("words"))
-    )
+
+    def sequences_of(text: Column) -> Column:
+        def starting_at(_word: Column, start: Column) -> Column:
+            lengths = F.sequence(F.lit(1), F.least(F.lit(longest), F.size(text) - start))
+            return F.transform(lengths, lambda n: F.struct(start, F.slice(text, start + 1, n)))
+
+        return F.flatten(F.transform(text, starting_at))
+
+    sequences = rows.select(row_id, F.inline(bind(words, sequences_of)).alias("index", "words"))
+    index = F.col("index")
     found = (
         lookup(sequences, phrases, "words", "inner", row_id)
         .groupBy(row_id)

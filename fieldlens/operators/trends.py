@@ -45,6 +45,13 @@ class TrendWindows:
             F.count_if(inside).alias(f"{name}_rows") for name, inside in self._windows().items()
         ]
 
+    def noise(self) -> Column:
+        """Aggregate: the variance that ``recent_qty - prior_qty`` has if nothing has changed.
+
+        For events that arrive independently at a steady rate, that is their squared sizes' sum.
+        """
+        return F.sum(F.when(self.covers(), F.pow(self.quantity, 2))).alias("noise")
+
     def compare(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Counts, sums, ``trend`` and ``change_ratio`` per key with an event in either window."""
         sums = events.where(self.covers()).groupBy(*keys).agg(*self.counts(), *self.sums())

@@ -5,6 +5,7 @@ from fieldlens.plans.answers.briefs import (
     declining_prescribers_with_notes,
     pre_call_brief,
 )
+from fieldlens.plans.answers.declines import explain_declines
 from fieldlens.plans.answers.replies import answer_questions, compose_answer_text
 from fieldlens.plans.answers.routing import learn_question_router, routing_accuracy, tag_questions
 from fieldlens.plans.answers.translation import translate_questions
@@ -14,6 +15,7 @@ __all__ = [
     "answer_questions",
     "compose_answer_text",
     "declining_prescribers_with_notes",
+    "explain_declines",
     "learn_question_router",
     "pre_call_brief",
     "routing_accuracy",

@@ -14,7 +14,7 @@ from fieldlens.operators.joins import lookup
 from fieldlens.operators.ranking import top_k
 from fieldlens.operators.redaction import Redactor
 from fieldlens.operators.semantic import Between, request_json
-from fieldlens.operators.sizing import input_bytes
+from fieldlens.operators.sizing import input_bytes, rows_if_few
 from fieldlens.operators.trends import trend
 from fieldlens.plans.commercial import (
     AS_OF,
@@ -31,6 +31,7 @@ from fieldlens.sources.scratch import materialize
 
 _MASTER_BYTES_PER_BUCKET = 32 * 1024 * 1024
 _MAX_BUCKETS = 16_384
+_MAX_LISTED_PRODUCTS = 1_000
 
 
 def declining_prescribers_with_notes(
@@ -203,5 +204,9 @@ def _product_mentions(data: Commercial, as_of: date) -> DataFrame:
     """Each note up to ``as_of``, once for every canonical product that is among its tokens."""
     products = data.labels.canonical_values("product").withColumn("word", F.lower("product"))
     notes = data.notes.where(F.col("hcp_id").isNotNull() & (F.col("note_date") <= as_of))
-    words = notes.withColumn("word", F.explode(token_set("note_text")))
-    return lookup(words, products, "word", "inner", "note_id")
+    words, listed = token_set("note_text"), rows_if_few(products, _MAX_LISTED_PRODUCTS)
+    if listed is not None:
+        # Dropping the other tokens first keeps the text from being repeated for each of them.
+        words = F.filter(words, lambda word: word.isin([product.word for product in listed]))
+    mentions = notes.withColumn("word", F.explode(words))
+    return lookup(mentions, products, "word", "inner", "note_id")

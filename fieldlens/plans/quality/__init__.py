@@ -23,6 +23,7 @@ from fieldlens.plans.quality.scorecards import (
     quality_monitor,
     quality_scorecard,
 )
+from fieldlens.plans.quality.worklists import find_resent_rows, suggest_label_aliases
 
 __all__ = [
     "check_arrival_lag",
@@ -34,12 +35,14 @@ __all__ = [
     "check_references",
     "check_tier_agreement",
     "check_uniqueness",
+    "find_resent_rows",
     "measure_quantiles_approx",
     "profile_columns",
     "profile_columns_approx",
     "quality_before_after",
     "quality_monitor",
     "quality_scorecard",
+    "suggest_label_aliases",
     "table_row_counts",
     "value_frequencies",
 ]

@@ -38,8 +38,8 @@ NAMES = [
 ]
 EMAILS = [None, "", "n/a", "a@x.example", " A@X.example ", "b@x.example", "c@d@y.example", "@"]
 TERRITORIES = [None, "T1", "T1", "T1", "T2", "T3", "T4", "T9", "t1"]
-TIERS = [None, "A", "a ", "Tier 1", "Tier 1", "tier  1", "B", "Tier 3", "gold", "?"]
-COUNTRIES = [None, "DK", " denmark", "Denmark", "NO", "Atlantis", "", "\tDK"]
+TIERS = [None, "A", "a ", "Tier 1", "Tier 1", "tier  1", "B", "Tier 3", "gold", "?", "Tier 4"]
+COUNTRIES = [None, "DK", " denmark", "Denmark", "NO", "Atlantis", "", "\tDK", "Dänmark", "Denmrk"]
 PRODUCTS = [None, "Alfa", "alfa", " ALFA ", "BetaMax", "betamax", "Two Words", "other", ""]
 REGIONS = [None, "Nordics", "Nordics", "DACH", "nordics"]
 NOTE_TYPES = [None, "Rep Call Note", "Medical Inquiry"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldlens.functions import pii, text
 from fieldlens.operators.labels import Labels
 from fieldlens.operators.phrases import Glossary
-from fieldlens.operators.redaction import WordsByOwner
+from fieldlens.operators.redaction import Redactor, WordsByOwner
 from fieldlens.plans.commercial import HCP_ID, Commercial
 from tests.support import tuples
 
@@ -42,29 +42,38 @@ def test_term_counts_equal_a_counter(spark):
     assert [dict(counts) for counts in counted] == [Counter(sample.split()) for sample in samples]
 
 
-def test_sentences_lie_at_their_offsets(spark):
-    sample = " 🙂 One.  Two?!\n\t7.5 stays. So does this! "
+@pytest.mark.parametrize("repeats", [1, 256, 50_000])
+def test_sentences_lie_at_their_offsets(spark, repeats):
+    sample = "🙂 One.  Two?!\n\t7.5 stays.\u00a0So does this! " * repeats
     (found,) = evaluate(spark, text.sentences, [sample])
-    assert [s.sentence for s in found] == [" 🙂 One.", "Two?!", "7.5 stays. So does this!", ""]
-    assert all(sample[s.start_offset :].startswith(s.sentence) for s in found)
+    expected = ["🙂 One.", "Two?!", "7.5 stays.\u00a0So does this!"] * repeats
+    assert [s.sentence for s in found] == expected
+    assert [s.start_offset for s in found] == [m.start() for m in regex.finditer("[🙂T7]", sample)]
 
 
 def test_the_fast_identifier_pattern_equals_the_plain_one(spark):
     chance = random.Random(2)
     pieces = ["a", "Z", "1", "@", "@", ".", "_", "-", "+", " ", "Dr.", "Dr. ", "Å"]
     samples = ["".join(chance.choices(pieces, k=20)) for _ in range(3000)]
-    starred = evaluate(spark, lambda value: F.regexp_replace(value, pii.IDENTIFIER, "*"), samples)
-    assert starred == [regex.sub(PLAIN_IDENTIFIER, "*", sample) for sample in samples]
+    starred = evaluate(spark, pii.hide_identifiers, samples)
+    assert starred == [regex.sub(PLAIN_IDENTIFIER, "***", sample) for sample in samples]
 
 
 def test_a_huge_word_is_redacted_in_linear_time(spark):
     started = time.monotonic()
     blob = "a" * 1_000_000
-    redact = lambda value: F.regexp_replace(value, pii.IDENTIFIER, "*")
-    assert evaluate(spark, redact, [f"{blob} b@c.example"]) == [f"{blob} *"]
+    assert evaluate(spark, pii.hide_identifiers, [f"{blob} b@c.example"]) == [f"{blob} ***"]
     assert time.monotonic() - started < 60
 
 
+def test_a_name_is_redacted_however_its_case_folds(spark):
+    people = spark.createDataFrame([(1, "Οδος İz")], "owner int, name string")
+    texts = [(1, 1, "ΟΔΟΣ.Α"), (2, 1, "see İZ"), (3, 1, "a@b.cΟΔΟΣ"), (4, 2, "ΟΔΟΣ")]
+    notes = spark.createDataFrame(texts, "id int, owner int, text string")
+    redacted = Redactor(people, "owner", "name").redact(notes, "id", "text").orderBy("id")
+    assert [row.text for row in redacted.collect()] == ["***.Α", "see ***", "******", "ΟΔΟΣ"]
+
+
 def test_tokens_of_ids_are_standard_hmacs(spark):
     # A made-up secret.
     key = hashlib.sha256(b"open sesame").digest()
