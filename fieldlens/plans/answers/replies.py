@@ -34,7 +34,8 @@ MEASURE_SENTENCES = {
 BREAKDOWN_CAVEAT = "That is a total for the prescriber on screen, not the breakdown you asked for."
 NOTE_SENTENCES = {
     "relevant": 'Note {note_id} of {note_date} says: "{note_text}"',
-    "latest": (
+    "latest": 'The latest note, {note_id} of {note_date}, says: "{note_text}"',
+    "unrelated": (
         'No note on them touches on this. The latest, {note_id} of {note_date}, says: "{note_text}"'
     ),
     "absent": "Nobody had written a note on them by {day}.",
@@ -108,6 +109,7 @@ def _answers(data: Commercial, routed: DataFrame) -> DataFrame:
         F.sort_array(concepts("product")).alias("products"),
         "terms",
         mentions("dimension", "tier", "region").alias("wants_breakdown"),
+        mentions("product", "theme", "competitor").alias("names_topic"),
     )
     questions = materialize(
         flag_known(routed, data["hcp_master"], "hcp_id", "known", "question_id")
@@ -197,6 +199,7 @@ def _reply() -> Column:
     ]
     note = (
         F.when(F.col("overlap") > 0, fill(NOTE_SENTENCES["relevant"]))
+        .when((F.col("overlap") == 0) & F.col("names_topic"), fill(NOTE_SENTENCES["unrelated"]))
         .when(F.col("overlap") == 0, fill(NOTE_SENTENCES["latest"]))
         .when(F.col("tool") != "metrics", fill(NOTE_SENTENCES["absent"]))
     )

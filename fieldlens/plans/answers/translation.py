@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fieldlens.functions.arrays import constant
 from fieldlens.operators.bulk_requests import BulkRequests
 from fieldlens.operators.joins import lookup
-from fieldlens.operators.phrases import concepts
+from fieldlens.operators.phrases import concepts, mentions
 from fieldlens.operators.semantic import Model
+from fieldlens.plans.answers.routing import NOTE_CUES
 from fieldlens.plans.answers.wording import with_lenient_matches
 from fieldlens.plans.commercial import Commercial
 from fieldlens.plans.metrics.model import commercial_model, model_tables
@@ -35,15 +36,17 @@ def translate_questions(spark: SparkSession, source_dir: str, top: int = 10) ->
     There is one request per measure asked for, and one row per row of its result: ``cell`` holds
     the dimension values as JSON, ``value`` the figure and ``chart`` a fitting way to draw the
     table. ``request`` can be run again with ``metric_query``. A ranking of prescribers has ``top``
-    rows. ``status`` is ``answered``, ``no_data``, ``not_understood`` (no measure was recognised) or
-    ``unanswerable`` (the measure cannot be split that way, such as reps by product).
+    rows. ``status`` is ``answered``, ``no_data``, ``unanswerable`` (the measure cannot be split
+    that way, such as reps by product), ``for_notes`` (no figure is asked for, but the notes are) or
+    ``not_understood``.
     """
     data, model = Commercial(spark, source_dir), commercial_model()
     bulk = BulkRequests(model, (*NAMED_FILTERS, *SCREEN_FILTERS), ranked="hcp_id", top=top)
     asked = materialize(bulk.describe(_read_questions(data, model)))
     results = bulk.answer(model_tables(data), asked)
     status = (
-        F.when(F.isnull("measure"), "not_understood")
+        F.when(F.isnull("measure") & F.col("wants_notes"), "for_notes")
+        .when(F.isnull("measure"), "not_understood")
         .when(~F.col("answerable"), "unanswerable")
         .when(F.isnull("cell"), "no_data")
         .otherwise("answered")
@@ -62,6 +65,7 @@ def _read_questions(data: Commercial, model: Model) -> DataFrame:
         "question_id",
         *SCREEN_FILTERS,
         *(F.sort_array(concepts(kind)).alias(kind) for kind in NAMED_FILTERS),
+        mentions(*NOTE_CUES).alias("wants_notes"),
         _model_names(concepts("dimension")).alias("dimensions"),
         F.explode_outer(_model_names(concepts("measure"))).alias("measure"),
     )

@@ -9,21 +9,20 @@ WITH unknown_spellings AS (
     SELECT kind, u.spelling, canonical,
         regexp_replace(u.spelling, '[^\p{L}\p{Nd}]', '', 'g') AS typed,
         regexp_replace(a.spelling, '[^\p{L}\p{Nd}]', '', 'g') AS known,
-        [typed[:i - 1] || typed[i + 1:] FOR i IN range(1, length(typed) + 1)] AS typed_less_one,
-        [known[:i - 1] || known[i + 1:] FOR i IN range(1, length(known) + 1)] AS known_less_one
+        [typed] || [
+            typed[:i - 1] || typed[i + 1:] FOR i IN range(1, length(typed) + 1)
+            IF length(typed) >= 5 AND regexp_matches(typed[i], '\p{L}')
+        ] AS typed_forms,
+        [known] || [
+            known[:i - 1] || known[i + 1:] FOR i IN range(1, length(known) + 1)
+            IF length(known) >= 5 AND regexp_matches(known[i], '\p{L}')
+        ] AS known_forms
     FROM unknown_spellings u
     JOIN label_aliases a USING (kind)
 ), closest AS (
     SELECT *
     FROM compared
-    WHERE typed = known OR (
-        greatest(length(typed), length(known)) >= 5
-        AND regexp_replace(typed, '\p{L}', '', 'g') = regexp_replace(known, '\p{L}', '', 'g')
-        AND (
-            list_contains(typed_less_one, known) OR list_contains(known_less_one, typed)
-            OR list_bool_or([p[1] = p[2] FOR p IN list_zip(typed_less_one, known_less_one)])
-        )
-    )
+    WHERE list_has_any(typed_forms, known_forms)
     QUALIFY rank() OVER (PARTITION BY kind, spelling ORDER BY typed <> known) = 1
 )
 SELECT kind, spelling, n_rows,

@@ -37,7 +37,8 @@ def find_resent_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def suggest_label_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the unknown spellings of labels, with the canonical label that each probably means.
 
-    A spelling is close to a known one if only punctuation and spaces differ, or else one letter.
+    A spelling is closest to a known one if only punctuation and spaces differ, and otherwise close
+    if dropping at most one letter from each makes them equal, which covers any single typo.
     ``suggestion`` is null unless the closest known spellings all mean the same.
     """
     data = Commercial(spark, source_dir)
@@ -58,14 +59,10 @@ def suggest_label_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
         ["kind", "shortened"],
         "inner",
     )
-    edits = F.levenshtein("typed", "known")
-    best = (
-        pairs.where(edits <= 1)
-        .groupBy("kind", "spelling")
-        .agg(
-            F.min(F.struct(edits, "canonical"))["canonical"].alias("first"),
-            F.max(F.struct(-edits, "canonical"))["canonical"].alias("last"),
-        )
+    typos = (F.col("typed") != F.col("known")).cast("int")
+    best = pairs.groupBy("kind", "spelling").agg(
+        F.min(F.struct(typos, "canonical"))["canonical"].alias("first"),
+        F.max(F.struct(-typos, "canonical"))["canonical"].alias("last"),
     )
     agreed = F.when(F.col("first") == F.col("last"), F.col("first")).alias("suggestion")
     return unknown.join(best, ["kind", "spelling"], "left").select(*unknown.columns, agreed)
@@ -74,7 +71,7 @@ def suggest_label_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
 def _by_shortening(spellings: DataFrame, name: str) -> DataFrame:
     """Each spelling's bare letters and digits as ``name``, once whole and once without each letter.
 
-    Spellings one edit apart share such a form, so they can be found by an equi-join.
+    Close spellings share such a form, so they can be found by an equi-join.
     """
     bare = F.col(name)
 

@@ -40,6 +40,7 @@ QUESTIONS = records(
     (8, "falls", "Market share?"),
     (9, "falls", "Rank nordic accounts on units"),
     (10, None, "How much Alfa and BetaMax?"),
+    (11, "falls", "What is on their mind?"),
 )
 
 
@@ -162,6 +163,9 @@ def test_replies_state_the_figures_and_quote_or_refuse(spark, story_dir):
     assert replies[7].answer_text.endswith(
         "all products, market penetration in their territory is 25.0%."
     )
+    assert replies[11].answer_text.endswith(
+        '). The latest note, N2 of 2026-06-28, says: "Met ***."'
+    )
     refusals = {number: row.refusal for number, row in replies.items() if row.status == "refused"}
     assert refusals == {
         3: "off_topic",
@@ -196,17 +200,18 @@ def test_questions_become_requests_and_tables(spark, story_dir):
     translated = answers.translate_questions(spark, story_dir, top=2)
     assert sorted(tuples(translated, "question_id", "status", "cell", "value")) == [
         (1, "answered", "{}", 57.0),
-        (2, "not_understood", None, None),
+        (2, "for_notes", None, None),
         (3, "not_understood", None, None),
         (4, "answered", '{"tier":"Tier 1"}', 146.0),
         (4, "answered", '{"tier":"Tier 2"}', 10.0),
         (5, "no_data", None, None),
-        (6, "not_understood", None, None),
+        (6, "for_notes", None, None),
         (7, "unanswerable", None, None),
         (8, "answered", "{}", 0.25),
         (9, "answered", '{"hcp_id":"falls"}', 57.0),
         (9, "answered", '{"hcp_id":"lapsed"}', 40.0),
         (10, "answered", '{"product":"Alfa"}', 156.0),
+        (11, "for_notes", None, None),
     ]
 
 
