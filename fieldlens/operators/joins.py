@@ -18,7 +18,8 @@ from fieldlens.operators.sizing import fits_broadcast, input_bytes, shuffle_widt
 # Hot keys are spotted on about this much of the input, and on no less than this share of it.
 _PROBE_BYTES = 256 * 1024 * 1024
 _MIN_PROBE_SHARE = 1e-5
-# A hot key is cut into pieces of a quarter of an average task, so that the pieces pack evenly.
+_MIN_SIGHTINGS = 20
+# A hot key is cut into pieces of at most a quarter of an average task, so that they pack evenly.
 _PIECES_PER_TASK = 4
 
 
@@ -82,10 +83,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     slots = shuffle_width(rows.sparkSession) * _PIECES_PER_TASK
     share = min(1.0, max(_MIN_PROBE_SHARE, _PROBE_BYTES / max(input_bytes(rows), 1)))
     probe = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=share, seed=0)
-    counts = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(slots + 1))
-    probed = counts.pop(None, 0)
-    pieces = {key: math.ceil(count * slots / probed) for key, count in counts.items()}
-    return {key: count for key, count in pieces.items() if count > 1}
+    counts = probe.groupBy("key").count()
+    load = F.col("count") * slots / counts.agg(F.sum("count")).scalar()
+    hot = counts.where((load > 1) & (F.col("count") >= _MIN_SIGHTINGS)).select("key", load)
+    return {key: 2 ** math.ceil(math.log2(own_load)) for key, own_load in hot.collect()}
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -99,5 +100,8 @@ def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _pieces(key_hash: Column, hot: dict[int, int]) -> Column:
-    by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    return F.when(key_hash.isin(list(hot)), by_key[key_hash]).otherwise(1)
+    cases = [
+        F.when(key_hash.isin([key for key in hot if hot[key] == count]), count)
+        for count in sorted(set(hot.values()), reverse=True)
+    ]
+    return F.coalesce(*cases, F.lit(1))

@@ -17,7 +17,7 @@ from fieldlens.operators.semantic import Between, request_json
 from fieldlens.operators.trends import totals_as_of
 from fieldlens.plans.answers.routing import routed_questions, with_tool
 from fieldlens.plans.answers.wording import with_lenient_matches
-from fieldlens.plans.commercial import Commercial
+from fieldlens.plans.commercial import Commercial, copay
 from fieldlens.plans.notes.reading import matched_notes
 from fieldlens.sources.lake import Lake
 from fieldlens.sources.scratch import materialize
@@ -140,7 +140,7 @@ def _numbers(data: Commercial, questions: DataFrame) -> DataFrame:
     sums = {
         "n_prescriptions": F.lit(1),
         "volume": F.col("quantity"),
-        "copay_total": F.col("copay_amount"),
+        "copay_total": copay(),
     }
     keys, scope = ["hcp_id", "scope"], F.concat_ws("", F.concat(F.lit("="), "product"))
     probes = questions.withColumn("product", F.explode_outer("products")).withColumn("scope", scope)

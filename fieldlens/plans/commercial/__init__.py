@@ -9,6 +9,7 @@ from fieldlens.plans.commercial.conventions import (
     TIER_PRECEDENCE,
     TREND_DAYS,
     VALID_RANGES,
+    copay,
     has_positive_quantity,
     newest_first,
     volume_windows,
@@ -25,6 +26,7 @@ __all__ = [
     "TREND_DAYS",
     "VALID_RANGES",
     "Commercial",
+    "copay",
     "has_positive_quantity",
     "newest_first",
     "profile_order",

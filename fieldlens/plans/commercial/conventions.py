@@ -53,6 +53,11 @@ def has_positive_quantity() -> Column:
     return F.col("quantity").isNotNull() & (F.col("quantity") > 0)
 
 
+def copay() -> Column:
+    """The copay in a type whose sum has room for trillions of prescriptions."""
+    return F.col("copay_amount").cast("decimal(8,2)")
+
+
 def volume_windows(as_of: date, days: int = TREND_DAYS) -> TrendWindows:
     """The two windows of prescription dates whose volumes make a trend."""
     return TrendWindows("prescription_date", "quantity", as_of, days)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldlens.functions.dates import month_of, quarter_of
 from fieldlens.functions.measures import null_outside
 from fieldlens.operators.semantic import Dimension, Link, Measure, Model, Request
-from fieldlens.plans.commercial import VALID_RANGES, Commercial
+from fieldlens.plans.commercial import VALID_RANGES, Commercial, copay
 
 PRESCRIPTIONS = "prescriptions"
 NOTES = "field_notes"
@@ -46,7 +46,7 @@ def commercial_model() -> Model:
             "n_prescriptions": Measure.sum_of(PRESCRIPTIONS, F.lit(1)),
             "volume": Measure.sum_of(PRESCRIPTIONS, F.col("quantity")),
             "avg_quantity": Measure.mean_of(PRESCRIPTIONS, F.col("quantity")),
-            "copay_total": Measure.sum_of(PRESCRIPTIONS, F.col("copay_amount"), "decimal(18,2)"),
+            "copay_total": Measure.sum_of(PRESCRIPTIONS, copay(), "decimal(18,2)"),
             "n_prescribers": Measure(PRESCRIPTIONS, distinct="hcp_id"),
             "n_notes": Measure.sum_of(NOTES, F.lit(1)),
             "n_profiles": Measure.sum_of(MASTER, F.lit(1)),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldlens.functions.dates import month_of
 from fieldlens.functions.measures import or_zero
 from fieldlens.operators.sizing import rows_if_few
-from fieldlens.plans.commercial import AS_OF, Commercial
+from fieldlens.plans.commercial import AS_OF, Commercial, copay
 from fieldlens.sources.lake import Lake
 
 MAX_PRODUCTS = 1_000
@@ -45,7 +45,7 @@ def prescribing_behaviour(data: Commercial, as_of: date) -> DataFrame:
         .agg(
             F.count("*").alias("n"),
             F.sum("quantity").alias("units"),
-            F.sum("copay_amount").alias("copay"),
+            F.sum(copay()).alias("copay"),
             F.count("copay_amount").alias("n_copays"),
             F.max("prescription_date").alias("latest"),
         )

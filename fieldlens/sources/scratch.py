@@ -73,6 +73,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     Lineage is kept, so the part on a lost executor is computed again.
     """
     try:
-        yield rows.persist()
+        # Filled now, or writers that run side by side would each compute it.
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()

@@ -28,7 +28,8 @@ class Sources:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """``table`` as a stream of its present and future files."""
-        reader = self.spark.readStream.schema(ddl(table))
+        # Spark would otherwise skip a newly delivered file whose timestamp is over a week old.
+        reader = self.spark.readStream.schema(ddl(table)).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Written as a glob, the path may be a single file as well as a folder.

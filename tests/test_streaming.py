@@ -1,5 +1,6 @@
 """Streams equal their batch result whatever the batches, the order of arrival and the restarts."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -41,6 +42,8 @@ def deliveries(folder, feed, count):
     def deliver(number):
         hidden = folder / f"{feed}.parquet" / f"_{number}"
         write_table(hidden, feed, tables[feed][number::count])
+        # Each file looks a month older than the one delivered before it.
+        os.utime(hidden, (time.time(), time.time() - number * 30 * 86_400))
         hidden.rename(hidden.with_name(f"{number}.parquet"))
 
     return deliver

@@ -27,17 +27,18 @@ def graded(hits, queries, stored, k, skip_self=False):
     number of hits that are due."""
     matrix, found = np.array(list(stored.values())), {}
     for asker, rank, item, cosine in hits.collect():
-        assert cosine == pytest.approx(queries[asker] @ stored[item], abs=1e-12)
+        assert abs(cosine - queries[asker] @ stored[item]) <= 1e-12
         assert not (skip_self and item == asker)
         found.setdefault(asker, []).append((rank, -round(cosine, 6), item, cosine))
-    results = []
+    results, depth = [], min(k + skip_self, len(stored))
     for asker, rows in found.items():
         rows.sort()
         assert [row[0] for row in rows] == list(range(1, len(rows) + 1))
         assert rows == sorted(
             rows, key=lambda row: row[1:]
         ) and len({r[2] for r in rows}) == len(rows)
-        truth = np.sort(matrix @ queries[asker])[::-1][skip_self : k + skip_self]
+        best = np.partition(matrix @ queries[asker], -depth)[-depth:]
+        truth = np.sort(best)[::-1][skip_self:]
         results += [(rank, cosine, truth) for rank, _, _, cosine in rows]
     return results, len(queries) * min(k, len(stored) - skip_self)
 
