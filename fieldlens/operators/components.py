@@ -18,7 +18,7 @@ def group_by_shared_values(rows: DataFrame, node: str, value: str) -> DataFrame:
     """
     held = rows.where(F.col(value).isNotNull()).select(F.col(node).alias("high"), value)
     least = held.groupBy(value).agg(F.min("high").alias("low"))
-    stars = _contract(_edges(lookup(held, least, value, "inner")))
+    stars = _flatten(_edges(lookup(held, least, value, "inner")))
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("size"))
     members = lookup(stars, sizes, "low", "inner", "high").select("high", "low", "size")
     linked = members.union(sizes.select("low", "low", "size")).toDF(node, "component", "size")
@@ -34,7 +34,7 @@ def group_by_shared_values(rows: DataFrame, node: str, value: str) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _flatten(edges: DataFrame) -> DataFrame:
     """Rewire edges until each points at the least node of its component.
 
     A chain about halves in every pass. Each pass is written to shared storage.

@@ -31,14 +31,18 @@ def resent_rows(rows: DataFrame, row_id: str, arrival: str) -> DataFrame:
     Among equal arrival times the least id is the original. Null equals null.
     """
     content = F.struct(*rows.drop(row_id, arrival).columns).alias("_content")
+    # Few rows repeat, so those that cannot are first set aside by a hash of their content.
+    hashed = rows.withColumn("_hash", F.xxhash64(content))
+    shared = materialize(hashed.groupBy("_hash").count().where(F.col("count") > 1))
+    suspects = materialize(lookup(hashed, shared, "_hash", "left_semi", row_id).drop("_hash"))
     first = F.min(F.struct(F.col(arrival).alias("arrived"), F.col(row_id).alias("original_id")))
     repeated = (
-        rows.groupBy(content)
+        suspects.groupBy(content)
         .agg(F.count("*").alias("_copies"), first.alias("_first"))
         .where(F.col("_copies") > 1)
         .select("_content", "_first.*")
     )
-    copies = lookup(rows.select("*", content), materialize(repeated), "_content", "inner", row_id)
+    copies = lookup(suspects.select("*", content), repeated, "_content", "inner", row_id)
     return copies.where(F.col(row_id) != F.col("original_id")).drop("_content")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.operators.matrices import best_pairs, blocks, greatest_columns, normalized, unit_rows
 from fieldlens.operators.ranking import best_hits
-from fieldlens.operators.sizing import shuffle_width
+from fieldlens.operators.sizing import shuffle_width, spread
 from fieldlens.operators.vector_index import draw_vectors, exact_search
 from fieldlens.sources.scratch import materialize
 
@@ -42,7 +42,7 @@ def nearest_neighbors(
     The search ends when the share ``accuracy`` of the witnesses' hits is within ``tolerance`` of
     their true neighbour of the same rank.
     """
-    vectors = materialize(vectors)
+    vectors = materialize(spread(vectors, "id"))
     width = max(1, min(vectors.count() // block_size, shuffle_width(vectors.sparkSession)))
     truth = _true_neighbors(vectors, k, seed)
     best = None

@@ -2,7 +2,9 @@
 
 Joining probes to candidates would make every pair of a busy group. Instead, equal term sets are
 merged on both sides, a group's candidates are cut into shards of bounded size, and each shard is
-indexed inside a task. A probe leaves a shard with one row: its best match there.
+indexed inside a task. A probe leaves a shard with one row: its best match there. Only a group with
+several shards' worth of distinct term sets on both sides costs more than its size, because each of
+its probes then visits each shard.
 """
 
 from __future__ import annotations
@@ -101,9 +103,8 @@ def _starts_tile(entries: pa.RecordBatch) -> np.ndarray:
 
 def _sweep(entries: pa.RecordBatch) -> pa.RecordBatch:
     """Walk each tile in day order, indexing candidates and answering probes as they come."""
-    words = pc.list_flatten(entries["terms"]).dictionary_encode().indices.to_numpy().tolist()
-    ends = np.cumsum(pc.list_value_length(entries["terms"]).to_numpy()).tolist()
     is_probe = entries["is_probe"].to_numpy(zero_copy_only=False)
+    words, ends = _shared_words(entries["terms"], is_probe)
     answers, seen, holders = [], [], defaultdict(int)
     for row, (is_new, start, end) in enumerate(zip(_starts_tile(entries), [0, *ends], ends)):
         if is_new:
@@ -126,6 +127,15 @@ def _sweep(entries: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def _shared_words(terms: pa.Array, is_probe: np.ndarray) -> tuple[list[int], list[int]]:
+    """All rows' terms as numbers, less those that only one side uses, and where each row ends."""
+    words = pc.list_flatten(terms).dictionary_encode().indices.to_numpy()
+    rows = np.repeat(np.arange(len(terms)), pc.list_value_length(terms).to_numpy())
+    asked = is_probe[rows]
+    shared = np.isin(words, np.intersect1d(words[asked], words[~asked]))
+    return words[shared].tolist(), np.bincount(rows[shared], minlength=len(terms)).cumsum().tolist()
+
+
 def _most_shared(postings: Iterable[int], size: int) -> tuple[int, int]:
     """The most bit sets that have one bit in common, and the highest such bit.
 
@@ -134,6 +144,8 @@ def _most_shared(postings: Iterable[int], size: int) -> tuple[int, int]:
     digits: list[int] = []
     for carry in postings:
         for i, digit in enumerate(digits):
+            if not carry:
+                break
             digits[i], carry = digit ^ carry, digit & carry
         if carry:
             digits.append(carry)

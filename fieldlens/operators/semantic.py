@@ -105,12 +105,15 @@ class Request:
     @classmethod
     def from_json(cls, text: str) -> Request:
         """A request as stored with an answer; a range is written ``{"low": ..., "high": ...}``."""
-        fields = json.loads(text)
-        filters = {
-            name: Between(**wanted) if isinstance(wanted, dict) else wanted
-            for name, wanted in fields.pop("filters", {}).items()
-        }
-        return cls(**fields, filters=filters)
+        try:
+            fields = json.loads(text)
+            filters = {
+                name: Between(**wanted) if isinstance(wanted, dict) else wanted
+                for name, wanted in fields.pop("filters", {}).items()
+            }
+            return cls(**fields, filters=filters)
+        except (AttributeError, TypeError) as error:
+            raise ValueError(f"not a request: {error}") from error
 
 
 @dataclass(frozen=True)
@@ -156,7 +159,7 @@ class Model:
         """Raise :class:`ModelError` if the model names a table or column that is not there."""
         self._check_keys(tables)
         for name, dimension in self.dimensions.items():
-            for used in (dimension.tables, *zip(dimension.also_in)):
+            for used in [dimension.tables, *([table] for table in dimension.also_in)]:
                 _resolve(name, tables, used, [dimension.value])
         for name, measure in self.measures.items():
             used = (measure.table, *measure.borrows)

@@ -27,7 +27,7 @@ from fieldlens.operators.matrices import (
     unit_rows,
 )
 from fieldlens.operators.ranking import best_hits
-from fieldlens.operators.sizing import rows_if_few
+from fieldlens.operators.sizing import rows_if_few, spread
 from fieldlens.sources.scratch import materialize
 
 # Up to this many queries are broadcast. More meet the vectors in tiles with sides this long.
@@ -71,6 +71,7 @@ class VectorIndex:
             return cls(vectors.withColumn("cell", F.lit(0)), np.zeros((0, 0)), 0)
         drawn = draw_vectors(vectors, n_cells + _TRIAL_QUERIES, seed)
         points = normalized(np.array([row.vector for row in drawn]))
+        vectors = spread(vectors, "id")
         centroids = _cell_means(vectors, points[:n_cells])
         filed = _with_cells(vectors, centroids, 1)
         members = materialize(filed.select("id", "vector", F.col("cells")[0].alias("cell")))

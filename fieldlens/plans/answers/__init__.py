@@ -6,7 +6,8 @@ from fieldlens.plans.answers.briefs import (
     pre_call_brief,
 )
 from fieldlens.plans.answers.declines import explain_declines
-from fieldlens.plans.answers.replies import answer_questions, compose_answer_text
+from fieldlens.plans.answers.questions import answer_questions
+from fieldlens.plans.answers.replies import compose_answer_text
 from fieldlens.plans.answers.routing import learn_question_router, routing_accuracy, tag_questions
 from fieldlens.plans.answers.translation import translate_questions
 

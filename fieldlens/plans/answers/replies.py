@@ -1,7 +1,4 @@
-"""Answering questions about the prescriber on screen, in bulk.
-
-An answer uses only what was dated on or before the day of the question.
-"""
+"""Putting answers into words."""
 
 from __future__ import annotations
 
@@ -9,16 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.functions.templates import fill
-from fieldlens.functions.text import TOKEN
-from fieldlens.operators.joins import flag_known, lookup
-from fieldlens.operators.overlap import best_overlap
-from fieldlens.operators.phrases import concepts, mentions, tags
-from fieldlens.operators.semantic import Between, request_json
-from fieldlens.operators.trends import totals_as_of
-from fieldlens.plans.answers.routing import routed_questions, with_tool
+from fieldlens.operators.joins import lookup
+from fieldlens.operators.phrases import concepts, mentions
+from fieldlens.plans.answers.questions import with_answers
+from fieldlens.plans.answers.routing import with_tool
 from fieldlens.plans.answers.wording import with_lenient_matches
-from fieldlens.plans.commercial import Commercial, copay
-from fieldlens.plans.notes.reading import matched_notes
+from fieldlens.plans.commercial import Commercial
 from fieldlens.sources.lake import Lake
 from fieldlens.sources.scratch import materialize
 
@@ -47,21 +40,6 @@ REFUSALS = {
 }
 
 
-def answer_questions(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Answer every question: pick the tool, fetch the prescriber's numbers, cite the best note.
-
-    Writes ``app.answers``, where each answer also has the metric ``request`` and the
-    ``note_search`` that were run for it.
-    """
-    answered = ["question_id", "tool", "n_prescriptions", "volume", "note_id"]
-    data = Commercial(spark, source_dir)
-    answers = _answers(data, routed_questions(data).withColumn("terms", tags()))
-    traceable = answers.select(*answered, "hcp_id", "request", "note_search")
-    return Lake(spark, output_dir)["app.answers"].replace(traceable).select(answered)
-
-
 def compose_answer_text(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -72,14 +50,14 @@ def compose_answer_text(
     why a question was not answered. Writes ``app.replies``.
     """
     data = Commercial(spark, source_dir)
-    answers = materialize(_answers(data, with_tool(with_lenient_matches(data, data.questions))))
+    routed = with_tool(with_lenient_matches(data, data.questions))
+    answers = materialize(with_answers(data, routed))
     profiles = lookup(data.prescribers, data.territories, "territory_id", row_id="hcp_id")
     cited = data.notes.join(answers.select("note_id").distinct(), "note_id", "left_semi")
-    quotes = data.redactor.redact(cited, "note_id", "note_text")
+    redacted = data.redactor.redact(cited, "note_id", "note_text")
+    quotes = materialize(redacted.select("note_id", "note_date", "note_text"))
     rows = lookup(answers, profiles, "hcp_id", row_id="question_id")
-    rows = lookup(
-        rows, quotes.select("note_id", "note_date", "note_text"), "note_id", row_id="question_id"
-    )
+    rows = lookup(rows, quotes, "note_id", row_id="question_id")
     refusal = (
         F.when(F.col("tool") == "none", "off_topic")
         .when(F.isnull("hcp_id"), "no_prescriber")
@@ -98,86 +76,6 @@ def compose_answer_text(
     return Lake(spark, output_dir)["app.replies"].replace(replies)
 
 
-def _answers(data: Commercial, routed: DataFrame) -> DataFrame:
-    """The routed questions with their figures, their cited note and the request that was run."""
-    routed = routed.select(
-        "question_id",
-        "hcp_id",
-        F.to_date("asked_at").alias("day"),
-        "tool",
-        concepts("measure").alias("measures"),
-        F.sort_array(concepts("product")).alias("products"),
-        "terms",
-        mentions("dimension", "tier", "region").alias("wants_breakdown"),
-        mentions("product", "theme", "competitor").alias("names_topic"),
-    )
-    questions = materialize(
-        flag_known(routed, data["hcp_master"], "hcp_id", "known", "question_id")
-    )
-
-    def uses(tool: str) -> Column:
-        return F.col("known") & F.col("tool").isin(tool, "both")
-
-    filters = {
-        "hcp_id": F.col("hcp_id"),
-        "product": F.when(F.size("products") > 0, F.col("products")),
-        "date": Between(high=F.col("day")),
-    }
-    request = request_json(["n_prescriptions", "volume", "copay_total"], filters)
-    search = F.to_json(
-        F.struct("hcp_id", F.col("terms").alias("concepts"), F.col("day").alias("up_to"))
-    )
-    return (
-        questions.join(_numbers(data, questions.where(uses("metrics"))), "question_id", "left")
-        .join(_citations(data, questions.where(uses("notes"))), "question_id", "left")
-        .withColumn("request", F.when(uses("metrics"), request))
-        .withColumn("note_search", F.when(uses("notes"), search))
-    )
-
-
-def _numbers(data: Commercial, questions: DataFrame) -> DataFrame:
-    """Totals to the day of each question. ``scope`` is one product, or empty for all of them."""
-    sums = {
-        "n_prescriptions": F.lit(1),
-        "volume": F.col("quantity"),
-        "copay_total": copay(),
-    }
-    keys, scope = ["hcp_id", "scope"], F.concat_ws("", F.concat(F.lit("="), "product"))
-    probes = questions.withColumn("product", F.explode_outer("products")).withColumn("scope", scope)
-    asked = probes.groupBy("hcp_id").agg(
-        F.collect_set("scope").alias("scopes"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-    )
-    # Only scopes that were asked for are kept, and all before the first question becomes one day.
-    events = (
-        lookup(data.with_canonical_product(data.dispensed), asked, "hcp_id", "inner")
-        .where(F.col("prescription_date") <= F.col("last_day"))
-        .withColumn("day", F.greatest("prescription_date", "first_day"))
-        .withColumn("scope", F.explode(F.array_intersect("scopes", F.array(scope, F.lit("")))))
-    )
-    totals = totals_as_of(probes, events, keys, "day", sums)
-    found = lookup(probes, totals, [*keys, "day"], "inner", "question_id")
-    return found.groupBy("question_id").agg(*(F.sum(name).alias(name) for name in sums))
-
-
-def _citations(data: Commercial, questions: DataFrame) -> DataFrame:
-    """The newest of the notes that share most glossary concepts with each question."""
-    group = F.col("hcp_id").alias("group")
-    asked_about = questions.select("hcp_id").distinct()
-    worded = data.notes.where(F.col("note_text").rlike(TOKEN))
-    notes = matched_notes(data, lookup(worded, asked_about, "hcp_id", "left_semi", "note_id"))
-    candidates = notes.select(
-        group,
-        tags().alias("terms"),
-        F.col("note_date").alias("day"),
-        F.struct("note_id").alias("candidate"),
-    )
-    probes = questions.select("question_id", group, "terms", "day")
-    best = best_overlap(probes, candidates, "question_id")
-    return best.select("question_id", "candidate.note_id", "overlap")
-
-
 def _wording() -> dict[str, Column]:
     unknown = F.lit("not reliably known")
     percent = (F.col("market_penetration") * 100).cast("decimal(4,1)")
@@ -194,14 +92,16 @@ def _reply() -> Column:
     """The sentences that apply. A part that lacks a value is null and is left out."""
     parts = ["{hcp_id} is a", " {tier}", " prescriber", " in {territory_id}", " ({region})", "."]
     figures = [
-        F.when(F.array_contains("measures", measure), fill(sentence))
+        F.when(F.array_contains(concepts("measure"), measure), fill(sentence))
         for measure, sentence in MEASURE_SENTENCES.items()
     ]
+    names_topic = mentions("product", "theme", "competitor")
     note = (
         F.when(F.col("overlap") > 0, fill(NOTE_SENTENCES["relevant"]))
-        .when((F.col("overlap") == 0) & F.col("names_topic"), fill(NOTE_SENTENCES["unrelated"]))
+        .when((F.col("overlap") == 0) & names_topic, fill(NOTE_SENTENCES["unrelated"]))
         .when(F.col("overlap") == 0, fill(NOTE_SENTENCES["latest"]))
         .when(F.col("tool") != "metrics", fill(NOTE_SENTENCES["absent"]))
     )
-    caveat = F.when(F.col("wants_breakdown") & (F.col("tool") != "notes"), BREAKDOWN_CAVEAT)
+    wants_breakdown = mentions("dimension", "tier", "region")
+    caveat = F.when(wants_breakdown & (F.col("tool") != "notes"), BREAKDOWN_CAVEAT)
     return F.concat_ws(" ", F.concat_ws("", *map(fill, parts)), *figures, caveat, note)

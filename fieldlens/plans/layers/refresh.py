@@ -19,6 +19,7 @@ from fieldlens.plans.search.note_index import index_notes, store_index
 from fieldlens.sources.lake import Lake, Table
 from fieldlens.sources.literals import one_row
 from fieldlens.sources.schemas import CORE_TABLES
+from fieldlens.sources.scratch import scratch_scope
 from fieldlens.sources.tables import Sources
 
 INPUTS = (*CORE_TABLES, "label_aliases")
@@ -109,6 +110,7 @@ def _run_unfinished(stages: Mapping[str, Callable[[], object]], run: str, journa
         if stage in finished:
             log.info("skipping %s, which run %s has finished", stage, run)
             continue
-        action()
+        with scratch_scope(journal.location.spark):
+            action()
         finished.append(stage)
         record(f"finished {stage}")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.dates import month_of, quarter_of
 from fieldlens.functions.measures import null_outside
-from fieldlens.operators.semantic import Dimension, Link, Measure, Model, Request
+from fieldlens.operators.semantic import Dimension, Link, Measure, Model
 from fieldlens.plans.commercial import VALID_RANGES, Commercial, copay
+from fieldlens.sources.lake import Lake
 
 PRESCRIPTIONS = "prescriptions"
 NOTES = "field_notes"
@@ -30,7 +31,7 @@ def commercial_model() -> Model:
         ],
         dimensions={
             "date": Dimension((PRESCRIPTIONS,), F.col("date"), also_in=(NOTES,)),
-            "month": Dimension((PRESCRIPTIONS,), month_of("date"), also_in=(NOTES,)),
+            "month": Dimension((PRESCRIPTIONS,), F.col("month"), also_in=(NOTES,)),
             "quarter": Dimension((PRESCRIPTIONS,), quarter_of("date"), also_in=(NOTES,)),
             "product": Dimension((PRESCRIPTIONS,), F.col("product")),
             "doc_type": Dimension((NOTES,), F.col("doc_type")),
@@ -65,15 +66,31 @@ def commercial_model() -> Model:
 def model_tables(data: Commercial) -> dict[str, DataFrame]:
     """The cleaned tables behind the model. Its required links leave out unknown prescribers."""
     prescriptions = data.with_canonical_product(data.dispensed)
+    dated = prescriptions.withColumn("month", month_of("prescription_date"))
     return {
-        PRESCRIPTIONS: prescriptions.withColumnRenamed("prescription_date", "date"),
-        NOTES: data.usable_notes.select("hcp_id", "doc_type", F.col("note_date").alias("date")),
+        PRESCRIPTIONS: dated.withColumnRenamed("prescription_date", "date"),
+        NOTES: _dated_notes(data.usable_notes),
         MASTER: data.with_canonical_profile(data.profiles),
         TARGETING: data.targeting,
         TERRITORIES: data.territories,
     }
 
 
-def run_request(data: Commercial, request: Request) -> DataFrame:
-    """Answer a request from the commercial model."""
-    return commercial_model().query(model_tables(data), request)
+def stored_model_tables(lake: Lake) -> dict[str, DataFrame]:
+    """The same tables from a stored star, where filters on months and labels skip files."""
+    prescribers = lake["analytics.prescribers"].read()
+    of_targeting = ["priority", "targeting_tier", "digital_engagement_score"]
+    prescriptions = lake["analytics.prescriptions"].read()
+    return {
+        PRESCRIPTIONS: prescriptions.withColumnRenamed("prescription_date", "date"),
+        NOTES: _dated_notes(lake["analytics.notes"].read()),
+        MASTER: prescribers.drop(*of_targeting),
+        TARGETING: prescribers.select("hcp_id", *of_targeting),
+        TERRITORIES: lake["analytics.territories"].read(),
+    }
+
+
+def _dated_notes(notes: DataFrame) -> DataFrame:
+    """A note's own region is left out: in the model, a region is that of the prescriber."""
+    day = F.col("note_date")
+    return notes.select("hcp_id", "doc_type", day.alias("date"), month_of(day).alias("month"))

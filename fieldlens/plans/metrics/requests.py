@@ -11,7 +11,13 @@ from fieldlens.functions.measures import total, total_if
 from fieldlens.operators.joins import stack_labelled
 from fieldlens.operators.semantic import Between, Model, Request
 from fieldlens.plans.commercial import AS_OF, Commercial
-from fieldlens.plans.metrics.model import PRESCRIPTIONS, commercial_model, model_tables, run_request
+from fieldlens.plans.metrics.model import (
+    PRESCRIPTIONS,
+    commercial_model,
+    model_tables,
+    stored_model_tables,
+)
+from fieldlens.sources.lake import Lake
 
 PRESCRIBING_OVERVIEW = Request(
     measures=("n_prescriptions", "volume", "avg_quantity", "copay_total", "n_prescribers"),
@@ -29,13 +35,19 @@ TIER_COLUMNS = {"tier_1": "Tier 1", "tier_2": "Tier 2", "tier_3": "Tier 3"}
 
 
 def metric_query(
-    spark: SparkSession, source_dir: str, request: Request = PRESCRIBING_OVERVIEW
+    spark: SparkSession,
+    source_dir: str,
+    request: Request = PRESCRIBING_OVERVIEW,
+    star_dir: str | None = None,
 ) -> DataFrame:
     """Answer a request for named measures by named dimensions, with no SQL.
 
-    The default is prescribing to date by product, tier, specialty and country.
+    The default is prescribing to date by product, tier, specialty and country. With ``star_dir``,
+    the star that was curated into that folder is read instead of cleaning the sources again.
     """
-    return run_request(Commercial(spark, source_dir), request)
+    if star_dir:
+        return commercial_model().query(stored_model_tables(Lake(spark, star_dir)), request)
+    return commercial_model().query(model_tables(Commercial(spark, source_dir)), request)
 
 
 def metric_query_mixed_grain(

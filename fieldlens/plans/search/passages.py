@@ -9,6 +9,7 @@ from fieldlens.functions.text import sentences, token_set
 from fieldlens.operators.joins import lookup
 from fieldlens.operators.overlap import best_overlap
 from fieldlens.operators.ranking import first_row
+from fieldlens.operators.sizing import spread
 from fieldlens.plans.commercial import Commercial
 from fieldlens.plans.search.keywords import keyword_search
 from fieldlens.sources.scratch import materialize
@@ -22,7 +23,7 @@ def quote_passage(spark: SparkSession, source_dir: str) -> DataFrame:
     data = Commercial(spark, source_dir)
     group, any_day = F.col("hcp_id").alias("group"), F.lit(0).alias("day")
     asked = data["rep_questions"].dropna(subset="hcp_id")
-    questions = asked.select(
+    questions = spread(asked, "question_id").select(
         "question_id", group, token_set("question_text").alias("terms"), any_day
     )
     notes = lookup(data.notes, asked.select("hcp_id").distinct(), "hcp_id", "left_semi", "note_id")

@@ -44,15 +44,15 @@ NOTE_TYPES = ("Rep Call Note", "Medical Inquiry", "Market Access Note")
 # Very many prescribers share these few names, which is why a name must never be used as a key.
 NAMES = (
     "Dr. Alvrun Teskmoen",
-    "Dr. Brenja Ulmskär",
+    "Dr. Brenja Ulmskar",
     "Dr. Dagvor Renholdt",
     "Dr. Eskvild Porrasmo",
-    "Dr. Gunvei Saltrønn",
+    "Dr. Gunvei Saltronn",
     "Dr. Hedvar Molnvik",
     "Dr. Ilmatte Korpelund",
-    "Dr. Jorvald Nässelby",
+    "Dr. Jorvald Nesselby",
     "Dr. Livrid Askemyr",
-    "Dr. Oddveig Tranemäki",
+    "Dr. Oddveig Tranemaki",
     "Dr. Runvor Fjeldrup",
     "Dr. Torlind Vesmark",
 )

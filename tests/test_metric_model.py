@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fieldlens.errors import ModelError
 from fieldlens.operators.semantic import Between, Dimension, Link, Measure, Request
-from fieldlens.plans import metrics
+from fieldlens.plans import curation, metrics
 from fieldlens.plans.metrics.model import commercial_model
-from tests.support import days_ago, query, tuples
+from tests.support import assert_same_rows, days_ago, query, tuples
 
 
 def test_volume_adds_up_under_every_dimension(spark, awkward_dir):
@@ -40,6 +40,23 @@ def test_filters_take_values_lists_nulls_and_ranges(spark, awkward_dir):
     assert answer and set(answer) == {tuple(row.values()) for row in expected}
 
 
+def test_the_stored_star_gives_the_same_answers(spark, awkward_dir, output_dir):
+    curation.curate_star_schema(spark, awkward_dir, output_dir)
+    requests = [
+        Request(list(commercial_model().measures), ["region"]),
+        Request(["volume", "n_notes"], ["tier", "month"], {"month": Between("2026-04-01")}),
+    ]
+    for request in requests:
+        stored = metrics.metric_query(spark, "unused", request, star_dir=output_dir)
+        assert_same_rows(tuples(stored), tuples(metrics.metric_query(spark, awkward_dir, request)))
+
+
+@pytest.mark.parametrize("text", ["", "[]", '{"measure": ["volume"]}', '{"filters": 1}'])
+def test_malformed_request_texts_are_refused(text):
+    with pytest.raises(ValueError):
+        Request.from_json(text)
+
+
 @pytest.mark.parametrize(
     ("request_", "message"),
     [

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from fieldlens.jobs import JOBS
-from fieldlens.plans import answers, metrics, notes, search
+from fieldlens.operators.semantic import Request
+from fieldlens.plans import answers, curation, metrics, notes, search
 from fieldlens.plans.answers.briefs import find_brief
 from fieldlens.sources.lake import Lake
 
@@ -70,6 +71,10 @@ def test_stored_tables_are_searched_without_reading_them_whole(spark, small_dir,
     search.build_note_index(spark, small_dir, output_dir)
     plan = plan_of(search.keyword_search(spark, small_dir, index_dir=output_dir), "formatted")
     assert re.search(r"PushedFilters: \[.*In\(term, ", plan)
+    curation.curate_star_schema(spark, small_dir, output_dir)
+    request = Request(["volume"], filters={"month": "2026-05-01", "product": "Alfa"})
+    plan = plan_of(metrics.metric_query(spark, small_dir, request, output_dir), "formatted")
+    assert re.search(r"PartitionFilters: \[.*2026-05-01", plan) and "EqualTo(product,Alfa)" in plan
     answers.pre_call_brief(spark, small_dir, output_dir)
     plan = plan_of(find_brief(Lake(spark, output_dir), "HCP_00000042"), "formatted")
     assert re.search(r"PartitionFilters: \[.*\(bucket#\d+ = \d+\)", plan)
