@@ -144,8 +144,6 @@ def _most_shared(postings: Iterable[int], size: int) -> tuple[int, int]:
     digits: list[int] = []
     for carry in postings:
         for i, digit in enumerate(digits):
-            if not carry:
-                break
             digits[i], carry = digit ^ carry, digit & carry
         if carry:
             digits.append(carry)

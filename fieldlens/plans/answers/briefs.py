@@ -25,6 +25,7 @@ from fieldlens.plans.commercial import (
     newest_first,
     volume_windows,
 )
+from fieldlens.plans.governance.access import visible_to
 from fieldlens.plans.notes.reading import newest_notes
 from fieldlens.sources.lake import Lake
 from fieldlens.sources.scratch import materialize
@@ -44,12 +45,14 @@ def declining_prescribers_with_notes(
     role: str = DEFAULT_ROLE,
     min_drop: float = 0.0,
     min_prescriptions: int = 1,
+    user_id: int | None = None,
 ) -> DataFrame:
     """Find a tier's prescribers in a region whose volume is falling, with their latest notes.
 
     The region is that of the prescriber's territory. To leave out chance, ask for a fall of at
     least the share ``min_drop`` from at least ``min_prescriptions`` in the prior window. A
-    prescriber without notes has one row with null note columns.
+    prescriber without notes has one row with null note columns. With ``user_id``, only those whom
+    that user's grants cover are listed.
     """
     data = Commercial(spark, source_dir)
     falling = (
@@ -60,6 +63,8 @@ def declining_prescribers_with_notes(
     )
     territories = data.territories.where(F.col("region") == region).select("territory_id")
     of_tier = data.prescribers.where(F.col("tier") == tier)
+    if user_id is not None:
+        of_tier = visible_to(data, of_tier, user_id)
     in_region = lookup(of_tier, territories, "territory_id", "left_semi", "hcp_id")
     cohort = in_region.join(falling, "hcp_id")
     noted = cohort.join(newest_notes(data.usable_notes, as_of, n_notes), "hcp_id", "left")

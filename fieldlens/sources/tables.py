@@ -46,7 +46,9 @@ class Sources:
         location = self.location(table)
         if not location.exists():
             return [f"{table} is missing"]
-        stored = dict(self.spark.read.parquet(location.path).dtypes)
+        stored = {
+            name.lower(): kind for name, kind in self.spark.read.parquet(location.path).dtypes
+        }
         problems = []
         for column, declared in SCHEMAS[table].items():
             if column not in stored:

@@ -81,6 +81,7 @@ def story_dir(tmp_path_factory):
             ("N3", "falls", days_ago(-1), "Dated ahead."),
         ),
         rep_questions=QUESTIONS,
+        user_grants=records("user_id region", (1, "Nordics"), (2, "DACH")),
         label_aliases=ALIASES,
         glossary=[
             *GLOSSARY,
@@ -106,6 +107,8 @@ def test_the_declining_cohort_is_the_planted_one(spark, story_dir):
     [
         ({"tier": "Tier 2"}, ["minor"]),
         ({"region": "DACH"}, []),
+        ({"user_id": 1}, ["dips", "falls", "lapsed"]),
+        ({"user_id": 2}, []),
         ({"min_drop": 0.5}, ["falls", "lapsed"]),
         ({"min_prescriptions": 2}, ["falls"]),
         ({"as_of": days_ago(-90)}, ["dips", "falls", "flat", "new"]),
@@ -118,6 +121,16 @@ def test_the_cohort_follows_its_parameters(spark, story_dir, parameters, expecte
     assert tuples(cohort, "hcp_id", "hcp_name") == [(hcp, "Dr. Åsa Ørnvik") for hcp in expected]
 
 
+def test_only_a_fall_beyond_chance_is_explained(spark, story_dir):
+    explained = answers.explain_declines(spark, story_dir, min_z_score=1.0)
+    assert tuples(explained, "hcp_id", "product", "product_lost_qty", "themes", "quote") == [
+        ("falls", "Alfa", 30, "side_effects", "*** reports nausea on Alfa."),
+        ("lapsed", "Alfa", 40, "", None),
+        ("minor", "Alfa", 10, "", None),
+    ]
+    assert answers.explain_declines(spark, story_dir).isEmpty()
+
+
 def test_briefs_are_replaced_and_can_be_looked_up(spark, story_dir, output_dir):
     answers.pre_call_brief(spark, story_dir, output_dir, role="steward")
     assert answers.pre_call_brief(spark, story_dir, output_dir, role="analyst").count() == 6

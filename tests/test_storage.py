@@ -41,6 +41,21 @@ def test_validation_names_every_problem(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("legacy_timestamps", [False, True])
+def test_an_export_with_capitals_and_utc_times_is_read(spark, tmp_path, legacy_timestamps):
+    sources = Sources(spark, write_sources(tmp_path, prescriptions=[{"prescription_id": "1"}]))
+    rows = pq.read_table(tmp_path / "prescriptions.parquet")
+    zoned = rows.set_column(6, "received_at", rows["received_at"].cast(pa.timestamp("us", "UTC")))
+    pq.write_table(
+        zoned.rename_columns([name.upper() for name in rows.column_names]),
+        tmp_path / "prescriptions.parquet",
+        use_deprecated_int96_timestamps=legacy_timestamps,
+    )
+    sources.validate("prescriptions")
+    read = sources["prescriptions"].select("prescription_id", F.col("received_at").cast("string"))
+    assert tuples(read) == [("1", "2026-06-30 00:00:00")]
+
+
 def test_a_table_can_be_replaced_from_itself(spark, table):
     before = table.replace(numbers(spark, 0, 5))
     after = table.replace(before.where("id > 2"))
