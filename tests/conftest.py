@@ -15,8 +15,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # These two only make hundreds of tiny queries start faster.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # These three only make hundreds of tiny queries start faster.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
