@@ -46,8 +46,8 @@ def compose_answer_text(
     """Write a plain-language reply to each question from its numbers and its note, or refuse it.
 
     Replies are filled in from fixed sentences, so they state nothing that the data does not. They
-    name no person, and come with the ``request`` and ``note_id`` to check them by. ``refusal`` says
-    why a question was not answered. Writes ``app.replies``.
+    quote only redacted text, and come with the ``request`` and ``note_id`` to check them by.
+    ``refusal`` says why a question was not answered. Writes ``app.replies``.
     """
     data = Commercial(spark, source_dir)
     routed = with_tool(with_lenient_matches(data, data.questions))
