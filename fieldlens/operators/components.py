@@ -9,6 +9,16 @@ from fieldlens.operators.joins import lookup
 from fieldlens.sources.scratch import materialize
 
 
+def connected_components(links: DataFrame, node: str, component: str) -> DataFrame:
+    """Each linked ``node`` with the least node that it reaches, which itself gets no row.
+
+    ``links`` has two columns, the ends of a link in either order.
+    """
+    ends = links.columns
+    pairs = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    return _flatten(_edges(pairs)).toDF(node, component)
+
+
 def group_by_shared_values(rows: DataFrame, node: str, value: str) -> DataFrame:
     """Group nodes that are joined by a chain of shared non-null values, of any length.
 
