@@ -100,11 +100,8 @@ def read_turns(formatted: Column | str) -> Column:
 
     def read(written: Column) -> Column:
         return bind(
-            F.split(written, re.escape(ROLE_CLOSE), 2),
-            lambda parts: F.struct(
-                unescape(F.substr(parts[0], F.lit(len(ROLE_OPEN) + 1))).alias("role"),
-                unescape(parts[1]).alias("text"),
-            ),
+            F.split(F.substr(written, F.lit(len(ROLE_OPEN) + 1)), re.escape(ROLE_CLOSE), 2),
+            lambda two: F.struct(unescape(two[0]).alias("role"), unescape(two[1]).alias("text")),
         )
 
     body = F.substr(formatted, F.lit(len(BEGIN) + 1))
