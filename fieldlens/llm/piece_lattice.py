@@ -81,14 +81,17 @@ def transfer_matrices(vocabulary: PieceVocabulary, chunks: Sequence[Chunk]) -> l
         offsets = ragged.offsets_of(sizes[group])
         best, last = _forward(vocabulary, np.concatenate(texts), offsets, np.add(behind, ahead))
         entries = np.multiply(behind, vocabulary.longest) + ahead
+        # The entry piece has been paid for by the chunk in which it starts.
+        paid = np.where(entries > 0, best[offsets[:-1] + np.add(behind, ahead) - 1], 0)
         cuts = offsets[1:] - [chunks[number].after for number in numbers]
         lane, ends = ragged.spans(np.maximum(cuts - 1, offsets[:-1]), offsets[1:])
         beyond = ends + 1 - cuts[lane]
         within = vocabulary.lengths[last[ends]] - beyond
         exits = within * vocabulary.longest + beyond
         for place in np.flatnonzero((within > 0) & np.isfinite(best[ends])):
-            found = int(entries[lane[place]]), int(exits[place]), float(best[ends[place]])
-            matrices[numbers[lane[place]]].append(found)
+            own = lane[place]
+            found = int(entries[own]), int(exits[place]), float(best[ends[place]] - paid[own])
+            matrices[numbers[own]].append(found)
     return matrices
 
 
