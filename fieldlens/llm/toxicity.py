@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldlens.functions.arrays import bind
+from fieldlens.functions.text import tokens
 from fieldlens.llm import ragged
 from fieldlens.llm.batches import describe_texts, map_text_blocks
 from fieldlens.llm.block_max import BlockMaxIndex, SparseRows
@@ -28,6 +30,8 @@ from fieldlens.sources.scratch import materialize, scratch_scope
 MIN_LIFT = 8
 # The least G statistic of a cue (p = 0.001), however few words are tested.
 MIN_SIGNIFICANCE = 10.83
+# Examples are compared by this many pairs of their least shingle hashes.
+_SKETCH_PAIRS = 8
 
 
 @dataclass(frozen=True)
@@ -98,8 +102,9 @@ def train_toxicity_model(
 
     ``labels`` has an integer ``doc_id`` and a ``label`` of 0 or 1. Null ids and labels are ignored,
     copies of a text are one example, and where labels disagree toxic wins. Up to half of
-    ``max_examples`` is drawn from each class by a hash of the text. The calibration is fitted on
-    each example's vote from the others, weighted back to the true class sizes.
+    ``max_examples`` is drawn from each class by a hash of the text, and near copies among them are
+    thinned out. The calibration is fitted on each example's vote from the others, weighted back to
+    the true class sizes.
 
     Document frequencies are counted over all ``docs``. The IDF stops growing at the
     ``max_words``-th commonest word, so the model holds at most that many words and ``max_cues``
@@ -109,8 +114,7 @@ def train_toxicity_model(
     marks = labels.select(F.col(doc_id).alias("id"), (F.col(label).cast("int") > 0).alias("toxic"))
     with scratch_scope(docs.sparkSession):
         sample, population = _draw_examples(texts, marks, max_examples // 2)
-        drawn = np.minimum(population, max_examples // 2)
-        marked = texts.join(F.broadcast(sample), (texts.id == sample.example) & _is_drawn(), "left")
+        drawn, marked = _class_sizes(sample), _with_labels(texts, sample, "left")
         counts = count_words(marked.withColumn("clean", ~F.col("toxic")), "toxic", "clean")
         weighting = _fit_weighting(materialize(counts), texts.count(), drawn, max_cues, max_words)
         ids, toxic, vectors = _example_vectors(marked.where(F.col("toxic").isNotNull()), weighting)
@@ -137,8 +141,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     return describe_texts(docs, text, model.describe, fields)
 
 
-def _is_drawn() -> Column:
-    return F.xxhash64("text") == F.col("draw")
+def _with_labels(texts: DataFrame, sample: DataFrame, how: str) -> DataFrame:
+    is_drawn = (F.col("id") == F.col("example")) & (F.xxhash64("text") == F.col("draw"))
+    return texts.join(F.broadcast(sample), is_drawn, how)
+
+
+def _class_sizes(examples: DataFrame) -> np.ndarray:
+    return np.array(examples.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first())
 
 
 def _draw_examples(
@@ -155,8 +164,29 @@ def _draw_examples(
     )
     classes = [~F.col("toxic"), F.col("toxic")]
     clean, toxic = (distinct.where(each).orderBy("draw").limit(per_class) for each in classes)
-    population = distinct.agg(*map(F.count_if, classes)).first()
-    return materialize(clean.union(toxic)), np.array(population)
+    return _without_near_copies(texts, materialize(clean.union(toxic))), _class_sizes(distinct)
+
+
+def _without_near_copies(texts: DataFrame, sample: DataFrame) -> DataFrame:
+    """The examples that share no pair of least hashes with an earlier one of their class.
+
+    Many versions of one toxic text would otherwise make a cue of every rare word in it.
+    """
+
+    def shingles(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0)))
+        return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + n) for n in range(3))))
+
+    def pairs(hashes: Column) -> Column:
+        least = F.slice(hashes, 1, _SKETCH_PAIRS)
+        return F.transform(least, lambda each, i: F.xxhash64(each, F.get(hashes, i + 1), "toxic"))
+
+    sketch = bind(F.sort_array(F.array_distinct(bind(tokens("text"), shingles))), pairs)
+    keyed = _with_labels(texts, sample, "inner").select("draw", F.explode(sketch).alias("key"))
+    keyed = materialize(keyed)
+    firsts = F.broadcast(keyed.groupBy("key").agg(F.min("draw").alias("first")))
+    later = keyed.join(firsts, "key").where(F.col("draw") > F.col("first"))
+    return materialize(sample.join(F.broadcast(later), "draw", "left_anti"))
 
 
 def _fit_weighting(

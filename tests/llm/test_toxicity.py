@@ -43,7 +43,7 @@ def model(spark, texts):
 @pytest.mark.parametrize("block_size", [1, 7, 64])
 def test_the_index_equals_brute_force_with_ties(block_size):
     draw = np.random.default_rng(block_size)
-    items, queries = (draw.integers(1, 4, (n, 12)) * (draw.random((n, 12)) < 0.2) for n in (300, 80))
+    items, queries = (draw.integers(-11, 4, (n, 12)).clip(0) for n in (300, 80))
     rows, scores = BlockMaxIndex(sparse(items / 4), 12, block_size).search(sparse(queries / 4), 6)
     for products, got_rows, got_scores in zip(queries @ items.T / 16, rows, scores):
         best = np.argsort(-products, kind="stable")[:6]
@@ -78,6 +78,13 @@ def test_evidence_is_the_exact_nearest_examples(spark, texts, model):
         assert row.score > 0.8 if row.doc_id % 5 == 0 else row.score < 0.05
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_cues(spark, texts):
+    copies = [f"{texts[0]} {prose(1_000, 200)} version{n}" for n in range(100)]
+    labels = [(n, int(n % 5 == 0 or n >= len(texts))) for n in range(len(texts) + len(copies))]
+    model = train_toxicity_model(frame(spark, texts + copies), labels_of(spark, labels))
+    assert set(model.weighting.words[: model.weighting.n_cues].to_pylist()) == set(INSULTS)
+
+
 def test_insults_at_the_end_of_a_very_long_text_count(spark, model):
     calm = "the of and " * 300_000
     rows = by_id(score_toxicity(frame(spark, [calm, calm + " ".join(INSULTS * 9)]), model))
