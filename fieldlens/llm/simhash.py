@@ -73,7 +73,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the least id of each of the :func:`near_duplicate_groups`, with all its columns.
 
-    Of several rows with that id, the one with the least text stays. Rows without an id all stay.
+    Of several rows with such an id, the one with the least text stays. Rows without an id all stay.
     """
     groups = near_duplicate_groups(docs, text, doc_id, shingle_words, max_distance)
     groups = groups.toDF("id", "fingerprint", "component_id")
@@ -94,18 +94,19 @@ def group_fingerprints(
     with keys of about 26 bits, and 3 key blocks give 20 buckets with 32 bits. A bucket of any size
     is cut into trees of about ``shard_size``. Neither setting changes the result.
 
-    Rows that share an id are one document, linked through all its fingerprints. A row without an
-    id links nothing and has a null component.
+    Links depend on fingerprints alone, so rows with a null or repeated id take part like any other.
+    A component in which no row has an id is null.
     """
-    named = rows.where(F.col("doc_id").isNotNull())
-    distinct = materialize(named.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-    trees = materialize(_shard_trees(distinct, _block_masks(max_distance, key_blocks), shard_size))
-    roots = connected_components(_links(trees, max_distance), "id", "root")
-    groups = distinct.join(roots, "id", "left")
-    groups = groups.select("fingerprint", F.coalesce("root", "id").alias("component_id"))
-    component = F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
-    grouped = lookup(rows, groups, "fingerprint", row_id="doc_id")
-    return grouped.select("doc_id", "fingerprint", component)
+    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
+    masks = _block_masks(max_distance, key_blocks)
+    trees = materialize(_shard_trees(distinct.drop("id"), masks, shard_size))
+    roots = connected_components(_links(trees, max_distance), "fingerprint", "root")
+    members = distinct.join(broadcast_if_small(roots), "fingerprint", "left")
+    members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
+    names = members.groupBy("root").agg(F.min("id").alias("component_id"))
+    groups = lookup(members, names, "root", "inner", "fingerprint")
+    grouped = lookup(rows, groups, "fingerprint", "inner", "doc_id")
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def _majority_hash(data: bytes, shingle_words: int) -> bytes:
@@ -145,9 +146,8 @@ def _shard_trees(distinct: DataFrame, masks: list[int], shard_size: int) -> Data
     return (
         lookup(members, materialize(shared), "bucket", "inner", "fingerprint")
         .groupBy("bucket", "n_shards", F.pmod(F.xxhash64("fingerprint"), "n_shards").alias("shard"))
-        .agg(F.sort_array(F.collect_list(F.struct("id", "fingerprint"))).alias("nodes"))
-        .select("bucket", "n_shards", "shard", "nodes.id", "nodes.fingerprint")
-        .withColumn("parent", parents("fingerprint"))
+        .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
+        .withColumn("parents", parents("nodes"))
     )
 
 
@@ -160,8 +160,7 @@ def _links(trees: DataFrame, radius: int) -> DataFrame:
     probes = trees.select(
         "bucket",
         F.col("shard").alias("probe_shard"),
-        F.col("id").alias("probe_id"),
-        F.col("fingerprint").alias("probe"),
+        F.col("nodes").alias("probes"),
         F.explode(F.sequence(F.lit(0), "shard")).alias("shard"),
     )
     return (
@@ -173,24 +172,21 @@ def _links(trees: DataFrame, radius: int) -> DataFrame:
 
 def _search_trees(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        fingerprints, offsets = ragged.from_lists(batch["fingerprint"])
-        probes, probe_offsets = ragged.from_lists(batch["probe"])
-        ids, parents, probe_ids = (
-            ragged.from_lists(batch[name])[0] for name in ("id", "parent", "probe_id")
-        )
-        forest = Forest(fingerprints, parents, offsets)
-        for found, nodes in forest.search(probes, ragged.owners(probe_offsets), radius):
-            yield pa.record_batch(_stars(probe_ids[found], ids[nodes]), ["high", "low"])
+        nodes, offsets = ragged.from_lists(batch["nodes"])
+        probes, probe_offsets = ragged.from_lists(batch["probes"])
+        forest = Forest(nodes, ragged.from_lists(batch["parents"])[0], offsets)
+        for asking, found in forest.search(probes, ragged.owners(probe_offsets), radius):
+            yield pa.record_batch(_stars(probes[asking], nodes[found]), ["high", "low"])
 
 
 def _stars(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
-    """At most one link per id, to the least id that it reaches, with the same components."""
-    ids, ends = np.unique(np.stack([left, right]), return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(ids))
+    """At most one link per node, to the least node that it reaches, with the same components."""
+    nodes, ends = np.unique(np.stack([left, right]), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(roots, jumped := roots[roots]):
             roots = jumped
         ends = roots[ends]
-    linked = roots != np.arange(len(ids))
-    return [ids[linked], ids[roots[linked]]]
+    linked = roots != np.arange(len(nodes))
+    return [nodes[linked], nodes[roots[linked]]]
