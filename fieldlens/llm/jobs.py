@@ -63,7 +63,9 @@ def simhash_groups(
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def spot_signature_groups(spark: SparkSession, source_dir: str, threshold: float = 0.8) -> DataFrame:
+def spot_signature_groups(
+    spark: SparkSession, source_dir: str, threshold: float = 0.8
+) -> DataFrame:
     """Group the documents whose prose is alike by their spot signatures."""
     return group_alike(_documents(spark, source_dir), threshold=threshold)
 

@@ -60,7 +60,8 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     ]
     extra = {name: F.lit(0) for name in ("id", "said", "turns", "n_turns", "loss_start")}
     turns = spark.createDataFrame(rows, SCHEMA).withColumns(extra)
-    ((read, trained),) = expand_replies(turns).select(read_turns("text"), read_loss_text()).collect()
+    examples = expand_replies(turns)
+    ((read, trained),) = examples.select(read_turns("text"), read_loss_text()).collect()
     expected = [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("assistant", long)]
     assert list(map(tuple, read)) == expected and trained == long
     assert expand_replies(turns.limit(0)).collect() == []

@@ -47,7 +47,8 @@ def test_shards_copies_and_odd_rows(spark):
 
     def table(codes):
         rows = [(*row, "clash", "clash") for row in [*codes.items(), *ignored]]
-        return spark.createDataFrame(rows, "n long, code binary, id string, rank string").coalesce(2)
+        schema = "n long, code binary, id string, rank string"
+        return spark.createDataFrame(rows, schema).coalesce(2)
 
     hits = nearest_codes(table(items), table(queries), 5, "n", shard_size=30, block_size=2)
     assert sorted(map(tuple, hits.collect())) == sorted(plain_search(items, queries, 5))

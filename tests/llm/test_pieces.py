@@ -73,7 +73,8 @@ def test_the_product_of_matrices_is_associative():
 @pytest.mark.parametrize("giant_bytes", [0, 32_768])
 def test_odd_rows_encode_and_decode(spark, vocabulary, library, giant_bytes):
     docs = odd_frame(spark)
-    encoded = encode_pieces(docs.selectExpr("*", "1 AS token_ids"), vocabulary, "text", giant_bytes, 999)
+    clashing = docs.selectExpr("*", "1 AS token_ids")
+    encoded = encode_pieces(clashing, vocabulary, "text", giant_bytes, chunk_chars=999)
     rows = decode_pieces(encoded, vocabulary).collect()
     assert_passes_through(rows, docs)
     for row in rows:

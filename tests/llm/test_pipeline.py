@@ -23,14 +23,14 @@ def source_dir(spark, tmp_path_factory):
         insults = " grobnik snarfle" * (n in TOXIC)
         return n, prose(n, n_words, SYLLABLES[lang]) + insults, lang, f"s{n % 2}"
 
-    rows = [document(n) for n in range(150)] + [document(2), (*document(LONG, 7_000)[:2], None, None)]
+    rows = [*map(document, range(150)), document(2), (*document(LONG, 7_000)[:2], None, None)]
     rows += [(n, text, "aa", "s0") for n, text in zip(LETTERLESS, (None, "", "12 34"))]
     rows += [(n, *document(1)[1:]) for n in COPIES]
     schema = ", ".join(f"`{name}` string" for name in ("text", "lang", "source", *EXTRA))
     docs = spark.createDataFrame([(*row, *EXTRA) for row in rows], f"doc_id long, {schema}")
     folder = stored(docs.coalesce(1), tmp_path_factory.mktemp("corpus"))
-    labels = [(n, int(n in TOXIC)) for n in range(110)]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame([(n, int(n in TOXIC)) for n in range(110)], ["doc_id", "toxic"])
+    labels.write.parquet(f"{folder}/labels.parquet")
     return folder
 
 

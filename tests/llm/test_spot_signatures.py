@@ -27,11 +27,12 @@ from tests.llm.support import (
 
 def plain_signatures(text, chain_length=2, spacing=1):
     words = text.lower().split()
-    return {
-        (word, *[w for w in words[place:] if w not in ANCHORS][spacing - 1 :: spacing][:chain_length])
-        for place, word in enumerate(words)
-        if word in ANCHORS
-    }
+
+    def chain(place):
+        content = [word for word in words[place:] if word not in ANCHORS]
+        return content[spacing - 1 :: spacing][:chain_length]
+
+    return {(word, *chain(place)) for place, word in enumerate(words) if word in ANCHORS}
 
 
 def jaccard(left, right):
@@ -49,7 +50,7 @@ def edited(text, seed, n_edits):
 def test_likeness_is_the_jaccard_of_the_chains(spark, shape):
     pairs = [(prose(n, 120), edited(prose(n, 120), n, 2 * n)) for n in range(15)]
     spotter = Spotter(ANCHORS, *shape)
-    sets = spark.createDataFrame(pairs).select([spotter.signatures(c).alias(c) for c in ("_1", "_2")])
+    sets = spark.createDataFrame(pairs).select(*map(spotter.signatures, ["_1", "_2"])).toDF(*"ab")
     rows = sets.select(likeness(sets[0], sets[1]), likeness(sets[0], sets[1], 0.6)).collect()
     exact = [jaccard(*(plain_signatures(text, *shape) for text in pair)) for pair in pairs]
     assert list(map(tuple, rows)) == [(value, value * (value >= 0.6)) for value in exact]
