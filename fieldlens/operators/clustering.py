@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,17 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.functions.arrays import bind, constant
-from fieldlens.functions.vectors import mean_vector, squared_distance
+from fieldlens.functions.vectors import squared_distance
 from fieldlens.operators.matrices import as_matrix
-from fieldlens.operators.sizing import rows_if_few
 from fieldlens.session import side_by_side
-from fieldlens.sources.scratch import cached
-
-MAX_GROUPS = 10_000
 
 _STARTS = 3
-_STARTING_POINTS = 50_000
-_STARTING_POINTS_PER_TASK = 5_000
+_POINTS_PER_TASK = (5_000, 500_000)
+_MAX_PASSES = 100
 # Centres have settled when moving them would lower the total distance by less than this share.
 _SETTLED = 2e-4
 # Mean distances closer than this are equal but for floating-point noise.
@@ -40,31 +37,29 @@ class Scaling:
     factors: list[float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[Column]) -> Scaling:
-        """Measure the features in one pass."""
-        means = [F.coalesce(F.avg(feature), F.lit(0.0)) for feature in features]
-        factors = [
-            F.when(F.min(feature) < F.max(feature), 1 / F.stddev_pop(feature)).otherwise(0.0)
-            for feature in features
-        ]
-        return cls(*rows.agg(F.array(*means), F.array(*factors)).first())
+    def fit(cls, rows: DataFrame, features: Column) -> Scaling:
+        """Measure each element of the array ``features`` in one pass."""
+        factor = F.when(F.min("col") < F.max("col"), 1 / F.stddev_pop("col")).otherwise(0.0)
+        by_place = rows.select(F.posexplode(features)).groupBy("pos").agg(F.avg("col"), factor)
+        measured = sorted(by_place.collect())
+        return cls([row[1] for row in measured], [row[2] for row in measured])
 
-    def apply(self, features: Sequence[Column]) -> Column:
-        """The scaled features as one array."""
-        scaled = zip(features, self.means, self.factors, strict=True)
-        return F.array(*((feature - mean) * factor for feature, mean, factor in scaled))
+    def apply(self, features: Column) -> Column:
+        """The array of scaled features."""
+        means, factors = (constant(each, "array<double>") for each in (self.means, self.factors))
+        return F.transform(features, lambda x, i: (x - F.get(means, i)) * F.get(factors, i))
 
 
 def fit_centers(points: DataFrame, row_id: str, k: int, seed: int) -> list[list[float]]:
     """``k`` sorted centres that are the means of their points; fewer only for fewer points.
 
-    Starting centres come from a bounded draw of the points, where trying several starts is cheap.
-    Passes over all points then move them until they settle, which takes few from a good start.
+    Several runs of k-means|| over all points give the start. Further passes move its centres until
+    they settle, and add one wherever the runs found fewer than ``k``.
     """
     centers = _starting_centers(points, row_id, k, seed)
-    while centers:
+    for _ in range(k + _MAX_PASSES if centers else 0):
         assigned = with_nearest_center(points.select("point"), centers, "cluster")
-        found = Grouping.of(assigned, "cluster", len(centers[0]))
+        found = Grouping.of(assigned, "cluster")
         moves = np.square(found.centers - np.array(centers)[found.groups]).sum(axis=1)
         centers = sorted(found.centers)
         if len(centers) < k and (outlier := _served_worst(points, row_id, centers)):
@@ -104,18 +99,29 @@ class Grouping:
     spreads: list[float]
 
     @classmethod
-    def of(cls, points: DataFrame, label: str, n_features: int) -> Grouping:
-        """Summarise the groups that the column ``label`` makes, in one pass."""
-        spread = sum(F.var_pop(F.col("point")[i]) for i in range(n_features))
-        summary = points.groupBy(label).agg(F.count("*"), mean_vector("point", n_features), spread)
-        rows = rows_if_few(summary, MAX_GROUPS)
-        if rows is None:
-            raise ValueError(f"{label} has over {MAX_GROUPS} values, too many for a segmentation")
-        return cls(label, *([row[i] for row in rows] for i in range(4)))
+    def of(cls, points: DataFrame, label: str) -> Grouping:
+        """Summarise in one pass the groups of ``label``, a cluster number or a canonical label."""
+        values = points.select(label, F.posexplode("point")).groupBy(label, "pos")
+        moments = values.agg(F.count("*"), F.avg("col"), F.var_pop("col")).collect()
+        by_group = defaultdict(list)
+        for group, _, *of_feature in sorted(moments, key=lambda row: row.pos):
+            by_group[group].append(of_feature)
+        tables = [np.array(features) for features in by_group.values()]
+        return cls(
+            label,
+            groups=list(by_group),
+            sizes=[int(table[0, 0]) for table in tables],
+            centers=[table[:, 1].tolist() for table in tables],
+            spreads=[float(table[:, 2].sum()) for table in tables],
+        )
+
+    def center(self) -> Column:
+        """The mean point of the row's group."""
+        return self._own(self.centers, "array<double>")
 
     def distance(self) -> Column:
         """The squared distance from ``point`` to the mean of its own group."""
-        return squared_distance(F.col("point"), self._own(self.centers, "array<double>"))
+        return squared_distance(F.col("point"), self.center())
 
     def silhouette(self) -> Column:
         """From -1 to 1: how much nearer ``point`` is to its group than to the next best one."""
@@ -151,16 +157,21 @@ def _distances(centers: Sequence[Sequence[float]]) -> Column:
 
 
 def _starting_centers(points: DataFrame, row_id: str, k: int, seed: int) -> list[list[float]]:
-    """The best of several k-means runs on points that are drawn and laid out by their id."""
+    """The best of several k-means|| runs on all points, laid out by id so that a seed repeats."""
     spark, count = points.sparkSession, points.count()
     if not count:
         return []
-    drawn = F.pmod(F.xxhash64(row_id, F.lit(seed)), F.lit(count)) < _STARTING_POINTS
-    n_tasks = math.ceil(min(count, _STARTING_POINTS) / _STARTING_POINTS_PER_TASK)
-    laid_out = points.where(drawn).repartition(n_tasks, row_id).sortWithinPartitions(row_id)
-    with cached(laid_out.select(array_to_vector("point").alias("features"))) as features:
-        runs = [KMeans(k=k, seed=seed + run, maxIter=30, tol=0.02) for run in range(_STARTS)]
+    most, fewest = (math.ceil(count / size) for size in _POINTS_PER_TASK)
+    n_tasks = max(fewest, min(most, spark.sparkContext.defaultParallelism))
+    laid_out = points.repartition(n_tasks, row_id).sortWithinPartitions(row_id)
+    features = laid_out.select(array_to_vector("point").alias("features"))
+    runs = [KMeans(k=k, seed=seed + run, maxIter=30, tol=0.02) for run in range(_STARTS)]
+    # The runs share one cache. It keeps its lineage, so a lost executor's part is computed again.
+    features.persist()
+    try:
         models = side_by_side(spark, *(partial(run.fit, features) for run in runs))
+    finally:
+        features.unpersist()
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
     return np.array(best.clusterCenters()).tolist()
 

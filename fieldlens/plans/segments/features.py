@@ -2,37 +2,36 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlens.functions.arrays import constant
 from fieldlens.functions.dates import month_of
 from fieldlens.functions.measures import or_zero
-from fieldlens.operators.sizing import rows_if_few
 from fieldlens.plans.commercial import AS_OF, Commercial, copay
 from fieldlens.sources.lake import Lake
 
-MAX_PRODUCTS = 1_000
-
 
 def prescriber_features(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Build the feature table, with a row for every prescriber, prescribing or not.
 
-    Writes ``analytics.prescriber_features``, which also has a ``share_<product>`` per product.
+    Writes ``analytics.prescriber_features``, which also has a map of ``shares`` by product.
     """
     data = Commercial(spark, source_dir)
-    shares = {name: product_share(product) for product, name in share_names(data).items()}
+    products = canonical_products(data)
+    shares = F.map_from_arrays(constant(products, "array<string>"), product_shares(products))
     features = (
         data.prescriber_ids.join(prescribing_behaviour(data, as_of), "hcp_id", "left")
         .fillna(0, ["n_prescriptions", "volume", "active_months", "n_products"])
-        .withColumns(shares)
+        .withColumn("shares", shares)
         .drop("volumes")
     )
-    return Lake(spark, output_dir)["analytics.prescriber_features"].replace(features).drop(*shares)
+    return Lake(spark, output_dir)["analytics.prescriber_features"].replace(features).drop("shares")
 
 
 def prescribing_behaviour(data: Commercial, as_of: date) -> DataFrame:
@@ -72,20 +71,14 @@ def prescribing_behaviour(data: Commercial, as_of: date) -> DataFrame:
     )
 
 
-def product_share(product: str) -> Column:
-    """A product's part of the prescriber's volume."""
-    return or_zero(F.try_divide(F.try_element_at("volumes", F.lit(product)), "volume"))
+def product_shares(products: Sequence[str]) -> Column:
+    """An array with each product's part of the prescriber's volume."""
+    return F.transform(
+        constant(products, "array<string>"),
+        lambda product: or_zero(F.try_divide(F.try_element_at("volumes", product), "volume")),
+    )
 
 
-def share_names(data: Commercial) -> dict[str, str]:
-    """A distinct column name for the share of each canonical product."""
-    products = rows_if_few(data.labels.canonical_values("product"), MAX_PRODUCTS)
-    if products is None:
-        raise ValueError(f"more than {MAX_PRODUCTS} products cannot each be given a column")
-    names: dict[str, str] = {}
-    for (product,) in sorted(products):
-        name = "share_" + re.sub(r"\W", "_", product.lower())
-        while name in names.values():
-            name += "_"
-        names[product] = name
-    return names
+def canonical_products(data: Commercial) -> list[str]:
+    """The products that the table of aliases knows, in order."""
+    return sorted(product for (product,) in data.labels.canonical_values("product").collect())

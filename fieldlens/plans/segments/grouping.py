@@ -9,16 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.functions.arrays import constant
-from fieldlens.functions.vectors import mean_vector, unit
+from fieldlens.functions.vectors import unit
 from fieldlens.operators.clustering import Grouping, Scaling, fit_centers, with_nearest_center
 from fieldlens.operators.joins import stack_labelled
 from fieldlens.operators.sizing import spread
 from fieldlens.plans.commercial import AS_OF, Commercial
 from fieldlens.plans.search.meaning import note_vectors
-from fieldlens.plans.segments.features import prescribing_behaviour, product_share, share_names
+from fieldlens.plans.segments.features import (
+    canonical_products,
+    prescribing_behaviour,
+    product_shares,
+)
 from fieldlens.sources.lake import Lake
 from fieldlens.sources.literals import one_row
-from fieldlens.sources.schemas import EMBEDDING_SIZE
 from fieldlens.sources.scratch import materialize
 from fieldlens.sources.tables import Sources
 
@@ -37,7 +40,7 @@ def segment_prescribers(
     each segment's size, centre, spread and silhouette to ``analytics.segments``.
     """
     data = Commercial(spark, source_dir)
-    products = list(share_names(data))
+    products = canonical_products(data)
     features = _segment_features(products)
     behaviour = materialize(data.of_known_prescribers(prescribing_behaviour(data, as_of)))
     scaling = Scaling.fit(behaviour, features)
@@ -45,7 +48,7 @@ def segment_prescribers(
     centers = fit_centers(points, "hcp_id", k, seed)
 
     assigned = materialize(with_nearest_center(points, centers, "segment"))
-    grouping = Grouping.of(assigned, "segment", len(features))
+    grouping = Grouping.of(assigned, "segment")
     model = one_row(
         spark,
         constant(products, "array<string>").alias("products"),
@@ -55,7 +58,7 @@ def segment_prescribers(
     )
     summary = assigned.groupBy("segment").agg(
         F.count("*").alias("n_prescribers"),
-        mean_vector("point", len(features)).alias("center"),
+        grouping.center().alias("center"),
         F.avg(grouping.distance()).alias("spread"),
         F.avg(grouping.silhouette()).alias("silhouette"),
     )
@@ -86,13 +89,13 @@ def evaluate_segments(spark: SparkSession, source_dir: str, as_of: date = AS_OF)
         )
     )
     names = ["recency", "prescriptions", "volume"]
-    features = [F.col(name) for name in names]
+    features = F.array(*names).cast("array<double>")
     labels = {"tier": "targeting_tier", "priority": "priority"}
     members = materialize(data.targeting.join(activity, "hcp_id").select(*labels.values(), *names))
     points = members.withColumn("point", Scaling.fit(members, features).apply(features))
     reports = {}
     for segmentation, label in labels.items():
-        grouping = Grouping.of(points, label, len(features))
+        grouping = Grouping.of(points, label)
         reports[segmentation] = points.groupBy(F.col(label).alias("segment")).agg(
             F.count("*").alias("n_prescribers"),
             *(F.avg(name).alias(f"avg_{name}") for name in names),
@@ -112,16 +115,16 @@ def cluster_note_topics(
     vectors = spread(note_vectors(Sources(spark, source_dir)["note_vectors"]), "id")
     points = materialize(vectors.select("id", unit(F.col("vector")).alias("point")))
     assigned = materialize(with_nearest_center(points, fit_centers(points, "id", k, seed), "topic"))
-    grouping = Grouping.of(assigned, "topic", EMBEDDING_SIZE)
+    grouping = Grouping.of(assigned, "topic")
     topics = assigned.groupBy("topic").agg(
-        F.count("*").alias("n_notes"), mean_vector("point", EMBEDDING_SIZE).alias("center")
+        F.count("*").alias("n_notes"), grouping.center().alias("center")
     )
     Lake(spark, output_dir)["analytics.note_topics"].replace(topics)
     distance = grouping.distance().alias("distance")
     return assigned.select(F.col("id").alias("note_id"), "topic", distance)
 
 
-def _segment_features(products: Sequence[str]) -> list[Column]:
+def _segment_features(products: Sequence[str]) -> Column:
     """Counts are taken as logarithms, or the few busiest prescribers would be the only segments."""
-    activity = [F.col("recency_days"), F.ln("n_prescriptions"), F.ln("volume")]
-    return activity + [product_share(product) for product in products]
+    activity = F.array("recency_days", F.ln("n_prescriptions"), F.ln("volume"))
+    return F.concat(activity, product_shares(products))

@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from fieldlens.operators.clustering import Grouping, fit_centers
 from fieldlens.plans import segments
 from fieldlens.plans.commercial import Commercial
 from fieldlens.plans.segments.grouping import assign_segments
@@ -168,7 +170,39 @@ def test_one_segment_has_no_silhouette_and_equal_segments_score_zero(spark, tmp_
 def test_stored_features_have_product_shares_and_nothing_personal(spark, awkward_dir, output_dir):
     segments.prescriber_features(spark, awkward_dir, output_dir)
     stored = Lake(spark, output_dir)["analytics.prescriber_features"].read()
-    shares = ["share_alfa", "share_betamax", "share_two_words", "share_unsold"]
-    assert stored.columns[-4:] == shares and not {"email", "hcp_full_name"} & set(stored.columns)
+    assert not {"email", "hcp_full_name"} & set(stored.columns)
     for row in stored.collect():
-        assert max(row[share] for share in shares) == pytest.approx(row.top_share or 0)
+        assert sorted(row.shares) == ["Alfa", "BetaMax", "Two Words", "Unsold"]
+        assert max(row.shares.values()) == pytest.approx(row.top_share or 0)
+
+
+def test_features_and_segments_with_over_a_thousand_products(spark, tmp_path, output_dir):
+    folder = write_sources(
+        tmp_path,
+        label_aliases=records(
+            "kind spelling canonical", *[("product", f"p{n}", f"P{n}") for n in range(1_001)]
+        ),
+        hcp_master=[{"hcp_id": str(n)} for n in range(20)],
+        prescriptions=records(
+            "prescription_id hcp_id product quantity",
+            *[(str(n), str(n % 20), f"p{1_000 - n % 5}", 1 + n) for n in range(40)],
+        ),
+    )
+    segments.prescriber_features(spark, folder, output_dir)
+    first = min(Lake(spark, output_dir)["analytics.prescriber_features"].read().collect())
+    assert (len(first.shares), first.shares["P1000"]) == (1_001, 1.0)
+    result = segments.segment_prescribers(spark, folder)
+    assert_good_clustering(result, behaviour_points(folder), 5, 1.2)
+
+
+def test_clustering_finds_a_few_far_points_among_very_many(spark):
+    crowd = F.array((F.col("id") % 2).cast("double"), F.col("id") % 7 / 100)
+    point = F.when(F.col("id") < 2, F.array(1e4 * (F.col("id") + 1), F.lit(0.0))).otherwise(crowd)
+    centers = fit_centers(spark.range(120_000).withColumn("point", point), "id", k=4, seed=1)
+    assert np.allclose(centers, [[0, 0.03], [1, 0.03], [1e4, 0], [2e4, 0]], atol=1e-4)
+
+
+def test_a_grouping_may_have_very_many_groups(spark):
+    points = spark.range(20_002).selectExpr("id div 2 AS label", "array(double(id)) AS point")
+    grouping = Grouping.of(points, "label")
+    assert (grouping.sizes, grouping.spreads) == ([2] * 10_001, [0.25] * 10_001)
