@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from fieldlens.functions.measures import clamp, is_outside, null_outside
 from fieldlens.functions.text import is_missing
 from fieldlens.operators.joins import flag_known, stack_labelled
-from fieldlens.operators.rules import reconcile, split_by_reasons, with_reasons
+from fieldlens.operators.rules import reconcile, with_reasons
 from fieldlens.plans.commercial import HCP_ID, LABEL_COLUMNS, VALID_RANGES, Commercial
-from fieldlens.sources.lake import Lake
+from fieldlens.sources.lake import Lake, Triage
 from fieldlens.sources.schemas import id_column
-from fieldlens.sources.scratch import cached
 
 # A wrong ratio or score says nothing, so it is forgotten. A wrong copay is still a payment.
 REPAIRS = {
@@ -87,11 +86,8 @@ def quarantine_bad_rows(
     def adds_up(written: dict[str, DataFrame]) -> None:
         reconcile({t: (data[t], [written[name] for name in names[t]]) for t in checked})
 
-    with cached(prescriptions):
-        outputs = {}
-        for table, rows in checked.items():
-            outputs.update(zip(names[table], split_by_reasons(rows)))
-        stored = Lake(spark, output_dir).replace_all(outputs, check=adds_up)
+    triaged = [Triage(rows, *names[table]) for table, rows in checked.items()]
+    stored = Lake(spark, output_dir).replace_all({}, check=adds_up, triaged=triaged)
     rejections = {
         table: stored[rejected].withColumnRenamed(id_column(table), "row_id")
         for table, (_, rejected) in names.items()

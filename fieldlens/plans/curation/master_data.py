@@ -13,6 +13,7 @@ from fieldlens.operators.joins import flag_known, stack, stack_labelled
 from fieldlens.operators.survivorship import deduplicate, trace_copies
 from fieldlens.plans.commercial import TIER_PRECEDENCE, Commercial, profile_order
 from fieldlens.sources.lake import Lake
+from fieldlens.sources.scratch import tidy
 
 
 def deduplicate_prescribers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,6 +58,7 @@ def link_prescriber_identities(spark: SparkSession, source_dir: str) -> DataFram
     return people.toDF("hcp_id", "person_id", "n_ids")
 
 
+@tidy
 def record_lineage(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldlens.functions.dates import month_of
 from fieldlens.operators.joins import lookup
-from fieldlens.operators.rules import reconcile, split_by_reasons, with_reasons
-from fieldlens.operators.sizing import spread
+from fieldlens.operators.rules import reconcile, with_reasons
 from fieldlens.plans.commercial import Commercial
-from fieldlens.sources.lake import Lake
+from fieldlens.sources.lake import Lake, Triage
 from fieldlens.sources.schemas import CORE_TABLES
-from fieldlens.sources.scratch import cached
 
 
 def curate_star_schema(
@@ -26,8 +25,8 @@ def curate_star_schema(
     star = write_star(data, Lake(spark, output_dir))
     prescribers = star["analytics.prescribers"].select("hcp_id", "tier", "country", "territory_id")
     dimensions = lookup(prescribers, star["analytics.territories"], "territory_id", row_id="hcp_id")
-    facts = star["analytics.prescriptions"]
-    return lookup(facts, dimensions, "hcp_id", "inner", "prescription_id").select(
+    facts, source = star["analytics.prescriptions"], data["prescriptions"]
+    return lookup(facts, dimensions, "hcp_id", "inner", "prescription_id", source).select(
         "prescription_id",
         "hcp_id",
         "prescription_date",
@@ -59,17 +58,22 @@ def write_star(data: Commercial, lake: Lake) -> dict[str, DataFrame]:
             }
         )
 
-    usable, textless = split_by_reasons(with_reasons(data["field_notes"], data.note_rules))
-    prescriptions = spread(data["prescriptions"], "prescription_id")
-    with cached(with_reasons(prescriptions, data.prescription_rules, "prescription_id")) as checked:
-        accepted, rejected = split_by_reasons(checked)
-        facts = data.with_canonical_product(accepted)
-        tables = {
-            "analytics.prescribers": data.prescribers,
-            "analytics.territories": data.territories,
-            "analytics.prescriptions": facts.withColumn("month", month_of("prescription_date")),
-            "analytics.notes": usable,
-            "quarantine.prescriptions": rejected,
-            "quarantine.notes": textless,
-        }
-        return lake.replace_all(tables, {"analytics.prescriptions": "month"}, adds_up)
+    dimensions = {
+        "analytics.prescribers": data.prescribers,
+        "analytics.territories": data.territories,
+    }
+    notes = with_reasons(data["field_notes"], data.note_rules)
+    facts = [_triage_prescriptions(data), Triage(notes, "analytics.notes", "quarantine.notes")]
+    return lake.replace_all(dimensions, check=adds_up, triaged=facts)
+
+
+def _triage_prescriptions(data: Commercial) -> Triage:
+    """Accepted rows, clean and by month, for ``analytics``; the rest whole for ``quarantine``."""
+    checked = with_reasons(data["prescriptions"], data.prescription_rules, "prescription_id")
+    columns = {
+        "product": F.when(F.col("reasons") == "", F.col("product")).otherwise(F.col("raw_product")),
+        "month": month_of("prescription_date"),
+    }
+    rows = data.with_canonical_product(checked).withColumns(columns)
+    names = "analytics.prescriptions", "quarantine.prescriptions"
+    return Triage(rows, *names, derived=["raw_product", "month"], partition_by="month")

@@ -8,20 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.functions.dates import month_of
-from fieldlens.functions.measures import total
+from fieldlens.functions.measures import total, total_if
 from fieldlens.operators.joins import lookup, stack
 from fieldlens.operators.rules import split_by_reasons, with_reasons
 from fieldlens.plans.commercial import Commercial, has_positive_quantity
 from fieldlens.plans.incremental.master_changes import sort_out_changes
-from fieldlens.sources.lake import Lake, Table
-from fieldlens.sources.scratch import cached, materialize
+from fieldlens.sources.lake import Lake, Table, Triage
+from fieldlens.sources.scratch import materialize, tidy
 
 FIRST_LOAD_CUTOFF = datetime(2026, 6, 1)
 
 _ACCEPTED = "analytics.linked_prescriptions"
 _WAITING = "quarantine.waiting_prescriptions"
+_FIGURES = ("n_prescriptions", "volume")
 
 
+@tidy
 def retry_quarantined(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -34,8 +36,8 @@ def retry_quarantined(
     data, lake = Commercial(spark, source_dir), Lake(spark, output_dir)
     if not lake[_WAITING].exists():
         checked = with_reasons(data["prescriptions"], data.prescription_rules, "prescription_id")
-        with cached(checked.withColumn("change_id", F.lit(None).cast("bigint"))) as rows:
-            lake.replace_all(dict(zip((_ACCEPTED, _WAITING), split_by_reasons(rows))))
+        rows = checked.withColumn("change_id", F.lit(None).cast("bigint"))
+        lake.replace_all({}, triaged=[Triage(rows, _ACCEPTED, _WAITING)])
 
     arrived = F.col("change_id").isNotNull()
     released, waiting = split_by_reasons(materialize(_rechecked(data, lake[_WAITING].read())))
@@ -51,6 +53,7 @@ def retry_quarantined(
     )
 
 
+@tidy
 def refresh_late_months(
     spark: SparkSession,
     source_dir: str,
@@ -60,15 +63,14 @@ def refresh_late_months(
     """Fold newly arrived prescriptions into stored monthly volumes, rewriting only their months.
 
     The first run loads ``analytics.monthly_volume`` with what arrived before ``first_load_before``.
-    Every run then adds what arrived after the latest arrival loaded. That time is published
-    together with the rows, so a repeated or interrupted refresh counts nothing twice.
+    Every run then adds what has arrived from the latest arrival loaded on. That time is published
+    together with the rows, and they remember how much of them came at that very moment. So a
+    repeated or interrupted refresh counts nothing twice, and loses no straggler of that moment.
     """
     data, table = Commercial(spark, source_dir), Lake(spark, output_dir)["analytics.monthly_volume"]
     if not table.exists():
         first = _monthly(data, F.col("received_at") < _moment(first_load_before.isoformat()))
-        rows = first.drop("arrived").withColumns(
-            {"added_volume": F.lit(0).cast("bigint"), "refresh": F.lit(0)}
-        )
+        rows = first.withColumns({"added_volume": F.lit(0).cast("bigint"), "refresh": F.lit(0)})
         table.replace(rows, "month", refresh=0, loaded_through=_summary(first).arrived)
     _refresh(data, table)
     rewritten = (F.col("refresh") > 0) & (F.col("refresh") == table.mark("refresh"))
@@ -102,32 +104,40 @@ def _is_orphan() -> Column:
 
 def _refresh(data: Commercial, table: Table) -> None:
     loaded = table.mark("loaded_through")
-    fresh = _monthly(data, F.col("received_at") > _moment(loaded) if loaded else F.lit(True))
+    reread = _monthly(data, F.col("received_at") >= _moment(loaded) if loaded else F.lit(True))
+    counted = table.read().where(F.col("arrived") == _moment(loaded))
+    taken_back = [(-F.col(f"last_{name}")).alias(name) for name in _FIGURES]
+    fresh = _add_up(stack([reread, counted.select("month", "hcp_id", *taken_back)]))
+    fresh = materialize(fresh.where(F.col("n_prescriptions") > 0))
     touched = _summary(fresh)
     if not touched.months:
         return
     number = table.mark("refresh") + 1
     before = table.read().where(F.col("month").isin(touched.months)).drop("added_volume")
-    months = (
-        stack([before, fresh.withColumn("added_volume", F.col("volume"))])
-        .groupBy("month", "hcp_id")
-        .agg(*(total(name).alias(name) for name in ("n_prescriptions", "volume", "added_volume")))
-        .withColumn("refresh", F.lit(number))
-    )
+    both = stack([before, fresh.withColumn("added_volume", F.col("volume"))])
+    months = _add_up(both, "added_volume").withColumn("refresh", F.lit(number))
     table.replace_partitions(months, refresh=number, loaded_through=touched.arrived)
 
 
 def _monthly(data: Commercial, arrival: Column) -> DataFrame:
-    sums = (
-        data.dispensed.where(arrival)
-        .groupBy("hcp_id", month_of("prescription_date").alias("month"))
-        .agg(
-            F.count("*").alias("n_prescriptions"),
-            F.sum("quantity").alias("volume"),
-            F.max("received_at").alias("arrived"),
-        )
+    """Totals of some arrivals, when the last of all ``arrived``, and their part from then."""
+    rows = data.dispensed.where(arrival)
+    latest = _moment(rows.agg(F.max("received_at").cast("string")).first()[0])
+    is_last = F.col("received_at") == latest
+    sums = rows.groupBy("hcp_id", month_of("prescription_date").alias("month")).agg(
+        F.count("*").alias("n_prescriptions"),
+        F.sum("quantity").alias("volume"),
+        F.count_if(is_last).alias("last_n_prescriptions"),
+        total_if(is_last, "quantity").alias("last_volume"),
     )
-    return materialize(data.of_known_prescribers(sums))
+    return materialize(data.of_known_prescribers(sums).withColumn("arrived", latest))
+
+
+def _add_up(rows: DataFrame, *more: str) -> DataFrame:
+    """Sum the figures per month and prescriber, and keep the newest account of the last part."""
+    sums = [total(name).alias(name) for name in (*_FIGURES, *more)]
+    last = F.max(F.struct("arrived", *(f"last_{name}" for name in _FIGURES))).alias("last")
+    return rows.groupBy("month", "hcp_id").agg(*sums, last).select("*", "last.*").drop("last")
 
 
 def _summary(monthly: DataFrame):
@@ -136,5 +146,5 @@ def _summary(monthly: DataFrame):
     return monthly.agg(F.collect_set("month").alias("months"), latest).first()
 
 
-def _moment(text: str) -> Column:
+def _moment(text: str | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")

@@ -78,15 +78,16 @@ def model_tables(data: Commercial) -> dict[str, DataFrame]:
 
 def stored_model_tables(lake: Lake) -> dict[str, DataFrame]:
     """The same tables from a stored star, where filters on months and labels skip files."""
-    prescribers = lake["analytics.prescribers"].read()
+    names = ("prescribers", "prescriptions", "notes", "territories")
+    star = lake.read_together(*(f"analytics.{name}" for name in names))
+    prescribers, prescriptions, notes, territories = star
     of_targeting = ["priority", "targeting_tier", "digital_engagement_score"]
-    prescriptions = lake["analytics.prescriptions"].read()
     return {
         PRESCRIPTIONS: prescriptions.withColumnRenamed("prescription_date", "date"),
-        NOTES: _dated_notes(lake["analytics.notes"].read()),
+        NOTES: _dated_notes(notes),
         MASTER: prescribers.drop(*of_targeting),
         TARGETING: prescribers.select("hcp_id", *of_targeting),
-        TERRITORIES: lake["analytics.territories"].read(),
+        TERRITORIES: territories,
     }
 
 

@@ -45,4 +45,4 @@ def store_index(index: KeywordIndex, lake: Lake) -> KeywordIndex:
 
 def open_index(lake: Lake, name: str = BATCH_INDEX) -> KeywordIndex:
     """The stored index whose tables' names start with ``name``."""
-    return KeywordIndex("note_id", *(lake[f"{name}_{part}"].read() for part in _PARTS))
+    return KeywordIndex("note_id", *lake.read_together(*(f"{name}_{part}" for part in _PARTS)))

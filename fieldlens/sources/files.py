@@ -29,6 +29,13 @@ class Location:
         system, path = self._open()
         system.mkdirs(path)
 
+    def move_to(self, target: Location) -> None:
+        """Rename this folder to an unused path on the same file system."""
+        system, path = self._open()
+        _, new = target._open()
+        if not (system.mkdirs(new.getParent()) and system.rename(path, new)):
+            raise StorageError(f"{self.path} could not be moved to {target.path}")
+
     def names(self) -> list[str]:
         """Sorted names inside this folder, without hidden ones; none if it is absent."""
         system, path = self._open()

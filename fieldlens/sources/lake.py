@@ -2,19 +2,21 @@
 
 Every write goes to a new folder, and readers see it only once the version file that lists it
 exists. A failed job therefore never exposes a half-written table, a job may read the table that
-it replaces, and nothing is ever deleted. One job writes a table at a time.
+it replaces, and nothing is ever deleted. Versions that belong together name one commit, and all
+count from the moment that its file appears. One job writes a table at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlens.errors import StorageError
@@ -34,26 +36,44 @@ class Version:
     partition_by: str | None
     folders: list[str]
     marks: dict[str, Any] = field(default_factory=dict)
+    commit: str | None = None
+
+
+@dataclass(frozen=True)
+class Triage:
+    """Rows that one write deals to two tables: ``accepted`` if their ``reasons`` are empty.
+
+    Only the ``rejected`` table keeps the reasons. Only the accepted one has the ``derived``
+    columns, and it is partitioned by the one named in ``partition_by``.
+    """
+
+    rows: DataFrame
+    accepted: str
+    rejected: str
+    derived: Sequence[str] = ()
+    partition_by: str | None = None
 
 
 class Table:
     """One stored table. Any ``marks`` given to a write are published together with its rows."""
 
-    def __init__(self, location: Location):
+    def __init__(self, location: Location, commits: Location):
         self.location = location
         self._versions = location / "_versions"
+        self._commits = commits
 
     def exists(self) -> bool:
         """Whether a complete version has been published."""
-        return self._latest() > 0
+        return self._committed() is not None
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A progress mark of the current version, such as the last batch that it holds."""
-        return self._current().marks.get(name, default) if self.exists() else default
+        version = self._committed()
+        return version.marks.get(name, default) if version else default
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the current version, or of a staged one."""
-        version = version or self._current()
+        version = version or self.current()
         spark, schema = self.location.spark, StructType.fromJson(version.schema)
         if not version.folders:
             return no_rows(spark, schema)
@@ -63,7 +83,7 @@ class Table:
 
     def read_split(self) -> tuple[DataFrame, DataFrame]:
         """Of a table without partitions: the rows last put in place, and those appended since."""
-        version = self._current()
+        version = self.current()
         first = replace(version, folders=version.folders[:1])
         later = replace(version, folders=version.folders[1:])
         return self.read(first), self.read(later)
@@ -76,18 +96,23 @@ class Table:
 
     def append(self, rows: DataFrame, partition_by: str | None = None, **marks: Any) -> None:
         """Add ``rows``, creating the table if need be."""
+        old = self._committed()
+        self.append_staged(self.stage(rows, old.partition_by if old else partition_by), **marks)
+
+    def append_staged(self, added: Version, **marks: Any) -> None:
+        """Like :meth:`append`, for rows that are already staged."""
         if self.exists():
-            self._extend(rows, marks, replace_partitions=False)
+            self._extend(added, marks, replace_partitions=False)
         else:
-            self.replace(rows, partition_by, **marks)
+            self.publish(replace(added, marks=marks))
 
     def replace_partitions(self, rows: DataFrame, **marks: Any) -> None:
         """Replace the partitions that ``rows`` fall in, leaving the others' files alone."""
-        self._extend(rows, marks, replace_partitions=True)
+        self._extend(self.stage(rows, self.current().partition_by), marks, replace_partitions=True)
 
     def compact(self) -> None:
         """Merge the small files that many appends have left. Rows and marks stay as they are."""
-        old = self._current()
+        old = self.current()
         if old.partition_by:
             self.replace(self.read(old), old.partition_by, **old.marks)
         elif len(old.folders) > 2:
@@ -99,40 +124,55 @@ class Table:
 
         They can be deleted once no job is writing the table or reading an older version.
         """
-        used = {folder.partition("/")[0] for folder in self._current().folders}
+        used = {folder.partition("/")[0] for folder in self.current().folders}
         return [(self.location / name).path for name in self.location.names() if name not in used]
 
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> Version:
         """Write ``rows`` where no reader of the table sees them yet."""
-        folder = f"write_id=w{uuid.uuid4().hex}"
-        target = self.location / folder
-        if partition_by is None:
-            rows.write.parquet(target.path)
-            return Version(rows.schema.jsonValue(), None, [folder])
-        # Rebalancing gives few files per partition and still splits an oversized partition.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(target.path)
-        partitions = [f"{folder}/{name}" for name in target.names()]
-        return Version(rows.schema.jsonValue(), partition_by, partitions)
+        folder = _new_folder()
+        _write(rows, self.location / folder, [partition_by] if partition_by else [], partition_by)
+        return self._staged(folder, rows.schema, partition_by)
+
+    def adopt(self, written: Location, schema: StructType, partition_by: str | None) -> Version:
+        """Stage a folder that has just been written, by moving it. An absent one has no rows."""
+        if not written.exists():
+            return Version(schema.jsonValue(), partition_by, [])
+        folder = _new_folder()
+        written.move_to(self.location / folder)
+        return self._staged(folder, schema, partition_by)
 
     def publish(self, version: Version) -> None:
         """Switch readers over to a staged version."""
         self._versions.publish_text(_version_file(self._latest() + 1), json.dumps(asdict(version)))
 
+    def current(self) -> Version:
+        """The version that readers see."""
+        version = self._committed()
+        if version is None:
+            raise StorageError(f"no table has been stored at {self.location.path}")
+        return version
+
     def _latest(self) -> int:
         return int((self._versions.last_name("*.json") or "0").removesuffix(".json"))
 
-    def _current(self) -> Version:
-        number = self._latest()
-        if not number:
-            raise StorageError(f"no table has been stored at {self.location.path}")
-        return Version(**json.loads((self._versions / _version_file(number)).read_text()))
-
-    def _extend(self, rows: DataFrame, marks: dict, replace_partitions: bool) -> None:
-        old = self._current()
-        columns = {c.name: c.dataType.simpleString() for c in StructType.fromJson(old.schema)}
-        if dict(rows.dtypes) != columns:
-            raise StorageError(f"{self.location.path} holds {columns}, not {dict(rows.dtypes)}")
-        added = self.stage(rows, old.partition_by).folders
+    def _committed(self) -> Version | None:
+        for number in range(self._latest(), 0, -1):
+            version = Version(**json.loads((self._versions / _version_file(number)).read_text()))
+            if version.commit is None or (self._commits / version.commit).exists():
+                return version
+        return None
+
+    def _staged(self, folder: str, schema: StructType, partition_by: str | None) -> Version:
+        if partition_by is None:
+            return Version(schema.jsonValue(), None, [folder])
+        partitions = [f"{folder}/{name}" for name in (self.location / folder).names()]
+        return Version(schema.jsonValue(), partition_by, partitions)
+
+    def _extend(self, staged: Version, marks: dict, replace_partitions: bool) -> None:
+        old, added = self.current(), staged.folders
+        held, given = _columns(old), _columns(staged)
+        if given != held:
+            raise StorageError(f"{self.location.path} holds {held}, not {given}")
         replaced = {_partition(folder) for folder in added} if replace_partitions else set()
         kept = [folder for folder in old.folders if _partition(folder) not in replaced]
         self.publish(replace(old, folders=kept + added, marks={**old.marks, **marks}))
@@ -149,38 +189,82 @@ class Lake:
         root = output_dir or spark.conf.get("spark.fieldlens.output.dir", None)
         self.spark = spark
         self.root = Location(spark, root or fresh_folder(spark, "lake"))
+        self._commits = self.root / "_commits"
 
     def __getitem__(self, name: str) -> Table:
         layer, table = name.split(".")
-        return Table(self.root / layer / table)
+        return Table(self.root / layer / table, self._commits)
 
     def create_layers(self) -> None:
         """Create the folders of the standard layers unless they exist."""
         for layer in LAYERS:
             (self.root / layer).make_folder()
 
+    def read_together(self, *names: str) -> list[DataFrame]:
+        """Several tables as they were at one moment, even while a job is replacing them."""
+        earlier, versions = None, [self[name].current() for name in names]
+        while versions != earlier:
+            earlier, versions = versions, [self[name].current() for name in names]
+        return [self[name].read(version) for name, version in zip(names, versions)]
+
     def replace_all(
         self,
         tables: Mapping[str, DataFrame],
         partition_by: Mapping[str, str] | None = None,
         check: Callable[[dict[str, DataFrame]], None] | None = None,
+        triaged: Sequence[Triage] = (),
+        **marks: Any,
     ) -> dict[str, DataFrame]:
-        """Write several tables side by side and publish them once all are written.
+        """Write several tables side by side, and switch all of them over at the same moment.
 
         ``check`` sees the rows as written; if it raises, every table keeps its previous content.
         """
-        writes = [
-            partial(self[name].stage, rows, (partition_by or {}).get(name))
-            for name, rows in tables.items()
-        ]
-        staged = dict(zip(tables, side_by_side(self.spark, *writes)))
+
+        def stage(name: str) -> dict[str, Version]:
+            return {name: self[name].stage(tables[name], (partition_by or {}).get(name))}
+
+        writes = [partial(stage, name) for name in tables]
+        writes += [partial(self.stage_triaged, triage) for triage in triaged]
+        staged = {n: v for some in side_by_side(self.spark, *writes) for n, v in some.items()}
         written = {name: self[name].read(version) for name, version in staged.items()}
         if check:
             check(written)
+        commit = uuid.uuid4().hex
         for name, version in staged.items():
-            self[name].publish(version)
+            self[name].publish(replace(version, marks=marks, commit=commit))
+        self._commits.publish_text(commit, json.dumps(sorted(staged)))
         return written
 
+    def stage_triaged(self, triage: Triage) -> dict[str, Version]:
+        """Stage both tables in a single pass over the rows, so that nothing has to be cached."""
+        target, by = self.root / "_staging" / uuid.uuid4().hex, triage.partition_by
+        rows = triage.rows.withColumn("passed", F.col("reasons") == "")
+        failed = target / "passed=false"
+        if by:
+            rows = rows.withColumn(by, F.when(F.col("passed"), F.col(by)))
+            failed /= f"{by}=__HIVE_DEFAULT_PARTITION__"
+        _write(rows, target, ["passed", by] if by else ["passed"], by)
+        accepted, rejected = triage.rows.drop("reasons"), triage.rows.drop(*triage.derived)
+        parts = {
+            triage.accepted: (target / "passed=true", accepted.schema, by),
+            triage.rejected: (failed, rejected.schema, None),
+        }
+        return {name: self[name].adopt(*part) for name, part in parts.items()}
+
+
+def _write(rows: DataFrame, target: Location, folders: list[str], balanced: str | None) -> None:
+    # Rebalancing gives few files per partition and still splits an oversized partition.
+    rows = rows.hint("rebalance", balanced) if balanced else rows
+    rows.write.partitionBy(*folders).parquet(target.path)
+
+
+def _new_folder() -> str:
+    return f"write_id=w{uuid.uuid4().hex}"
+
+
+def _columns(version: Version) -> dict[str, str]:
+    return {c.name: c.dataType.simpleString() for c in StructType.fromJson(version.schema)}
+
 
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"

@@ -10,20 +10,13 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.dates import month_of
 from fieldlens.operators.joins import stack_labelled
-from fieldlens.operators.rules import (
-    breaches,
-    count_failures,
-    fail_rate,
-    split_by_reasons,
-    with_reasons,
-)
+from fieldlens.operators.rules import breaches, count_failures, fail_rate, with_reasons
 from fieldlens.operators.trends import trend
 from fieldlens.operators.upserts import KeyedTable
 from fieldlens.plans.commercial import AS_OF, Commercial, has_positive_quantity, volume_windows
-from fieldlens.session import side_by_side
-from fieldlens.sources.lake import Lake
-from fieldlens.sources.scratch import cached, materialize
-from fieldlens.streaming.sinks import append_once, fold_once, run_stream
+from fieldlens.sources.lake import Lake, Triage
+from fieldlens.sources.scratch import materialize
+from fieldlens.streaming.sinks import fold_once, run_stream, triage_once
 
 DAILY_THRESHOLDS = {"null_hcp": 0.10, "unknown_hcp": 0.10, "bad_quantity": 0.05}
 
@@ -43,15 +36,10 @@ def stream_curate_prescriptions(
     curated, quarantine = "analytics.live_prescriptions", "quarantine.live_prescriptions"
 
     def curate(arrived: DataFrame, batch: int) -> None:
-        labelled = data.with_canonical_product(arrived)
-        with cached(with_reasons(labelled, data.prescription_rules, "prescription_id")) as checked:
-            accepted, rejected = split_by_reasons(checked)
-            dated = accepted.withColumn("month", month_of("prescription_date"))
-            side_by_side(
-                spark,
-                lambda: append_once(lake[quarantine], rejected, batch),
-                lambda: append_once(lake[curated], dated, batch, "month"),
-            )
+        checked = with_reasons(arrived, data.prescription_rules, "prescription_id")
+        labelled = data.with_canonical_product(checked)
+        dated = labelled.withColumn("month", month_of("prescription_date"))
+        triage_once(lake, Triage(dated, curated, quarantine, ["month"], "month"), batch)
 
     arrivals = data.sources.stream("prescriptions", files_per_batch)
     run_stream(arrivals, curate, lake, curated, target_lag)

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from fieldlens.operators.upserts import KeyedTable
-from fieldlens.sources.lake import Lake, Table
+from fieldlens.sources.lake import Lake, Table, Triage
 from fieldlens.sources.literals import no_rows
 from fieldlens.sources.scratch import scratch_scope
 
@@ -60,6 +60,13 @@ def append_once(table: Table, rows: DataFrame, batch: int, partition_by: str | N
         table.append(rows, partition_by, batch=batch)
 
 
+def triage_once(lake: Lake, triage: Triage, batch: int) -> None:
+    """Append the accepted and the rejected rows of a batch to whichever table lacks them."""
+    for name, staged in reversed(lake.stage_triaged(triage).items()):
+        if not _holds(lake[name], batch):
+            lake[name].append_staged(staged, batch=batch)
+
+
 def merge_once(keyed: KeyedTable, changes: DataFrame, batch: int) -> None:
     """Merge the changes of a batch into a keyed table unless it already holds them."""
     if not _holds(keyed.table, batch):

@@ -1,6 +1,7 @@
 """Building small source folders, and comparing results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -144,6 +145,29 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """A list that holds, after the block, how many rows each of its stages wrote to a shuffle."""
+    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        if context.statusTracker().getStageInfo(stage):
+            counts.append(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+
+
+def stored_text(folder):
+    """Every value of every Parquet file under a folder, published or not, as one text."""
+    files = [path for path in Path(folder).rglob("*.parquet") if path.is_file()]
+    return repr([pq.ParquetFile(path).read().to_pydict() for path in files])
+
+
 def _same(left, right):
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)

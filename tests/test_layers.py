@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldlens.errors import ReconciliationError, SchemaError
-from fieldlens.operators.rules import RowRule, split_by_reasons
+from fieldlens.operators.rules import RowRule, with_reasons
 from fieldlens.plans import answers, curation, layers, quality
 from fieldlens.plans.commercial import Commercial
 from fieldlens.plans.curation import cleansing, star
@@ -95,11 +95,10 @@ def test_the_star_keeps_raw_labels_flags_and_every_row(spark, awkward_dir, small
     ]
 )
 def test_losing_a_row_stops_publication(spark, awkward_dir, output_dir, monkeypatch, module, job):
-    def lossy(rows):
-        accepted, rejected = split_by_reasons(rows)
-        return accepted, rejected.limit(1)
+    def lossy(rows, *rules):
+        return with_reasons(rows.where(rows[0] != "RX_7"), *rules)
 
-    monkeypatch.setattr(module, "split_by_reasons", lossy)
+    monkeypatch.setattr(module, "with_reasons", lossy)
     with pytest.raises(ReconciliationError):
         job(spark, awkward_dir, output_dir)
     assert not list(Path(output_dir).rglob("_versions"))

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from fieldlens.errors import SchemaError, StorageError
 from fieldlens.operators.upserts import KeyedTable
 from fieldlens.session import side_by_side
-from fieldlens.sources.lake import Lake
+from fieldlens.sources.lake import Lake, Triage
 from fieldlens.sources.scratch import materialize, scratch_scope, shared_folder
 from fieldlens.sources.tables import Sources
-from tests.support import session_settings, tuples, write_sources
+from tests.support import Stopped, session_settings, stop_before_publishing, tuples, write_sources
 
 
 @pytest.fixture
@@ -82,6 +82,30 @@ def test_a_failed_check_publishes_none_of_the_tables(spark, output_dir):
     assert not lake["app.a"].exists() and not lake["app.b"].exists()
 
 
+def test_a_stop_between_two_publishes_shows_neither(spark, output_dir):
+    lake, names = Lake(spark, output_dir), ("app.a", "app.b")
+
+    def counts():
+        return [rows.count() for rows in lake.read_together(*names)]
+
+    lake.replace_all(dict.fromkeys(names, spark.range(1)), run=1)
+    with stop_before_publishing("app/b"), pytest.raises(Stopped):
+        lake.replace_all(dict.fromkeys(names, spark.range(2)), run=2)
+    assert (counts(), lake["app.a"].mark("run")) == ([1, 1], 1)
+    lake.replace_all(dict.fromkeys(names, spark.range(3)))
+    assert counts() == [3, 3]
+
+
+@pytest.mark.parametrize("n_rejected", [0, 2, 6])
+def test_one_write_deals_rows_to_two_tables(spark, output_dir, n_rejected):
+    reasons = F.when(F.col("id") < n_rejected, "low").otherwise("")
+    rows = numbers(spark, 0, 6).withColumn("reasons", reasons)
+    triage = Triage(rows, "app.good", "app.bad", derived=["part"], partition_by="part")
+    stored = Lake(spark, output_dir).replace_all({}, triaged=[triage])
+    assert tuples(stored["app.good"]) == tuples(numbers(spark, n_rejected, 6))
+    assert tuples(stored["app.bad"]) == [(n, "low") for n in range(n_rejected)]
+
+
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, table):
     before = set(table.replace(numbers(spark, 0, 9), "part").inputFiles())
     table.replace_partitions(numbers(spark, 10, 11))
@@ -137,8 +161,9 @@ def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
     assert not any(file.exists() for file in files) and outside.count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
