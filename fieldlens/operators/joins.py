@@ -9,11 +9,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlens.operators.sizing import fits_broadcast, input_bytes, shuffle_width
+from fieldlens.operators.sizing import broadcast_limit, fits_broadcast, input_bytes, shuffle_width
 
 # Hot keys are spotted on about this much of the input, and on no less than this share of it.
 _PROBE_BYTES = 256 * 1024 * 1024
@@ -21,6 +22,11 @@ _MIN_PROBE_SHARE = 1e-5
 _MIN_SIGHTINGS = 20
 # A hot key is cut into pieces of at most a quarter of an average task, so that they pack evenly.
 _PIECES_PER_TASK = 4
+# A Bloom filter is a table of 64-bit words: the size of a row, and the bits that a key sets.
+_BLOOM_ROW_BYTES = 24
+_BLOOM_BITS = 4
+
+_probed: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -34,19 +40,24 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     row_id: str | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
     A small table is broadcast. Otherwise the rows of each hot key, null included, are dealt over
     several tasks and only the table rows of those keys are repeated. Rows are dealt by ``row_id``,
     or else by their input partition; a retried task reproduces either.
+
+    Hot keys are looked for in ``skewed_like`` if it is given. Naming the source table there spares
+    the probe from computing ``rows``, and lets several joins share one probe.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched table rows, as a {how} join does")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    table, hot = narrowed(table, rows, keys), hot_keys(rows, keys)
+    table = narrowed(table, rows, keys)
+    hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
     if not hot:
         return rows.join(table, keys, how)
     pieces = _pieces(F.xxhash64(*keys), hot)
@@ -66,6 +77,26 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     return table.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
 
 
+def sieved(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows of ``table`` whose key is in ``wanted``, and few others, without shuffling any.
+
+    The keys are broadcast if they fit. Otherwise a Bloom filter of them is, which is built to fit
+    and lets more of the other rows through as the keys get more.
+    """
+    if fits_broadcast(wanted):
+        return table.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    n_words = broadcast_limit(table.sparkSession) // _BLOOM_ROW_BYTES
+    if n_words < 1:
+        return table
+    word = F.pmod(F.xxhash64(key), F.lit(n_words))
+    places = (F.hash(key, F.lit(number)) for number in range(_BLOOM_BITS))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda left, right: left.bitwiseOR(right), ones)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return table.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def flag_known(
     rows: DataFrame, parent: DataFrame, key: str, flag: str, row_id: str | None = None
 ) -> DataFrame:
@@ -78,9 +109,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each key that would overload a task, with the number of pieces to cut it into.
 
     Fewer than ``slots`` keys can each hold more than one in ``slots`` of the rows, which bounds
-    the answer. The probe only steers the layout of the join; every row is still joined.
+    the answer. The probe only steers the layout of the join; every row is still joined. A frame
+    is probed once per key, however often it is joined.
     """
-    slots = shuffle_width(rows.sparkSession) * _PIECES_PER_TASK
+    question = tuple(keys), shuffle_width(rows.sparkSession) * _PIECES_PER_TASK
+    known = _probed.setdefault(rows, {})
+    if question not in known:
+        known[question] = _probe(rows, *question)
+    return known[question]
+
+
+def _probe(rows: DataFrame, keys: Sequence[str], slots: int) -> dict[int, int]:
     share = min(1.0, max(_MIN_PROBE_SHARE, _PROBE_BYTES / max(input_bytes(rows), 1)))
     probe = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=share, seed=0)
     counts = probe.groupBy("key").count()

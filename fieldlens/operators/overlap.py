@@ -1,16 +1,14 @@
 """For each probe, the candidate of its group that shares the most terms with it. Exact.
 
-Joining probes to candidates would make every pair of a busy group. Instead, equal term sets are
-merged on both sides, a group's candidates are cut into shards of bounded size, and each shard is
-indexed inside a task. A probe leaves a shard with one row: its best match there. Only a group with
-several shards' worth of distinct term sets on both sides costs more than its size, because each of
-its probes then visits each shard.
+Joining probes to candidates would make every pair of a busy group. Instead, an ordinary group's
+candidates travel as one bounded list that a Spark expression searches. In a crowded group, each
+side first loses the terms that the other never uses, after which most sets are equal and merge.
+What remains is packed into shards and compared by matrix products, a block of probes per task.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,137 +16,145 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlens.operators.joins import lookup, stack
-from fieldlens.operators.ranking import first_row
+from fieldlens.operators.joins import lookup, stack_labelled
+from fieldlens.operators.ranking import first_row, number_rows
 from fieldlens.operators.sizing import measured
 from fieldlens.sources.scratch import materialize
 
 _SIGNATURE = ["group", "terms", "day"]
+# A score is the overlap times this, plus the candidate's rank in its group.
+_RANKS = 1 << 40
+# Probes, and their terms, are multiplied with a shard this many at a time.
+_AT_ONCE = 256
 
 
 def best_overlap(
-    probes: DataFrame, candidates: DataFrame, probe_id: str, shard_size: int = 32_768
+    probes: DataFrame,
+    candidates: DataFrame,
+    probe_id: str,
+    shard_size: int = 32_768,
+    list_size: int = 1_024,
 ) -> DataFrame:
     """``probe_id`` with its ``overlap`` and best ``candidate``; no row if it has no candidate.
 
     Both sides have a non-null ``group``, ``terms`` (a sorted array without repeats) and ``day``.
     A probe sees the candidates of its group up to its own day. ``candidate`` is a struct, and
-    among equal overlaps the latest day wins, then the greatest struct.
+    among equal overlaps the latest day wins, then the greatest struct. A group is crowded beyond
+    ``list_size`` distinct candidates. Neither size changes the result.
     """
-    entries = materialize(
-        stack(
-            [
-                first_row(candidates, _SIGNATURE, [F.desc("candidate")]).select(
-                    *_SIGNATURE, "candidate", F.lit(False).alias("is_probe")
-                ),
-                probes.select(*_SIGNATURE, F.lit(True).alias("is_probe")).distinct(),
-            ]
-        )
-    )
-    schema = entries.select(
-        *_SIGNATURE, F.lit(0).alias("overlap"), F.col("day").alias("candidate_day"), "candidate"
-    ).schema
-    matches = (
-        _with_tiles(entries, shard_size)
-        .repartition("group", "tile")
-        .sortWithinPartitions("group", "tile", "day", "is_probe", "candidate")
-        .mapInArrow(lambda batches: map(_sweep, _whole_tiles(batches)), schema)
-    )
-    best = first_row(
-        matches, _SIGNATURE, [F.desc("overlap"), F.desc("candidate_day"), F.desc("candidate")]
-    )
-    found = lookup(probes, best, _SIGNATURE, "inner", probe_id)
-    return found.select(probe_id, "overlap", "candidate")
+    probes, candidates = probes.select(probe_id, *_SIGNATURE), materialize(_merged(candidates))
+    crowded = candidates.groupBy("group").count().where(F.col("count") > list_size).select("group")
+    if crowded.isEmpty():
+        return _search_lists(probes, candidates, probe_id)
+    crowded, probes = measured(crowded), materialize(probes)
 
+    def part(how: str) -> tuple[DataFrame, DataFrame, str]:
+        asking = lookup(probes, crowded, "group", how, probe_id)
+        return asking, lookup(candidates, crowded, "group", how, "terms"), probe_id
 
-def _with_tiles(entries: DataFrame, shard_size: int) -> DataFrame:
-    """Send each entry to its tiles. Nearly every group is small enough to be a single tile."""
-    is_probe = F.col("is_probe")
+    return _search_lists(*part("left_anti")).union(_search_shards(*part("left_semi"), shard_size))
 
-    def shards(side: Column) -> Column:
-        return F.greatest(F.ceil(F.count_if(side) / shard_size), F.lit(1))
 
-    crowded = (
-        entries.groupBy("group")
-        .agg(shards(is_probe).alias("n_rows"), shards(~is_probe).alias("n_columns"))
-        .where(F.col("n_rows") * F.col("n_columns") > 1)
-    )
-    n_rows, n_columns = (F.coalesce(name, F.lit(1)) for name in ("n_rows", "n_columns"))
-    spot = F.xxhash64("terms", "day")
-    row_start = F.pmod(spot, n_rows) * n_columns
-    along_row = F.sequence(row_start, row_start + n_columns - 1)
-    down_column = F.sequence(F.pmod(spot, n_columns), n_rows * n_columns - 1, n_columns)
-    tile = F.explode(F.when(is_probe, along_row).otherwise(down_column)).alias("tile")
-    gridded = lookup(entries, measured(crowded), "group", row_id="terms")
-    return gridded.select(*entries.columns, tile)
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Recut sorted batches so that no tile is split between two."""
-    held = None
-    for batch in batches:
-        held = batch if held is None else pa.concat_batches([held, batch])
-        last_start = np.flatnonzero(_starts_tile(held))[-1]
-        if last_start:
-            yield held[:last_start]
-            held = held[last_start:]
-    if held is not None:
-        yield held
-
-
-def _starts_tile(entries: pa.RecordBatch) -> np.ndarray:
-    changes = [pc.not_equal(entries[key][1:], entries[key][:-1]) for key in ("group", "tile")]
-    return np.concatenate([[True], pc.or_(*changes).to_numpy(zero_copy_only=False)])
-
-
-def _sweep(entries: pa.RecordBatch) -> pa.RecordBatch:
-    """Walk each tile in day order, indexing candidates and answering probes as they come."""
-    is_probe = entries["is_probe"].to_numpy(zero_copy_only=False)
-    words, ends = _shared_words(entries["terms"], is_probe)
-    answers, seen, holders = [], [], defaultdict(int)
-    for row, (is_new, start, end) in enumerate(zip(_starts_tile(entries), [0, *ends], ends)):
-        if is_new:
-            seen, holders = [], defaultdict(int)
-        if not is_probe[row]:
-            bit = 1 << len(seen)
-            seen.append(row)
-            for word in words[start:end]:
-                holders[word] |= bit
-        elif seen:
-            overlap, place = _most_shared((holders[word] for word in words[start:end]), len(seen))
-            answers.append((row, overlap, seen[place]))
-    asking, overlaps, chosen = np.array(answers, dtype=np.int32).reshape(-1, 3).T
-    return (
-        entries.select(_SIGNATURE)
-        .take(asking)
-        .append_column("overlap", pa.array(overlaps))
-        .append_column("candidate_day", entries["day"].take(chosen))
-        .append_column("candidate", entries["candidate"].take(chosen))
+def _merged(candidates: DataFrame) -> DataFrame:
+    """Of candidates that no probe can tell apart, the one that wins their tie."""
+    return first_row(candidates, _SIGNATURE, [F.desc("candidate")]).select(*_SIGNATURE, "candidate")
+
+
+def _search_lists(probes: DataFrame, candidates: DataFrame, probe_id: str) -> DataFrame:
+    def scored(offer: Column) -> Column:
+        overlap = F.size(F.array_intersect(offer["terms"], "terms")).alias("overlap")
+        return F.struct(overlap, offer["day"].alias("day"), offer["candidate"].alias("candidate"))
+
+    offers = F.collect_list(F.struct("terms", "day", "candidate")).alias("offers")
+    paired = lookup(probes, candidates.groupBy("group").agg(offers), "group", "inner", probe_id)
+    visible = F.filter("offers", lambda offer: offer["day"] <= F.col("day"))
+    best = F.array_compact(F.array(F.array_max(F.transform(visible, scored))))
+    return paired.select(probe_id, F.inline(best)).drop("day")
+
+
+def _search_shards(
+    probes: DataFrame, candidates: DataFrame, probe_id: str, shard_size: int
+) -> DataFrame:
+    cuts = _shared_terms(probes, candidates)
+
+    def cut(rows: DataFrame, row_id: str) -> DataFrame:
+        keyed = rows.withColumn("set", _digest("group", "terms"))
+        found = lookup(keyed, cuts, "set", row_id=row_id)
+        return found.withColumn("terms", F.coalesce("shared", F.array())).select(rows.columns)
+
+    def packed(rows: DataFrame, number: str, members: str, *more: str) -> DataFrame:
+        part = F.floor((F.col("rank") - 1) / shard_size).alias(number)
+        listed = F.collect_list(F.struct("rank", "terms", "day", *more))
+        return rows.groupBy("group", part).agg(F.sort_array(listed, asc=False).alias(members))
+
+    probes = materialize(cut(probes, probe_id).withColumn("probe", _digest(*_SIGNATURE)))
+    distinct = number_rows(probes.drop(probe_id).distinct(), ["group"], ["probe"], "rank")
+    ranked = number_rows(_merged(cut(candidates, "day")), ["group"], ["day", "candidate"], "rank")
+    ranked, blocks = materialize(ranked), materialize(packed(distinct, "block", "probes", "probe"))
+    shards, numbers = packed(ranked, "shard", "offers"), measured(blocks.select("group", "block"))
+    tiles = lookup(shards, numbers, "group", "inner", "shard").join(blocks, ["group", "block"])
+    # All tiles of a block are in one task, so a probe leaves it as one row.
+    scores = tiles.select("probes", "offers").mapInArrow(_score_tiles, "probe binary, score long")
+    scores = materialize(scores.groupBy("probe").agg(F.max("score").alias("score")))
+    chosen = lookup(probes, scores, "probe", "inner", probe_id).select(
+        probe_id,
+        F.expr(f"score div {_RANKS}").cast("int").alias("overlap"),
+        "group",
+        (F.col("score") % _RANKS).alias("rank"),
     )
+    found = lookup(chosen, ranked, ["group", "rank"], "inner", probe_id)
+    return found.select(probe_id, "overlap", "candidate")
 
 
-def _shared_words(terms: pa.Array, is_probe: np.ndarray) -> tuple[list[int], list[int]]:
-    """All rows' terms as numbers, less those that only one side uses, and where each row ends."""
-    words = pc.list_flatten(terms).dictionary_encode().indices.to_numpy()
-    rows = np.repeat(np.arange(len(terms)), pc.list_value_length(terms).to_numpy())
-    asked = is_probe[rows]
-    shared = np.isin(words, np.intersect1d(words[asked], words[~asked]))
-    return words[shared].tolist(), np.bincount(rows[shared], minlength=len(terms)).cumsum().tolist()
+def _shared_terms(probes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each distinct ``set`` of a group, its terms that both sides use: ``shared``."""
+    both = stack_labelled("side", {"probe": probes, "candidate": candidates})
+    sets = materialize(both.select("side", "group", "terms").distinct())
+    words = sets.withColumn("set", _digest("group", "terms")).withColumn("term", F.explode("terms"))
+    sides = words.groupBy("group", "term").agg(F.count_distinct("side").alias("n_sides"))
+    shared = materialize(sides.where(F.col("n_sides") == 2))
+    kept = lookup(words, shared, ["group", "term"], "left_semi", "set")
+    return materialize(kept.groupBy("set").agg(F.sort_array(F.collect_set("term")).alias("shared")))
 
 
-def _most_shared(postings: Iterable[int], size: int) -> tuple[int, int]:
-    """The most bit sets that have one bit in common, and the highest such bit.
+def _digest(*columns: str) -> Column:
+    return F.unhex(F.md5(F.to_json(F.struct(*columns))))
 
-    ``digits[i]`` holds binary digit i of every candidate's count, so all are counted at once.
-    """
-    digits: list[int] = []
-    for carry in postings:
-        for i, digit in enumerate(digits):
-            digits[i], carry = digit ^ carry, digit & carry
-        if carry:
-            digits.append(carry)
-    overlap, leaders = 0, (1 << size) - 1
-    for i in reversed(range(len(digits))):
-        if leaders & digits[i]:
-            overlap, leaders = overlap + (1 << i), leaders & digits[i]
-    return overlap, leaders.bit_length() - 1
+
+def _score_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, shard in zip(batch["probes"], batch["offers"]):
+            ranks, terms, days = shard.values.flatten()
+            held, holders = pc.list_flatten(terms).dictionary_encode(), _owners(terms)
+            for first in range(0, len(block), _AT_ONCE):
+                _, asked, until, names = block.values.slice(first, _AT_ONCE).flatten()
+                overlaps = _overlaps(asked, held, holders, len(ranks))
+                overlaps[np.asarray(days) > np.asarray(until)[:, None]] = -1
+                # A shard is in descending order of rank, so the first of equals is the winner.
+                best = overlaps.max(axis=1).astype(np.int64)
+                scores = best * _RANKS + np.asarray(ranks)[overlaps.argmax(axis=1)]
+                yield pa.record_batch({"probe": names, "score": scores}).filter(best >= 0)
+
+
+def _overlaps(
+    asked: pa.Array, held: pa.DictionaryArray, holders: np.ndarray, n_candidates: int
+) -> np.ndarray:
+    """How many terms each probe shares with each candidate."""
+    wanted = pc.index_in(pc.list_flatten(asked), held.dictionary).fill_null(-1).to_numpy()
+    askers, codes, used = _owners(asked), held.indices.to_numpy(), np.unique(wanted[wanted >= 0])
+    overlaps = np.zeros((len(asked), n_candidates), np.float32)
+    for first in range(0, len(used), _AT_ONCE):
+        terms = used[first : first + _AT_ONCE]
+        offered = _indicators(holders, codes, n_candidates, terms)
+        overlaps += _indicators(askers, wanted, len(asked), terms) @ offered.T
+    return overlaps
+
+
+def _indicators(rows: np.ndarray, codes: np.ndarray, n_rows: int, terms: np.ndarray) -> np.ndarray:
+    matrix, among = np.zeros((n_rows, len(terms)), np.float32), np.isin(codes, terms)
+    matrix[rows[among], np.searchsorted(terms, codes[among])] = 1
+    return matrix
+
+
+def _owners(lists: pa.Array) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())

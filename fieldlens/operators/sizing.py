@@ -24,8 +24,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     This bounds frames that filter, aggregate or join their inputs one to one.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit
+    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from fieldlens.operators.components import group_by_shared_values
 from fieldlens.operators.exposure import documents_per_owner
-from fieldlens.operators.joins import hot_keys, lookup
+from fieldlens.operators.joins import hot_keys, lookup, sieved
 from fieldlens.operators.overlap import best_overlap
 from fieldlens.operators.ranking import number_rows
 from fieldlens.sources.scratch import materialize
-from tests.support import session_settings, tuples
+from tests.support import session_settings, shuffled_rows, tuples
 
 NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -67,8 +67,8 @@ def test_numbering_by_ranges_equals_a_window(spark, facts, keys):
         assert tuples(numbered) == tuples(facts.withColumn("n", plain))
 
 
-@pytest.mark.parametrize("shard_size", [3, 10_000])
-def test_best_overlap_equals_comparing_all_pairs(spark, shard_size):
+@pytest.mark.parametrize("sizes", [(3, 0), (10_000, 30), (10_000, 10_000)])
+def test_best_overlap_equals_comparing_all_pairs(spark, sizes):
     chance = random.Random(3)
 
     def rows(count):
@@ -92,10 +92,38 @@ def test_best_overlap_equals_comparing_all_pairs(spark, shard_size):
 
     schema = "id int, group string, terms array<string>, day int"
     offered = spark.createDataFrame(candidates, schema).withColumn("candidate", F.struct("id"))
-    found = best_overlap(spark.createDataFrame(probes, schema), offered, "id", shard_size)
+    found = best_overlap(spark.createDataFrame(probes, schema), offered, "id", *sizes)
     assert sorted(tuples(found, "id", "overlap", "candidate.id")) == expected
 
 
+def test_best_overlap_shuffles_in_proportion_to_a_hot_group(spark):
+    def shuffled(count):
+        words = (F.pmod(F.hash("id", F.lit(n)), F.lit(200)).cast("string") for n in range(4))
+        terms = F.sort_array(F.array_distinct(F.array(*words)))
+        rows = spark.range(0, count, 1, 2).selectExpr("id", "'hot' AS group", "0 AS day")
+        rows = materialize(rows.withColumns({"terms": terms, "candidate": F.struct("id")}))
+        with shuffled_rows(spark) as counted:
+            assert best_overlap(rows, rows, "id", shard_size=500, list_size=100).count() == count
+        return sum(counted)
+
+    assert shuffled(20_000) < 11 * shuffled(2_000)
+
+
+@pytest.mark.parametrize(("limit", "most"), [("10m", 1_000), ("5k", 2_500), ("-1", 20_000)])
+def test_sieving_keeps_all_wanted_rows_and_few_others(spark, limit, most):
+    wanted = materialize(spark.range(0, 20_000, 20).withColumn("padding", F.xxhash64("id")))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        kept = tuples(sieved(spark.range(20_000), wanted, "id"))
+    assert set(tuples(wanted, "id")) <= set(kept) and len(kept) <= most
+
+
+def test_a_table_is_probed_once_per_key(spark, facts):
+    hot_keys(facts, ["key"])
+    with shuffled_rows(spark) as counted:
+        hot_keys(facts, ["key"])
+    assert not counted
+
+
 def test_a_long_shuffled_chain_and_a_hub_are_each_one_component(spark):
     chain = random.Random(5).sample(range(1000, 1200), 200)
     rows = [(node, f"link {i + step}") for i, node in enumerate(chain) for step in (0, 1)]
