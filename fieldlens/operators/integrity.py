@@ -11,6 +11,9 @@ from fieldlens.functions.measures import or_zero, total, total_if
 from fieldlens.operators.joins import lookup, stack
 from fieldlens.sources.scratch import materialize
 
+# A child with this column has been counted already: each row stands for that many.
+ROW_COUNT = "_n_rows"
+
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Complete keys held by several rows, and whether these are ``exact`` or ``conflicting``."""
@@ -25,24 +28,27 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def resent_rows(rows: DataFrame, row_id: str, arrival: str) -> DataFrame:
+def resent_rows(rows: DataFrame, row_id: str, arrival: str, shown: Sequence[str]) -> DataFrame:
     """Rows equal in all other columns to one that arrived before: ``original_id`` and ``arrived``.
 
-    Among equal arrival times the least id is the original. Null equals null.
+    Among equal arrival times the least id is the original. Null equals null. Of the content, only
+    the ``shown`` columns are returned; the rest is never written down except as a SHA-256 digest.
     """
-    content = F.struct(*rows.drop(row_id, arrival).columns).alias("_content")
-    # Few rows repeat, so those that cannot are first set aside by a hash of their content.
+    content = F.struct(*rows.drop(row_id, arrival).columns)
+    # Few rows repeat, so those that cannot are first set aside by a quick hash of their content.
     hashed = rows.withColumn("_hash", F.xxhash64(content))
     shared = materialize(hashed.groupBy("_hash").count().where(F.col("count") > 1))
-    suspects = materialize(lookup(hashed, shared, "_hash", "left_semi", row_id).drop("_hash"))
+    suspects = lookup(hashed, shared, "_hash", "left_semi", row_id)
+    digest = F.sha2(F.to_json(content), 256).alias("_content")
+    suspects = materialize(suspects.select(row_id, arrival, *shown, digest))
     first = F.min(F.struct(F.col(arrival).alias("arrived"), F.col(row_id).alias("original_id")))
     repeated = (
-        suspects.groupBy(content)
+        suspects.groupBy("_content")
         .agg(F.count("*").alias("_copies"), first.alias("_first"))
         .where(F.col("_copies") > 1)
         .select("_content", "_first.*")
     )
-    copies = lookup(suspects.select("*", content), repeated, "_content", "inner", row_id)
+    copies = lookup(suspects, repeated, "_content", "inner", row_id)
     return copies.where(F.col(row_id) != F.col("original_id")).drop("_content")
 
 
@@ -83,8 +89,9 @@ def join_fanout(left: DataFrame, right: DataFrame, key: str, quantity: str) -> D
 
 
 def _key_counts(child: DataFrame, parent: DataFrame, key: str, *amounts: str) -> DataFrame:
+    weight = F.col(ROW_COUNT) if ROW_COUNT in child.columns else F.lit(1)
     sides = [
-        child.select(key, F.lit(1).alias("children"), *amounts),
+        child.select(key, weight.alias("children"), *amounts),
         parent.select(key, F.lit(1).alias("parents")),
     ]
     sums = [total(column).alias(column) for column in ("children", "parents", *amounts)]

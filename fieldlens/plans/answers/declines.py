@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.arrays import sorted_csv
 from fieldlens.functions.dates import in_last_days
-from fieldlens.operators.joins import lookup
+from fieldlens.operators.joins import lookup, sieved
 from fieldlens.operators.phrases import concepts, subjects
 from fieldlens.operators.ranking import first_row
 from fieldlens.plans.commercial import AS_OF, TREND_DAYS, Commercial, newest_first, volume_windows
@@ -35,21 +35,22 @@ def explain_declines(
     declines = materialize(_declines(data, as_of, days).where(F.col("z_score") >= min_z_score))
 
     recent = data.notes.where(in_last_days("note_date", as_of, 2 * days))
+    recent = sieved(recent, declines, "hcp_id")
     theirs = lookup(recent, declines.select("hcp_id", "product"), "hcp_id", "inner", "note_id")
-    matched = materialize(matched_notes(data, theirs, ["product", "theme", "competitor"]))
+    matched = matched_notes(data, theirs, ["product", "theme", "competitor"])
+    # The text is left out, so that no unredacted note is ever written down.
+    matched = materialize(matched.select("hcp_id", "product", "note_id", "note_date", "matches"))
     on_product = matched.where(F.array_contains(concepts("product"), F.col("product")))
     named = [
         sorted_csv(F.collect_set(F.when(F.col("kind") == kind, F.col("concept")))).alias(f"{kind}s")
         for kind in ("theme", "competitor")
     ]
     topics = on_product.select("hcp_id", F.inline(subjects())).groupBy("hcp_id").agg(*named)
-    latest = first_row(on_product, ["hcp_id"], newest_first())
-    quotes = data.redactor.redact(latest, "note_id", "note_text", skewed=False)
+    quotes = data.quotes(first_row(on_product, ["hcp_id"], newest_first()))
     return (
         declines.join(topics, "hcp_id", "left")
-        .join(quotes.select("hcp_id", "note_id", "note_text"), "hcp_id", "left")
+        .join(quotes.drop("note_date"), "hcp_id", "left")
         .fillna("", ["themes", "competitors"])
-        .withColumnRenamed("note_text", "quote")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.measures import is_outside, null_outside
 from fieldlens.functions.text import is_missing
-from fieldlens.operators.joins import lookup, narrowed
+from fieldlens.operators.joins import lookup, narrowed, sieved
 from fieldlens.operators.labels import Labels
 from fieldlens.operators.phrases import Glossary
 from fieldlens.operators.redaction import Redactor
@@ -23,6 +23,7 @@ from fieldlens.plans.commercial.conventions import (
     has_positive_quantity,
 )
 from fieldlens.sources.schemas import PROFILE_ATTRIBUTES
+from fieldlens.sources.scratch import materialize
 from fieldlens.sources.tables import Sources
 
 
@@ -147,6 +148,19 @@ class Commercial:
             return totals.join(F.broadcast(ids), "hcp_id", "left_semi")
         return totals.join(narrowed(ids, totals, ["hcp_id"]).distinct(), "hcp_id", "left_semi")
 
+    def quotes(self, cited: DataFrame) -> DataFrame:
+        """The redacted ``quote``, ``hcp_id`` and ``note_date`` of each ``note_id`` that is cited.
+
+        The other notes, and the names of the other prescribers, are left out before any shuffle.
+        """
+        wanted = materialize(cited.select("note_id", "hcp_id").dropna().distinct())
+        notes = sieved(self["field_notes"], wanted, "note_id")
+        if not fits_broadcast(wanted):
+            notes = notes.join(wanted, "note_id", "left_semi")
+        redactor = Redactor(sieved(self["hcp_master"], wanted, "hcp_id"), "hcp_id", "hcp_full_name")
+        redacted = redactor.redact(notes, "note_id", "note_text")
+        return redacted.select("note_id", "hcp_id", "note_date", F.col("note_text").alias("quote"))
+
     def with_canonical_product(self, prescriptions: DataFrame) -> DataFrame:
         """Make ``product`` canonical and keep the stored spelling as ``raw_product``."""
         kept = prescriptions.withColumn("raw_product", F.col("product"))

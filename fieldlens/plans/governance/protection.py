@@ -24,6 +24,7 @@ from fieldlens.operators.profiling import count_rows, text_columns
 from fieldlens.operators.sizing import measured, spread
 from fieldlens.plans.commercial import MASKING_POLICY, Commercial
 from fieldlens.sources.lake import Lake
+from fieldlens.sources.scratch import materialize, tidy
 
 SECRET_VARIABLE = "FIELDLENS_TOKEN_SECRET"
 
@@ -56,13 +57,14 @@ def redact_notes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def publish_masked_layer(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, secret: str | None = None
 ) -> DataFrame:
     """Publish prescribers, prescriptions and notes that join on a token and identify nobody.
 
-    Writes the ``masked`` layer, after checking the written files for emails and titled names, and
-    returns each note with what its token leads to. ``secret`` defaults to the environment variable
+    The rows are checked for emails and titled names before any file reaches the ``masked`` layer.
+    Returns each note with what its token leads to. ``secret`` defaults to the environment variable
     ``FIELDLENS_TOKEN_SECRET`` and is never stored.
     """
     data = Commercial(spark, source_dir)
@@ -73,11 +75,11 @@ def publish_masked_layer(
     tables = {
         "masked.prescribers": data.profiles.drop(*MASKING_POLICY.columns),
         "masked.prescriptions": spread(data["prescriptions"], "prescription_id"),
-        "masked.notes": notes,
+        "masked.notes": materialize(notes),
     }
+    refuse_leaks({name: rows.drop("hcp_id") for name, rows in tables.items()})
     stored = Lake(spark, output_dir).replace_all(
-        {name: rows.withColumn("hcp_token", token).drop("hcp_id") for name, rows in tables.items()},
-        check=refuse_leaks,
+        {name: rows.withColumn("hcp_token", token).drop("hcp_id") for name, rows in tables.items()}
     )
     counts = stored["masked.prescriptions"].groupBy("hcp_token").count()
     by_token = (
@@ -96,7 +98,7 @@ def refuse_leaks(tables: dict[str, DataFrame]) -> None:
     """Raise :class:`LeakError` if any text in the tables holds an email or a titled name."""
     leaking = {}
     for name, rows in tables.items():
-        texts = F.concat_ws("\n", *text_columns(rows.drop("hcp_token")))
+        texts = F.concat_ws("\n", *text_columns(rows))
         leaking[name] = rows.where(has_email(texts) | has_titled_name(texts))
     counts = count_rows(leaking).take(len(leaking))
     found = [f"{row_count} rows of {name}" for name, row_count in counts if row_count]

@@ -23,7 +23,7 @@ def find_resent_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     data = Commercial(spark, source_dir)
     copies = {
-        table: resent_rows(data[table], id_column(table), "received_at").select(
+        table: resent_rows(data[table], id_column(table), "received_at", ["hcp_id"]).select(
             F.col(id_column(table)).alias("row_id"),
             "original_id",
             "hcp_id",
