@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +29,7 @@ class KeywordIndex:
     """The tables of an index over documents that the column ``doc_id`` identifies.
 
     ``documents``: each document's ``doc_len`` and the attributes to filter on.
-    ``postings``: ``term``, ``tf`` and ``doc_len`` per document and distinct term.
+    ``postings``: the same with ``term`` and ``tf``, per document and distinct term.
     ``terms``: ``df``, ``total_tf`` and the ``last_day`` of each ``term``.
     ``corpus``: one row with ``n_documents``, ``n_tokens`` and ``avg_len``.
     """
@@ -52,23 +52,33 @@ class KeywordIndex:
         kept = F.filter("terms", lambda term: _is_among(term, vocabulary))
         columns = {"doc_len": F.size("terms"), "terms": term_counts(kept)}
         sized = materialize(tokenized.withColumns(columns)).where(F.col("doc_len") > 0)
-        counted = sized.select(doc_id, day, "doc_len", F.inline("terms"))
-        terms = counted.groupBy("term").agg(
+        documents = sized.drop("terms")
+        postings = sized.select(*documents.columns, F.inline("terms"))
+        terms = postings.groupBy("term").agg(
             F.count("*").alias("df"), F.sum("tf").alias("total_tf"), F.max(day).alias("last_day")
         )
         sizes = sized.select(F.lit(1).alias("n_documents"), F.col("doc_len").alias("n_tokens"))
-        postings = counted.select(doc_id, "term", "tf", "doc_len")
-        return cls(doc_id, sized.drop("terms"), postings, terms, add_up_corpus(sizes), vocabulary)
+        return cls(doc_id, documents, postings, terms, add_up_corpus(sizes), vocabulary)
 
     def search(
-        self, queries: DataFrame, query_id: str, text: str, k: int, admits: Column | None = None
+        self,
+        queries: DataFrame,
+        query_id: str,
+        text: str,
+        k: int,
+        filters: Sequence[str] = (),
+        admits: Column | None = None,
+        describe: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """The ``k`` best documents of each query, with ``hit_rank`` and ``score``.
 
-        ``admits`` is a condition on the columns of a query and the attributes of a document. It
-        applies before the cut to ``k`` and leaves the statistics, and so the scores, unchanged.
+        ``filters`` names attributes that queries have too; a document must equal those that are not
+        null. ``admits`` is a further condition on a query's other columns and the attributes, to
+        which ``describe`` may add. All apply before the cut to ``k`` and change no score.
         """
-        asked = queries.withColumn("term", F.explode(token_set(text))).drop(text)
+        scope = F.struct(*filters) if filters else F.lit(0)
+        asked = queries.withColumns({"_scope": scope, "term": F.explode(token_set(text))})
+        asked = asked.drop(text, *filters)
         # A short list of terms goes into the scans, which skip by the sorted term column.
         is_wanted = _is_among(F.col("term"), self.vocabulary or query_terms(queries, text))
 
@@ -80,13 +90,20 @@ class KeywordIndex:
             self.corpus.select("avg_len").scalar().alias("_avg_len"),
         )
 
+        weights, postings, keys = measured(weights), self.postings.where(is_wanted), ["term"]
+        if filters:
+            # A posting that no query admits is dropped where it is read.
+            scoped = postings.withColumn("_scope", F.explode(_scopes(queries, filters)))
+            keys = ["term", "_scope"]
+            wanted = weights.select(keys).distinct()
+            postings = lookup(scoped, wanted, keys, "left_semi", self.doc_id)
+        if describe:
+            postings = describe(postings)
+
         # Postings are grouped by document before they meet the queries. The far more numerous
         # query-document pairs are then summed and cut to the top k without another shuffle.
-        width = shuffle_width(queries.sparkSession)
-        postings = self.postings.where(is_wanted).repartition(width, self.doc_id)
-        if admits is not None:
-            postings = postings.join(self.documents.drop("doc_len"), self.doc_id)
-        pairs = lookup(postings, measured(weights), "term", "inner", self.doc_id)
+        postings = postings.repartition(shuffle_width(queries.sparkSession), self.doc_id)
+        pairs = lookup(postings, weights, keys, "inner", self.doc_id)
         if admits is not None:
             pairs = pairs.where(admits)
         damping = K1 * (1 - B + B * F.col("doc_len") / F.col("_avg_len"))
@@ -126,5 +143,16 @@ def fuse_rankings(rankings: Mapping[str, DataFrame], query: str, item: str, k: i
     return best_hits(ranks.withColumn("fused_score", score), query, item, "fused_score", k)
 
 
+def _scopes(queries: DataFrame, filters: Sequence[str]) -> Column:
+    """The settings of ``filters`` that admit a document, for each combination that queries use."""
+    combinations = queries.select([F.isnotnull(name) for name in filters]).distinct()
+    used = combinations.take(2 ** len(filters)) or [[False] * len(filters)]
+
+    def scope(is_set: Sequence[bool]) -> Column:
+        return F.struct(*(F.when(F.lit(on), F.col(f)).alias(f) for f, on in zip(filters, is_set)))
+
+    return F.array_distinct(F.array(*map(scope, used)))
+
+
 def _is_among(term: Column, vocabulary: Sequence[str] | None) -> Column:
     return F.lit(True) if vocabulary is None else term.isin(list(vocabulary))

@@ -2,22 +2,25 @@
 
 A vector is described by the list of its nearest pivots (Esuli, 2012). Sorting by that list brings
 similar vectors together, and each fixed-size block of the sorted order is searched on its own.
-Dense regions and equal vectors just fill more blocks, so no block is hot. Passes with fresh pivots
-are added until vectors whose true neighbours are known are served well enough.
+Dense regions and equal vectors just fill more blocks, so no block is hot. If vectors whose true
+neighbours are known are not yet served well enough, further passes take fresh pivots and build on
+the last by introducing each vector's neighbours to each other (Dong, Charikar and Li, 2011).
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldlens.operators.joins import lookup, stack
 from fieldlens.operators.matrices import best_pairs, blocks, greatest_columns, normalized, unit_rows
-from fieldlens.operators.ranking import best_hits
+from fieldlens.operators.ranking import best_hits, top_k
 from fieldlens.operators.sizing import shuffle_width, spread
 from fieldlens.operators.vector_index import draw_vectors, exact_search
 from fieldlens.sources.scratch import materialize
@@ -27,6 +30,11 @@ _PIVOTS = 256
 _NEAREST_PIVOTS = 7
 _ORDERS_PER_PASS = 3
 _WITNESSES = 256
+# Neighbours kept between passes; more than are asked for, since they lead to better ones.
+_MIN_KEPT = 8
+_CIRCLES_AT_ONCE = 1_024
+
+log = logging.getLogger(__name__)
 
 
 def nearest_neighbors(
@@ -35,24 +43,62 @@ def nearest_neighbors(
     tolerance: float,
     accuracy: float = 0.96,
     block_size: int = 1_024,
+    max_passes: int = 20,
     seed: int = 0,
 ) -> DataFrame:
     """For each ``id`` (as ``query_id``), ``k`` other vectors with ``hit_rank`` and true ``cosine``.
 
     The search ends when the share ``accuracy`` of the witnesses' hits is within ``tolerance`` of
-    their true neighbour of the same rank.
+    their true neighbour of the same rank, or with a warning after ``max_passes``.
     """
     vectors = materialize(spread(vectors, "id"))
     width = max(1, min(vectors.count() // block_size, shuffle_width(vectors.sparkSession)))
     truth = _true_neighbors(vectors, k, seed)
-    best = None
-    for number in count(1):
-        found = _search_blocks(vectors, k, block_size, width, seed + number)
+    kept, best = max(k, _MIN_KEPT), None
+    for number in range(1, max_passes + 1):
+        found = _search_blocks(vectors, kept, block_size, width, seed + number)
         if best is not None:
-            found = found.unionByName(best.drop("hit_rank"))
-        best = materialize(_rank_others(found.repartition("query_id"), k))
-        if _good_share(best, truth, tolerance) >= accuracy:
-            return best
+            found = stack([found, best.drop("hit_rank"), _search_circles(vectors, best, kept)])
+        best = materialize(_rank_others(found.repartition("query_id"), kept))
+        nearest = best.where(F.col("hit_rank") <= k)
+        if (reached := _good_share(nearest, truth, tolerance)) >= accuracy:
+            break
+    else:
+        log.warning("only %.0f%% of neighbours are within tolerance", 100 * reached)
+    return nearest
+
+
+def _search_circles(vectors: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """The best pairs in each circle: a vector's ``k`` neighbours and ``k`` that have it as one."""
+    admirers = top_k(best, ["id"], [F.desc("cosine"), "query_id"], k, "place")
+    members = best.select("query_id", "id").union(admirers.select("id", "query_id")).distinct()
+    circles = (
+        lookup(members, vectors, "id", "inner", "query_id")
+        .groupBy("query_id")
+        .agg(F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("circle"))
+    )
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _CIRCLES_AT_ONCE):
+                yield _best_in_circles(batch["circle"].slice(start, _CIRCLES_AT_ONCE), k)
+
+    return circles.mapInArrow(search, best.drop("hit_rank").schema)
+
+
+def _best_in_circles(circles: pa.Array, k: int) -> pa.RecordBatch:
+    ids, vectors = pc.list_flatten(circles).flatten()
+    sizes = pc.list_value_length(circles).to_numpy()
+    present = np.arange(sizes.max()) < sizes[:, None]
+    places = (np.cumsum(present) - 1).reshape(present.shape)
+    points = unit_rows(vectors)[places]
+    cosines = np.where(present[:, None], points @ points.transpose(0, 2, 1), -np.inf)[present]
+    columns = greatest_columns(cosines, k + 1)
+    cosines = np.take_along_axis(cosines, columns, axis=1)
+    others = np.repeat(places[:, 0], sizes)[:, None] + columns
+    real = np.isfinite(cosines)
+    pairs = [ids.take(np.nonzero(real)[0]), ids.take(others[real]), cosines[real]]
+    return pa.record_batch(pairs, names=["query_id", "id", "cosine"])
 
 
 def _search_blocks(vectors: DataFrame, k: int, size: int, width: int, seed: int) -> DataFrame:

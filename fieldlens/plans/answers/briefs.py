@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.dates import in_last_days, window_start
 from fieldlens.functions.text import token_set
-from fieldlens.operators.joins import lookup
+from fieldlens.operators.joins import lookup, sieved
 from fieldlens.operators.ranking import top_k
 from fieldlens.operators.redaction import Redactor
 from fieldlens.operators.semantic import Between, request_json
 from fieldlens.operators.sizing import input_bytes, rows_if_few
+from fieldlens.operators.survivorship import survivors
 from fieldlens.operators.trends import trend
 from fieldlens.plans.commercial import (
     AS_OF,
@@ -23,6 +24,7 @@ from fieldlens.plans.commercial import (
     TREND_DAYS,
     Commercial,
     newest_first,
+    profile_order,
     volume_windows,
 )
 from fieldlens.plans.governance.access import visible_to
@@ -66,9 +68,15 @@ def declining_prescribers_with_notes(
     if user_id is not None:
         of_tier = visible_to(data, of_tier, user_id)
     in_region = lookup(of_tier, territories, "territory_id", "left_semi", "hcp_id")
-    cohort = in_region.join(falling, "hcp_id")
-    noted = cohort.join(newest_notes(data.usable_notes, as_of, n_notes), "hcp_id", "left")
-    return data.redactor.redact(noted, "note_id", "note_text", skewed=False).select(
+    figures = ["hcp_id", "tier", "territory_id", "prior_qty", "recent_qty"]
+    cohort = materialize(in_region.join(falling, "hcp_id").select(figures))
+
+    # From here on, only the cohort's own notes and names are ranked, shuffled and redacted.
+    notes, master = (sieved(t, cohort, "hcp_id") for t in (data.usable_notes, data["hcp_master"]))
+    names = survivors(master, "hcp_id", profile_order()).select("hcp_id", "hcp_full_name")
+    noted = cohort.join(names, "hcp_id").join(newest_notes(notes, as_of, n_notes), "hcp_id", "left")
+    redactor = Redactor(master, "hcp_id", "hcp_full_name")
+    return redactor.redact(noted, "note_id", "note_text", skewed=False).select(
         "hcp_id",
         MASKING_POLICY.view("hcp_full_name", role).alias("hcp_name"),
         "tier",

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.functions.text import TOKEN
-from fieldlens.operators.joins import flag_known, lookup
+from fieldlens.operators.joins import broadcast_if_small, flag_known, lookup, sieved
 from fieldlens.operators.overlap import best_overlap
 from fieldlens.operators.phrases import concepts, tags
 from fieldlens.operators.semantic import Between, request_json
@@ -19,9 +19,10 @@ from fieldlens.plans.commercial import Commercial, copay
 from fieldlens.plans.notes.reading import matched_notes
 from fieldlens.session import side_by_side
 from fieldlens.sources.lake import Lake
-from fieldlens.sources.scratch import materialize
+from fieldlens.sources.scratch import materialize, tidy
 
 
+@tidy
 def answer_questions(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -65,7 +66,7 @@ def with_answers(data: Commercial, routed: DataFrame) -> DataFrame:
     numbers, citations = side_by_side(
         questions.sparkSession,
         lambda: materialize(_numbers(data, questions.where(uses("metrics")))),
-        lambda: _citations(data, questions.where(uses("notes"))),
+        lambda: cite_notes(data, questions.where(uses("notes"))),
     )
     return (
         questions.join(numbers, "question_id", "left")
@@ -80,29 +81,27 @@ def _numbers(data: Commercial, questions: DataFrame) -> DataFrame:
     sums = {"n_prescriptions": F.lit(1), "volume": F.col("quantity"), "copay_total": copay()}
     keys, scope = ["hcp_id", "scope"], F.concat_ws("", F.concat(F.lit("="), "product"))
     probes = questions.withColumn("product", F.explode_outer("products")).withColumn("scope", scope)
-    asked = probes.groupBy("hcp_id").agg(
-        F.collect_set("scope").alias("scopes"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
+    first_day, last_day = map(F.lit, questions.agg(F.min("day"), F.max("day")).first())
+    # Facts are summed before any join, and all that precedes the first question becomes one day.
+    facts = data.dispensed.where(F.col("prescription_date") <= last_day)
+    daily = (
+        data.with_canonical_product(sieved(facts, questions, "hcp_id"))
+        .groupBy("hcp_id", "product", F.greatest("prescription_date", first_day).alias("day"))
+        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
     )
-    # Only scopes that were asked for are kept, and all before the first question becomes one day.
-    events = (
-        lookup(data.with_canonical_product(data.dispensed), asked, "hcp_id", "inner")
-        .where(F.col("prescription_date") <= F.col("last_day"))
-        .withColumn("day", F.greatest("prescription_date", "first_day"))
-        .withColumn("scope", F.explode(F.array_intersect("scopes", F.array(scope, F.lit("")))))
-    )
-    totals = totals_as_of(probes, events, keys, "day", sums)
+    asked = probes.groupBy("hcp_id").agg(F.collect_set("scope").alias("scopes"))
+    wanted = F.explode(F.array_intersect("scopes", F.array(scope, F.lit(""))))
+    events = daily.join(broadcast_if_small(asked), "hcp_id").withColumn("scope", wanted)
+    totals = totals_as_of(probes, events, keys, "day", {name: F.col(name) for name in sums})
     found = lookup(probes, totals, [*keys, "day"], "inner", "question_id")
     return found.groupBy("question_id").agg(*(F.sum(name).alias(name) for name in sums))
 
 
-def _citations(data: Commercial, questions: DataFrame) -> DataFrame:
-    """The newest of the notes that share most glossary concepts with each question."""
+def cite_notes(data: Commercial, questions: DataFrame) -> DataFrame:
+    """For each question, its prescriber's newest note to its ``day`` with most of its ``terms``."""
     group = F.col("hcp_id").alias("group")
-    asked_about = questions.select("hcp_id").distinct()
-    worded = data.notes.where(F.col("note_text").rlike(TOKEN))
-    notes = matched_notes(data, lookup(worded, asked_about, "hcp_id", "left_semi", "note_id"))
+    worded = data.notes.where(F.col("hcp_id").isNotNull() & F.col("note_text").rlike(TOKEN))
+    notes = matched_notes(data, sieved(worded, questions, "hcp_id"))
     candidates = notes.select(
         group,
         tags().alias("terms"),

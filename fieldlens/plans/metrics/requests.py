@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.functions.measures import total, total_if
+from fieldlens.operators.integrity import ROW_COUNT
 from fieldlens.operators.joins import stack_labelled
 from fieldlens.operators.semantic import Between, Model, Request
 from fieldlens.plans.commercial import AS_OF, Commercial
@@ -106,8 +107,9 @@ def validate_semantic_model(
     model = model or commercial_model()
     curated = model_tables(data)
     model.check_definitions(curated)
+    counts = data.dispensed.groupBy("hcp_id").agg(F.count("*").alias(ROW_COUNT))
     reports = {
         "raw": model.check_links({table: data[table] for table in curated}),
-        "curated": model.check_links({**curated, PRESCRIPTIONS: data.accepted}),
+        "curated": model.check_links({**curated, PRESCRIPTIONS: data.of_known_prescribers(counts)}),
     }
     return stack_labelled("stage", reports)

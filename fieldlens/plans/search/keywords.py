@@ -6,9 +6,6 @@ it, the notes are indexed for this one search.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +38,7 @@ def keyword_search(
     """Return the best notes for each saved search by BM25, ignoring its filters."""
     data = Commercial(spark, source_dir)
     searches = data["saved_searches"].select("search_id", "query_text")
-    return _index(spark, data, index_dir).search(searches, "search_id", "query_text", k)
+    return index_for(spark, data, index_dir).search(searches, "search_id", "query_text", k)
 
 
 def filtered_search(
@@ -49,10 +46,8 @@ def filtered_search(
 ) -> DataFrame:
     """Return the best notes within each saved search's prescriber, type, region and dates."""
     data = Commercial(spark, source_dir)
-    wanted = {name: f"wanted_{name}" for name in EXACT_FILTERS}
-    searches = data["saved_searches"].drop("embedding").withColumnsRenamed(wanted)
-    index = _index(spark, data, index_dir)
-    return index.search(searches, "search_id", "query_text", k, _passes_filters())
+    searches, index = data["saved_searches"].drop("embedding"), index_for(spark, data, index_dir)
+    return index.search(searches, "search_id", "query_text", k, EXACT_FILTERS, within_dates())
 
 
 def hybrid_search(
@@ -66,16 +61,15 @@ def hybrid_search(
     return fuse_rankings(rankings, "search_id", "note_id", k)
 
 
-def _index(spark: SparkSession, data: Commercial, index_dir: str | None) -> KeywordIndex:
+def index_for(spark: SparkSession, data: Commercial, index_dir: str | None) -> KeywordIndex:
+    """The index stored in ``index_dir``, or else a new one of just the saved searches' terms."""
     if index_dir:
         return open_index(Lake(spark, index_dir))
     searched = query_terms(data["saved_searches"], "query_text")
     return index_notes(data["field_notes"], data.redactor, searched)
 
 
-def _passes_filters() -> Column:
-    """A filter that is null is not set."""
+def within_dates() -> Column:
+    """Whether a note lies in a search's range of dates; an end that is null is open."""
     day = F.col("note_date")
-    checks = {f"wanted_{name}": F.col(name) == F.col(f"wanted_{name}") for name in EXACT_FILTERS}
-    checks |= {"date_from": day >= F.col("date_from"), "date_to": day <= F.col("date_to")}
-    return reduce(and_, (F.isnull(setting) | passes for setting, passes in checks.items()))
+    return day.between(F.coalesce("date_from", day), F.coalesce("date_to", day))

@@ -18,7 +18,7 @@ from fieldlens.plans.commercial import Commercial
 from fieldlens.plans.search.note_index import redacted_terms
 from fieldlens.sources.lake import Lake
 from fieldlens.sources.schemas import EMBEDDING_SIZE
-from fieldlens.sources.scratch import materialize
+from fieldlens.sources.scratch import materialize, scratch_scope
 from fieldlens.sources.tables import Sources
 
 _HIT_COLUMNS = ("search_id", "hit_rank", "note_id", "cosine")
@@ -86,20 +86,23 @@ def semantic_search(
 def write_embeddings(data: Commercial, lake: Lake) -> tuple[DataFrame, DataFrame]:
     """Write and return ``analytics.note_embeddings`` and ``analytics.search_embeddings``.
 
-    The model goes to ``analytics.embedding_model``, so that later texts can be embedded alike.
+    The model goes to ``analytics.embedding_model``. While notes and master are unchanged, later
+    calls reuse it and the notes' embeddings, and embed only the searches.
     """
-    redacted = redacted_terms(data["field_notes"], data.redactor)
-    notes = materialize(redacted.select("note_id", "terms"))
+    inputs = ("field_notes", "hcp_master")
+    built_from = [data.sources.location(table).fingerprint() for table in inputs]
+    names = "analytics.embedding_model", "analytics.note_embeddings"
+    if lake[names[0]].mark("built_from") != built_from:
+        with scratch_scope(lake.spark):
+            redacted = redacted_terms(data["field_notes"], data.redactor)
+            terms = materialize(redacted.select("note_id", "terms"))
+            fitted = TextEmbedding.fit(terms, EMBEDDING_SIZE)
+            tables = fitted.to_table(lake.spark), fitted.transform(terms)
+            lake.replace_all(dict(zip(names, tables)), built_from=built_from)
+    model, notes = lake.read_together(*names)
     searches = data["saved_searches"].select("search_id", tokens("query_text").alias("terms"))
-    model = TextEmbedding.fit(notes, EMBEDDING_SIZE)
-    stored = lake.replace_all(
-        {
-            "analytics.embedding_model": model.to_table(lake.spark),
-            "analytics.note_embeddings": model.transform(notes),
-            "analytics.search_embeddings": model.transform(searches),
-        }
-    )
-    return stored["analytics.note_embeddings"], stored["analytics.search_embeddings"]
+    embedded = TextEmbedding.from_table(model).transform(searches)
+    return notes, lake["analytics.search_embeddings"].replace(embedded)
 
 
 def store_vector_index(index: VectorIndex, lake: Lake, built_from: str) -> None:
