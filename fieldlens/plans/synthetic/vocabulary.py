@@ -87,18 +87,18 @@ QUARTERS = ("Q1", "Q2", "Q3", "Q4")
 
 # A note is one opener, one theme, one detail and one action.
 OPENERS = (
-    "Had a quarter of an hour with {name} in {city}.",
-    "Reached {name} by phone at the end of surgery.",
-    "An email came in from {name} overnight.",
-    "Shared a table with {name} at the {city} symposium.",
-    "Waited out the {specialty} clinic to see {name}.",
-    "Went through the {quarter} numbers together with {name}.",
-    "Online session with {name} and two {specialty} trainees.",
-    "Was passing through {city} and found {name} free.",
-    "Writing this up on behalf of {name}.",
-    "Spent the day around {city}, mostly with {name}.",
-    "Back with {name} for the second time since {quarter} began.",
-    "Caught up with {name} after the {specialty} conference.",
+    "A fire drill left {name} and me talking in the car park.",
+    "{name} is packing boxes, because the practice moves to {city}.",
+    "The records system was down, so {name} answered everything from memory.",
+    "{name} retires after {quarter} and is deciding what to hand over.",
+    "A burst pipe has put {name} and the whole {specialty} wing in a cabin.",
+    "{name} spotted a misprint in our dosing card and kept a copy for me.",
+    "{name} is just home from a year as a ship's doctor.",
+    "The medicine fridge failed last night, and {name} was still counting the loss.",
+    "{name} is writing exam questions for the {specialty} students.",
+    "The {city} ferry was cancelled, which emptied the waiting room of {name}.",
+    "{name} has been put in charge of the clinic's internal audit.",
+    "I returned the umbrella that {name} had lent me.",
 )
 THEMES = (
     Remark("initiation", "getting started", "We talked about getting started on {product}."),
@@ -117,16 +117,16 @@ THEMES = (
     Remark("reimbursement", "subsidy", "Without a subsidy few can afford {product}."),
 )
 DETAILS = (
-    "Can think of {patients} patients who might suit it.",
-    "Treats {patients} patients, most of them for {weeks} weeks by now.",
-    "Has seen {patients} patients give up within {weeks} weeks.",
-    "Colleagues in {specialty} are taking it up faster than we planned.",
-    "Nothing will be settled before the board sits in {quarter}.",
-    "Orders have stood still for {weeks} weeks.",
-    "Calls from the nurse keep {patients} patients on treatment.",
-    "Funding is holding back {patients} patients.",
-    "Practices around {city} send {patients} patients a month.",
-    "Our {quarter} goal here depends on deliveries.",
+    "An interpreter is needed for {patients} patients on the list.",
+    "Rota work offshore keeps some of them away for {weeks} weeks at a time.",
+    "The lift is out of order for {weeks} weeks, so frail people are seen at home.",
+    "A walking club in {city} has drawn {patients} patients.",
+    "Used needles keep turning up in the household waste.",
+    "The print on the carton is too small for {patients} patients.",
+    "Evening opening hours start in {quarter}.",
+    "Blood samples now travel to {city} by bus and come back a day later.",
+    "The {specialty} waiting room is getting a screen for health films.",
+    "Summer visitors add {patients} patients who left their medicine at home.",
 )
 ACTIONS = (
     Remark("demonstration", "practice device", "I will bring a practice device."),
