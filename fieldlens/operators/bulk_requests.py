@@ -1,83 +1,97 @@
 """Answering a whole table of metric requests in a few passes over the facts.
 
-Requests differ endlessly in their filter values, but they have few shapes: the dimensions that they
-group or filter on. The model computes the shapes together as subtotals, and each distinct request
-then picks its rows by an equi-join on its filter values.
+Requests differ endlessly in their filter values and dates, but they have few shapes: the dimensions
+that they group or filter on. The model computes the shapes together as subtotals, each cell with
+its sums by day. A distinct request then picks its cells by an equi-join on its filter values, and
+adds up its own days.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fieldlens.functions.arrays import constant
-from fieldlens.operators.joins import broadcast_if_small, lookup, stack
+from fieldlens.functions.measures import or_zero
+from fieldlens.operators.joins import lookup, stack
 from fieldlens.operators.ranking import top_k
-from fieldlens.operators.semantic import Model, Request, request_json
-from fieldlens.operators.sizing import measured
+from fieldlens.operators.semantic import Between, Model, Request, request_json
+from fieldlens.operators.sizing import measured, shuffle_width
 from fieldlens.session import side_by_side
 from fieldlens.sources.scratch import materialize
 
 _MATCHED_ON = ["shape", "filtered", "filter"]
+_USES = "array<array<struct<shape:array<string>,filtered:array<string>>>>"
+_DATE, _DAY = "date", "day"
 
 
 @dataclass(frozen=True)
 class BulkRequests:
-    """Requests as rows: a ``measure``, its ``dimensions``, and an array for each of ``filters``.
+    """Requests as rows: a ``measure``, its ``dimensions``, ``date_from`` and ``date_to``.
 
-    An empty array is no filter, and several values in one ask to compare them. A request by the
-    dimension ``ranked`` gets only its ``top`` rows.
+    For each name in ``filters``, an array of that name holds alternative values, or none for no
+    filter, and ``not_<name>`` holds values to exclude. A null ``date_from`` leaves the start open.
+    A request by the dimension ``ranked`` gets only its ``top`` rows.
     """
 
     model: Model
     filters: Sequence[str]
     ranked: str
-    top: int
+    top: int = 10
 
     def describe(self, requests: DataFrame) -> DataFrame:
-        """Add each row's ``request`` as JSON, and whether it is ``answerable``."""
-        reach = {name: self.model.dimensions_of(name) for name in self.model.measures}
+        """Add each row's ``request`` as JSON, and whether it is ``answerable``.
+
+        A measure without dates cannot be had for a period, and distinct counts do not add up.
+        """
+        additive = (name for name, measure in self.model.measures.items() if not measure.distinct)
+        reach = {name: self.model.dimensions_of(name) for name in additive}
         reachable = F.try_element_at(constant(reach, "map<string,array<string>>"), F.col("measure"))
+        is_dated = F.array_contains(reachable, _DATE)
+        dates = F.struct(F.col("date_from").alias("low"), F.col("date_to").alias("high"))
+        excluded = F.struct(*(_if_any(f"not_{name}").alias(name) for name in self.filters))
         request = request_json(
             F.array("measure"),
-            {name: F.when(F.size(name) > 0, F.col(name)) for name in self.filters},
+            {**{name: _if_any(name) for name in self.filters}, _DATE: F.when(is_dated, dates)},
             dimensions=F.col("dimensions"),
+            excluded=F.when(F.size(self._filters_set("not_")) > 0, excluded),
             top=F.when(F.array_contains("dimensions", self.ranked), self.top),
         )
-        compared, unreachable = self._filters_with(2), F.array_except("shape", reachable)
+        shape = F.array_distinct(F.concat("dimensions", "filtered", self._filters_set("not_")))
+        in_reach = F.array_size(F.array_except("shape", reachable)).eqNullSafe(0)
         return (
-            requests.withColumn("filtered", self._filters_with(1))
-            .withColumn("dimensions", F.sort_array(F.array_union("dimensions", compared)))
-            .withColumn("shape", F.sort_array(F.array_union("dimensions", "filtered")))
-            .withColumn("answerable", F.array_size(unreachable).eqNullSafe(0))
+            requests.withColumn("filtered", self._filters_set(""))
+            .withColumn("dimensions", F.sort_array(F.array_distinct("dimensions")))
+            .withColumn("shape", F.sort_array(shape))
+            .withColumn("answerable", in_reach & (is_dated | F.isnull("date_from")))
             .withColumn("request", F.when(F.col("measure").isNotNull(), request))
         )
 
     def answer(self, tables: Mapping[str, DataFrame], described: DataFrame) -> DataFrame:
-        """For each distinct answerable ``request``, its rows as ``cell`` (JSON) and ``value``."""
+        """Each distinct answerable ``request`` with rows of ``measure``, ``cell`` and ``value``."""
         # Shapes with the ranked dimension run apart, so the rest are subtotals of a small table.
         use = F.when(F.array_contains("dimensions", self.ranked), "ranking")
-        use = use.when(F.array_contains("filtered", self.ranked), "single").otherwise("coarse")
+        use = use.when(F.array_contains("shape", self.ranked), "single").otherwise("coarse")
         kind = ["measure", "shape", "filtered", "use"]
+        conditions = ["date_from", "date_to", *self.filters, *(f"not_{f}" for f in self.filters)]
         requests = described.where("answerable").withColumn("use", use)
-        requests = materialize(
-            requests.select("request", "dimensions", *kind, *self.filters).distinct()
-        )
+        requests = requests.select("request", "dimensions", *kind, *conditions)
+        requests = materialize(requests.distinct())
 
         families = defaultdict(list)
         possible = len(self.model.measures) * 2 ** (len(self.model.dimensions) + len(self.filters))
-        for found in requests.select(kind).distinct().take(possible):
+        first_edge = F.min(F.least(F.date_sub("date_from", 1), "date_to")).alias("first_edge")
+        kinds = requests.groupBy(kind).agg(first_edge, F.max("date_to").alias("last_edge"))
+        for found in kinds.take(possible):
             families[self.model.measures[found.measure].table, found.use].append(found)
-        runs = [
-            partial(self._answer_family, tables, requests, kinds) for kinds in families.values()
-        ]
+        runs = [partial(self._answer_family, tables, requests, each) for each in families.values()]
         nothing = requests.limit(0).select(
-            "request", F.lit("").alias("cell"), F.lit(0.0).alias("value")
+            "request", "measure", F.lit("").alias("cell"), F.lit(0.0).alias("value")
         )
         return stack([nothing, *side_by_side(requests.sparkSession, *runs)])
 
@@ -89,57 +103,104 @@ class BulkRequests:
         for name in self.filters:
             wanted = wanted.withColumn(name, F.explode_outer(name))
         wanted = measured(wanted.withColumn("filter", F.struct(*self.filters)).drop(*self.filters))
-        cells = self._cells(tables, measures, kinds)
-        if use == "ranking":
-            rows = lookup(cells, wanted, _MATCHED_ON, "inner", "values")
-        else:
-            rows = cells.join(broadcast_if_small(wanted), _MATCHED_ON)
-        cell = F.to_json(_values_among("dimensions", self.model.dimensions))
-        value = F.coalesce(*(F.when(F.col("measure") == name, F.col(name)) for name in measures))
-        rows = rows.select("request", cell.alias("cell"), value.alias("value"))
+
+        pairs = lookup(self._cells(tables, measures, kinds), wanted, _MATCHED_ON, "inner", "values")
+        for name in self.filters:
+            is_excluded = F.array_contains(f"not_{name}", F.col("values")[name])
+            pairs = pairs.where(~is_excluded.eqNullSafe(True))
+        sums = [
+            F.sum(F.when(F.col("measure") == measure, _in_period_total(part))).alias(part)
+            for measure in measures
+            for part in self.model.part_names(measure)
+        ]
+        cell = _values_among("dimensions", self.model.dimensions).alias("cell")
+        value = F.coalesce(
+            *(F.when(F.col("measure") == m, self.model.figure(m).cast("double")) for m in measures)
+        )
+        rows = (
+            pairs.where(F.exists("days", _is_in_period))
+            .groupBy("request", "measure", "owner", cell)
+            .agg(*sums)
+            .select("request", "measure", "cell", value.alias("value"))
+        )
         if use == "ranking":
-            rows = top_k(rows, ["request"], [F.desc("value"), "cell"], self.top, "place")
-        return materialize(rows.drop("place"))
+            ties = [F.col("cell")[name] for name in sorted(self.model.dimensions)]
+            rows = top_k(rows, ["request"], [F.desc("value"), *ties], self.top, "place")
+        return materialize(rows.drop("place").withColumn("cell", F.to_json("cell")))
 
     def _cells(
         self, tables: Mapping[str, DataFrame], measures: Sequence[str], kinds: Sequence[Row]
     ) -> DataFrame:
-        """The rows of every shape, once for each set of its dimensions that is filtered on."""
+        """The cells of every shape, once for each set of its dimensions that is filtered on."""
         filtered_by_shape = defaultdict(set)
         for kind in kinds:
             filtered_by_shape[tuple(kind.shape)].add(tuple(kind.filtered))
         shapes = sorted(filtered_by_shape)
         uses = [
-            [
-                {"shape": shape, "filtered": filtered}
-                for filtered in sorted(filtered_by_shape[shape])
-            ]
+            [{"shape": shape, "filtered": each} for each in sorted(filtered_by_shape[shape])]
             for shape in shapes
         ]
-        grouped = sorted({name for shape in shapes for name in shape})
-        values = [
-            (F.col(name) if name in grouped else F.lit(None)).cast("string").alias(name)
+        daily = self._daily_sums(tables, measures, shapes, kinds)
+        values = {
+            name: (F.col(name) if name in daily.columns else F.lit(None)).cast("string").alias(name)
             for name in self.model.dimensions
-        ]
-        by_level = constant(
-            uses, "array<array<struct<shape:array<string>,filtered:array<string>>>>"
-        )
+        }
+        parts = [part for measure in measures for part in self.model.part_names(measure)]
+        sums = F.struct(_DAY, *(or_zero(part).cast("double").alias(part) for part in parts))
+        is_ranking = kinds[0].use == "ranking"
+        daily = daily.withColumn("owner", values[self.ranked] if is_ranking else F.lit(""))
+        if is_ranking:
+            # With an owner's cells in one task, its totals are cut to the top before any shuffle.
+            daily = daily.repartition(shuffle_width(daily.sparkSession), "owner")
+        by_level = constant(uses, _USES)
         return (
-            self.model.query(tables, Request(measures, grouped, subtotals=shapes))
-            .select(
-                F.inline(F.get(by_level, "level")),
-                F.struct(*values).alias("values"),
-                *(F.col(measure).cast("double") for measure in measures),
-            )
+            daily.groupBy("level", "owner", F.struct(*values.values()).alias("values"))
+            .agg(F.collect_list(sums).alias("days"))
+            .select("owner", "values", "days", F.inline(F.get(by_level, "level")))
             .withColumn("filter", _values_among("filtered", self.filters))
         )
 
-    def _filters_with(self, n_values: int) -> Column:
-        """The names of the filters that have at least this many values."""
-        named = (F.when(F.size(name) >= n_values, name) for name in self.filters)
+    def _daily_sums(
+        self,
+        tables: Mapping[str, DataFrame],
+        measures: Sequence[str],
+        shapes: Sequence[tuple],
+        kinds: Sequence[Row],
+    ) -> DataFrame:
+        """The subtotals by ``day``. Days that no request tells apart at the start become one."""
+        grouped = sorted({name for shape in shapes for name in shape})
+        if _DATE not in self.model.dimensions_of(measures[0]):
+            sums = self.model.sum_parts(tables, Request(measures, grouped, subtotals=shapes))
+            return sums.withColumn(_DAY, F.lit(None).cast("date"))
+        date = self.model.dimensions[_DATE]
+        day = replace(date, value=F.greatest(date.value, F.lit(min(k.first_edge for k in kinds))))
+        model = replace(self.model, dimensions={**self.model.dimensions, _DAY: day})
+        until = {_DATE: Between(high=max(kind.last_edge for kind in kinds))}
+        by_day = [(*shape, _DAY) for shape in shapes]
+        return model.sum_parts(tables, Request(measures, [*grouped, _DAY], until, by_day))
+
+    def _filters_set(self, prefix: str) -> Column:
+        """The names of the filters whose array with this prefix has a value."""
+        named = (F.when(F.size(prefix + name) > 0, name) for name in self.filters)
         return F.array_compact(F.array(*named))
 
 
+def _if_any(values: str) -> Column:
+    return F.when(F.size(values) > 0, F.col(values))
+
+
+def _is_in_period(sums: Column) -> Column:
+    day = sums[_DAY]
+    return day.isNull() | day.between(F.coalesce("date_from", day), F.col("date_to"))
+
+
+def _in_period_total(part: str) -> Column:
+    def add(total: Column, sums: Column) -> Column:
+        return F.when(_is_in_period(sums), total + sums[part]).otherwise(total)
+
+    return F.aggregate("days", F.lit(0.0), add)
+
+
 def _values_among(listed: str, dimensions: Sequence[str]) -> Column:
     """A row's ``values`` of these dimensions, null for those that the array ``listed`` lacks."""
     return F.struct(

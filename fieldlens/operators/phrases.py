@@ -12,8 +12,9 @@ from fieldlens.functions.arrays import bind, constant
 from fieldlens.functions.text import tokens
 from fieldlens.operators.joins import lookup
 from fieldlens.operators.sizing import rows_if_few
+from fieldlens.sources.scratch import materialize
 
-_MATCHES = "array<struct<kind:string,concept:string,position:int>>"
+_MATCHES = "array<struct<kind:string,concept:string,position:int,length:int>>"
 _BY_FIRST_WORD = "map<string,array<struct<kind:string,concept:string,words:array<string>>>>"
 
 
@@ -34,35 +35,37 @@ class Glossary:
     def with_matches(
         self, rows: DataFrame, row_id: str, words: Column, kinds: Sequence[str] | None = None
     ) -> DataFrame:
-        """Add ``matches``: the ``kind``, ``concept`` and 1-based ``position`` of every match."""
+        """Add ``matches``: each one's ``kind``, ``concept``, ``position`` from 1 and ``length``."""
         if self._inline is None:
             phrases = self._phrases.where(F.col("kind").isin(*kinds)) if kinds else self._phrases
             return _match_by_join(rows, row_id, words, phrases)
         wanted = [phrase for phrase in self._inline if not kinds or phrase.kind in kinds]
         return rows.withColumn("matches", bind(words, lambda text: _match_in_row(text, wanted)))
 
-    def corrected(self, words: Column, min_length: int = 6) -> Column:
-        """``words`` with each that is one typo away from a long glossary word replaced by it.
+    def corrected(self, rows: DataFrame, row_id: str, words: str, min_length: int = 6) -> DataFrame:
+        """In the array ``words``, replace each that is one typo away from a long glossary word.
 
-        A typo is a missing, extra or wrong letter, or two neighbours swapped. Short words are too
-        close to each other to guess at, and so are the words of a glossary too long to inline.
+        A typo is a missing, extra or wrong letter, or two neighbours swapped; a swap wins, and then
+        the least word. Short words are too close to each other to guess at. Close words are equal
+        after dropping at most one letter from each, so an equi-join finds them.
         """
-        known = sorted({word for phrase in self._inline or () for word in phrase.words})
-        targets = constant([word for word in known if len(word) >= min_length], "array<string>")
-        swaps = {
-            word[:i] + word[i + 1] + word[i] + word[i + 2 :]: word
-            for word in known
-            if len(word) >= min_length
-            for i in range(len(word) - 1)
-        }
-
-        def correct(word: Column) -> Column:
-            swapped = F.when(word.isin(list(swaps)), constant(swaps, "map<string,string>")[word])
-            near = F.filter(targets, lambda target: F.levenshtein(word, target, 1) == 1)
-            suspect = (F.length(word) >= min_length - 1) & ~word.isin(known)
-            return F.coalesce(F.when(suspect, F.coalesce(swapped, F.get(near, 0))), word)
-
-        return F.transform(words, correct)
+        known = self._phrases.select(F.explode("words").alias("word")).distinct()
+        longest = known.agg(F.max(F.length("word"))).first()[0] or 0
+        used = rows.select(row_id, F.explode(F.array_distinct(words)).alias("word"))
+        used = used.where(F.length("word").between(min_length - 1, longest + 1))
+        suspects = used.select("word").distinct().join(known, "word", "left_anti")
+        targets = known.where(F.length("word") >= min_length).toDF("target")
+        pairs = lookup(_shortened(suspects, "word"), _shortened(targets, "target"), "form", "inner")
+        swapped = F.array_contains(_with_a_swap(F.col("target")), F.col("word"))
+        fixes = materialize(
+            pairs.where(swapped | (F.levenshtein("word", "target") == 1))
+            .groupBy("word")
+            .agg(F.min(F.struct(~swapped, "target"))["target"].alias("target"))
+        )
+        own = lookup(used, fixes, "word", "inner", row_id).groupBy(row_id)
+        own = own.agg(F.map_from_entries(F.collect_set(F.struct("word", "target"))).alias("_fixes"))
+        fixed = F.transform(words, lambda word: F.coalesce(F.try_element_at("_fixes", word), word))
+        return rows.join(own, row_id, "left").withColumn(words, fixed).drop("_fixes")
 
 
 def concepts(*kinds: str) -> Column:
@@ -113,8 +116,25 @@ def _of_kinds(kinds: Sequence[str]) -> Column:
     return F.filter("matches", lambda match: match["kind"].isin(*kinds))
 
 
-def _match(kind: Column, concept: Column, index: Column) -> Column:
-    return F.struct(kind.alias("kind"), concept.alias("concept"), (index + 1).alias("position"))
+def _shortened(words: DataFrame, name: str) -> DataFrame:
+    """Each word with every ``form`` of it that lacks at most one letter."""
+    places = F.sequence(F.lit(1), F.length(name) + 1)
+    forms = F.transform(places, lambda place: F.overlay(name, F.lit(""), place, 1))
+    return words.withColumn("form", F.explode(F.array_distinct(forms)))
+
+
+def _with_a_swap(word: Column) -> Column:
+    places = F.sequence(F.lit(1), F.length(word))
+    return F.transform(places, lambda at: F.overlay(word, F.reverse(F.substring(word, at, 2)), at))
+
+
+def _match(phrase: Column, index: Column) -> Column:
+    return F.struct(
+        phrase["kind"].alias("kind"),
+        phrase["concept"].alias("concept"),
+        (index + 1).alias("position"),
+        F.size(phrase["words"]).alias("length"),
+    )
 
 
 def _match_in_row(text: Column, phrases: Sequence[Row]) -> Column:
@@ -128,9 +148,7 @@ def _match_in_row(text: Column, phrases: Sequence[Row]) -> Column:
             F.try_element_at(starting_with, F.get(text, index)),
             lambda phrase: F.slice(text, index + 1, F.size(phrase["words"])) == phrase["words"],
         )
-        return F.transform(
-            complete, lambda phrase: _match(phrase["kind"], phrase["concept"], index)
-        )
+        return F.transform(complete, lambda phrase: _match(phrase, index))
 
     starts = F.transform(text, lambda word, index: F.when(word.isin(list(by_first_word)), index))
     return F.flatten(F.transform(F.array_compact(starts), matches_at))
@@ -147,11 +165,11 @@ def _match_by_join(rows: DataFrame, row_id: str, words: Column, phrases: DataFra
         return F.flatten(F.transform(text, starting_at))
 
     sequences = rows.select(row_id, F.inline(bind(words, sequences_of)).alias("index", "words"))
-    index = F.col("index")
+    match = _match(F.struct("kind", "concept", "words"), F.col("index"))
     found = (
         lookup(sequences, phrases, "words", "inner", row_id)
         .groupBy(row_id)
-        .agg(F.collect_list(_match(F.col("kind"), F.col("concept"), index)).alias("matches"))
+        .agg(F.collect_list(match).alias("matches"))
     )
     matches = F.coalesce("matches", constant([], _MATCHES))
     return rows.join(found, row_id, "left").withColumn("matches", matches)

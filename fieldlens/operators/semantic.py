@@ -93,7 +93,8 @@ class Request:
 
     With ``subtotals``, each listed subset of the dimensions is grouped by in turn, and the result's
     ``level`` column holds the subset's position in the list. With ``top``, only that many rows are
-    returned, those with the greatest first measure.
+    returned, those with the greatest first measure. ``excluded`` lists values of dimensions whose
+    rows are left out; rows where such a dimension is null stay.
     """
 
     measures: Sequence[str]
@@ -101,6 +102,12 @@ class Request:
     filters: Mapping[str, Any] = field(default_factory=dict)
     subtotals: Sequence[Sequence[str]] = ()
     top: int | None = None
+    excluded: Mapping[str, Sequence] = field(default_factory=dict)
+
+    @property
+    def used(self) -> list[str]:
+        """The dimensions that are grouped or filtered on, each once."""
+        return list(dict.fromkeys([*self.dimensions, *self.filters, *self.excluded]))
 
     @classmethod
     def from_json(cls, text: str) -> Request:
@@ -126,8 +133,15 @@ class Model:
 
     def query(self, tables: Mapping[str, DataFrame], request: Request) -> DataFrame:
         """Answer a request, or raise :class:`ModelError` if it cannot be answered correctly."""
+        groups, sums = _groups(request), self.sum_parts(tables, request)
+        answer = sums.select(*groups, *map(self.figure, request.measures))
+        if request.top is None:
+            return answer
+        return answer.orderBy(F.desc(request.measures[0]), *groups).limit(request.top)
+
+    def sum_parts(self, tables: Mapping[str, DataFrame], request: Request) -> DataFrame:
+        """A request's groups with the sums behind its figures, under their :meth:`part_names`."""
         self._check_request(request)
-        groups = [*(["level"] if request.subtotals else []), *request.dimensions]
         homes = dict.fromkeys(self.measures[name].table for name in request.measures)
         frames = [self._aggregate(tables, home, request) for home in homes]
         # Spark gives no grand total of no rows, so one that adds nothing is put in.
@@ -138,16 +152,17 @@ class Model:
         ]
         sums = stack(frames)
         if len(frames) > 1:
-            parts = [part for name in request.measures for part in self._part_names(name)]
-            sums = sums.groupBy(*groups).agg(*(F.sum(part).alias(part) for part in parts))
-        figures = [
-            self.measures[name].finish(*map(F.col, self._part_names(name))).alias(name)
-            for name in request.measures
-        ]
-        answer = sums.select(*groups, *figures)
-        if request.top is None:
-            return answer
-        return answer.orderBy(F.desc(request.measures[0]), *groups).limit(request.top)
+            parts = [part for name in request.measures for part in self.part_names(name)]
+            sums = sums.groupBy(*_groups(request)).agg(*(F.sum(p).alias(p) for p in parts))
+        return sums
+
+    def part_names(self, measure: str) -> list[str]:
+        """The columns that hold the summed parts of a measure."""
+        return [f"_{measure}_{i}" for i in range(len(self.measures[measure].parts) or 1)]
+
+    def figure(self, measure: str) -> Column:
+        """A measure, computed from its summed parts."""
+        return self.measures[measure].finish(*map(F.col, self.part_names(measure))).alias(measure)
 
     def dimensions_of(self, measure: str) -> list[str]:
         """The dimensions by which a measure can be split without counting anything twice."""
@@ -191,14 +206,14 @@ class Model:
         parts = {
             part: value
             for name in names
-            for part, value in zip(self._part_names(name), self.measures[name].parts)
+            for part, value in zip(self.part_names(name), self.measures[name].parts)
         }
         counted = {
-            self._part_names(name)[0]: self.measures[name].distinct
+            self.part_names(name)[0]: self.measures[name].distinct
             for name in names
             if self.measures[name].distinct
         }
-        used = list(dict.fromkeys([*request.dimensions, *request.filters]))
+        used = request.used
         needs = {name: self.dimensions[name].tables_for(home) for name in used}
         own = [name for name in used if needs[name] == {home}]
         borrowed = {table for name in names for table in self.measures[name].borrows}
@@ -228,8 +243,11 @@ class Model:
         """Compute these dimensions and apply the request's filters on them."""
         rows = rows.withColumns({_slot(name): self.dimensions[name].value for name in dimensions})
         for name in dimensions:
+            value = F.col(_slot(name))
             if name in request.filters:
-                rows = rows.where(_condition(F.col(_slot(name)), request.filters[name]))
+                rows = rows.where(_condition(value, request.filters[name]))
+            if name in request.excluded:
+                rows = rows.where(value.isNull() | ~_condition(value, request.excluded[name]))
         return rows
 
     def _with_parents(self, tables: Mapping[str, DataFrame], table: str, needed: set) -> DataFrame:
@@ -253,13 +271,10 @@ class Model:
         parents = (link.parent for link in self.links if link.child == table)
         return {table}.union(*map(self._reached_from, parents))
 
-    def _part_names(self, measure: str) -> list[str]:
-        return [f"_{measure}_{i}" for i in range(len(self.measures[measure].parts) or 1)]
-
     def _check_request(self, request: Request) -> None:
         if not request.measures:
             raise ModelError("a request needs at least one measure")
-        used = [*request.dimensions, *request.filters]
+        used = request.used
         _require(request.measures, self.measures, "measure")
         _require(used, self.dimensions, "dimension")
         for subset in request.subtotals:
@@ -296,6 +311,10 @@ def request_json(
     return F.to_json(request, {"ignoreNullFields": "true"})
 
 
+def _groups(request: Request) -> list[str]:
+    return [*(["level"] if request.subtotals else []), *request.dimensions]
+
+
 def _summed(rows: DataFrame, keys: Iterable[str], parts: Iterable[str]) -> DataFrame:
     sums = [F.sum(part).alias(part) for part in parts]
     return rows.groupBy(*dict.fromkeys(keys)).agg(F.count("*"), *sums)

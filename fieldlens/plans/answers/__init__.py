@@ -5,18 +5,24 @@ from fieldlens.plans.answers.briefs import (
     declining_prescribers_with_notes,
     pre_call_brief,
 )
+from fieldlens.plans.answers.cohorts import answer_cohort_questions
 from fieldlens.plans.answers.declines import explain_declines
+from fieldlens.plans.answers.governed import governed_answers
 from fieldlens.plans.answers.questions import answer_questions
 from fieldlens.plans.answers.replies import compose_answer_text
 from fieldlens.plans.answers.routing import learn_question_router, routing_accuracy, tag_questions
+from fieldlens.plans.answers.scoped import answer_scoped_questions
 from fieldlens.plans.answers.translation import translate_questions
 
 __all__ = [
+    "answer_cohort_questions",
     "answer_evidence",
     "answer_questions",
+    "answer_scoped_questions",
     "compose_answer_text",
     "declining_prescribers_with_notes",
     "explain_declines",
+    "governed_answers",
     "learn_question_router",
     "pre_call_brief",
     "routing_accuracy",

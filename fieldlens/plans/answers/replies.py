@@ -7,101 +7,143 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.templates import fill
 from fieldlens.operators.joins import lookup
-from fieldlens.operators.phrases import concepts, mentions
-from fieldlens.plans.answers.questions import with_answers
-from fieldlens.plans.answers.routing import with_tool
-from fieldlens.plans.answers.wording import with_lenient_matches
-from fieldlens.plans.commercial import Commercial
+from fieldlens.plans.answers.cohorts import REQUEST, find_cohorts
+from fieldlens.plans.answers.conditions import excluded_values
+from fieldlens.plans.answers.questions import cite_notes
+from fieldlens.plans.answers.sentences import figure_sentences, listings, note_sentences, phrase
+from fieldlens.plans.answers.translation import run_requests
+from fieldlens.plans.answers.wording import read_questions
+from fieldlens.plans.commercial import TREND_DAYS, Commercial
+from fieldlens.session import side_by_side
 from fieldlens.sources.lake import Lake
-from fieldlens.sources.scratch import materialize
-
-# What a reply says for each measure in the glossary.
-MEASURE_SENTENCES = {
-    "volume": "Up to {day} they had prescribed {volume} units of {subject}.",
-    "prescriptions": "Up to {day} their prescription count for {subject} was {n_prescriptions}.",
-    "copay": "Up to {day} their patients' copay for {subject} came to {copay_total}.",
-    "penetration": "Across all products, market penetration in their territory is {penetration}.",
-    "reps": "The number of active reps in their territory is {reps}.",
-    "addressable_patients": "The number of addressable patients in their territory is {patients}.",
-}
-BREAKDOWN_CAVEAT = "That is a total for the prescriber on screen, not the breakdown you asked for."
-NOTE_SENTENCES = {
-    "relevant": 'Note {note_id} of {note_date} says: "{note_text}"',
-    "latest": 'The latest note, {note_id} of {note_date}, says: "{note_text}"',
-    "unrelated": (
-        'No note on them touches on this. The latest, {note_id} of {note_date}, says: "{note_text}"'
-    ),
-    "absent": "Nobody had written a note on them by {day}.",
-}
+from fieldlens.sources.scratch import materialize, tidy
+
 REFUSALS = {
     "off_topic": "I can only answer questions about prescribing figures and field notes.",
     "no_prescriber": "Please open a prescriber first, so that I know whom you are asking about.",
     "unknown_prescriber": "That prescriber is not in the master data, so I have nothing to go on.",
+    "unclear": "I could not apply all your wording, so I give no figure rather than a wrong one.",
+    "unanswerable": "That figure cannot be had for those conditions.",
 }
+COHORT_NOTES = 3
 
 
+@tidy
 def compose_answer_text(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, top: int = 10
 ) -> DataFrame:
-    """Write a plain-language reply to each question from its numbers and its note, or refuse it.
+    """Write a plain-language reply to each question from figures, notes or a cohort, or refuse it.
 
-    Replies are filled in from fixed sentences, so they state nothing that the data does not. They
-    quote only redacted text, and come with the ``request`` and ``note_id`` to check them by.
-    ``refusal`` says why a question was not answered. Writes ``app.replies``.
+    Figures come from the requests that ``translate_questions`` runs, and the reply names all their
+    conditions; a trend has both windows and its direction. A question for who is trending down gets
+    that cohort. Only redacted text is quoted, and lists show their first ``top`` entries.
+
+    ``status`` is ``answered``, ``partial`` or ``refused``, and ``refusal`` says why something was
+    not answered. ``requests`` and ``note_id`` are there to check a reply by. Writes ``app.replies``
+    and, with every member and quote of each cohort, ``app.reply_cohorts``.
     """
     data = Commercial(spark, source_dir)
-    routed = with_tool(with_lenient_matches(data, data.questions))
-    answers = materialize(with_answers(data, routed))
-    profiles = lookup(data.prescribers, data.territories, "territory_id", row_id="hcp_id")
-    cited = data.notes.join(answers.select("note_id").distinct(), "note_id", "left_semi")
-    redacted = data.redactor.redact(cited, "note_id", "note_text")
-    quotes = materialize(redacted.select("note_id", "note_date", "note_text"))
-    rows = lookup(answers, profiles, "hcp_id", row_id="question_id")
-    rows = lookup(rows, quotes, "note_id", row_id="question_id")
+    questions = read_questions(data).withColumn("cohort_request", _cohort_request())
+    for_notes = F.col("wants_notes") & ~F.col("wants_cohort")
+    figures, notes, cohorts = side_by_side(
+        spark,
+        lambda: materialize(_figures(data, questions, top)),
+        lambda: materialize(_notes(data, questions.where(for_notes & F.col("known")))),
+        lambda: materialize(_cohorts(data, questions.dropna(subset="cohort_request"))),
+    )
+    rows = questions.join(figures, "question_id", "left").join(notes, "question_id", "left")
+    rows = lookup(rows, _introductions(data), "hcp_id", "left", "question_id", questions)
+    listed = materialize(_cohort_listings(cohorts, top))
+    rows = lookup(rows, listed, "cohort_request", "left", "question_id", questions)
+
+    for_figures = F.col("measures").isNotNull()
+    tool = F.when(F.col("wants_cohort"), "cohort").when(for_figures & for_notes, "both")
+    tool = tool.when(for_figures, "metrics").when(for_notes, "notes").otherwise("none")
     refusal = (
-        F.when(F.col("tool") == "none", "off_topic")
-        .when(F.isnull("hcp_id"), "no_prescriber")
-        .when(~F.col("known"), "unknown_prescriber")
+        F.when(tool == "none", "off_topic")
+        .when(F.col("wants_cohort") & F.isnull("cohort_request"), "unclear")
+        .when(F.col("obstacle").isNotNull(), F.col("obstacle"))
+        .when(for_notes & F.isnull("hcp_id"), "no_prescriber")
+        .when(for_notes & ~F.col("known"), "unknown_prescriber")
     )
-    apologies = (F.when(refusal == reason, text) for reason, text in REFUSALS.items())
-    replies = rows.withColumns(_wording()).select(
+    introduction = F.when(F.col("is_personal") | F.col("note").isNotNull(), F.col("introduction"))
+    served = F.concat_ws(" ", introduction, "figures", _cohort_sentence(), "note")
+    apology = F.coalesce(*(F.when(F.col("refusal") == why, text) for why, text in REFUSALS.items()))
+    status = F.when(F.isnull("refusal"), "answered").when(F.col("served") != "", "partial")
+    replies = rows.withColumns({"refusal": refusal, "served": served}).select(
         "question_id",
-        F.when(refusal.isNull(), "answered").otherwise("refused").alias("status"),
-        refusal.alias("refusal"),
-        "tool",
-        F.coalesce(*apologies, _reply()).alias("answer_text"),
-        "request",
+        status.otherwise("refused").alias("status"),
+        "refusal",
+        tool.alias("tool"),
+        F.ltrim(F.concat_ws(" ", "served", apology)).alias("answer_text"),
+        F.coalesce("requests", fill("[{cohort_request}]")).alias("requests"),
         "note_id",
     )
-    return Lake(spark, output_dir)["app.replies"].replace(replies)
+    outputs = {"app.replies": replies, "app.reply_cohorts": cohorts}
+    return Lake(spark, output_dir).replace_all(outputs)["app.replies"]
 
 
-def _wording() -> dict[str, Column]:
-    unknown = F.lit("not reliably known")
-    percent = (F.col("market_penetration") * 100).cast("decimal(4,1)")
-    named = F.array_join("products", " and ")
-    return {
-        "subject": F.when(F.size("products") > 0, named).otherwise("all products"),
-        "penetration": F.coalesce(F.concat(percent, F.lit("%")), unknown),
-        "reps": F.coalesce(F.col("active_reps").cast("string"), unknown),
-        "patients": F.coalesce(F.col("addressable_patients").cast("string"), unknown),
-    }
+def _figures(data: Commercial, questions: DataFrame, top: int) -> DataFrame:
+    """Per question that asks for figures: them in words, its ``requests`` and any ``obstacle``."""
+    requests, results = run_requests(data, questions.dropna(subset="measures"), top)
+    run = phrase("[", F.sort_array(F.collect_list("request")), ",")
+    outcomes = requests.groupBy("question_id").agg(
+        F.concat(run, F.lit("]")).alias("requests"), F.min("obstacle").alias("obstacle")
+    )
+    sentences = figure_sentences(requests.where("answerable"), results, top)
+    return outcomes.join(sentences, "question_id", "left")
 
 
-def _reply() -> Column:
-    """The sentences that apply. A part that lacks a value is null and is left out."""
-    parts = ["{hcp_id} is a", " {tier}", " prescriber", " in {territory_id}", " ({region})", "."]
-    figures = [
-        F.when(F.array_contains(concepts("measure"), measure), fill(sentence))
-        for measure, sentence in MEASURE_SENTENCES.items()
-    ]
-    names_topic = mentions("product", "theme", "competitor")
-    note = (
-        F.when(F.col("overlap") > 0, fill(NOTE_SENTENCES["relevant"]))
-        .when((F.col("overlap") == 0) & names_topic, fill(NOTE_SENTENCES["unrelated"]))
-        .when(F.col("overlap") == 0, fill(NOTE_SENTENCES["latest"]))
-        .when(F.col("tool") != "metrics", fill(NOTE_SENTENCES["absent"]))
+def _notes(data: Commercial, questions: DataFrame) -> DataFrame:
+    citations = cite_notes(data, questions.withColumn("day", F.col("date_to")))
+    cited = materialize(questions.join(citations, "question_id", "left"))
+    quotes = materialize(data.quotes(cited).drop("hcp_id"))
+    quoted = lookup(cited, quotes, "note_id", row_id="question_id")
+    return quoted.select("question_id", "note_id", note_sentences().alias("note"))
+
+
+def _cohort_request() -> Column:
+    """The request as JSON, unless the question has conditions that a cohort cannot apply."""
+    beyond = F.concat("unread", "product", "country", "specialty", excluded_values())
+    applicable = F.col("wants_cohort") & (F.size(beyond) == 0) & F.isnull("date_from")
+    fields = (F.col(own).alias(name) for own, name in zip(("day", "tier", "region"), REQUEST))
+    return F.when(applicable, F.to_json(F.struct(*fields)))
+
+
+def _cohorts(data: Commercial, questions: DataFrame) -> DataFrame:
+    """Each distinct ``request`` with its members, one row per cited note or one for none."""
+    requests = questions.select("cohort_request", "day", "tier", "region").distinct()
+    members = find_cohorts(data, requests.toDF("request", *REQUEST), COHORT_NOTES)
+    figures = ["request", "hcp_id", "prior_qty", "recent_qty"]
+    cited = members.select(*figures, F.posexplode_outer("note_ids").alias("place", "note_id"))
+    cited = materialize(cited)
+    quoted = lookup(cited, data.quotes(cited).drop("hcp_id"), "note_id", row_id="hcp_id")
+    rank = (F.col("place") + 1).alias("note_rank")
+    return quoted.select(*figures, rank, "note_id", "note_date", "quote")
+
+
+def _cohort_listings(cohorts: DataFrame, top: int) -> DataFrame:
+    """The members who fell most, each with their latest note."""
+    members = cohorts.where(F.coalesce("note_rank", F.lit(1)) == 1)
+    entry = F.concat_ws(
+        "",
+        fill("{hcp_id} fell from {prior_qty} to {recent_qty} units."),
+        fill(' Note {note_id} of {note_date} says: "{quote}"'),
     )
-    wants_breakdown = mentions("dimension", "tier", "region")
-    caveat = F.when(wants_breakdown & (F.col("tool") != "notes"), BREAKDOWN_CAVEAT)
-    return F.concat_ws(" ", F.concat_ws("", *map(fill, parts)), *figures, caveat, note)
+    order = [F.col("recent_qty") - F.col("prior_qty"), "hcp_id"]
+    return listings(members, entry, order, top, "\n").withColumnRenamed("request", "cohort_request")
+
+
+def _cohort_sentence() -> Column:
+    who = F.concat_ws(" ", F.lit("Prescribers"), phrase("of ", "tier"), phrase("in ", "region"))
+    windows = fill(f" with less volume in the {TREND_DAYS} days to {{day}} than in those before: ")
+    count = F.coalesce(F.col("n_rows").cast("string"), F.lit("none"))
+    sentence = F.concat_ws("\n", F.concat(who, windows, count, F.lit(".")), "listing")
+    return F.when(F.col("cohort_request").isNotNull(), sentence)
+
+
+def _introductions(data: Commercial) -> DataFrame:
+    """A part that lacks a value is null and is left out."""
+    parts = ["{hcp_id} is a", " {tier}", " prescriber", " in {territory_id}", " ({region})", "."]
+    placed = lookup(data.prescribers, data.territories, "territory_id", row_id="hcp_id")
+    return placed.select("hcp_id", F.concat_ws("", *map(fill, parts)).alias("introduction"))

@@ -10,9 +10,9 @@ from fieldlens.operators.bulk_requests import BulkRequests
 from fieldlens.operators.joins import lookup
 from fieldlens.operators.phrases import concepts, mentions
 from fieldlens.operators.semantic import Model
-from fieldlens.plans.answers.routing import NOTE_CUES
-from fieldlens.plans.answers.wording import with_lenient_matches
-from fieldlens.plans.commercial import Commercial
+from fieldlens.plans.answers.conditions import CONDITIONS, filter_on, names_a_group
+from fieldlens.plans.answers.wording import read_questions
+from fieldlens.plans.commercial import TREND_DAYS, Commercial
 from fieldlens.plans.metrics.model import commercial_model, model_tables
 from fieldlens.sources.scratch import materialize
 
@@ -24,60 +24,101 @@ MODEL_NAMES = {
     "territory": "territory_id",
 }
 
-# Filters whose values a question names, and those that come from the prescriber on screen.
-NAMED_FILTERS = ("product", "tier", "region")
+# Filters whose values come from the prescriber on screen.
 SCREEN_FILTERS = ("hcp_id", "territory_id")
-PERIODS = ("month", "quarter")
+TIME_DIMENSIONS = ("month", "quarter")
 
 
 def translate_questions(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
     """Translate each question into metric requests, run them, and return their result tables.
 
-    There is one request per measure asked for, and one row per row of its result: ``cell`` holds
-    the dimension values as JSON, ``value`` the figure and ``chart`` a fitting way to draw the
-    table. ``request`` can be run again with ``metric_query``. A ranking of prescribers has ``top``
-    rows. ``status`` is ``answered``, ``no_data``, ``unanswerable`` (the measure cannot be split
-    that way, such as reps by product), ``for_notes`` (no figure is asked for, but the notes are) or
-    ``not_understood``.
+    A request has the question's products, tiers, specialties, countries, regions, exclusions and
+    period, and never reaches past the day of the question. There is one per measure; a trend has
+    two, whose ``period`` is ``prior`` and ``recent``. Each row of a result is a row here: ``cell``
+    holds the dimension values as JSON, ``value`` the figure and ``chart`` a way to draw the table.
+    ``metric_query`` can run the ``request`` again. A ranking of prescribers has ``top`` rows.
+
+    Only the ``status`` ``answered`` has a figure. The others are ``no_data``, ``unclear`` (the
+    wording in ``unread`` could not be applied), ``unanswerable`` (such as reps by product),
+    ``no_prescriber``, ``unknown_prescriber``, ``for_notes`` and ``for_cohort`` (another tool is
+    asked for), and ``not_understood``.
     """
-    data, model = Commercial(spark, source_dir), commercial_model()
-    bulk = BulkRequests(model, (*NAMED_FILTERS, *SCREEN_FILTERS), ranked="hcp_id", top=top)
-    asked = materialize(bulk.describe(_read_questions(data, model)))
-    results = bulk.answer(model_tables(data), asked)
-    status = (
-        F.when(F.isnull("measure") & F.col("wants_notes"), "for_notes")
+    data = Commercial(spark, source_dir)
+    requests, results = run_requests(data, read_questions(data), top)
+    found = F.when(F.isnull("cell"), "no_data").otherwise("answered")
+    return lookup(requests, results.drop("measure"), "request", row_id="question_id").select(
+        "question_id",
+        F.coalesce("obstacle", found).alias("status"),
+        "request",
+        F.when(F.col("cell").isNotNull(), _chart()).alias("chart"),
+        "measure",
+        "cell",
+        "value",
+        "period",
+        F.when(F.col("obstacle") == "unclear", F.array_join("unread", " ")).alias("unread"),
+    )
+
+
+def run_requests(data: Commercial, questions: DataFrame, top: int) -> tuple[DataFrame, DataFrame]:
+    """The requests of read questions, and their results. One with an ``obstacle`` is not run."""
+    model = commercial_model()
+    bulk = BulkRequests(model, (*CONDITIONS, *SCREEN_FILTERS), ranked="hcp_id", top=top)
+    obstacle = (
+        F.when(F.col("wants_cohort"), "for_cohort")
+        .when(F.isnull("measure") & F.col("wants_notes"), "for_notes")
         .when(F.isnull("measure"), "not_understood")
+        .when(F.size("unread") > 0, "unclear")
+        .when(F.col("missing").isNotNull(), F.col("missing"))
         .when(~F.col("answerable"), "unanswerable")
-        .when(F.isnull("cell"), "no_data")
-        .otherwise("answered")
     )
-    chart = F.when(F.col("cell").isNotNull(), _chart()).alias("chart")
-    return lookup(asked, results, "request", row_id="question_id").select(
-        "question_id", status.alias("status"), "request", chart, "measure", "cell", "value"
+    clear = F.isnull("obstacle")
+    requests = materialize(
+        bulk.describe(_requests(questions, model))
+        .withColumn("obstacle", obstacle)
+        .withColumns({"answerable": clear, "request": F.when(clear, F.col("request"))})
     )
+    return requests, bulk.answer(model_tables(data), requests)
 
 
-def _read_questions(data: Commercial, model: Model) -> DataFrame:
-    """One row per question and ``measure``, with its ``dimensions`` and each filter's values."""
-    homes = data.profiles.select("hcp_id", "territory_id")
-    located = lookup(data.questions, homes, "hcp_id", row_id="question_id")
-    named = with_lenient_matches(data, located).select(
-        "question_id",
-        *SCREEN_FILTERS,
-        *(F.sort_array(concepts(kind)).alias(kind) for kind in NAMED_FILTERS),
-        mentions(*NOTE_CUES).alias("wants_notes"),
-        _model_names(concepts("dimension")).alias("dimensions"),
-        F.explode_outer(_model_names(concepts("measure"))).alias("measure"),
+def _requests(questions: DataFrame, model: Model) -> DataFrame:
+    """One row per question, ``measure`` and ``period``, with its dimensions and filters."""
+    # Several values of one kind ask to compare them.
+    compared = F.array_compact(F.array(*(F.when(F.size(kind) > 1, kind) for kind in CONDITIONS)))
+    rows = (
+        questions.withColumn("dimensions", F.concat(_model_names(concepts("dimension")), compared))
+        .withColumn("measure", F.explode_outer(_model_names(F.col("measures"))))
+        .withColumn("window", F.explode(_windows()))
+        .drop("date_from", "date_to")
+        .select("*", "window.*")
     )
     # A question that names a wider group, or compares across one, is not about who is on screen.
-    wider = F.concat(F.array_except("dimensions", F.lit(["product", *PERIODS])), "tier", "region")
-    personal = F.col("hcp_id").isNotNull() & (F.size(wider) == 0)
+    across = F.array_except("dimensions", F.lit(["product", *TIME_DIMENSIONS]))
+    narrow = (F.size(across) == 0) & ~names_a_group()
+    personal = narrow & F.col("hcp_id").isNotNull()
     # A measure that cannot be had per prescriber is given for their territory.
     own = F.col("measure").isin([m for m in model.measures if "hcp_id" in model.dimensions_of(m)])
-    applies = {"hcp_id": personal & own, "territory_id": personal & ~own}
-    return named.withColumns(
-        {name: F.when(applies[name], F.array(name)).otherwise(F.array()) for name in SCREEN_FILTERS}
+    missing = (
+        F.when(narrow & F.isnull("hcp_id") & mentions("screen"), "no_prescriber")
+        .when(personal & ~F.col("known"), "unknown_prescriber")
+        .when(personal & ~own & F.isnull("territory_id"), "unanswerable")
     )
+    screen = filter_on("hcp_id", personal & own) | filter_on("territory_id", personal & ~own)
+    return rows.withColumns({"missing": missing, **screen}).drop("matches", "terms", "window")
+
+
+def _windows() -> Column:
+    """A question's period. A trend also gets the equally long one before it."""
+
+    def window(name: str | None, start: Column, end: Column) -> Column:
+        period = F.lit(name).cast("string").alias("period")
+        return F.struct(period, start.alias("date_from"), end.alias("date_to"))
+
+    end = F.col("date_to")
+    start = F.coalesce("date_from", F.date_sub(end, TREND_DAYS - 1))
+    prior = window("prior", F.date_sub(start, F.datediff(end, start) + 1), F.date_sub(start, 1))
+    is_trend = mentions("trend") & F.col("measure").isNotNull() & ~_is_series()
+    whole = F.array(window(None, F.col("date_from"), end))
+    return F.when(is_trend, F.array(prior, window("recent", start, end))).otherwise(whole)
 
 
 def _model_names(found: Column) -> Column:
@@ -85,11 +126,15 @@ def _model_names(found: Column) -> Column:
     return F.array_distinct(F.transform(found, lambda c: F.coalesce(F.try_element_at(names, c), c)))
 
 
+def _is_series() -> Column:
+    return F.arrays_overlap("dimensions", F.lit(list(TIME_DIMENSIONS)))
+
+
 def _chart() -> Column:
     n_dimensions = F.size("dimensions")
     return (
         F.when(n_dimensions == 0, "number")
         .when(n_dimensions > 2, "table")
-        .when(F.arrays_overlap("dimensions", F.lit(list(PERIODS))), "line")
+        .when(_is_series(), "line")
         .otherwise("bar")
     )

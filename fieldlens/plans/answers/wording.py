@@ -1,43 +1,133 @@
-"""Reading questions leniently: everyday wording counts, and so does a word with one typo."""
+"""Reading freely worded questions: everyday wording counts, and so does a word with one typo.
+
+A figure is only right if it reflects everything that was asked. So every word must be accounted
+for, as part of a condition or as harmless, and the words that are not are reported as ``unread``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.functions.arrays import constant
 from fieldlens.functions.text import tokens
-from fieldlens.operators.phrases import Glossary, tags
+from fieldlens.operators.joins import lookup
+from fieldlens.operators.phrases import Glossary, concepts, mentions, tags
+from fieldlens.plans.answers import conditions, periods
+from fieldlens.plans.answers.routing import NOTE_CUES
 from fieldlens.plans.commercial import Commercial
 from fieldlens.sources.literals import one_row
+from fieldlens.sources.scratch import materialize
+
+# Words and courtesies that never change which figure is meant.
+HARMLESS = (
+    *"""
+    a about account accounts across all among an and any anyone are at been but by can check compare
+    could current currently did do doctors does far figure figures for get give had has have how i
+    in is it know let like many me much my now number numbers of on or our overall please prescribe
+    prescribed prescriber prescribers prescribes prescribing region reps s see show so sold tell
+    thanks the there this to total totals us versus vs want was we were what would write writes
+    written wrote you
+    """.split(),
+    *("before my call", "quick one", "my manager", "to date"),
+)
 
 # Wording that implies a concept without naming it, by kind and concept.
 IMPLIED = {
-    ("measure", "volume"): ("how much", "up or down", "trending", "selling", "sales"),
-    ("measure", "addressable_patients"): ("addressable", "market size"),
-    ("dimension", "month"): ("up or down", "trend", "trending", "moved", "over time", "per month"),
+    ("amount", "volume"): ("how much", "selling", "sales"),
+    ("measure", "addressable_patients"): ("addressable", "addressable patients", "market size"),
+    ("dimension", "month"): ("trend", "moved", "over time", "per month"),
     ("dimension", "quarter"): ("quarterly", "by quarter", "per quarter"),
     ("dimension", "product"): ("by brand", "per product", "which product", "which brand"),
     ("dimension", "region"): ("by region", "per region", "which region"),
     ("dimension", "hcp_id"): ("rank", "top prescribers", "biggest prescribers", "by prescriber"),
     ("cue", "notes"): ("on their mind", "recap", "colleagues", "concern", "concerns", "complaints"),
+    ("trend", "any"): ("up or down", "trending", "trending up", "growing", "rising"),
+    ("trend", "down"): ("trending down", "going down", "declining", "falling", "dropping"),
+    ("listing", "who"): ("which", "who", "whose", "list"),
+    ("screen", "prescriber"): ("they", "their", "them", "this prescriber", "here"),
+    ("negation", "not"): ("excluding", "except", "without", "outside", "not", "other than"),
+    ("harmless", "word"): HARMLESS,
 }
+RESUMING_WORDS = ("for", "in", "among", "but")
+
+_ALWAYS_READ = (
+    *conditions.CONDITIONS,
+    *("measure", "amount", "dimension", "cue", "trend", "screen", "harmless"),
+)
 
 
-def with_lenient_matches(data: Commercial, questions: DataFrame) -> DataFrame:
-    """``questions`` with their ``matches`` in the glossary and in the implied wording.
+def read_questions(data: Commercial) -> DataFrame:
+    """Each question with what it asks for, stored.
 
-    ``terms`` lists only what they name outright, which is what notes should be searched for.
+    Beside its ``matches``, conditions and period, a question has the ``measures`` that it asks for,
+    ``wants_notes``, ``wants_cohort``, and the ``unread`` wording that no figure would reflect.
+    ``terms`` lists what it names outright, to search notes by. ``known`` and ``territory_id``
+    describe the prescriber on screen.
     """
+    negations = F.filter("matches", lambda match: match["kind"] == "negation")["position"]
+    scoped = conditions.with_conditions(_matched(data), negations, RESUMING_WORDS)
+    on_volume = F.size(F.array_remove(concepts("measure"), "volume")) == 0
+    falling = F.array_contains(concepts("trend"), "down")
+    wants = {
+        "wants_notes": mentions(*NOTE_CUES),
+        "wants_cohort": falling & on_volume & mentions("listing") & ~mentions("dimension"),
+    }
+    # "How much" asks for volume only if the rest of the question is about prescribing at all.
+    on_topic = (F.size("unread") == 0) | mentions(*conditions.CONDITIONS)
+    implied = F.when(mentions("amount", "trend") & on_topic, F.array(F.lit("volume")))
+    measures = F.when(mentions("measure"), concepts("measure")).otherwise(implied)
+    homes = data.profiles.select("hcp_id", "territory_id", F.lit(True).alias("known"))
+    read = (
+        periods.with_period(scoped, periods.ALL_PERIODS)
+        .withColumns(wants)
+        .withColumn("unread", _unread_wording())
+        .withColumn("measures", F.when(~F.col("wants_cohort"), measures))
+        .drop("words", "periods")
+    )
+    located = lookup(read, homes, "hcp_id", "left", "question_id", data["rep_questions"])
+    return materialize(located.withColumn("known", F.col("known").isNotNull()))
+
+
+def _matched(data: Commercial) -> DataFrame:
     implied = [
         {"kind": kind, "phrase": phrase, "concept": concept}
         for (kind, concept), phrases in IMPLIED.items()
         for phrase in phrases
     ]
     listed = constant(implied, "array<struct<kind:string,phrase:string,concept:string>>")
-    hints = Glossary(one_row(data.sources.spark, F.inline(listed)))
-    worded = questions.withColumn("words", data.glossary.corrected(tokens("question_text")))
+    extra = one_row(data.sources.spark, F.inline(listed)).union(conditions.group_phrases(data))
+    hints = Glossary(materialize(extra))
+    worded = data.questions.select(
+        "question_id",
+        "hcp_id",
+        F.to_date("asked_at").alias("day"),
+        tokens("question_text").alias("words"),
+    )
+    speller = Glossary(data["glossary"].unionByName(hints.table))
+    worded = materialize(speller.corrected(worded, "question_id", "words"))
     named = data.glossary.with_matches(worded, "question_id", F.col("words"))
     named = named.withColumn("terms", tags()).withColumnRenamed("matches", "named")
     both = hints.with_matches(named, "question_id", F.col("words"))
-    return both.withColumn("matches", F.concat("named", "matches")).drop("named", "words")
+    return both.withColumn("matches", F.concat("named", "matches")).drop("named")
+
+
+def _unread_wording() -> Column:
+    # A topic or a "who" is only served by the notes, or by a list of prescribers.
+    for_notes = mentions("cue")
+    served = F.array(
+        *map(F.lit, _ALWAYS_READ),
+        *(F.when(for_notes, kind) for kind in ("theme", "competitor", "action")),
+        F.when(for_notes | F.col("wants_cohort") | mentions("dimension"), "listing"),
+        F.when(F.size(conditions.excluded_values()) > 0, "negation"),
+    )
+
+    def places(match: Column) -> Column:
+        return F.sequence(match["position"], match["position"] + match["length"] - 1)
+
+    read = F.filter("matches", lambda match: F.array_contains(served, match["kind"]))
+    everywhere = F.transform("words", lambda _, index: index + 1)
+    left_over = F.array_except(everywhere, F.flatten(F.transform(read, places)))
+    words = F.transform(left_over, lambda place: F.get("words", place - 1))
+    words = F.array_except(words, periods.applied_period_words())
+    return F.when(F.size(words) > 0, words).otherwise(periods.further_periods())

@@ -166,26 +166,22 @@ def test_replies_state_the_figures_and_quote_or_refuse(spark, story_dir):
     }
     assert replies[1].answer_text == (
         "falls is a Tier 1 prescriber in T1 (Nordics)."
-        " Up to 2026-06-30 they had prescribed 57 units of Alfa."
+        " Volume of Alfa for falls up to 2026-06-30: 57 units."
         ' Note N1 of 2026-06-21 says: "*** reports nausea on Alfa."'
     )
     assert replies[2].answer_text.endswith("Nobody had written a note on them by 2026-06-30.")
     assert replies[6].answer_text.endswith(
         'No note on them touches on this. The latest, N2 of 2026-06-28, says: "Met ***."'
     )
-    assert replies[7].answer_text.endswith(
-        "all products, market penetration in their territory is 25.0%."
+    assert replies[8].answer_text.endswith("Market penetration for T1 this quarter: 25.0%.")
+    assert replies[4].answer_text == (
+        "Volume by tier up to 2026-06-30: Tier 1 146 units; Tier 2 10 units."
     )
     assert replies[11].answer_text.endswith(
         '). The latest note, N2 of 2026-06-28, says: "Met ***."'
     )
     refusals = {number: row.refusal for number, row in replies.items() if row.status == "refused"}
-    assert refusals == {
-        3: "off_topic",
-        4: "no_prescriber",
-        5: "unknown_prescriber",
-        10: "no_prescriber",
-    }
+    assert refusals == {3: "off_topic", 5: "unknown_prescriber", 7: "unanswerable"}
 
 
 @pytest.mark.parametrize("source", ["medium_dir", "awkward_dir", "empty_dir"])
@@ -203,7 +199,8 @@ def test_every_question_gets_one_reply_that_names_nobody(spark, request, source)
 
     # Replies read through typos. Where there is none, they cite the note of the bulk answer.
     data, words = Commercial(spark, folder), tokens("question_text")
-    spelled_right = data.questions.where(data.glossary.corrected(words) == words)
+    read = data.glossary.corrected(data.questions.withColumn("read", words), "question_id", "read")
+    spelled_right = read.where(read["read"] == words)
     cited = answers.answer_questions(spark, folder).join(spelled_right, "question_id", "left_semi")
     for number, note in tuples(cited.dropna(subset="note_id"), "question_id", "note_id"):
         assert replies[number].note_id == note
@@ -217,7 +214,7 @@ def test_questions_become_requests_and_tables(spark, story_dir):
         (3, "not_understood", None, None),
         (4, "answered", '{"tier":"Tier 1"}', 146.0),
         (4, "answered", '{"tier":"Tier 2"}', 10.0),
-        (5, "no_data", None, None),
+        (5, "unknown_prescriber", None, None),
         (6, "for_notes", None, None),
         (7, "unanswerable", None, None),
         (8, "answered", "{}", 0.25),
@@ -238,7 +235,7 @@ def test_a_translated_request_gives_the_same_table_when_run_alone(spark, request
     for row in rows:
         if row.status == "answered":
             tables.setdefault(row.request, set()).add((row.cell, row.value))
-    for text in sorted(tables)[:: max(len(tables) // 6, 1)]:
+    for text in sorted(tables)[:: max(len(tables) // 8, 1)]:
         alone = Request.from_json(text)
         expected = [
             (

@@ -125,9 +125,12 @@ def test_an_owner_with_very_many_words_is_matched_by_a_join(spark, awkward_dir,
     assert tuples(joined.select(F.size("own_words"))) != tuples(inlined.select(F.size("own_words")))
 
 
-def test_only_near_misses_of_long_glossary_words_are_corrected(spark, awkward_dir):
-    glossary = Commercial(spark, awkward_dir).glossary
+@pytest.mark.parametrize("max_inline", [0, 100])
+def test_only_near_misses_of_long_glossary_words_are_corrected(spark, awkward_dir, max_inline):
+    glossary = Glossary(Commercial(spark, awkward_dir)["glossary"], max_inline)
     # Typos made up for the test.
-    typed = ["volme vloume volumes nausia unit stick valium"]
-    fixed = evaluate(spark, lambda value: glossary.corrected(text.tokens(value)), typed)
-    assert fixed == [["volume", "volume", "volume", "nausea", "unit", "stick", "valium"]]
+    typed = "volme vloume volumes nausia unit stick valium olumex volme".split()
+    rows = spark.createDataFrame([(1, typed), (2, [])], "id int, words array<string>")
+    fixed = dict(glossary.corrected(rows, "id", "words").collect())
+    assert fixed[1] == "volume volume volume nausea unit stick valium olumex volume".split()
+    assert fixed[2] == []
