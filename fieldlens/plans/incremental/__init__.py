@@ -1,6 +1,7 @@
 """Bringing stored tables up to date without rebuilding them. Every job can safely be run again."""
 
+from fieldlens.plans.incremental.history import prescriber_history
 from fieldlens.plans.incremental.late_facts import refresh_late_months, retry_quarantined
 from fieldlens.plans.incremental.master_changes import merge_master_changes
 
-__all__ = ["merge_master_changes", "refresh_late_months", "retry_quarantined"]
+__all__ = ["merge_master_changes", "prescriber_history", "refresh_late_months", "retry_quarantined"]

@@ -59,14 +59,19 @@ def initial_rows(data: Commercial) -> DataFrame:
     )
 
 
-def sort_out_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each prescriber's newest valid change as a stored master row, and the invalid changes."""
+def split_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid changes, and the others with their ``reasons``."""
     is_known_type = F.col("change_type").isin("upsert", "delete")
     rules = [
         RowRule("null_hcp", F.isnull("hcp_id")),
         RowRule("bad_change_type", ~is_known_type.eqNullSafe(True)),
     ]
-    valid, invalid = split_by_reasons(with_reasons(changes, rules))
+    return split_by_reasons(with_reasons(changes, rules))
+
+
+def sort_out_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each prescriber's newest valid change as a stored master row, and the invalid changes."""
+    valid, invalid = split_changes(changes)
     winners = first_row(valid, ["hcp_id"], [F.desc("changed_at"), F.desc("change_id")]).select(
         "hcp_id",
         *PROFILE_ATTRIBUTES,

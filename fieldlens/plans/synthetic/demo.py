@@ -14,6 +14,8 @@ from fieldlens.functions.templates import fill_one_of
 from fieldlens.functions.text import tokens
 from fieldlens.operators.defects import lowest_keyed
 from fieldlens.operators.embedding import TextEmbedding
+from fieldlens.operators.joins import lookup
+from fieldlens.operators.phrases import concepts
 from fieldlens.operators.profiling import count_rows
 from fieldlens.plans.commercial import AS_OF, HCP_ID, Commercial
 from fieldlens.plans.search.note_index import redacted_terms
@@ -62,12 +64,14 @@ def write_demo_sources(
         hcp_changes=_changes(generate, n_prescribers),
         rep_questions=_questions(generate, n_questions, n_prescribers),
         user_grants=_grants(generate),
+        search_owners=_owners(generate),
         label_aliases=spark.createDataFrame(words.aliases(), ddl("label_aliases")).coalesce(1),
         glossary=spark.createDataFrame(words.glossary(), ddl("glossary")).coalesce(1),
     )
     terms = materialize(redacted_terms(data["field_notes"], data.redactor))
     model = TextEmbedding.fit(terms, EMBEDDING_SIZE)
     write(note_vectors=model.transform(terms), saved_searches=model.transform(_searches(generate)))
+    write(search_judgments=_judgments(data))
     return count_rows({table: data[table] for table in SCHEMAS})
 
 
@@ -124,6 +128,26 @@ def _searches(generate: Generator) -> DataFrame:
     )
 
 
+def _owners(generate: Generator) -> DataFrame:
+    owner = generate.draws("owners").integer("user", 0, N_USERS - 1).alias("user_id")
+    return generate.numbers(N_SEARCHES).select(F.col("id").alias("search_id"), owner)
+
+
+def _judgments(data: Commercial) -> DataFrame:
+    """A note on a search's theme is graded 1, and 3 if it is on the search's product too."""
+
+    def subjects(table: str, key: str, text: str) -> DataFrame:
+        matched = data.glossary.with_matches(data[table], key, tokens(text))
+        theme = F.explode(concepts("theme")).alias("theme")
+        return matched.select(key, theme, concepts("product").alias(f"{table}_products"))
+
+    searches = subjects("saved_searches", "search_id", "query_text")
+    pairs = lookup(subjects("field_notes", "note_id", "note_text"), searches, "theme", "inner")
+    same_product = F.arrays_overlap("field_notes_products", "saved_searches_products")
+    grade = F.when(same_product, 3).otherwise(1)
+    return pairs.withColumns({"judgment_id": F.xxhash64("search_id", "note_id"), "grade": grade})
+
+
 def _grants(generate: Generator) -> DataFrame:
     """Reps see one territory, and everyone else a region."""
     draw = generate.draws("grants")

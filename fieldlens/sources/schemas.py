@@ -85,6 +85,13 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "region": "string",
         "territory_id": "string",
     },
+    "search_owners": {"search_id": "bigint", "user_id": "bigint"},
+    "search_judgments": {
+        "judgment_id": "bigint",
+        "search_id": "bigint",
+        "note_id": "string",
+        "grade": "int",
+    },
 }
 
 # The commercial data proper; the other tables feed the search, access and incremental jobs.

@@ -63,6 +63,13 @@ FRAGMENTS = [
     *["volume", "units", "said", "by tier", "tier 1", "nordic", "the", "the", "and", "what"],
 ]
 
+CONDITION_FRAGMENTS = [
+    *["alfa", "BetaMax", "two words", "tier 1", "nordic", "Denmark", "no", "CARDIOLOGY", "except"],
+    *["excluding", "excluding", "last month", "last quarter", "last year", "last 1 days"],
+    *["last 90 days", "last 0 days", "last 1000 days", "in 2025", "in 2026", "in 2031"],
+    *["since spring", "trending down", "up or down", "declining", "which", "for", "the"],
+]
+
 ALIASES = records(
     "kind spelling canonical",
     *[("tier", spelling, "Tier 1") for spelling in ("a", "tier 1")],
@@ -141,7 +148,7 @@ def awkward_tables(seed=1):
         }
         for number in chance.sample(range(-5, 200), 70)
     ]
-    return {
+    tables = {
         "hcp_master": master + chance.choices(master, k=15),
         "hcp_changes": changes + chance.choices(changes, k=10),
         "hcp_targeting": [
@@ -226,3 +233,26 @@ def awkward_tables(seed=1):
             for _ in range(14)
         ],
     }
+    tables["rep_questions"] += [
+        {
+            "question_id": number,
+            "user_id": chance.randint(1, 9),
+            "hcp_id": pick([None, anyone()]),
+            "asked_at": moment(),
+            "question_text": "Units " + " ".join(chance.choices(CONDITION_FRAGMENTS, k=number % 6)),
+        }
+        for number in range(1000, 1150)
+    ]
+    tables["search_owners"] = [
+        {"search_id": number, "user_id": pick([None, *range(1, 10)])} for number in range(1, 27)
+    ]
+    tables["search_judgments"] = [
+        {
+            "judgment_id": number,
+            "search_id": chance.randint(3, 26),
+            "note_id": f"N{chance.randint(0, 340)}",
+            "grade": pick([None, -1, 0, 0, 1, 2, 3, 4]),
+        }
+        for number in range(3000)
+    ]
+    return tables

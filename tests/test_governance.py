@@ -2,17 +2,27 @@
 
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from fieldlens.errors import LeakError
 from fieldlens.functions import pii
 from fieldlens.operators.masking import MaskingPolicy
-from fieldlens.plans import governance
+from fieldlens.plans import answers, curation, governance, quality, search
 from fieldlens.plans.commercial import Commercial
 from fieldlens.plans.governance.access import visible_to
+from fieldlens.plans.governance.erasure import ACTIONS, refuse_remains
 from fieldlens.sources.lake import Lake
-from tests.support import assert_same_rows, query, tuples, write_sources
+from tests.awkward import GLOSSARY
+from tests.support import (
+    assert_same_rows,
+    query,
+    records,
+    stored_text,
+    tuples,
+    write_sources,
+)
 
 
 @pytest.mark.parametrize("source", ["small_dir", "awkward_dir", "empty_dir"])
@@ -55,6 +65,23 @@ def test_a_leak_in_any_column_stops_publication(spark, tmp_path, output_dir):
         governance.publish_masked_layer(spark, folder, output_dir, "made-up secret")
     assert "ada" not in str(refusal.value)
     assert not Lake(spark, output_dir)["masked.notes"].exists()
+    assert "ada@" not in stored_text(output_dir)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        answers.explain_declines,
+        answers.declining_prescribers_with_notes,
+        quality.find_resent_rows,
+        curation.record_lineage,
+    ],
+)
+def test_no_name_or_email_stays_in_the_shared_folder(spark, medium_dir, tmp_path, job):
+    with mock.patch("fieldlens.sources.scratch.shared_folder", return_value=str(tmp_path)):
+        assert job(spark, medium_dir).collect()
+    left = stored_text(tmp_path)
+    assert "HCP_" in left and "@" not in left and "Dr. " not in left
 
 
 def test_another_policy_and_role(spark, tmp_path):
@@ -82,3 +109,93 @@ def test_a_user_gets_the_rows_that_the_access_report_counts(spark, awkward_dir):
         (99, 0),
     ]:
         assert visible_to(data, data["field_notes"], user).count() == n_notes
+
+
+def two_territories(folder, grants):
+    return write_sources(
+        folder,
+        hcp_master=records(
+            "hcp_id hcp_full_name territory_id", ("north", "Dr. Ada", "T1"), ("south", None, "T2")
+        ),
+        territory_performance=records("territory_id region", ("T1", "Nordics"), ("T2", "Iberia")),
+        prescriptions=records(
+            "prescription_id hcp_id quantity", ("1", "north", 7), ("2", "south", 4_242)
+        ),
+        field_notes=records(
+            "note_id hcp_id note_text",
+            *[("N1", "north", "Ada sees nausea."), ("N2", "south", "Nausea, in confidence.")],
+            ("N3", None, "Nausea somewhere."),
+        ),
+        rep_questions=[
+            {"question_id": n, "user_id": user, "hcp_id": hcp, "question_text": "Units and nausea?"}
+            for n, (user, hcp) in enumerate([(1, "north"), (1, "south"), (1, None), (99, "north")])
+        ],
+        saved_searches=[{"search_id": n, "query_text": "nausea"} for n in range(3)],
+        search_owners=records("search_id user_id", (0, 1), (1, 99)),
+        user_grants=records("user_id region territory_id", *grants),
+        glossary=GLOSSARY,
+    )
+
+
+def test_a_denied_question_gets_an_audit_row_and_nothing_else(spark, tmp_path, output_dir):
+    overlapping = [(1, "Nordics", None), (1, None, "T1"), (1, "Nordics", "T1"), (1, None, None)]
+    served = answers.governed_answers(spark, two_territories(tmp_path, overlapping), output_dir)
+    denied = [(n, False, None, None, None, None) for n in (1, 2, 3)]
+    assert tuples(served) == [(0, True, "both", 7, "N1", "*** sees nausea."), *denied]
+    audit = Lake(spark, output_dir)["app.answer_audit"].read().drop("asked_at")
+    assert tuples(audit) == [
+        (0, 1, "north", True),
+        (1, 1, "south", False),
+        (2, 1, None, False),
+        (3, 99, "north", False),
+    ]
+    assert not any(secret in stored_text(output_dir) for secret in ("4242", "N2", "Ada", "Units"))
+
+
+def test_a_changed_grant_changes_search_results_without_a_new_index(spark, tmp_path, output_dir):
+    search.build_note_index(spark, two_territories(tmp_path, []), output_dir)
+    for region, note in [("Nordics", "N1"), ("Iberia", "N2")]:
+        folder = two_territories(tmp_path / region, [(1, region, None)])
+        hits = search.governed_note_search(spark, folder, output_dir, index_dir=output_dir)
+        assert tuples(hits.drop("score")) == [(0, 1, 1, note)]
+        audit = Lake(spark, output_dir)["app.search_audit"].read()
+        assert tuples(audit) == [(0, 1, [note]), (1, 99, []), (2, None, [])]
+
+
+def test_erasure_removes_unlinks_and_scrubs_and_is_then_done(spark, tmp_path, output_dir):
+    folder = write_sources(
+        tmp_path,
+        hcp_master=records(
+            "hcp_id hcp_full_name email", ("gone", " dr. ada ek", "ada@x.example"), ("back", "", "")
+        ),
+        hcp_changes=records(
+            "change_id hcp_id change_type email",
+            *[(1, "gone", "upsert", "old@x.example"), (2, "gone", "delete", None)],
+            *[(3, "back", "delete", None), (4, "back", "upsert", None)],
+        ),
+        field_notes=records(
+            "note_id hcp_id note_text",
+            ("N1", "gone", "Met."),
+            ("N2", "back", "Dr. Ada Ek (OLD@x.example) met Dr. Ada Bo, bo@x.example, Dr. Ada Ek"),
+        ),
+        note_vectors=records("note_id", ("N1",), ("N2",)),
+        prescriptions=records(
+            "prescription_id hcp_id quantity", ("1", "gone", 5), ("2", "back", 6)
+        ),
+    )
+    assert tuples(governance.erase_prescribers(spark, folder, output_dir)) == [
+        ("field_notes", "N1", "deleted", 1, 0),
+        ("field_notes", "N2", "scrubbed", 1, 3),
+        ("hcp_changes", "1", "deleted", 1, 0),
+        ("hcp_master", "gone", "deleted", 1, 0),
+        ("note_vectors", "N1", "deleted", 1, 0),
+        ("prescriptions", "1", "unlinked", 1, 0),
+    ]
+    kept = {t: Lake(spark, output_dir)[f"retained.{t}"].read() for t in (*ACTIONS, "note_vectors")}
+    scrubbed = "*** (***) met Dr. Ada Bo, bo@x.example, ***"
+    assert tuples(kept["field_notes"], "note_text") == [(scrubbed,)]
+    assert tuples(kept["prescriptions"], "quantity", "hcp_id") == [(5, None), (6, "back")]
+    after = {table: rows.toArrow().to_pylist() for table, rows in kept.items()}
+    assert governance.erase_prescribers(spark, write_sources(tmp_path / "after", **after)).isEmpty()
+    with pytest.raises(LeakError, match="prescriptions"):
+        refuse_remains(kept, kept["hcp_master"].select("hcp_id"))

@@ -3,14 +3,18 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from fieldlens.errors import ReconciliationError
 from fieldlens.plans import incremental
+from fieldlens.plans.incremental.history import refuse_overlaps
 from fieldlens.sources.lake import Lake
-from tests.awkward import HOT, awkward_tables
+from tests.awkward import ALIASES, HOT, awkward_tables
 from tests.support import (
     Stopped,
     assert_matches_sql,
     query,
+    records,
     stop_before_publishing,
     tuples,
     write_sources,
@@ -89,3 +93,47 @@ def test_a_late_prescription_rewrites_only_its_month(spark, awkward_dir, tmp_pat
     assert set(tuples(volumes.where("month_rewritten"), "month")) == {(date(2026, 1, 1),)}
     changed = before ^ set(volumes.inputFiles())
     assert changed and all("month=2026-01-01" in file for file in changed)
+
+
+@pytest.mark.parametrize("moment", [datetime(2026, 5, 1), datetime(2026, 7, 1)])
+def test_stragglers_with_the_latest_loaded_arrival_time_count_once(
+    spark, tmp_path, output_dir, moment
+):
+    days = [date(2026, 1, 9), date(2026, 2, 9), date(2026, 1, 10), date(2026, 3, 1)]
+    rows = records(
+        "prescription_id hcp_id prescription_date quantity received_at",
+        *[(str(n), HOT, day, 10**n, moment) for n, day in enumerate(days)],
+    )
+    for count, expected in [(2, [1, 10]), (3, [101, 10]), (4, [101, 10, 1000])]:
+        folder = write_sources(
+            tmp_path / str(count), hcp_master=[{"hcp_id": HOT}], prescriptions=rows[:count]
+        )
+        volumes = incremental.refresh_late_months(spark, folder, output_dir)
+        assert [row.volume for row in volumes.orderBy("month").collect()] == expected
+
+
+def test_history_credits_each_day_to_the_version_at_its_start(spark, tmp_path, output_dir):
+    noon, night, back = datetime(2026, 4, 2, 12), datetime(2026, 4, 4), datetime(2026, 4, 5, 0, 1)
+    folder = write_sources(
+        tmp_path,
+        hcp_master=[{"hcp_id": HOT, "territory_id": "T1", "hcp_tier": "A"}] * 2,
+        label_aliases=ALIASES,
+        hcp_changes=records(
+            "change_id hcp_id change_type territory_id changed_at",
+            *[(1, HOT, "upsert", "outvoted", noon), (2, HOT, "upsert", "T2", noon)] * 2,
+            *[(3, HOT, "delete", None, night), (4, HOT, "upsert", "T3", back)],
+            (5, HOT, "rename", "invalid", back),
+        ),
+        prescriptions=records(
+            "prescription_id hcp_id prescription_date quantity",
+            *[(str(day), HOT, date(2026, 4, day), 10**day) for day in range(1, 7)],
+        ),
+    )
+    history = incremental.prescriber_history(spark, folder, output_dir)
+    assert tuples(history) == [
+        (HOT, 1, None, None, noon, "T1", "Tier 1", 2, 110),
+        (HOT, 2, 2, noon, night, "T2", None, 1, 1_000),
+        (HOT, 3, 4, back, None, "T3", None, 1, 1_000_000),
+    ]
+    with pytest.raises(ReconciliationError, match="overlap"):
+        refuse_overlaps(history.withColumn("valid_to", F.expr("valid_to + INTERVAL 1 SECOND")))

@@ -1,8 +1,7 @@
 """The physical plans that jobs run on large data keep the shape that lets them scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,45 +11,65 @@ from fieldlens.operators.semantic import Request
 from fieldlens.plans import answers, curation, metrics, notes, search
 from fieldlens.plans.answers.briefs import find_brief
 from fieldlens.sources.lake import Lake
+from tests.support import query, session_settings, shuffled_rows, tuples, write_sources
 
 # Jobs in which a hot prescriber, term or address meets another large table.
 EXPOSED_TO_SKEW = [
+    "answer_cohort_questions",
     "answer_evidence",
     "answer_questions",
+    "answer_scoped_questions",
     "audit_note_leaks",
+    "call_impact",
     "declining_prescribers_with_notes",
     "filtered_search",
     "quote_passage",
     "row_access",
     "top_prescribers",
 ]
+SPLITTING_FACTS = [
+    "curate_star_schema",
+    "quarantine_bad_rows",
+    "retry_quarantined",
+    "stream_curate_prescriptions",
+]
 
 
 def plan_of(frame, mode="simple"):
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue()
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), mode)
 
 
-@pytest.mark.parametrize("name", EXPOSED_TO_SKEW)
-def test_no_step_pairs_all_rows_or_ranks_a_whole_group(
-    spark, small_dir, without_broadcasts, monkeypatch, name
-):
+def plans_of(job, *arguments, mode="simple"):
+    """The plans of everything that a job writes, and of its result."""
     plans, write = [], DataFrameWriter.parquet
 
     def recording(writer, path):
-        plans.append(writer._df)
+        plans.append(plan_of(writer._df, mode))
         write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    plans.append(JOBS[name](spark, small_dir))
-    for plan in map(plan_of, plans):
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        result = job(*arguments)
+    return [*plans, plan_of(result, mode)]
+
+
+def largest_shuffle(spark, name, source_dir, **options):
+    """The most rows that one stage of a job shuffles when only tiny tables can be broadcast."""
+    limit = {"spark.sql.autoBroadcastJoinThreshold": "20k"}
+    with session_settings(spark, limit), shuffled_rows(spark) as counts:
+        JOBS[name](spark, source_dir, **options).collect()
+    return max(counts)
+
+
+@pytest.mark.parametrize("name", EXPOSED_TO_SKEW)
+def test_no_step_pairs_all_rows_or_ranks_a_whole_group(spark, small_dir, without_broadcasts, name):
+    for plan in plans_of(JOBS[name], spark, small_dir):
         assert not re.search("CartesianProduct|NestedLoopJoin|BroadcastExchange|EvalPython", plan)
         assert ("row_number()" in plan) == ("WindowGroupLimit" in plan)
 
 
 def test_the_flagship_reads_only_the_prescriptions_it_needs(spark, small_dir):
-    plan = plan_of(answers.declining_prescribers_with_notes(spark, small_dir), "formatted")
+    plan = plans_of(answers.declining_prescribers_with_notes, spark, small_dir, mode="formatted")[0]
     assert "GreaterThanOrEqual(prescription_date,2026-01-02)" in plan
     assert "ReadSchema: struct<hcp_id:string,prescription_date:date,quantity:int>" in plan
 
@@ -78,3 +97,45 @@ def test_stored_tables_are_searched_without_reading_them_whole(spark, small_dir,
     answers.pre_call_brief(spark, small_dir, output_dir)
     plan = plan_of(find_brief(Lake(spark, output_dir), "HCP_00000042"), "formatted")
     assert re.search(r"PartitionFilters: \[.*\(bucket#\d+ = \d+\)", plan)
+
+
+@pytest.mark.parametrize("name", SPLITTING_FACTS)
+def test_facts_are_split_by_one_write_and_never_cached(spark, small_dir, name):
+    with mock.patch.object(type(spark.range(0)), "persist", side_effect=AssertionError):
+        plans = plans_of(JOBS[name], spark, small_dir)
+    assert sum("THEN null_hcp" in plan for plan in plans) == 1
+
+
+def test_the_flagship_shuffles_only_its_cohorts_notes(spark, medium_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        cohort = answers.declining_prescribers_with_notes(spark, medium_dir)
+        with shuffled_rows(spark) as counts:
+            n_rows = len(cohort.collect())
+    assert 0 < max(counts) <= n_rows
+
+
+@pytest.mark.parametrize(
+    ("name", "share"), [("validate_semantic_model", 0.1), ("answer_questions", 0.3)]
+)
+def test_facts_are_summed_before_they_are_joined(spark, medium_dir, name, share):
+    n_facts = spark.read.parquet(f"{medium_dir}/prescriptions.parquet").count()
+    assert largest_shuffle(spark, name, medium_dir) < share * n_facts
+
+
+def test_a_filtered_search_shuffles_only_admitted_postings(spark, medium_dir, tmp_path, output_dir):
+    search.build_note_index(spark, medium_dir, output_dir)
+    (busiest,) = query(medium_dir, "SELECT mode(hcp_id) AS hcp_id FROM field_notes")
+    theirs = query(medium_dir, f"FROM field_notes WHERE hcp_id = '{busiest['hcp_id']}'")
+    searches = [{"search_id": 1, "query_text": "the", **busiest}]
+    folder = write_sources(tmp_path, saved_searches=searches)
+    shuffled = largest_shuffle(spark, "filtered_search", folder, index_dir=output_dir)
+    assert 0 < shuffled <= len(theirs)
+
+
+def test_semantic_search_fits_again_only_for_other_notes(spark, small_dir, awkward_dir, output_dir):
+    def run(source_dir):
+        hits = tuples(search.semantic_search(spark, source_dir, output_dir))
+        return hits, Lake(spark, output_dir)["analytics.note_embeddings"].current()
+
+    first = run(small_dir)
+    assert run(small_dir) == first and run(awkward_dir)[1] != first[1]
