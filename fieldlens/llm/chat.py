@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.arrays import bind
 from fieldlens.llm.frames import or_empty
+from fieldlens.operators.joins import lookup
+from fieldlens.sources.scratch import materialize
 
 BEGIN, ROLE_OPEN, ROLE_CLOSE, TURN_END = "<s>", "<|", "|>\n", "</s>\n"
 
@@ -44,6 +46,7 @@ def expand_replies(
     text: str = "text",
     trained_role: str = "assistant",
     keep_unanswered: bool = False,
+    turns_per_part: int = 128,
 ) -> DataFrame:
     """One example per turn of ``trained_role``: all earlier turns as context, then that reply.
 
@@ -57,8 +60,9 @@ def expand_replies(
     empty, and a repeated row is a turn of its own. Rows without a ``conv_id`` belong to no
     conversation and are left out, as are all other columns.
 
-    Only the turns are shuffled. A task holds a conversation once, which is the size of its last
-    example, and emits the examples one after the other.
+    Only turns are shuffled, never examples. A task holds a conversation once, which is the size of
+    its last example. The examples of one with over ``turns_per_part`` turns grow with its square,
+    so they are dealt to several tasks, numbered by ``part``; for all others that column is null.
     """
     said = F.struct(
         F.col(turn).isNull().alias("unplaced"),
@@ -67,22 +71,25 @@ def expand_replies(
         or_empty(text).alias("text"),
     )
     rows = turns.select(F.col(conv_id).alias("id"), said.alias("said")).dropna(subset="id")
-    gathered = rows.groupBy("id").agg(F.sort_array(F.collect_list("said")).alias("turns"))
+    gathered = _with_parts(rows, turns_per_part).groupBy("id", "part")
+    gathered = gathered.agg(F.sort_array(F.collect_list("said")).alias("turns"))
 
     def ends_example(each: Column, place: Column) -> Column:
         trained = each["role"] == trained_role
         unanswered = F.lit(keep_unanswered) & (place == F.size("turns") - 1)
         loss_chars = F.when(trained, F.length(escape(each["text"]))).otherwise(0)
         ending = F.struct((place + 1).alias("n_turns"), loss_chars.alias("loss_chars"))
-        return F.when(trained | unanswered, ending)
+        is_mine = F.isnull("part") | (F.col("part") == F.floor(place / turns_per_part))
+        return F.when((trained | unanswered) & is_mine, ending)
 
     written = gathered.select(
         "id",
+        "part",
         F.transform("turns", _write_turn).alias("written"),
         F.array_compact(F.transform("turns", ends_example)).alias("endings"),
     )
     context = F.array_join(F.slice("written", 1, F.col("n_turns")), "")
-    examples = written.select("id", "written", F.inline("endings"))
+    examples = written.select("id", "part", "written", F.inline("endings"))
     examples = examples.withColumn("text", F.concat(F.lit(BEGIN), context))
     loss_end = F.length("text") - len(TURN_END)
     return examples.select(
@@ -92,6 +99,7 @@ def expand_replies(
         (loss_end - F.col("loss_chars")).alias("loss_start"),
         loss_end.alias("loss_end"),
         (F.col("n_turns") == F.size("written")).alias("is_whole"),
+        "part",
     )
 
 
@@ -114,6 +122,14 @@ def read_loss_text() -> Column:
     return unescape(F.substring("text", start + 1, F.col("loss_end") - start))
 
 
+def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each turn once for every ``part`` of its conversation."""
+    long = rows.groupBy("id").count().where(F.col("count") > turns_per_part)
+    last = F.floor((F.col("count") - 1) / turns_per_part).cast("int")
+    counted = lookup(rows, materialize(long), "id", row_id="said")
+    return counted.withColumn("part", F.explode_outer(F.sequence(F.lit(0), last)))
+
+
 def _write_turn(turn: Column) -> Column:
     role, text = escape(turn["role"]), escape(turn["text"])
     return F.concat(F.lit(ROLE_OPEN), role, F.lit(ROLE_CLOSE), text, F.lit(TURN_END))

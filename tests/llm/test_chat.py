@@ -1,6 +1,7 @@
 """Chat examples. All conversations are made up for the test."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -48,6 +49,14 @@ def test_hostile_roles_and_texts_read_back(spark):
         assert trained == (given[-1][1] if given[-1][0] == "assistant" else "")
 
 
+def test_a_long_conversation_is_expanded_in_parts_with_the_same_examples(spark):
+    rows = [(int(n > 3), n, ["user", "assistant"][n % 2], f"t{n}") for n in range(45)]
+    turns = spark.createDataFrame(rows, SCHEMA)
+    whole, dealt = (expand_replies(turns, turns_per_part=size).collect() for size in (100, 8))
+    assert sorted(row[:-1] for row in dealt) == sorted(row[:-1] for row in whole)
+    assert Counter(row.part for row in dealt) == {None: 2, **dict.fromkeys(range(5), 4)}
+
+
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     long = "x\\" * 300_000
     rows = [
@@ -71,5 +80,5 @@ def test_stored_conversations_take_one_shuffle_and_no_python(spark, medium_dir):
     turns = spark.read.parquet(f"{medium_dir}/conversations.parquet")
     examples = chat_examples(spark, medium_dir)
     plan = examples._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1 and "Python" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan
     assert examples.count() == turns.where("role = 'assistant'").count()
