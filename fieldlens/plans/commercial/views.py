@@ -146,7 +146,8 @@ class Commercial:
         ids = self["hcp_master"].select("hcp_id")
         if fits_broadcast(ids):
             return totals.join(F.broadcast(ids), "hcp_id", "left_semi")
-        return totals.join(narrowed(ids, totals, ["hcp_id"]).distinct(), "hcp_id", "left_semi")
+        # Spark may move a semi join below the aggregation that made the totals, but not this one.
+        return totals.join(narrowed(ids, totals, ["hcp_id"]).distinct(), "hcp_id")
 
     def quotes(self, cited: DataFrame) -> DataFrame:
         """The redacted ``quote``, ``hcp_id`` and ``note_date`` of each ``note_id`` that is cited.

@@ -103,7 +103,7 @@ def test_stored_tables_are_searched_without_reading_them_whole(spark, small_dir,
 def test_facts_are_split_by_one_write_and_never_cached(spark, small_dir, name):
     with mock.patch.object(type(spark.range(0)), "persist", side_effect=AssertionError):
         plans = plans_of(JOBS[name], spark, small_dir)
-    assert sum("THEN null_hcp" in plan for plan in plans) == 1
+    assert sum("THEN unknown_hcp" in plan for plan in plans) == 1
 
 
 def test_the_flagship_shuffles_only_its_cohorts_notes(spark, medium_dir):
