@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
@@ -51,11 +51,11 @@ TOOLS = (write_demo_sources, show_table, compact_table)
 COMMANDS = JOBS | {tool.__name__: tool for tool in TOOLS}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """The parser of all commands. Their help texts are the functions' docstrings."""
     parser = argparse.ArgumentParser(prog="fieldlens", description="Run a Fieldlens job.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, function in COMMANDS.items():
+    for name, function in offered.items():
         text = inspect.getdoc(function).replace("%", "%%")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _add_parameters(command, function)
@@ -64,16 +64,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] = COMMANDS) -> int:
     """Run one command and return the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(offered).parse_args(argv))
     command, show, save = (arguments.pop(name) for name in ("command", "show", "save"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("fieldlens").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
         with scratch_scope(spark):
-            result = COMMANDS[command](spark, **arguments)
+            result = offered[command](spark, **arguments)
             if save:
                 result.write.parquet(save)
                 result = spark.read.parquet(save)
