@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -52,13 +50,10 @@ class PieceVocabulary:
         self._spellings = pa.array(spellings, pa.large_binary())
         self._build_trie()
 
-    @cached_property
-    def _reader(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self.model)
-
     def normalize(self, texts: pa.Array) -> list[str]:
         """The texts as the model reads them, with its marks in place of spaces."""
-        return [self._reader.normalize(text) for text in texts.to_pylist()]
+        reader = SentencePieceProcessor(model_proto=self.model)
+        return [reader.normalize(text) for text in texts.to_pylist()]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of each list of valid ids. Bytes that are not UTF-8 become U+FFFD."""
@@ -121,14 +116,12 @@ class _MergeRules:
         self._ranks = np.unique(-vocabulary.scores[self._results], return_inverse=True)[1]
         letters = [[ids.get(c, unknown) for c in p] if p in ids else [unknown] for p in pieces]
         self._letters, self._offsets = ragged.from_lists(pa.array(letters))
-
-    @cached_property
-    def _memory(self) -> np.ndarray:
-        """A fixed number of slots, each with the last pair that fell on it and its verdict."""
-        return np.full(1 << _SLOT_BITS, -1, np.int64)
+        self._memory: np.ndarray | None = None
 
     def leave_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The verdict for each pair of pieces."""
+        """The verdict for each pair. A fixed number of slots remembers the latest ones."""
+        if self._memory is None:
+            self._memory = np.full(1 << _SLOT_BITS, -1, np.int64)
         pairs, slots = left.astype(np.int64) * self._size + right, _slots(left, right)
         entries = self._memory[slots]
         missed = np.flatnonzero(entries >> 1 != pairs)
