@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the source folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. The filters treat
+repeated rows alike, and no documents give no documents.
 """
 
 from __future__ import annotations
@@ -28,31 +29,50 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that have no letter, or in which no learned language is likelier than not."""
+    """Keep the documents in which one learned language is likelier than not.
+
+    Null texts and texts without a letter go. A null ``lang`` only keeps a row out of training. If
+    no row can be learned from, nothing can be judged and all documents stay.
+    """
     model = train_language_model(docs.where(~held_out_of_language()))
+    if not model.languages:
+        return docs
     identified = identify_language(_texts(docs), model)
     return unpacked(identified.where(F.col("score") >= MIN_LANGUAGE_SCORE))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that their nearest labelled examples make likelier toxic than not."""
+    """Drop the documents that their nearest labelled examples make likelier toxic than not.
+
+    The examples are those of ``docs`` that the table ``labels`` marks. A null or empty text is
+    judged like any text without a cue word, and without a toxic example all documents stay.
+    """
     labels = read_table(spark, source_dir, "labels").where(~held_out_of_toxicity())
     scored = score_toxicity(_texts(docs), train_toxicity_model(docs, labels))
     return unpacked(scored.where(F.col("score") < TOXIC_FROM))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the least id of each group whose fingerprints are chained within three bits."""
+    """Keep the least id of each group whose fingerprints are chained within three bits.
+
+    Null and empty texts are one group. A repeated row stays once, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Repeat or sample documents until each source has its weight's share of the words."""
+    """Repeat or sample documents until each source has its weight's share of the words.
+
+    No document is taken over three times. Null is the last source, and a null text has no words.
+    """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and tell whether they decode to it."""
+    """Replace each text by its SentencePiece ids, and tell whether they decode to it.
+
+    Every repeat of a document is encoded, and a null or empty text has no ids.
+    """
     encoded = encode_pieces(docs, load_vocabulary())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
