@@ -25,6 +25,17 @@ def sorted_csv(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")
 
 
+def count_at_most(ordered: Column, value: Column) -> Column:
+    """How many elements of a sorted array do not exceed ``value``, by bisection; 0 for null."""
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ordered, further - 1) <= value, further).otherwise(count)
+
+    powers = F.sequence(F.log2(F.size(ordered) + 1).cast("int"), F.lit(0))
+    return F.aggregate(powers, F.lit(0), advance)
+
+
 def running_starts(lengths: Column, block: int = 256) -> Column:
     """Where consecutive pieces of these lengths start.
 

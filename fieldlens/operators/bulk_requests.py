@@ -2,21 +2,22 @@
 
 Requests differ endlessly in their filter values and dates, but they have few shapes: the dimensions
 that they group or filter on. The model computes the shapes together as subtotals, each cell with
-its sums by day. A distinct request then picks its cells by an equi-join on its filter values, and
-adds up its own days.
+its running totals by day. A distinct request then picks its cells by an equi-join on its filter
+values, and takes the difference of two totals.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from fieldlens.functions.arrays import constant
+from fieldlens.functions.arrays import constant, count_at_most
 from fieldlens.functions.measures import or_zero
 from fieldlens.operators.joins import lookup, stack
 from fieldlens.operators.ranking import top_k
@@ -85,8 +86,8 @@ class BulkRequests:
 
         families = defaultdict(list)
         possible = len(self.model.measures) * 2 ** (len(self.model.dimensions) + len(self.filters))
-        first_edge = F.min(F.least(F.date_sub("date_from", 1), "date_to")).alias("first_edge")
-        kinds = requests.groupBy(kind).agg(first_edge, F.max("date_to").alias("last_edge"))
+        edges = requests.withColumn("edge", F.explode(F.array(*_edges())))
+        kinds = edges.groupBy(kind).agg(F.collect_set("edge").alias("edges"))
         for found in kinds.take(possible):
             families[self.model.measures[found.measure].table, found.use].append(found)
         runs = [partial(self._answer_family, tables, requests, each) for each in families.values()]
@@ -109,7 +110,7 @@ class BulkRequests:
             is_excluded = F.array_contains(f"not_{name}", F.col("values")[name])
             pairs = pairs.where(~is_excluded.eqNullSafe(True))
         sums = [
-            F.sum(F.when(F.col("measure") == measure, _in_period_total(part))).alias(part)
+            F.sum(F.when(F.col("measure") == measure, _total_between_edges(part))).alias(part)
             for measure in measures
             for part in self.model.part_names(measure)
         ]
@@ -117,8 +118,10 @@ class BulkRequests:
         value = F.coalesce(
             *(F.when(F.col("measure") == m, self.model.figure(m).cast("double")) for m in measures)
         )
+        n_before, n_through = (count_at_most(F.col("days"), edge) for edge in _edges())
         rows = (
-            pairs.where(F.exists("days", _is_in_period))
+            pairs.withColumns({"n_before": n_before, "n_through": n_through})
+            .where(F.col("n_before") < F.col("n_through"))
             .groupBy("request", "measure", "owner", cell)
             .agg(*sums)
             .select("request", "measure", "cell", value.alias("value"))
@@ -146,17 +149,21 @@ class BulkRequests:
             for name in self.model.dimensions
         }
         parts = [part for measure in measures for part in self.model.part_names(measure)]
-        sums = F.struct(_DAY, *(or_zero(part).cast("double").alias(part) for part in parts))
         is_ranking = kinds[0].use == "ranking"
-        daily = daily.withColumn("owner", values[self.ranked] if is_ranking else F.lit(""))
+        owner = values[self.ranked] if is_ranking else F.lit("")
+        daily = daily.withColumns({"owner": owner, "values": F.struct(*values.values())})
         if is_ranking:
             # With an owner's cells in one task, its totals are cut to the top before any shuffle.
             daily = daily.repartition(shuffle_width(daily.sparkSession), "owner")
-        by_level = constant(uses, _USES)
+        cell = ["level", "owner", "values"]
+        so_far = Window.partitionBy(cell).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, 0)
+        totals = (or_zero(F.sum(part).over(so_far)).cast("double").alias(part) for part in parts)
+        used_as = F.inline(F.get(constant(uses, _USES), "level"))
         return (
-            daily.groupBy("level", "owner", F.struct(*values.values()).alias("values"))
-            .agg(F.collect_list(sums).alias("days"))
-            .select("owner", "values", "days", F.inline(F.get(by_level, "level")))
+            daily.withColumn("totals", F.struct(_DAY, *totals))
+            .groupBy(cell)
+            .agg(F.sort_array(F.collect_list("totals")).alias("totals"))
+            .select("owner", "values", "totals", F.col("totals")[_DAY].alias("days"), used_as)
             .withColumn("filter", _values_among("filtered", self.filters))
         )
 
@@ -167,15 +174,18 @@ class BulkRequests:
         shapes: Sequence[tuple],
         kinds: Sequence[Row],
     ) -> DataFrame:
-        """The subtotals by ``day``. Days that no request tells apart at the start become one."""
+        """The subtotals by ``day``, a number. Days that no request tells apart become one."""
         grouped = sorted({name for shape in shapes for name in shape})
+        edges = sorted({edge for kind in kinds for edge in kind.edges})
         if _DATE not in self.model.dimensions_of(measures[0]):
             sums = self.model.sum_parts(tables, Request(measures, grouped, subtotals=shapes))
-            return sums.withColumn(_DAY, F.lit(None).cast("date"))
+            return sums.withColumn(_DAY, F.lit(edges[0]))
         date = self.model.dimensions[_DATE]
-        day = replace(date, value=F.greatest(date.value, F.lit(min(k.first_edge for k in kinds))))
+        next_edges = [edges[bisect_left(edges, day)] for day in range(edges[0], edges[-1] + 1)]
+        offset = F.greatest(F.unix_date(date.value) - edges[0], F.lit(0))
+        day = replace(date, value=F.get(constant(next_edges, "array<int>"), offset))
         model = replace(self.model, dimensions={**self.model.dimensions, _DAY: day})
-        until = {_DATE: Between(high=max(kind.last_edge for kind in kinds))}
+        until = {_DATE: Between(high=F.date_from_unix_date(F.lit(edges[-1])))}
         by_day = [(*shape, _DAY) for shape in shapes]
         return model.sum_parts(tables, Request(measures, [*grouped, _DAY], until, by_day))
 
@@ -189,16 +199,14 @@ def _if_any(values: str) -> Column:
     return F.when(F.size(values) > 0, F.col(values))
 
 
-def _is_in_period(sums: Column) -> Column:
-    day = sums[_DAY]
-    return day.isNull() | day.between(F.coalesce("date_from", day), F.col("date_to"))
+def _edges() -> tuple[Column, Column]:
+    """The numbers of the last day before a request's period and of the last day in it."""
+    return F.unix_date("date_from") - 1, F.unix_date("date_to")
 
 
-def _in_period_total(part: str) -> Column:
-    def add(total: Column, sums: Column) -> Column:
-        return F.when(_is_in_period(sums), total + sums[part]).otherwise(total)
-
-    return F.aggregate("days", F.lit(0.0), add)
+def _total_between_edges(part: str) -> Column:
+    before, through = (F.get("totals", F.col(n) - 1)[part] for n in ("n_before", "n_through"))
+    return through - or_zero(before)
 
 
 def _values_among(listed: str, dimensions: Sequence[str]) -> Column:

@@ -22,12 +22,12 @@ from fieldlens.sources.scratch import materialize
 # Words and courtesies that never change which figure is meant.
 HARMLESS = (
     *"""
-    a about account accounts across all among an and any anyone are at been but by can check compare
-    could current currently did do doctors does far figure figures for get give had has have how i
-    in is it know let like many me much my now number numbers of on or our overall please prescribe
-    prescribed prescriber prescribers prescribes prescribing region reps s see show so sold tell
-    thanks the there this to total totals us versus vs want was we were what would write writes
-    written wrote you
+    a about account accounts across all also among an and any anyone anything are at been but by can
+    check compare could current currently did do doctors does far figure figures for get give had
+    has have hear heard how i in is it know let like many me much my now number numbers of on or our
+    overall please prescribe prescribed prescriber prescribers prescribes prescribing region reps s
+    say see show so sold tell thanks the there this to too total totals us versus vs want was we
+    were what would write writes written wrote you
     """.split(),
     *("before my call", "quick one", "my manager", "to date"),
 )
@@ -44,6 +44,7 @@ IMPLIED = {
     ("cue", "notes"): ("on their mind", "recap", "colleagues", "concern", "concerns", "complaints"),
     ("trend", "any"): ("up or down", "trending", "trending up", "growing", "rising"),
     ("trend", "down"): ("trending down", "going down", "declining", "falling", "dropping"),
+    ("recency", "lately"): ("lately", "recently"),
     ("listing", "who"): ("which", "who", "whose", "list"),
     ("screen", "prescriber"): ("they", "their", "them", "this prescriber", "here"),
     ("negation", "not"): ("excluding", "except", "without", "outside", "not", "other than"),
@@ -125,7 +126,14 @@ def _unread_wording() -> Column:
     def places(match: Column) -> Column:
         return F.sequence(match["position"], match["position"] + match["length"] - 1)
 
-    read = F.filter("matches", lambda match: F.array_contains(served, match["kind"]))
+    def is_served(match: Column) -> Column:
+        # "Noted lately" asks for the newest notes, whereas "volume lately" leaves the period open.
+        cues = F.filter("matches", lambda cue: cue["kind"] == "cue")
+        follows_cue = F.exists(cues, lambda c: c["position"] + c["length"] == match["position"])
+        kind = match["kind"]
+        return F.array_contains(served, kind) | ((kind == "recency") & follows_cue)
+
+    read = F.filter("matches", is_served)
     everywhere = F.transform("words", lambda _, index: index + 1)
     left_over = F.array_except(everywhere, F.flatten(F.transform(read, places)))
     words = F.transform(left_over, lambda place: F.get("words", place - 1))

@@ -84,6 +84,7 @@ UNANSWERED = [
     ("Volume last month versus this month", None, "unclear", "this month"),
     ("Volume excluding samples", None, "unclear", "excluding samples"),
     ("Rivalo units", "dane", "unclear", "rivalo"),
+    ("Volume lately", None, "unclear", "lately"),
     ("Average units", None, "unclear", "average"),
     ("Market share last year", None, "unanswerable", None),
     ("What is their volume?", None, "no_prescriber", None),
