@@ -1,5 +1,6 @@
 """Building small source folders, and comparing results."""
 
+import json
 import math
 import uuid
 from contextlib import contextmanager
@@ -145,21 +146,39 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def logged_stages(spark):
+    """A list that holds, after the block, the metrics of each of its stages from an event log."""
+    java, core, stages = spark._jvm, spark.sparkContext._jsc.sc(), []
+    folder = Path(spark.conf.get("spark.checkpoint.dir"), f"events-{uuid.uuid4().hex}")
+    folder.mkdir()
+    settings = core.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    log = java.org.apache.spark.scheduler.EventLoggingListener(
+        "log", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    core.listenerBus().waitUntilEmpty()
+    core.addSparkListener(log)
+    try:
+        yield stages
+    finally:
+        core.listenerBus().waitUntilEmpty()
+        core.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "log").read_text().split("\n"):
+        if line.startswith('{"Event":"SparkListenerStageCompleted"'):
+            metrics = json.loads(line)["Stage Info"]["Accumulables"]
+            stages.append({metric["Name"]: metric["Value"] for metric in metrics})
+
+
 @contextmanager
 def shuffled_rows(spark):
     """A list that holds, after the block, how many rows each of its stages wrote to a shuffle."""
-    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, []
-    context.addJobTag(tag)
-    try:
+    counts = []
+    with logged_stages(spark) as stages:
         yield counts
-    finally:
-        context.removeJobTag(tag)
-    core = context._jsc.sc()
-    core.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    for stage in {stage for job in jobs for stage in job.stageIds}:
-        if context.statusTracker().getStageInfo(stage):
-            counts.append(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+    counts += [stage.get("internal.metrics.shuffle.write.recordsWritten", 0) for stage in stages]
 
 
 def stored_text(folder):
