@@ -26,7 +26,7 @@ def softmax_columns(logits: np.ndarray) -> np.ndarray:
     """Turn each column of logits into probabilities, in place."""
     logits -= logits.max(axis=0)
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=0)
+    logits *= 1 / logits.sum(axis=0)
     return logits
 
 
@@ -46,10 +46,16 @@ class Adam:
     def step(self, gradient: np.ndarray, rate: float) -> None:
         """Move against ``gradient``."""
         self._steps += 1
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        unbiased = rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
-        self.parameters -= unbiased * self._mean / (np.sqrt(self._square) + 1e-6)
+        # The moments are kept as decaying sums, and their factors go into the step size.
+        self._mean *= 0.9
+        self._mean += gradient
+        self._square *= 0.99
+        self._square += (move := gradient * gradient)
+        np.sqrt(self._square, out=move)
+        move += 1e-5
+        np.divide(self._mean, move, out=move)
+        move *= rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
+        self.parameters -= move
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -31,15 +31,12 @@ class WindowNetwork:
 
     @property
     def shapes(self) -> Shapes:
-        """The parts of the vector of weights."""
+        """The parts of the vector of weights. The last column of each layer is its bias."""
         return {
             "embeddings": (self.n_tokens + 1, self.width),
-            "mixing": (2 * self.reach * self.width, self.hidden),
-            "mixing_bias": (self.hidden,),
-            "classes": (self.side, self.hidden),
-            "class_bias": (self.side, 1),
-            "members": (self.side, self.side, self.hidden),
-            "member_bias": (self.side, self.side, 1),
+            "mixing": (self.hidden, 2 * self.reach * self.width + 1),
+            "classes": (self.side, self.hidden + 1),
+            "members": (self.side, self.side, self.hidden + 1),
         }
 
     def initial_parameters(self, counts: np.ndarray, seed: int) -> np.ndarray:
@@ -47,9 +44,9 @@ class WindowNetwork:
         parameters = zero_parameters(self.shapes)
         parameters += np.random.default_rng(seed).normal(0, 0.1, len(parameters))
         weights = named_views(parameters, self.shapes)
-        by_class = counts.reshape(self.side, self.side, 1) + 0.01
-        weights.class_bias[:] = np.log(by_class.sum(axis=1) / by_class.sum())
-        weights.member_bias[:] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        by_class = counts.reshape(self.side, self.side) + 0.01
+        weights.classes[..., -1] = np.log(by_class.sum(axis=1) / by_class.sum())
+        weights.members[..., -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return parameters
 
     def padded(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,22 +76,23 @@ class WindowNetwork:
         class_errors[run.classes, run.columns] -= 1
         member_errors[run.members, run.columns] -= 1
 
-        slopes.classes[:] = class_errors @ run.states
-        slopes.class_bias[:, 0] = class_errors.sum(axis=1)
-        blame = class_errors.T @ weights.classes
+        np.matmul(class_errors, run.states.T, out=slopes.classes)
+        blame = np.empty_like(run.states)
         for number, part in run.parts:
             errors = member_errors[:, part]
-            slopes.members[number] = errors @ run.states[part]
-            slopes.member_bias[number, :, 0] = errors.sum(axis=1)
-            blame[part] += errors.T @ weights.members[number]
+            np.matmul(errors, run.states[:, part].T, out=slopes.members[number])
+            np.matmul(weights.members[number].T, errors, out=blame[:, part])
+        blame += weights.classes.T @ class_errors
+        blame = (blame * (1 - run.states * run.states))[:-1]
 
-        blame *= 1 - run.states * run.states
-        slopes.mixing[:] = run.inputs.T @ blame
-        slopes.mixing_bias[:] = blame.sum(axis=0)
-        by_input = (blame @ weights.mixing.T).reshape(-1, self.width)
-        for axis, values in enumerate(by_input.T):
-            slopes.embeddings[:, axis] = np.bincount(run.windows.ravel(), values, self.n_tokens + 1)
-        return gradient / len(places)
+        slopes.mixing[:, :-1], slopes.mixing[:, -1] = blame @ run.inputs, blame.sum(axis=1)
+        by_axis = weights.mixing[:, :-1].reshape(self.hidden, -1, self.width).T
+        by_input = (by_axis.reshape(-1, self.hidden) @ blame).reshape(self.width, -1)
+        tokens = run.windows.T.ravel()
+        for axis, values in enumerate(by_input):
+            slopes.embeddings[:, axis] = np.bincount(tokens, values, len(slopes.embeddings))
+        gradient *= 1 / len(places)
+        return gradient
 
 
 class _Pass:
@@ -114,10 +112,11 @@ class _Pass:
         around = np.delete(np.arange(-network.reach, network.reach + 1), network.reach)
         self.windows = line[places[:, None] + around]
         self.inputs = weights.embeddings.take(self.windows, axis=0).reshape(len(places), -1)
-        self.states = np.tanh(self.inputs @ weights.mixing + weights.mixing_bias)
-        self.class_chances = softmax_columns(weights.classes @ self.states.T + weights.class_bias)
+        self.states = np.ones((network.hidden + 1, len(places)), parameters.dtype)
+        mixed = weights.mixing[:, :-1] @ self.inputs.T + weights.mixing[:, -1:]
+        np.tanh(mixed, out=self.states[:-1])
+        self.class_chances = softmax_columns(weights.classes @ self.states)
         logits = np.empty_like(self.class_chances)
         for number, part in self.parts:
-            scores = weights.members[number] @ self.states[part].T
-            np.add(scores, weights.member_bias[number], out=logits[:, part])
+            np.matmul(weights.members[number], self.states[:, part], out=logits[:, part])
         self.member_chances = softmax_columns(logits)

@@ -25,10 +25,9 @@ def plain_log_probability(network, parameters, tokens, place):
     weights = named_views(parameters, network.shapes)
     around = [p for p in range(place - network.reach, place + network.reach + 1) if p != place]
     window = [tokens[p] if 0 <= p < len(tokens) else network.n_tokens for p in around]
-    state = np.tanh(weights.embeddings[window].ravel() @ weights.mixing + weights.mixing_bias)
+    state = np.append(np.tanh(weights.mixing @ np.append(weights.embeddings[window], 1)), 1)
     group, member = divmod(tokens[place], network.side)
-    groups = np.exp(weights.classes @ state + weights.class_bias[:, 0])
-    members = np.exp(weights.members[group] @ state + weights.member_bias[group, :, 0])
+    groups, members = np.exp(weights.classes @ state), np.exp(weights.members[group] @ state)
     return math.log(groups[group] / groups.sum() * members[member] / members.sum())
 
 
@@ -44,7 +43,8 @@ def test_the_gradient_equals_finite_differences():
     batch = TINY.padded(draw.integers(0, 9, 30), np.array([0, 1, 1, 30]))
     gradient = TINY.gradient(parameters, *batch)
     for direction in draw.normal(size=(5, len(parameters))):
-        low, high = (TINY.log_probabilities(parameters + s * direction, *batch) for s in (1e-6, -1e-6))
+        moved = (parameters + step * direction for step in (1e-6, -1e-6))
+        low, high = (TINY.log_probabilities(each, *batch) for each in moved)
         assert gradient @ direction == pytest.approx((high - low).mean() / 2e-6, rel=1e-5)
 
 
