@@ -7,6 +7,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlens.operators.joins import lookup
+from fieldlens.sources.scratch import materialize
+
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """The Parquet file or folder ``<table>.parquet`` of a source folder."""
@@ -24,6 +27,18 @@ def in_fold(row_id: Column | str, fold: int, folds: int) -> Column:
     return (F.crc32(digits.cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def balanced_sample(rows: DataFrame, stratum: str, per_stratum: int, limit: int) -> DataFrame:
+    """About ``per_stratum`` rows of each stratum, or all of a smaller one, and ``limit`` at most.
+
+    Those with the least ``draw``, a 64-bit hash, are taken. A stratum's size tells which draws will
+    be among its least, so no stratum has to be sorted or brought together.
+    """
+    sizes = materialize(rows.groupBy(stratum).count())
+    expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    early = lookup(rows, sizes, stratum, "inner", "draw").where(expected_place <= per_stratum)
+    return materialize(early.orderBy(expected_place, stratum).limit(limit).select(rows.columns))
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, computing the struct once per row."""
     name = f"_{uuid.uuid4().hex}"

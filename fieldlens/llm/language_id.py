@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from fieldlens.llm import ragged
 from fieldlens.llm.batches import describe_texts, valid_text
 from fieldlens.llm.byte_gru import ByteGru
-from fieldlens.operators.ranking import top_k
+from fieldlens.llm.frames import balanced_sample
+from fieldlens.sources.scratch import materialize
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
@@ -58,16 +59,16 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit the network on a bounded sample of the rows that have a language and a letter.
 
-    The sample holds up to ``per_language`` distinct texts of each language and ``max_examples`` in
-    all, and of each ``excerpt_chars`` characters from anywhere in it. It is drawn by a hash of the
-    text, so neither partitioning nor row order changes the model. Raise ``hidden`` and ``steps``
-    for dozens of languages. Without any usable row, the model calls every text ``und``.
+    The sample holds about ``per_language`` distinct texts of each language, at most
+    ``max_examples`` in all, and of each ``excerpt_chars`` characters from anywhere in it. It is
+    drawn by a hash of the text, so neither partitioning nor row order changes the model. Raise
+    ``hidden`` and ``steps`` for dozens of languages. Without a usable row, every text is ``und``.
     """
     usable = docs.select(valid_text(text).alias("text"), F.col(lang).cast("string").alias("lang"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     usable = usable.withColumn("draw", F.xxhash64("text", F.lit(seed)))
-    placed = top_k(usable.drop("text").distinct(), ["lang"], ["draw"], per_language, "place")
-    drawn = placed.orderBy("place", "lang").limit(max_examples)
+    distinct = materialize(usable.drop("text").distinct())
+    drawn = balanced_sample(distinct, "lang", per_language, max_examples)
     start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int")
     excerpt = F.substring("text", start + 1, excerpt_chars)
     sample = usable.join(F.broadcast(drawn), ["lang", "draw"]).withColumn("text", excerpt)
