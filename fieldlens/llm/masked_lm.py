@@ -19,7 +19,7 @@ from fieldlens.llm import ragged
 from fieldlens.llm.batches import describe_texts, map_text_blocks
 from fieldlens.llm.learning import Adam
 from fieldlens.llm.window_network import WindowNetwork
-from fieldlens.llm.words import Words, count_words
+from fieldlens.llm.words import Words, commonest, count_words
 from fieldlens.sources.scratch import materialize, scratch_scope
 
 # A word outside the vocabulary becomes the token for its last byte.
@@ -117,14 +117,14 @@ def _untrained_model(texts: DataFrame, network: WindowNetwork, seed: int) -> Mas
     last_byte = F.conv(F.hex(F.substring(F.col("word").cast("binary"), -1, 1)), 16, 10).cast("int")
     with scratch_scope(texts.sparkSession):
         words = materialize(count_words(texts).select("word", "n_uses"))
-        common = words.orderBy(F.desc("n_uses"), "word").take(network.n_tokens - _ENDINGS)
+        common = commonest(words, "n_uses", network.n_tokens - _ENDINGS)
         endings = words.groupBy(last_byte).agg(F.sum("n_uses"), F.count("*")).collect()
 
     counts, n_rare = np.zeros(network.n_tokens), np.zeros(_ENDINGS)
     for ending, n_uses, n_words in endings:
         counts[ending], n_rare[ending] = n_uses, n_words
-    vocabulary = pa.array([row.word for row in common], pa.string())
-    uses, listed = [row.n_uses for row in common], _last_bytes(vocabulary)
+    vocabulary = pa.array(list(common), pa.string())
+    uses, listed = list(common.values()), _last_bytes(vocabulary)
     counts[_ENDINGS : _ENDINGS + len(uses)] = uses
     counts[:_ENDINGS] -= np.bincount(listed, uses, _ENDINGS)
     n_rare -= np.bincount(listed, minlength=_ENDINGS)

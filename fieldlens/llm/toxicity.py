@@ -22,8 +22,9 @@ from fieldlens.functions.text import tokens
 from fieldlens.llm import ragged
 from fieldlens.llm.batches import describe_texts, map_text_blocks
 from fieldlens.llm.block_max import BlockMaxIndex, SparseRows
+from fieldlens.llm.frames import balanced_sample
 from fieldlens.llm.learning import fit_logistic, sigmoid
-from fieldlens.llm.words import Words, count_words
+from fieldlens.llm.words import Words, commonest, count_words
 from fieldlens.sources.scratch import materialize, scratch_scope
 
 # A cue is at least this many times as common in toxic examples as in clean ones.
@@ -101,7 +102,7 @@ def train_toxicity_model(
     """Index a bounded sample of the labelled ``docs`` and calibrate the votes of ``k`` neighbours.
 
     ``labels`` has an integer ``doc_id`` and a ``label`` of 0 or 1. Null ids and labels are ignored,
-    copies of a text are one example, and where labels disagree toxic wins. Up to half of
+    copies of a text are one example, and where labels disagree toxic wins. About half of
     ``max_examples`` is drawn from each class by a hash of the text, and near copies among them are
     thinned out. The calibration is fitted on each example's vote from the others, weighted back to
     the true class sizes.
@@ -113,7 +114,7 @@ def train_toxicity_model(
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     marks = labels.select(F.col(doc_id).alias("id"), (F.col(label).cast("int") > 0).alias("toxic"))
     with scratch_scope(docs.sparkSession):
-        sample, population = _draw_examples(texts, marks, max_examples // 2)
+        sample, population = _draw_examples(texts, marks, max_examples)
         drawn, marked = _class_sizes(sample), _with_labels(texts, sample, "left")
         counts = count_words(marked.withColumn("clean", ~F.col("toxic")), "toxic", "clean")
         weighting = _fit_weighting(materialize(counts), texts.count(), drawn, max_cues, max_words)
@@ -150,10 +151,8 @@ def _class_sizes(examples: DataFrame) -> np.ndarray:
     return np.array(examples.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first())
 
 
-def _draw_examples(
-    texts: DataFrame, marks: DataFrame, per_class: int
-) -> tuple[DataFrame, np.ndarray]:
-    """At most ``per_class`` examples of each class, and how many clean and toxic ones exist."""
+def _draw_examples(texts: DataFrame, marks: DataFrame, limit: int) -> tuple[DataFrame, np.ndarray]:
+    """At most ``limit`` examples, and how many clean and toxic ones exist."""
     verdicts = marks.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
     distinct = materialize(
         texts.select("id", F.xxhash64("text").alias("draw"))
@@ -162,9 +161,8 @@ def _draw_examples(
         .groupBy("draw")
         .agg(F.min("id").alias("example"), F.max("toxic").alias("toxic"))
     )
-    classes = [~F.col("toxic"), F.col("toxic")]
-    clean, toxic = (distinct.where(each).orderBy("draw").limit(per_class) for each in classes)
-    return _without_near_copies(texts, materialize(clean.union(toxic))), _class_sizes(distinct)
+    sample = balanced_sample(distinct, "toxic", limit // 2, limit)
+    return _without_near_copies(texts, sample), _class_sizes(distinct)
 
 
 def _without_near_copies(texts: DataFrame, sample: DataFrame) -> DataFrame:
@@ -198,10 +196,9 @@ def _fit_weighting(
     tested = counts.where(F.col("toxic") > 2).count()
     threshold = max(MIN_SIGNIFICANCE, 2 * math.log(tested + 1))
     lifted = F.col("toxic") / n_toxic >= MIN_LIFT * F.col("clean") / n_clean
-    telling = counts.where(lifted & (significance >= threshold))
-    cues = telling.orderBy(significance.desc(), "word").limit(max_cues)
-    common = counts.orderBy(F.desc("n_docs"), "word").limit(max_words)
-    cues, common = (dict(words.select("word", "n_docs").collect()) for words in (cues, common))
+    telling = counts.where(lifted & (significance >= threshold)).sort(significance.desc(), "word")
+    cues = dict(telling.select("word", "n_docs").take(max_cues))
+    common = commonest(counts, "n_docs", max_words)
 
     rarest = min(common.values(), default=1)
     listed = cues | common

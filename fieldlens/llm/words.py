@@ -76,3 +76,18 @@ def count_words(rows: DataFrame, *flags: str) -> DataFrame:
     schema = ", ".join(["word string", *(f"{name} long" for name in counts)])
     partial = map_text_blocks(rows.select("text", *flags), count, schema)
     return partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def commonest(counts: DataFrame, count: str, limit: int) -> dict[str, int]:
+    """The ``limit`` words with the greatest ``count``, in that order; ties go to the lesser word.
+
+    A histogram first finds a count that they all reach. Without it, every task would send its own
+    ``limit`` best words.
+    """
+    level = F.floor(8 * F.log2(count))
+    floor = reached = 0
+    for floor, n_words in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if (reached := reached + n_words) >= limit:
+            break
+    frequent = counts.where(level >= floor).select("word", count)
+    return dict(frequent.orderBy(F.desc(count), "word").take(limit))
