@@ -25,11 +25,12 @@ from fieldlens.llm.toxicity import score_toxicity, train_toxicity_model
 from fieldlens.operators.sizing import spread
 from fieldlens.sources.scratch import materialize
 
-MIN_LANGUAGE_SCORE = 0.5
+# Below one half, so that a text which quotes at length from a second language stays.
+MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the documents in which one learned language is likelier than not.
+    """Keep the documents of which one learned language explains a good part.
 
     Null texts and texts without a letter go. A null ``lang`` only keeps a row out of training. If
     no row can be learned from, nothing can be judged and all documents stay.
