@@ -15,13 +15,15 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from fieldlens.llm import ragged
 from fieldlens.llm.piece_vocabulary import PieceVocabulary, code_points
 
 # Beyond Unicode, so no piece holds it or reaches across it.
 _BARRIER = np.array([0x110000], np.uint32)
-_POINTS_AT_ONCE = 1 << 20
+# The lattice takes some hundred bytes per character, and is built for this many at a time.
+_POINTS_AT_ONCE = 1 << 17
 
 
 class Chunk(NamedTuple):
@@ -45,9 +47,10 @@ def encode(vocabulary: PieceVocabulary, texts: list[str]) -> tuple[np.ndarray, n
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     stretches = ragged.to_bytes(points, cuts).dictionary_encode()
-    data, bounds = ragged.from_bytes(stretches.dictionary)
-    ids, starts = _backtrace(vocabulary, data.view(np.uint32), bounds // points.itemsize)
-    ids, starts = ragged.from_lists(ragged.to_lists(ids, starts).take(stretches.indices))
+    lengths = np.diff(ragged.from_bytes(stretches.dictionary)[1]) // points.itemsize
+    groups = ragged.slices_within(lengths, _POINTS_AT_ONCE)
+    solved = pa.concat_arrays([_backtrace(vocabulary, stretches.dictionary[g]) for g in groups])
+    ids, starts = ragged.from_lists(solved.take(stretches.indices))
     return ids, starts[np.searchsorted(cuts, offsets)]
 
 
@@ -188,10 +191,10 @@ def _forward(
     return best, last
 
 
-def _backtrace(
-    vocabulary: PieceVocabulary, points: np.ndarray, offsets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and offsets of non-empty texts, with each unknown character spelled in bytes."""
+def _backtrace(vocabulary: PieceVocabulary, texts: pa.Array) -> pa.Array:
+    """The ids of non-empty texts in UTF-32, with each unknown character spelled in bytes."""
+    data, bounds = ragged.from_bytes(texts)
+    points, offsets = data.view(np.uint32), bounds // 4
     last = _forward(vocabulary, points, offsets)[1]
     on_path = np.zeros(len(points), bool)
     ends, starts = offsets[1:] - 1, offsets[:-1]
@@ -206,4 +209,4 @@ def _backtrace(
     spelled = points[unknown].tobytes().decode("utf-32-le").encode()
     ids = np.repeat(last, counts)
     ids[ids == vocabulary.unknown] = vocabulary.byte_pieces[np.frombuffer(spelled, np.uint8)]
-    return ids, ragged.offsets_of(counts)[offsets]
+    return ragged.to_lists(ids, ragged.offsets_of(counts)[offsets])
