@@ -30,7 +30,6 @@ from fieldlens.llm.frames import or_empty, packed, unpacked
 from fieldlens.llm.piece_vocabulary import PieceVocabulary
 from fieldlens.operators.joins import lookup
 from fieldlens.operators.ranking import first_row
-from fieldlens.sources.scratch import materialize
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _CHUNK = pa.struct({"text": pa.string(), "before": pa.int32(), "after": pa.int32()})
@@ -63,7 +62,8 @@ def encode_pieces(
     model's normalization changes it, as every model does with U+2581. Repeated rows stay.
 
     Texts over ``giant_bytes`` are solved in chunks of ``chunk_chars``, once for all their copies.
-    The others are a single chunk and are not shuffled. Neither size changes the ids.
+    The others are a single chunk and are not shuffled. Neither size changes the ids. The two kinds
+    are read separately, so ``docs`` should be a stored table and not a costly plan.
     """
 
     def describe(texts: pa.Array) -> dict:
@@ -75,11 +75,12 @@ def encode_pieces(
     short = packed(docs.where(~is_giant), text=F.col(text))
     short = describe_texts(short, "text", describe, "token_ids array<int>, lossless boolean")
 
-    giants = materialize(packed(docs.where(is_giant), digest=F.unhex(F.sha2(text, 256))))
-    content = valid_text(F.col("row")[text])
-    ids = _encode_in_chunks(giants.select("digest", content.alias("text")), vocabulary, chunk_chars)
-    giants = lookup(giants, ids, "digest")
-    giants = giants.withColumn("lossless", _decoded(F.col("token_ids"), vocabulary) == content)
+    giants, content = docs.where(is_giant), valid_text(text)
+    texts = giants.select(_digest(content).alias("digest"), content.alias("text"))
+    encoded = _encode_in_chunks(texts, vocabulary, chunk_chars)
+    restored = _digest(_decoded(F.col("token_ids"), vocabulary))
+    encoded = encoded.withColumn("lossless", restored == F.col("digest"))
+    giants = lookup(packed(giants, digest=_digest(content)), encoded, "digest")
     added = "token_ids", "lossless"
     return unpacked(short, *added).union(unpacked(giants, *added))
 
@@ -140,9 +141,10 @@ def _encode_in_chunks(texts: DataFrame, vocabulary: PieceVocabulary, chunk_chars
     chunks = map_text_blocks(texts, cut, schema)
     chunks = chunks.select("digest", F.posexplode("chunks").alias("place", "chunk"))
     chunks = first_row(chunks, ["digest", "place"], ["chunk.before"])
-    chunks = materialize(chunks.withColumn("matrix", matrix("chunk")))
 
-    paths = chunks.groupBy("digest").agg(_in_order("matrix").alias("matrices"))
+    # Both passes read the one shuffle of the chunks; between them only matrices and states move.
+    paths = chunks.withColumn("matrix", matrix("chunk"))
+    paths = paths.groupBy("digest").agg(_in_order("matrix").alias("matrices"))
     paths = paths.select("digest", states("matrices").alias("states"))
     last = F.size("states") - 1
     crossings = F.arrays_zip(
@@ -154,6 +156,10 @@ def _encode_in_chunks(texts: DataFrame, vocabulary: PieceVocabulary, chunk_chars
     return encoded.groupBy("digest").agg(F.flatten(_in_order("ids")).alias("token_ids"))
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def _chunks(chunks: pa.Array) -> list[lattice.Chunk]:
     return [lattice.Chunk(**fields) for fields in chunks.to_pylist()]
 

@@ -100,3 +100,11 @@ def test_stored_documents_get_the_ids_of_the_library(spark, medium_dir, library)
     rows = by_id(tokenized_documents(spark, medium_dir))
     assert len(rows) == len(docs) and all(row.lossless for row in rows.values())
     assert all(rows[doc.doc_id].token_ids == library.encode(doc.text) for doc in docs)
+
+
+def test_giant_texts_are_shuffled_once(spark, large_dir, vocabulary, without_broadcasts):
+    docs = spark.read.parquet(f"{large_dir}/documents.parquet").where("n_chars > 40000")
+    encoded = encode_pieces(docs, vocabulary).select("doc_id", "token_ids")
+    assert encoded.collect()
+    plan = encoded._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "ReusedExchange" in plan
