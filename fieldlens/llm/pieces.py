@@ -30,8 +30,10 @@ from fieldlens.llm.frames import or_empty, packed, unpacked
 from fieldlens.llm.piece_vocabulary import PieceVocabulary
 from fieldlens.operators.joins import lookup
 from fieldlens.operators.ranking import first_row
+from fieldlens.sources.scratch import materialize
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+_COPIES_PER_PART = 64
 _CHUNK = pa.struct({"text": pa.string(), "before": pa.int32(), "after": pa.int32()})
 _MATRIX = pa.list_(pa.struct({"entry": pa.int32(), "leaving": pa.int32(), "score": pa.float64()}))
 
@@ -75,12 +77,7 @@ def encode_pieces(
     short = packed(docs.where(~is_giant), text=F.col(text))
     short = describe_texts(short, "text", describe, "token_ids array<int>, lossless boolean")
 
-    giants, content = docs.where(is_giant), valid_text(text)
-    texts = giants.select(_digest(content).alias("digest"), content.alias("text"))
-    encoded = _encode_in_chunks(texts, vocabulary, chunk_chars)
-    restored = _digest(_decoded(F.col("token_ids"), vocabulary))
-    encoded = encoded.withColumn("lossless", restored == F.col("digest"))
-    giants = lookup(packed(giants, digest=_digest(content)), encoded, "digest")
+    giants = _encode_giants(docs.where(is_giant), valid_text(text), vocabulary, chunk_chars)
     added = "token_ids", "lossless"
     return unpacked(short, *added).union(unpacked(giants, *added))
 
@@ -107,8 +104,28 @@ def _decoded(token_ids: Column, vocabulary: PieceVocabulary) -> Column:
     return decoded(token_ids)
 
 
+def _encode_giants(
+    docs: DataFrame, text: Column, vocabulary: PieceVocabulary, chunk_chars: int
+) -> DataFrame:
+    """The packed rows with their ids. A text with many copies is assembled in several parts."""
+    texts = docs.select(_digest(text).alias("digest"), text.alias("text"))
+    crowds = materialize(texts.groupBy("digest").count().where(F.col("count") > _COPIES_PER_PART))
+    n_parts = F.coalesce(F.ceil(F.col("count") / _COPIES_PER_PART), F.lit(1))
+    restored = _digest(_decoded(F.col("token_ids"), vocabulary))
+    encoded = (
+        lookup(_encode_in_chunks(texts, vocabulary, chunk_chars), crowds, "digest", row_id="place")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        .groupBy("digest", "part")
+        .agg(F.flatten(_in_order("ids")).alias("token_ids"))
+        .withColumn("lossless", restored == F.col("digest"))
+    )
+    rows = lookup(packed(docs, digest=_digest(text)), crowds, "digest")
+    rows = rows.withColumn("part", F.pmod(F.spark_partition_id(), n_parts))
+    return rows.join(encoded, ["digest", "part"], "left")
+
+
 def _encode_in_chunks(texts: DataFrame, vocabulary: PieceVocabulary, chunk_chars: int) -> DataFrame:
-    """The ``token_ids`` for each distinct ``digest`` of rows that also have the ``text``."""
+    """The ``ids`` of each chunk, by ``digest`` and ``place``, for each distinct ``text``."""
 
     def cut(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
@@ -152,8 +169,7 @@ def _encode_in_chunks(texts: DataFrame, vocabulary: PieceVocabulary, chunk_chars
     )
     cuts = paths.select("digest", F.posexplode_outer(crossings).alias("place", "state"))
     ids = traced("chunk", "state.entry", "state.leaving").alias("ids")
-    encoded = chunks.join(cuts, ["digest", "place"]).select("digest", "place", ids)
-    return encoded.groupBy("digest").agg(F.flatten(_in_order("ids")).alias("token_ids"))
+    return chunks.join(cuts, ["digest", "place"]).select("digest", "place", ids)
 
 
 def _digest(text: Column) -> Column:

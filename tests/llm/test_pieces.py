@@ -82,6 +82,12 @@ def test_odd_rows_encode_and_decode(spark, vocabulary, library, giant_bytes):
         assert row.lossless and row.decoded == (row.text or "")
 
 
+def test_every_copy_of_a_giant_text_gets_its_ids(spark, vocabulary, library):
+    text = "the same long text " * 20
+    rows = encode_pieces(frame(spark, [text] * 150), vocabulary, giant_bytes=99, chunk_chars=50)
+    assert [row.token_ids for row in rows.collect()] == [library.encode(text)] * 150
+
+
 def test_the_space_mark_is_reported_as_lost_and_no_rows_give_none(spark, vocabulary):
     docs = frame(spark, ["a▁b", "a▁b" * 50])
     assert [row.lossless for row in encode_pieces(docs, vocabulary, "text", 99).collect()] == [0, 0]
