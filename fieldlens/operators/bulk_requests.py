@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.arrays import constant, count_at_most
 from fieldlens.functions.measures import or_zero
-from fieldlens.operators.joins import lookup, stack
+from fieldlens.operators.joins import broadcast_if_small, lookup, stack
 from fieldlens.operators.ranking import top_k
 from fieldlens.operators.semantic import Between, Model, Request, request_json
 from fieldlens.operators.sizing import measured, shuffle_width
@@ -105,7 +105,11 @@ class BulkRequests:
             wanted = wanted.withColumn(name, F.explode_outer(name))
         wanted = measured(wanted.withColumn("filter", F.struct(*self.filters)).drop(*self.filters))
 
-        pairs = lookup(self._cells(tables, measures, kinds), wanted, _MATCHED_ON, "inner", "values")
+        cells = self._cells(tables, measures, kinds)
+        if use == "ranking":
+            pairs = lookup(cells, wanted, _MATCHED_ON, "inner", "values")
+        else:
+            pairs = cells.join(broadcast_if_small(wanted), _MATCHED_ON)
         for name in self.filters:
             is_excluded = F.array_contains(f"not_{name}", F.col("values")[name])
             pairs = pairs.where(~is_excluded.eqNullSafe(True))

@@ -14,7 +14,7 @@ from fieldlens.plans.answers.conditions import CONDITIONS, filter_on, names_a_gr
 from fieldlens.plans.answers.wording import read_questions
 from fieldlens.plans.commercial import TREND_DAYS, Commercial
 from fieldlens.plans.metrics.model import commercial_model, model_tables
-from fieldlens.sources.scratch import materialize
+from fieldlens.sources.scratch import materialize, self_contained
 
 # The model's names for the glossary's concepts, where the two differ.
 MODEL_NAMES = {
@@ -29,6 +29,7 @@ SCREEN_FILTERS = ("hcp_id", "territory_id")
 TIME_DIMENSIONS = ("month", "quarter")
 
 
+@self_contained
 def translate_questions(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
     """Translate each question into metric requests, run them, and return their result tables.
 

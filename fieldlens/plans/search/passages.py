@@ -12,9 +12,10 @@ from fieldlens.operators.ranking import first_row
 from fieldlens.operators.sizing import spread
 from fieldlens.plans.commercial import Commercial
 from fieldlens.plans.search.keywords import keyword_search
-from fieldlens.sources.scratch import materialize
+from fieldlens.sources.scratch import materialize, self_contained
 
 
+@self_contained
 def quote_passage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quote, for each question, the sentence of its prescriber's notes that shares most words.
 

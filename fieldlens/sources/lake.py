@@ -2,7 +2,7 @@
 
 Every write goes to a new folder, and readers see it only once the version file that lists it
 exists. A failed job therefore never exposes a half-written table, a job may read the table that
-it replaces, and nothing is ever deleted. Versions that belong together name one commit, and all
+it replaces, and no rows are ever deleted. Versions that belong together name one commit, and all
 count from the moment that its file appears. One job writes a table at a time.
 """
 
@@ -23,7 +23,7 @@ from fieldlens.errors import StorageError
 from fieldlens.session import side_by_side
 from fieldlens.sources.files import Location
 from fieldlens.sources.literals import no_rows
-from fieldlens.sources.scratch import fresh_folder
+from fieldlens.sources.scratch import fresh_folder, scratch_folder, scratch_scope
 
 LAYERS = ("raw", "analytics", "quarantine", "app")
 
@@ -237,19 +237,20 @@ class Lake:
 
     def stage_triaged(self, triage: Triage) -> dict[str, Version]:
         """Stage both tables in a single pass over the rows, so that nothing has to be cached."""
-        target, by = self.root / "_staging" / uuid.uuid4().hex, triage.partition_by
-        rows = triage.rows.withColumn("passed", F.col("reasons") == "")
-        failed = target / "passed=false"
+        rows, by = triage.rows.withColumn("passed", F.col("reasons") == ""), triage.partition_by
+        accepted, rejected = triage.rows.drop("reasons"), triage.rows.drop(*triage.derived)
+        failed = "passed=false"
         if by:
             rows = rows.withColumn(by, F.when(F.col("passed"), F.col(by)))
-            failed /= f"{by}=__HIVE_DEFAULT_PARTITION__"
-        _write(rows, target, ["passed", by] if by else ["passed"], by)
-        accepted, rejected = triage.rows.drop("reasons"), triage.rows.drop(*triage.derived)
-        parts = {
-            triage.accepted: (target / "passed=true", accepted.schema, by),
-            triage.rejected: (failed, rejected.schema, None),
-        }
-        return {name: self[name].adopt(*part) for name, part in parts.items()}
+            failed += f"/{by}=__HIVE_DEFAULT_PARTITION__"
+        with scratch_scope(self.spark):
+            target = Location(self.spark, scratch_folder(self.spark, "_staging", self.root.path))
+            _write(rows, target, ["passed", by] if by else ["passed"], by)
+            parts = {
+                triage.accepted: (target / "passed=true", accepted.schema, by),
+                triage.rejected: (target / failed, rejected.schema, None),
+            }
+            return {name: self[name].adopt(*part) for name, part in parts.items()}
 
 
 def _write(rows: DataFrame, target: Location, folders: list[str], balanced: str | None) -> None:

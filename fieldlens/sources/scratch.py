@@ -37,10 +37,17 @@ def _temporary_folder() -> str:
     return tempfile.mkdtemp(prefix="fieldlens-")
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/fieldlens-{application}/{purpose}-{uuid.uuid4().hex}"
+def fresh_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """An unused path inside ``parent``, by default this application's part of the shared folder."""
+    parent = parent or f"{shared_folder(spark)}/fieldlens-{spark.sparkContext.applicationId}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A :func:`fresh_folder` that the enclosing :func:`scratch_scope`, if any, will remove."""
+    path = fresh_folder(spark, purpose, parent)
+    _written_in_scope.get([]).append(path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,16 +55,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts lineage like a checkpoint, and later steps also get column pruning and a true size.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "step")
-    _written_in_scope.get([]).append(path)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, the folders that :func:`materialize` created inside this block.
+    """Remove, on leaving, the intermediate results that were written inside this block.
 
     Frames made in the block must not be used after it. Nothing else is ever removed.
     """
@@ -81,3 +84,20 @@ def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             return job(spark, *arguments, **options)
 
     return run
+
+
+def self_contained(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job write its result to the shared folder, and leave nothing else there."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        path = scratch_folder(spark, "result")
+        with scratch_scope(spark):
+            return _write(job(spark, *arguments, **options), path)
+
+    return run
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
