@@ -27,6 +27,8 @@ from fieldlens.operators.ranking import first_row
 from fieldlens.sources.scratch import materialize
 
 HASH_SEED = 42
+KEY_BLOCKS = 2
+SHARD_SIZE = 1024
 _SHINGLES_AT_ONCE = 32_768
 
 
@@ -59,8 +61,7 @@ def near_duplicate_groups(
     component is the least id that a chain of links reaches. Null and empty texts are linked like
     any other. See :func:`group_fingerprints` for null and repeated ids.
     """
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    stored = materialize(add_fingerprints(texts, "text", shingle_words).drop("text"))
+    stored = _stored_fingerprints(docs, text, doc_id, shingle_words)
     return group_fingerprints(stored, max_distance).withColumnRenamed("doc_id", doc_id)
 
 
@@ -73,19 +74,33 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the least id of each of the :func:`near_duplicate_groups`, with all its columns.
 
-    Of several rows with such an id, the one with the least text stays. Rows without an id all stay.
+    Exactly one row of each group stays, even where ids are missing or name several texts. A null id
+    comes last, and rows that tie on the id go by fingerprint and then by text. Only rows that their
+    id does not identify are fingerprinted a second time.
     """
-    groups = near_duplicate_groups(docs, text, doc_id, shingle_words, max_distance)
-    groups = groups.toDF("id", "fingerprint", "component_id")
-    leaders = materialize(groups.where(F.col("id") == F.col("component_id")).select("id"))
-    rows = packed(docs, id=F.col(doc_id).cast("long"))
-    kept = rows.join(broadcast_if_small(leaders), "id", "left_semi")
-    kept = first_row(kept, ["id"], [F.col("row")[text]])
-    return unpacked(kept.unionByName(rows.where(F.col("id").isNull())))
+    stored = _stored_fingerprints(docs, text, doc_id, shingle_words)
+    uses = stored.groupBy(F.col("doc_id").alias("id")).count()
+    repeated = materialize(uses.where(F.col("count") > 1))
+    first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "fingerprint")).alias("first")
+    members = _with_roots(stored, max_distance, KEY_BLOCKS, SHARD_SIZE)
+    leaders = members.groupBy("root").agg(first).select("first.*")
+    leaders = materialize(lookup(leaders, repeated, "id", row_id="fingerprint"))
+    has_own_id = ~F.col("unnamed") & F.isnull("count")
+
+    rows, own_text = packed(docs, id=F.col(doc_id).cast("long")), F.col("row")[text]
+    named = lookup(rows, leaders.where(has_own_id).select("id"), "id", "left_semi")
+    others = lookup(rows, repeated, "id", "left_semi").unionByName(rows.where(F.isnull("id")))
+    others = add_fingerprints(others.withColumn("text", own_text), "text", shingle_words)
+    others = first_row(others, ["fingerprint"], [F.asc_nulls_last("id"), "text"])
+    others = others.join(leaders.where(~has_own_id), "fingerprint", "left_semi")
+    return unpacked(named).union(unpacked(others))
 
 
 def group_fingerprints(
-    rows: DataFrame, max_distance: int = 3, key_blocks: int = 2, shard_size: int = 1024
+    rows: DataFrame,
+    max_distance: int = 3,
+    key_blocks: int = KEY_BLOCKS,
+    shard_size: int = SHARD_SIZE,
 ) -> DataFrame:
     """Add ``component_id`` to rows of ``doc_id`` and ``fingerprint``.
 
@@ -97,16 +112,26 @@ def group_fingerprints(
     Links depend on fingerprints alone, so rows with a null or repeated id take part like any other.
     A component in which no row has an id is null.
     """
+    members = _with_roots(rows, max_distance, key_blocks, shard_size)
+    names = members.groupBy("root").agg(F.min("id").alias("component_id"))
+    groups = lookup(members, names, "root", "inner", "fingerprint")
+    grouped = lookup(rows, groups, "fingerprint", "inner", "doc_id")
+    return grouped.select("doc_id", "fingerprint", "component_id")
+
+
+def _stored_fingerprints(docs: DataFrame, text: str, doc_id: str, shingle_words: int) -> DataFrame:
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return materialize(add_fingerprints(texts, "text", shingle_words).drop("text"))
+
+
+def _with_roots(rows: DataFrame, max_distance: int, key_blocks: int, shard_size: int) -> DataFrame:
+    """Each distinct ``fingerprint``, its least ``id``, and as ``root`` the least one it reaches."""
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
     masks = _block_masks(max_distance, key_blocks)
     trees = materialize(_shard_trees(distinct.drop("id"), masks, shard_size))
     roots = connected_components(_links(trees, max_distance), "fingerprint", "root")
     members = distinct.join(broadcast_if_small(roots), "fingerprint", "left")
-    members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
-    names = members.groupBy("root").agg(F.min("id").alias("component_id"))
-    groups = lookup(members, names, "root", "inner", "fingerprint")
-    grouped = lookup(rows, groups, "fingerprint", "inner", "doc_id")
-    return grouped.select("doc_id", "fingerprint", "component_id")
+    return materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
 
 
 def _majority_hash(data: bytes, shingle_words: int) -> bytes:

@@ -13,6 +13,7 @@ from fieldlens.llm.bk_trees import Forest, grow_trees
 from fieldlens.llm.jobs import simhash_groups
 from fieldlens.llm.simhash import add_fingerprints, drop_near_duplicates, group_fingerprints
 from tests.llm.support import assert_passes_through, frame, least_reachable, odd_frame, prose
+from tests.support import session_settings
 
 ALL_BITS = 2**64 - 1
 
@@ -92,3 +93,13 @@ def test_one_row_of_each_group_stays(spark):
     ids = [row.doc_id for row in kept.orderBy("doc_id").collect()]
     assert ids == [None, 0, 3, 4, 5, 6, 7, 8, 9, 20]
     assert drop_near_duplicates(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_no_group_is_lost_or_doubled_where_ids_repeat_or_are_missing(spark, broadcast_limit):
+    staying = [(1, "a"), (5, "z"), (6, "b"), (6, "c"), (7, "d"), (None, "E"), (8, "F")]
+    copies = [(5, "a"), (None, "d"), (None, "e"), (9, "b"), *[(8, "f")] * 100]
+    docs = spark.createDataFrame(copies + staying, "doc_id long, text string").coalesce(2)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        kept = drop_near_duplicates(docs).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted(staying, key=repr)
