@@ -56,7 +56,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the least id of each group whose fingerprints are chained within three bits.
 
-    Null and empty texts are one group. A repeated row stays once, and rows without an id all stay.
+    Null and empty texts are one group. A repeated row stays once, a null id comes last, and unlike
+    texts that share an id all stay.
     """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
