@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from fieldlens.llm import ragged
-from fieldlens.llm.learning import Shapes, named_views, softmax_columns, zero_parameters
+from fieldlens.llm.learning import Shapes, named_views, zero_parameters
+
+# A batch is computed for this many places at a time, so that its arrays stay in the CPU's cache.
+_TILE = 448
+# Powers of two up to this exponent, of either sign, are safe to sum and invert as 32-bit floats.
+_SAFE_EXPONENT = 80
 
 
 @dataclass(frozen=True)
@@ -60,63 +67,96 @@ class WindowNetwork:
         self, parameters: np.ndarray, line: np.ndarray, places: np.ndarray
     ) -> np.ndarray:
         """The natural logarithm of the probability of the token at each place, given its window."""
-        run = _Pass(self, parameters, line, places)
-        chances = run.class_chances[run.classes, run.columns].astype(np.float64)
-        chances *= run.member_chances[run.members, run.columns]
-        logarithms = np.empty(len(places))
-        logarithms[run.order] = np.log(np.maximum(chances, 1e-60))
+        batch, logarithms = _Batch(self, parameters, line, places), np.empty(len(places))
+        for tile in batch.tiles():
+            chances = tile.odds.take(tile.answers).astype(np.float64) / tile.totals
+            logarithms[batch.order[tile.span]] = np.log(np.maximum(chances[0] * chances[1], 1e-60))
         return logarithms
 
     def gradient(self, parameters: np.ndarray, line: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative of :meth:`log_probabilities`."""
-        run = _Pass(self, parameters, line, places)
-        gradient = np.zeros_like(parameters)
-        weights, slopes = run.weights, named_views(gradient, self.shapes)
-        class_errors, member_errors = run.class_chances, run.member_chances
-        class_errors[run.classes, run.columns] -= 1
-        member_errors[run.members, run.columns] -= 1
-
-        np.matmul(class_errors, run.states.T, out=slopes.classes)
-        blame = np.empty_like(run.states)
-        for number, part in run.parts:
-            errors = member_errors[:, part]
-            np.matmul(errors, run.states[:, part].T, out=slopes.members[number])
-            np.matmul(weights.members[number].T, errors, out=blame[:, part])
-        blame += weights.classes.T @ class_errors
-        blame = (blame * (1 - run.states * run.states))[:-1]
-
-        slopes.mixing[:, :-1], slopes.mixing[:, -1] = blame @ run.inputs, blame.sum(axis=1)
-        by_axis = weights.mixing[:, :-1].reshape(self.hidden, -1, self.width).T
-        by_input = (by_axis.reshape(-1, self.hidden) @ blame).reshape(self.width, -1)
-        tokens = run.windows.T.ravel()
-        for axis, values in enumerate(by_input):
+        batch, gradient = _Batch(self, parameters, line, places), np.zeros_like(parameters)
+        weights, slopes = batch.weights, named_views(gradient, self.shapes)
+        by_input = np.empty((batch.mixing.shape[1], len(places)), parameters.dtype)
+        by_axis = batch.mixing.reshape(self.hidden, -1, self.width).T.reshape(-1, self.hidden)
+        for tile in batch.tiles():
+            errors = tile.odds
+            errors *= 1 / (len(places) * tile.totals[:, None])
+            errors.reshape(-1)[tile.answers] -= 1 / len(places)
+            (class_errors, member_errors), by_place = errors, tile.states.T.copy()
+
+            slopes.classes += class_errors @ by_place
+            blame = np.empty_like(hidden := tile.states[:-1])
+            for number, part in tile.parts:
+                own = member_errors[:, part]
+                slopes.members[number] += own @ by_place[part]
+                np.matmul(weights.members[number, :, :-1].T, own, out=blame[:, part])
+            blame += weights.classes[:, :-1].T @ class_errors
+            blame *= 1 - hidden * hidden
+
+            slopes.mixing[:, :-1] += blame @ tile.inputs
+            slopes.mixing[:, -1] += blame @ tile.states[-1]
+            by_input[:, tile.span] = by_axis @ blame
+
+        tokens = batch.windows.T.ravel()
+        for axis, values in enumerate(by_input.reshape(self.width, -1)):
             slopes.embeddings[:, axis] = np.bincount(tokens, values, len(slopes.embeddings))
-        gradient *= 1 / len(places)
         return gradient
 
 
-class _Pass:
-    """The values of one forward pass, with the places sorted by the class of their token."""
+class _Batch:
+    """The windows around some places, sorted by the class of the hidden token."""
 
     def __init__(
         self, network: WindowNetwork, parameters: np.ndarray, line: np.ndarray, places: np.ndarray
     ):
-        self.weights = weights = named_views(parameters, network.shapes)
-        self.order = np.argsort((line[places] // network.side).astype(np.int16), kind="stable")
-        self.columns, places = np.arange(len(places)), places[self.order]
-        self.classes, self.members = np.divmod(line[places], network.side)
-        bounds = np.searchsorted(self.classes, np.arange(network.side + 1)).tolist()
-        self.parts = [(n, slice(*ends)) for n, ends in enumerate(zip(bounds, bounds[1:]))]
-        self.parts = [(number, part) for number, part in self.parts if part.stop > part.start]
-
-        around = np.delete(np.arange(-network.reach, network.reach + 1), network.reach)
-        self.windows = line[places[:, None] + around]
-        self.inputs = weights.embeddings.take(self.windows, axis=0).reshape(len(places), -1)
-        self.states = np.ones((network.hidden + 1, len(places)), parameters.dtype)
-        mixed = weights.mixing[:, :-1] @ self.inputs.T + weights.mixing[:, -1:]
+        self.weights = named_views(parameters, network.shapes)
+        self.mixing = np.ascontiguousarray(self.weights.mixing[:, :-1])
+        tokens = line[places]
+        self.order = np.argsort((tokens // network.side).astype(np.int16), kind="stable")
+        tokens, places = tokens[self.order], places[self.order]
+        self.classes = tokens // network.side
+        self.members = tokens - self.classes * network.side
+        self.bounds = np.searchsorted(self.classes, np.arange(network.side + 1)).tolist()
+        around = [step for step in range(-network.reach, network.reach + 1) if step]
+        self.windows = np.column_stack([line[places + step] for step in around])
+
+    def tiles(self) -> Iterator[_Tile]:
+        """The forward pass over all places, a tile at a time."""
+        for first in range(0, len(self.order), _TILE):
+            yield _Tile(self, slice(first, first + _TILE))
+
+
+class _Tile:
+    """The values of the forward pass for a span of a batch, with one column per place.
+
+    ``odds`` holds the classes and then the members of the true class, before division by their
+    ``totals``. ``answers`` are the flat positions of the true class and member in it.
+    """
+
+    def __init__(self, batch: _Batch, span: slice):
+        weights, classes = batch.weights, batch.classes[span]
+        (side, n_states), size = weights.classes.shape, len(classes)
+        self.span = span
+        self.parts = [
+            (number, slice(max(start - span.start, 0), stop - span.start))
+            for number in range(classes[0], classes[-1] + 1)
+            if (start := batch.bounds[number]) < (stop := batch.bounds[number + 1])
+        ]
+        self.inputs = weights.embeddings.take(batch.windows[span], axis=0).reshape(size, -1)
+        self.states = np.ones((n_states, size), self.inputs.dtype)
+        mixed = batch.mixing @ self.inputs.T
+        mixed += weights.mixing[:, -1:]
         np.tanh(mixed, out=self.states[:-1])
-        self.class_chances = softmax_columns(weights.classes @ self.states)
-        logits = np.empty_like(self.class_chances)
+
+        # Powers of two cost half as much as powers of e.
+        scaled = self.states * math.log2(math.e)
+        logits = np.empty((2, side, size), scaled.dtype)
+        np.matmul(weights.classes, scaled, out=logits[0])
         for number, part in self.parts:
-            np.matmul(weights.members[number], self.states[:, part], out=logits[:, part])
-        self.member_chances = softmax_columns(logits)
+            np.matmul(weights.members[number], scaled[:, part], out=logits[1, :, part])
+        if max(logits.max(), -logits.min()) > _SAFE_EXPONENT:
+            logits -= logits.max(axis=1, keepdims=True)
+        self.odds = np.exp2(logits, out=logits)
+        self.totals = np.ones(side, logits.dtype) @ self.odds
+        self.answers = np.array([classes, side + batch.members[span]]) * size + np.arange(size)

@@ -37,10 +37,11 @@ def model(spark):
     return train_masked_model(docs, network=SMALL, batch_size=64)
 
 
-def test_the_gradient_equals_finite_differences():
+@pytest.mark.parametrize("n_tokens", [30, 1_000])
+def test_the_gradient_equals_finite_differences(n_tokens):
     draw = np.random.default_rng(0)
     parameters = TINY.initial_parameters(np.ones(9), seed=0).astype(np.float64)
-    batch = TINY.padded(draw.integers(0, 9, 30), np.array([0, 1, 1, 30]))
+    batch = TINY.padded(draw.integers(0, 9, n_tokens), np.array([0, 1, 1, n_tokens]))
     gradient = TINY.gradient(parameters, *batch)
     for direction in draw.normal(size=(5, len(parameters))):
         moved = (parameters + step * direction for step in (1e-6, -1e-6))
@@ -55,6 +56,17 @@ def test_the_hidden_token_is_unseen_and_its_probabilities_add_up_to_one():
     assert np.exp(scores).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("shift", [-500, 50, 500])
+def test_large_logits_do_not_overflow(shift):
+    batch = TINY.padded(np.arange(90) % 9, np.array([0, 90]))
+    parameters = TINY.initial_parameters(np.ones(9), seed=0)
+    weights = named_views(shifted := parameters.copy(), TINY.shapes)
+    weights.classes[..., -1] += shift
+    weights.members[..., -1] -= shift
+    for compute in (TINY.log_probabilities, TINY.gradient):
+        assert compute(shifted, *batch) == pytest.approx(compute(parameters, *batch), abs=1e-3)
+
+
 def test_a_score_is_the_sum_over_every_word(spark, model):
     words = counting(3, 5_000)
     vocabulary = model.vocabulary.to_pylist()
