@@ -58,6 +58,21 @@ class Adam:
         self.parameters -= move
 
 
+class RowRmsProp:
+    """Updates some rows of a table in place: :class:`Adam` without momentum, one moment per row."""
+
+    def __init__(self, table: np.ndarray):
+        self.table, self._square = table, np.zeros(len(table), table.dtype)
+
+    def step(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        """Move the distinct ``rows`` against their ``gradient``."""
+        square = np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+        self._square[rows] = square = 0.99 * self._square[rows] + 0.01 * square
+        moved = self.table.take(rows, axis=0)
+        moved -= gradient * (rate / (np.sqrt(square) + 1e-9))[:, None]
+        self.table[rows] = moved
+
+
 def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The intercept and slopes that turn ``features`` into the probability of a true label.
 

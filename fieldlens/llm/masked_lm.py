@@ -17,31 +17,33 @@ from pyspark.sql import functions as F
 
 from fieldlens.llm import ragged
 from fieldlens.llm.batches import describe_texts, map_text_blocks
-from fieldlens.llm.learning import Adam
-from fieldlens.llm.window_network import WindowNetwork
-from fieldlens.llm.words import Words, commonest, count_words
+from fieldlens.llm.window_network import Trainer, WindowNetwork
+from fieldlens.llm.words import Words, commonest, count_words, with_word_sum
 from fieldlens.sources.scratch import materialize, scratch_scope
 
-# A word outside the vocabulary becomes the token for its last byte.
+# A word too rare to learn weights for belongs to the token for its last byte.
 _ENDINGS = 256
 # The sixteenths of the documents that the passes of an epoch end at. The early passes are short,
 # so that the copies have a common direction before they train apart for long.
 _PASS_ENDS = (1, 4, 16)
 _SHARDS = 256
 _SCORED_AT_ONCE = 4000
+_LOG_USES = "_log_uses_of_rare_words"
 
 
 @dataclass(frozen=True)
 class MaskedModel:
     """A network with its weights and vocabulary.
 
-    ``n_rare`` counts the unlisted words of each ending, which share its token's probability evenly.
+    ``counts`` is the stored table of every ``word`` with its ``n_uses``. An unlisted word gets the
+    share ``n_uses / (rare_uses + 1)`` of its ending's probability; the added use is for new words.
     """
 
     network: WindowNetwork
     parameters: np.ndarray
     vocabulary: pa.Array
-    n_rare: np.ndarray
+    rare_uses: np.ndarray
+    counts: DataFrame | None
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens and offsets of a block of texts; the endings come before the vocabulary."""
@@ -50,22 +52,21 @@ class MaskedModel:
         tokens = np.where(places < 0, _last_bytes(words.distinct), places + _ENDINGS)
         return tokens[words.codes], words.offsets
 
+    def rare_bags(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bags of the words outside the vocabulary."""
+        return words.bags(words.places_in(self.vocabulary) < 0)
+
     def describe(self, texts: pa.Array) -> dict:
-        """The columns that :func:`score_documents` adds, for a block of texts."""
+        """The length and log-likelihood of each text, as if each unlisted word had one use."""
         tokens, offsets = self.tokens(texts)
         line, places = self.network.padded(tokens, offsets)
-        scores = np.where(tokens < _ENDINGS, -np.log1p(self.n_rare).take(tokens, mode="clip"), 0)
+        scores = np.where(tokens < _ENDINGS, -np.log1p(self.rare_uses).take(tokens, mode="clip"), 0)
         for first in range(0, len(places), _SCORED_AT_ONCE):
             part = slice(first, first + _SCORED_AT_ONCE)
             scores[part] += self.network.log_probabilities(self.parameters, line, places[part])
         counts = np.diff(offsets)
         totals = np.bincount(ragged.owners(offsets), scores, len(counts)).astype(np.float64)
-        perplexities = np.exp(-totals / np.maximum(counts, 1))
-        return {
-            "n_tokens": counts,
-            "log_likelihood": totals,
-            "perplexity": pa.array(perplexities, mask=counts == 0),
-        }
+        return {"n_tokens": counts, "log_likelihood": totals}
 
 
 def train_masked_model(
@@ -76,18 +77,24 @@ def train_masked_model(
     batch_size: int = 4096,
     learning_rate: float = 0.01,
     seed: int = 0,
+    min_count: int = 20,
 ) -> MaskedModel:
     """Count the words of all ``docs`` and train on each of them once per epoch.
 
-    The commonest words get a token each, as far as the network has room. Only that vocabulary and
-    the averaged weights leave the cluster, and both are of fixed size. A retried task repeats its
-    work; another partitioning of the same rows gives a slightly different model. Null texts are
-    empty and repeated rows count each time. Without any word, all tokens are about equally likely.
+    Every word used ``min_count`` times gets a token and weights of its own, however many such words
+    there are; rarer ones fill any members of the network that are left. The driver and each task
+    hold these weights, about 200 bytes a word. The counts of all words stay in the shared folder.
+
+    A retried task repeats its work; another partitioning of the same rows gives a slightly
+    different model. Null texts are empty and repeated rows count each time. Without any word, all
+    tokens are about equally likely.
     """
-    if network.n_tokens <= _ENDINGS:
+    if network.side**2 <= _ENDINGS:
         raise ValueError(f"the network needs more than {_ENDINGS} tokens")
     texts = docs.select(F.col(text).alias("text"))
-    model = _untrained_model(texts, network, seed)
+    model = _untrained_model(texts, network, min_count, seed)
+    # Each copy sends all its weights to be averaged, so there is one per core and not per file.
+    texts = texts.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     for epoch in range(epochs):
         share = F.pmod(F.xxhash64("text", F.lit(seed + epoch)), F.lit(_PASS_ENDS[-1]))
         for start, stop in zip((0, *_PASS_ENDS), _PASS_ENDS):
@@ -104,8 +111,13 @@ def score_documents(docs: DataFrame, model: MaskedModel, text: str = "text") ->
     is ``exp(-log_likelihood / n_tokens)``: the lower, the more a text reads like the corpus. A null
     text, or one without words, has 0 tokens, a sum of 0 and a null perplexity. Repeated rows stay.
     """
-    fields = "n_tokens long, log_likelihood double, perplexity double"
-    return describe_texts(docs, text, model.describe, fields)
+    local = replace(model, counts=None)
+    scored = describe_texts(docs, text, local.describe, "n_tokens long, log_likelihood double")
+    term = F.col("count") * F.ln("n_uses")
+    scored = with_word_sum(docs, text, _LOG_USES, local.rare_bags, model.counts, term, scored)
+    total = F.col("log_likelihood") + F.col(_LOG_USES)
+    perplexity = F.exp(F.try_divide(-total, F.col("n_tokens")))
+    return scored.withColumns({"log_likelihood": total, "perplexity": perplexity}).drop(_LOG_USES)
 
 
 def _last_bytes(words: pa.Array) -> np.ndarray:
@@ -113,41 +125,61 @@ def _last_bytes(words: pa.Array) -> np.ndarray:
     return data[offsets[1:] - 1]
 
 
-def _untrained_model(texts: DataFrame, network: WindowNetwork, seed: int) -> MaskedModel:
+def _untrained_model(
+    texts: DataFrame, network: WindowNetwork, min_count: int, seed: int
+) -> MaskedModel:
     last_byte = F.conv(F.hex(F.substring(F.col("word").cast("binary"), -1, 1)), 16, 10).cast("int")
-    with scratch_scope(texts.sparkSession):
-        words = materialize(count_words(texts).select("word", "n_uses"))
-        common = commonest(words, "n_uses", network.n_tokens - _ENDINGS)
-        endings = words.groupBy(last_byte).agg(F.sum("n_uses"), F.count("*")).collect()
-
-    counts, n_rare = np.zeros(network.n_tokens), np.zeros(_ENDINGS)
-    for ending, n_uses, n_words in endings:
-        counts[ending], n_rare[ending] = n_uses, n_words
-    vocabulary = pa.array(list(common), pa.string())
-    uses, listed = list(common.values()), _last_bytes(vocabulary)
+    words = materialize(count_words(texts).select("word", "n_uses"))
+    n_runs = network.side**2 - _ENDINGS
+    common = words.where(F.col("n_uses") >= min_count).toArrow()
+    if len(common) < n_runs:
+        filled = commonest(words, "n_uses", n_runs)
+        common = pa.table([list(filled), list(filled.values())], schema=common.schema)
+    common = common.sort_by([("n_uses", "descending"), ("word", "ascending")])
+    vocabulary, uses = common["word"].combine_chunks(), common["n_uses"].to_numpy()
+
+    sizes = (1,) * _ENDINGS + _run_sizes(uses, n_runs)
+    network = replace(network, sizes=sizes)
+    counts = np.zeros(network.n_tokens)
+    for ending, n_uses in words.groupBy(last_byte).agg(F.sum("n_uses")).collect():
+        counts[ending] = n_uses
     counts[_ENDINGS : _ENDINGS + len(uses)] = uses
-    counts[:_ENDINGS] -= np.bincount(listed, uses, _ENDINGS)
-    n_rare -= np.bincount(listed, minlength=_ENDINGS)
-    return MaskedModel(network, network.initial_parameters(counts, seed), vocabulary, n_rare)
+    counts[:_ENDINGS] -= np.bincount(_last_bytes(vocabulary), uses, _ENDINGS)
+    parameters = network.initial_parameters(counts, seed)
+    return MaskedModel(network, parameters, vocabulary, counts[:_ENDINGS], words)
+
+
+def _run_sizes(uses: np.ndarray, n_runs: int) -> tuple[int, ...]:
+    """Cut words, commonest first, into runs of about equal use, so common words pass few forks."""
+    before, start, sizes = ragged.offsets_of(uses), 0, []
+    for left in range(n_runs, 0, -1):
+        stop = start + 1
+        if len(uses) - start > left:
+            goal = before[start] + (before[-1] - before[start]) // left
+            stop = max(stop, int(np.searchsorted(before, goal, "right")) - 1)
+        sizes.append(stop - start)
+        start = stop
+    return tuple(sizes)
 
 
 def _train_and_average(
     texts: DataFrame, model: MaskedModel, batch_size: int, learning_rate: float, seed: int
 ) -> np.ndarray:
     """The mean of the weights that the tasks reach, by the number of tokens that each has seen."""
+    model = replace(model, counts=None)
 
     def train(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        optimizer, random, seen = Adam(model.parameters.copy()), np.random.default_rng(seed), 0
+        trainer = Trainer(model.network, model.parameters.copy())
+        random, seen = np.random.default_rng(seed), 0
         for block in blocks:
             line, places = model.network.padded(*model.tokens(block["text"]))
             places, n_batches = random.permutation(places), -(-len(places) // batch_size)
             for batch in (places[first::n_batches] for first in range(n_batches)):
-                gradient = model.network.gradient(optimizer.parameters, line, batch)
-                optimizer.step(gradient, learning_rate * len(batch) / batch_size)
+                trainer.step(line, batch, learning_rate * len(batch) / batch_size)
             seen += len(places)
         if seen:
-            shards = np.array_split(optimizer.parameters, _SHARDS)
-            yield _shard_rows({n: (seen, values) for n, values in enumerate(shards)})
+            for number, values in enumerate(np.array_split(trainer.parameters, _SHARDS)):
+                yield _shard_rows({number: (seen, values)})
 
     schema = "shard int, n_tokens long, weights array<float>"
     trained = map_text_blocks(texts, train, schema)

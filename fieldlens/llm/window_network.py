@@ -5,36 +5,46 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from fieldlens.llm import ragged
-from fieldlens.llm.learning import Shapes, named_views, zero_parameters
+from fieldlens.llm.learning import Adam, RowRmsProp, Shapes, named_views, sigmoid, zero_parameters
 
 # A batch is computed for this many places at a time, so that its arrays stay in the CPU's cache.
 _TILE = 448
 # Powers of two up to this exponent, of either sign, are safe to sum and invert as 32-bit floats.
 _SAFE_EXPONENT = 80
+# The weights that grow with the number of tokens.
+_TABLES = ("embeddings", "forks")
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """Embeddings of ``reach`` tokens on each side, one tanh layer, and a softmax in two steps.
+    """Embeddings of ``reach`` tokens on each side, one tanh layer, and a softmax in steps.
 
-    The ``side * side`` tokens form ``side`` classes. The network picks a class and then one of its
-    members (Goodman, 2001), which is exactly normalized at the cost of ``2 * side`` outputs. This
-    class holds the shape alone; the weights are one flat vector, so that they can be averaged.
+    The network picks one of ``side`` classes and then one of its ``side`` members (Goodman, 2001).
+    A member is one token, or a run of as many as ``sizes`` says. A run is halved at learned forks
+    until one token is left (Morin and Bengio, 2005), so any number of tokens is exactly normalized.
+    This class holds the shape alone; the weights are one flat vector, so that they can be averaged.
     """
 
     side: int = 64
     reach: int = 2
     width: int = 16
     hidden: int = 32
+    sizes: tuple[int, ...] = ()
+
+    @cached_property
+    def runs(self) -> np.ndarray:
+        """The first token of each member of each class, and the end of the last run."""
+        return ragged.offsets_of(self.sizes or [1] * self.side**2)
 
     @property
     def n_tokens(self) -> int:
         """How many tokens there are. This number itself stands for "outside the text"."""
-        return self.side * self.side
+        return int(self.runs[-1])
 
     @property
     def shapes(self) -> Shapes:
@@ -44,16 +54,32 @@ class WindowNetwork:
             "mixing": (self.hidden, 2 * self.reach * self.width + 1),
             "classes": (self.side, self.hidden + 1),
             "members": (self.side, self.side, self.hidden + 1),
+            "forks": (self.n_tokens - self.side**2, self.hidden + 1),
         }
 
+    @property
+    def layers(self) -> slice:
+        """The span of the weights between the two tables; every batch uses nearly all of them."""
+        first, *between, _ = map(math.prod, self.shapes.values())
+        return slice(first, first + sum(between))
+
     def initial_parameters(self, counts: np.ndarray, seed: int) -> np.ndarray:
         """Random weights that start out close to predicting each token by its count."""
         parameters = zero_parameters(self.shapes)
         parameters += np.random.default_rng(seed).normal(0, 0.1, len(parameters))
         weights = named_views(parameters, self.shapes)
-        by_class = counts.reshape(self.side, self.side) + 0.01
+        before = np.append(0, np.cumsum(counts + 0.01))
+        by_class = np.diff(before[self.runs]).reshape(self.side, self.side)
         weights.classes[..., -1] = np.log(by_class.sum(axis=1) / by_class.sum())
         weights.members[..., -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        weights.forks[:] = 0
+        run, low, high = np.arange(self.side**2), self.runs[:-1], self.runs[1:]
+        while (wide := high - low > 1).any():
+            run, low, high = run[wide], low[wide], high[wide]
+            middle = (low + high) // 2
+            odds = (before[high] - before[middle]) / (before[middle] - before[low])
+            weights.forks[middle - run - 1, -1] = np.log(odds)
+            run, low, high = np.tile(run, 2), np.append(low, middle), np.append(middle, high)
         return parameters
 
     def padded(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,13 +96,28 @@ class WindowNetwork:
         batch, logarithms = _Batch(self, parameters, line, places), np.empty(len(places))
         for tile in batch.tiles():
             chances = tile.odds.take(tile.answers).astype(np.float64) / tile.totals
-            logarithms[batch.order[tile.span]] = np.log(np.maximum(chances[0] * chances[1], 1e-60))
+            runs = np.log(np.maximum(chances[0] * chances[1], 1e-60))
+            losses = np.bincount(tile.turners, np.logaddexp(0, -tile.margins), len(runs))
+            logarithms[batch.order[tile.span]] = runs - losses
         return logarithms
 
     def gradient(self, parameters: np.ndarray, line: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative of :meth:`log_probabilities`."""
-        batch, gradient = _Batch(self, parameters, line, places), np.zeros_like(parameters)
-        weights, slopes = batch.weights, named_views(gradient, self.shapes)
+        gradient = np.zeros_like(parameters)
+        gradient[self.layers], tables = self.sparse_gradient(parameters, line, places)
+        for name, (rows, values) in tables.items():
+            getattr(named_views(gradient, self.shapes), name)[rows] = values
+        return gradient
+
+    def sparse_gradient(
+        self, parameters: np.ndarray, line: np.ndarray, places: np.ndarray
+    ) -> tuple[np.ndarray, dict[str, tuple[np.ndarray, np.ndarray]]]:
+        """The :meth:`gradient` of the layers, and of each table the rows in use with theirs."""
+        batch = _Batch(self, parameters, line, places)
+        weights, gradient = batch.weights, np.zeros_like(parameters[self.layers])
+        layers = {name: shape for name, shape in self.shapes.items() if name not in _TABLES}
+        slopes = named_views(gradient, layers)
+        by_turn = np.empty((self.hidden + 1, len(batch.forks)), parameters.dtype)
         by_input = np.empty((batch.mixing.shape[1], len(places)), parameters.dtype)
         by_axis = batch.mixing.reshape(self.hidden, -1, self.width).T.reshape(-1, self.hidden)
         for tile in batch.tiles():
@@ -92,16 +133,62 @@ class WindowNetwork:
                 slopes.members[number] += own @ by_place[part]
                 np.matmul(weights.members[number, :, :-1].T, own, out=blame[:, part])
             blame += weights.classes[:, :-1].T @ class_errors
+
+            turn_errors = sigmoid(-tile.margins) * batch.signs[tile.turns] / -len(places)
+            by_turn[:, tile.turns] = tile.turn_states.T * turn_errors
+            firsts = np.flatnonzero(np.diff(tile.turners, prepend=-1))
+            passed = np.multiply(tile.turn_weights.T[:-1], turn_errors, order="C")
+            blame[:, tile.turners[firsts]] += np.add.reduceat(passed, firsts, axis=1)
             blame *= 1 - hidden * hidden
 
             slopes.mixing[:, :-1] += blame @ tile.inputs
             slopes.mixing[:, -1] += blame @ tile.states[-1]
             by_input[:, tile.span] = by_axis @ blame
 
-        tokens = batch.windows.T.ravel()
-        for axis, values in enumerate(by_input.reshape(self.width, -1)):
-            slopes.embeddings[:, axis] = np.bincount(tokens, values, len(slopes.embeddings))
-        return gradient
+        return gradient, {
+            "embeddings": _row_sums(batch.windows.T.ravel(), by_input.reshape(self.width, -1)),
+            "forks": _row_sums(batch.forks, by_turn),
+        }
+
+
+class Trainer:
+    """Trains ``parameters`` in place. A step touches only the table rows that its batch uses."""
+
+    def __init__(self, network: WindowNetwork, parameters: np.ndarray):
+        self.network, self.parameters = network, parameters
+        weights = named_views(parameters, network.shapes)
+        self._layers = Adam(parameters[network.layers])
+        self._tables = {name: RowRmsProp(getattr(weights, name)) for name in _TABLES}
+
+    def step(self, line: np.ndarray, places: np.ndarray, rate: float) -> None:
+        """Make the tokens at ``places`` likelier."""
+        gradient, tables = self.network.sparse_gradient(self.parameters, line, places)
+        self._layers.step(gradient, rate)
+        for name, (rows, values) in tables.items():
+            self._tables[name].step(rows, values, rate)
+
+
+def _row_sums(rows: np.ndarray, by_axis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and for each the sum of its columns of ``by_axis``."""
+    distinct, codes = np.unique(rows, return_inverse=True)
+    sums = np.empty((len(distinct), len(by_axis)), by_axis.dtype)
+    for axis, values in enumerate(by_axis):
+        sums[:, axis] = np.bincount(codes, values, len(distinct))
+    return distinct, sums
+
+
+def _turns(bounds: np.ndarray, runs: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The ways down ``runs`` to ``tokens``, by place: the place, the fork, and -1 or 1 for up."""
+    turns = [np.empty((3, 0), np.int64)]
+    places, low, high = np.arange(len(tokens)), bounds[runs], bounds[runs + 1]
+    while (wide := high - low > 1).any():
+        places, low, high = places[wide], low[wide], high[wide]
+        middle = (low + high) // 2
+        up = tokens[places] >= middle
+        turns.append(np.array([places, middle - runs[places] - 1, 2 * up - 1]))
+        low, high = np.where(up, middle, low), np.where(up, high, middle)
+    turns = np.hstack(turns)
+    return turns.take(np.argsort(turns[0], kind="stable"), axis=1)
 
 
 class _Batch:
@@ -113,10 +200,13 @@ class _Batch:
         self.weights = named_views(parameters, network.shapes)
         self.mixing = np.ascontiguousarray(self.weights.mixing[:, :-1])
         tokens = line[places]
-        self.order = np.argsort((tokens // network.side).astype(np.int16), kind="stable")
-        tokens, places = tokens[self.order], places[self.order]
-        self.classes = tokens // network.side
-        self.members = tokens - self.classes * network.side
+        runs = np.searchsorted(network.runs, tokens, "right") - 1
+        self.order = np.argsort((runs // network.side).astype(np.int16), kind="stable")
+        tokens, runs, places = tokens[self.order], runs[self.order], places[self.order]
+        self.classes = runs // network.side
+        self.members = runs - self.classes * network.side
+        self.turners, self.forks, signs = _turns(network.runs, runs, tokens)
+        self.signs = signs.astype(parameters.dtype)
         self.bounds = np.searchsorted(self.classes, np.arange(network.side + 1)).tolist()
         around = [step for step in range(-network.reach, network.reach + 1) if step]
         self.windows = np.column_stack([line[places + step] for step in around])
@@ -132,6 +222,7 @@ class _Tile:
 
     ``odds`` holds the classes and then the members of the true class, before division by their
     ``totals``. ``answers`` are the flat positions of the true class and member in it.
+    ``margins`` are the logits of the true turns at the forks, and ``turners`` their columns.
     """
 
     def __init__(self, batch: _Batch, span: slice):
@@ -160,3 +251,10 @@ class _Tile:
         self.odds = np.exp2(logits, out=logits)
         self.totals = np.ones(side, logits.dtype) @ self.odds
         self.answers = np.array([classes, side + batch.members[span]]) * size + np.arange(size)
+
+        self.turns = slice(*np.searchsorted(batch.turners, [span.start, span.stop]))
+        self.turners = batch.turners[self.turns] - span.start
+        self.turn_weights = weights.forks.take(batch.forks[self.turns], axis=0)
+        self.turn_states = self.states.T.take(self.turners, axis=0)
+        upward = np.einsum("ij,ij->i", self.turn_weights, self.turn_states)
+        self.margins = upward * batch.signs[self.turns]

@@ -5,17 +5,20 @@ A word is a maximal run of Unicode letters, marks and numbers, in lower case.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.llm import ragged
 from fieldlens.llm.batches import map_text_blocks
+from fieldlens.llm.frames import or_empty
+from fieldlens.sources.scratch import materialize
 
 # Once the separators beyond ASCII are spaces, a single byte tells whether it is part of a word.
 _WIDE_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
@@ -44,10 +47,15 @@ class Words:
         offsets = np.searchsorted(np.flatnonzero(begins), bounds)
         return cls(coded.dictionary.cast(pa.string()), coded.indices.to_numpy(), offsets)
 
-    def bags(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text number, word code and count for each distinct word of each text, by text."""
+    def bags(self, only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text number, word code and count for each distinct word of each text, by text.
+
+        ``only`` marks, by code, the words to list; by default all are.
+        """
         size = max(len(self.distinct), 1)
         pairs = ragged.owners(self.offsets) * size + self.codes
+        if only is not None:
+            pairs = pairs[only[self.codes]]
         pairs, counts = np.unique(pairs, return_counts=True)
         return *np.divmod(pairs, size), counts
 
@@ -78,6 +86,39 @@ def count_words(rows: DataFrame, *flags: str) -> DataFrame:
     return partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in counts))
 
 
+def with_word_sum(
+    docs: DataFrame,
+    text: str,
+    name: str,
+    choose: Callable[[Words], tuple[np.ndarray, np.ndarray, np.ndarray]],
+    table: DataFrame,
+    term: Column,
+    described: DataFrame,
+) -> DataFrame:
+    """Add to ``described``, which has the texts of ``docs``, each text's sum of ``term``.
+
+    The sum covers the part of :meth:`Words.bags` that ``choose`` returns. ``term`` sees the word's
+    ``count`` in the text and its columns in ``table``, which are null if it is missing there. The
+    table is joined by ``word``, so it may be of any size.
+    """
+
+    def chosen(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            rows, codes, counts = choose(words := Words.of(block["text"]))
+            columns = [block["digest"].take(rows), words.distinct.take(codes), counts]
+            yield pa.record_batch(columns, ["digest", "word", "count"])
+
+    key, digest = f"_{uuid.uuid4().hex}", F.unhex(F.md5(or_empty(text)))
+    texts = docs.select(digest.alias("digest"), F.col(text).alias("text"))
+    bags = map_text_blocks(texts, chosen, "digest binary, word string, count long")
+    # Copies of a text share a digest, and their words must count once.
+    entries = bags.join(table, "word", "left").distinct()
+    sums = entries.groupBy(F.col("digest").alias(key)).agg(F.sum(term).alias(name))
+    # Spark can split the join for a much copied text only if it is apart from the aggregation.
+    joined = described.withColumn(key, digest).join(materialize(sums), key, "left").drop(key)
+    return joined.withColumn(name, F.coalesce(name, F.lit(0.0)))
+
+
 def commonest(counts: DataFrame, count: str, limit: int) -> dict[str, int]:
     """The ``limit`` words with the greatest ``count``, in that order; ties go to the lesser word.
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -84,6 +85,41 @@ def test_training_learns_word_order(spark, model):
     assert rows[0].perplexity < 2 and rows[1].perplexity > 20
 
 
+def test_runs_of_tokens_are_normalized_and_have_the_right_gradient():
+    network, draw = replace(TINY, sizes=(1, 1, 2, 1, 3, 4, 1, 7, 10)), np.random.default_rng(0)
+    parameters = draw.normal(0, 0.5, len(network.initial_parameters(np.ones(30), seed=0)))
+    tokens = np.array([[4, 27, hidden, 1] for hidden in range(30)]).ravel()
+    line, places = network.padded(tokens, np.arange(0, 121, 4))
+    scores = network.log_probabilities(parameters, line, places[2::4])
+    assert np.exp(scores).sum() == pytest.approx(1)
+
+    batch = network.padded(draw.integers(0, 30, 1_000), np.array([0, 1_000]))
+    gradient = network.gradient(parameters, *batch)
+    for direction in draw.normal(size=(5, len(parameters))):
+        moved = (parameters + step * direction for step in (1e-6, -1e-6))
+        low, high = (network.log_probabilities(each, *batch) for each in moved)
+        assert gradient @ direction == pytest.approx((high - low).mean() / 2e-6, rel=1e-5)
+
+
+def test_the_vocabulary_grows_to_tell_all_frequent_words_apart(spark):
+    words = [f"w{n:03}x" for n in range(200)]
+    model = train_masked_model(frame(spark, [" ".join(words)] * 150), network=SMALL, batch_size=64)
+    assert model.vocabulary.to_pylist() == words
+    texts = [" ".join(words[100:]), " ".join(random.Random(0).sample(words[100:], 100))]
+    rows = by_id(score_documents(frame(spark, texts), model))
+    assert rows[0].perplexity < 3 and rows[1].perplexity > 200
+
+
+def test_rare_words_share_their_ending_by_their_own_counts(spark):
+    texts = [" ".join(f"w{n}" for n in range(40))] * 20 + ["ax " * 9 + "bx " * 3]
+    model = train_masked_model(frame(spark, texts), network=SMALL)
+    asked = [f"w1 {word} w2 {word}" for word in ("ax", "ax", "bx", "unseenx")]
+    rows = by_id(score_documents(frame(spark, asked), model))
+    gains = [rows[n].log_likelihood - rows[3].log_likelihood for n in range(3)]
+    assert gains == pytest.approx([2 * math.log(uses) for uses in (9, 9, 3)], abs=1e-4)
+    assert model.rare_uses[ord("x")] == 12
+
+
 @pytest.mark.parametrize("n_learned", [0, 100])
 def test_odd_rows_in_training_and_scoring(spark, n_learned):
     docs = odd_frame(spark)
