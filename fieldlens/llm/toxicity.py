@@ -9,8 +9,7 @@ one, and clean examples that use a cue harmlessly vote against it.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +19,12 @@ from pyspark.sql import functions as F
 from fieldlens.functions.arrays import bind
 from fieldlens.functions.text import tokens
 from fieldlens.llm import ragged
-from fieldlens.llm.batches import describe_texts, map_text_blocks
+from fieldlens.llm.batches import describe_texts
 from fieldlens.llm.block_max import BlockMaxIndex, SparseRows
 from fieldlens.llm.frames import balanced_sample
-from fieldlens.llm.learning import fit_logistic, sigmoid
-from fieldlens.llm.words import Words, commonest, count_words
-from fieldlens.sources.scratch import materialize, scratch_scope
+from fieldlens.llm.learning import fit_logistic
+from fieldlens.llm.words import Words, commonest, count_words, with_word_sum
+from fieldlens.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # A cue is at least this many times as common in toxic examples as in clean ones.
 MIN_LIFT = 8
@@ -33,21 +32,27 @@ MIN_LIFT = 8
 MIN_SIGNIFICANCE = 10.83
 # Examples are compared by this many pairs of their least shingle hashes.
 _SKETCH_PAIRS = 8
+# Working columns for the two parts of a vector's squared length.
+_LISTED, _UNLISTED = "_listed_square", "_unlisted_square"
 
 
 @dataclass(frozen=True)
 class TfIdf:
     """Weights a word by ``(1 + ln count) * idf``. The first ``n_cues`` words are the cues.
 
-    ``idf`` has one more entry than ``words``, for every word that is too rare to be listed.
+    ``idf`` ends in a 0 for all unlisted words. Their part of a text's length comes from a join.
     """
 
     words: pa.Array
     idf: np.ndarray
     n_cues: int
+    n_docs: int
 
-    def cue_vectors(self, texts: pa.Array) -> SparseRows:
-        """The cues' part of each whole text's unit vector, by ascending cue number."""
+    def cue_vectors(self, texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
+        """The cues' part of the unit vector of each text's listed words, by ascending cue number.
+
+        The second result is the squared length that each vector had before it was scaled.
+        """
         words = Words.of(texts)
         rows, codes, counts = words.bags()
         terms = words.places_in(self.words)[codes].astype(np.int64)
@@ -56,12 +61,24 @@ class TfIdf:
         cues = np.flatnonzero((terms >= 0) & (terms < self.n_cues))
         cues = cues[np.lexsort((terms[cues], rows[cues]))]
         offsets = ragged.offsets_of(np.bincount(rows[cues], minlength=len(texts)))
-        return SparseRows(terms[cues], (weights[cues] / lengths[rows[cues]]).round(12), offsets)
+        scaled = (weights[cues] / lengths[rows[cues]]).round(12)
+        return SparseRows(terms[cues], scaled, offsets), lengths * lengths
+
+    def unlisted_bags(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The unlisted words of texts with a cue. Other texts have cosines of 0 at any length."""
+        terms = words.places_in(self.words)
+        is_cue = (terms >= 0) & (terms < self.n_cues)
+        rows, codes, counts = words.bags(terms < 0)
+        needed = np.isin(rows, ragged.owners(words.offsets)[is_cue[words.codes]])
+        return rows[needed], codes[needed], counts[needed]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Indexed examples with their ``ids`` and ``labels``, and the calibration of their votes."""
+    """Indexed examples with their ``ids`` and ``labels``, and the calibration of their votes.
+
+    ``frequencies`` is the stored table of every ``word`` with its ``n_docs``.
+    """
 
     weighting: TfIdf
     index: BlockMaxIndex
@@ -69,20 +86,24 @@ class ToxicityModel:
     labels: np.ndarray
     k: int
     calibration: np.ndarray
+    frequencies: DataFrame | None
 
     def describe(self, texts: pa.Array) -> dict:
-        """The columns that :func:`score_toxicity` adds, for a block of texts."""
-        vectors = self.weighting.cue_vectors(texts)
+        """The grounds for a block of texts, as if they had listed words only.
+
+        ``score`` is still the weighted sum of the votes; :func:`score_toxicity` finishes it.
+        """
+        vectors, squares = self.weighting.cue_vectors(texts)
         nearest, cosines = self.index.search(vectors, self.k)
         votes = _votes(nearest, cosines, self.labels)
-        scores = sigmoid(self.calibration[0] + votes @ self.calibration[1:])
         found = nearest >= 0
         evidence = pa.StructArray.from_arrays(
             [self.ids[nearest[found]], self.labels[nearest[found]], cosines[found]],
             ["example_id", "toxic", "cosine"],
         )
         return {
-            "score": scores,
+            _LISTED: squares,
+            "score": votes @ self.calibration[1:],
             "cues": ragged.to_lists(self.weighting.words.take(vectors.terms), vectors.offsets),
             "evidence": ragged.to_lists(evidence, ragged.offsets_of(found.sum(axis=1))),
         }
@@ -107,18 +128,24 @@ def train_toxicity_model(
     thinned out. The calibration is fitted on each example's vote from the others, weighted back to
     the true class sizes.
 
-    Document frequencies are counted over all ``docs``. The IDF stops growing at the
-    ``max_words``-th commonest word, so the model holds at most that many words and ``max_cues``
-    cues. With no toxic example every score is 0, and with only toxic ones it is 1.
+    Document frequencies are counted over all ``docs`` and stay in the shared folder. Those of the
+    cues and the ``max_words`` commonest words are sent to every task and the rest are joined, so
+    ``max_words`` changes no result. The model holds at most ``max_cues`` cues.
+    With no toxic example every score is 0, and with only toxic ones it is 1.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     marks = labels.select(F.col(doc_id).alias("id"), (F.col(label).cast("int") > 0).alias("toxic"))
+    stored = scratch_folder(docs.sparkSession, "frequencies")
     with scratch_scope(docs.sparkSession):
         sample, population = _draw_examples(texts, marks, max_examples)
         drawn, marked = _class_sizes(sample), _with_labels(texts, sample, "left")
         counts = count_words(marked.withColumn("clean", ~F.col("toxic")), "toxic", "clean")
-        weighting = _fit_weighting(materialize(counts), texts.count(), drawn, max_cues, max_words)
-        ids, toxic, vectors = _example_vectors(marked.where(F.col("toxic").isNotNull()), weighting)
+        counts.write.parquet(stored)
+        counts = docs.sparkSession.read.schema(counts.schema).parquet(stored)
+        weighting = _fit_weighting(counts, texts.count(), drawn, max_cues, max_words)
+        frequencies = counts.select("word", "n_docs")
+        examples = marked.where(F.col("toxic").isNotNull())
+        ids, toxic, vectors = _example_vectors(examples, weighting, frequencies)
 
     index = BlockMaxIndex(_unit_length(vectors), weighting.n_cues)
     if drawn.all():
@@ -126,7 +153,7 @@ def train_toxicity_model(
         calibration = fit_logistic(votes, toxic, (population / drawn)[toxic.astype(int)])
     else:
         calibration = np.array([np.inf if toxic.any() else -np.inf, 0, 0])
-    return ToxicityModel(weighting, index, ids, toxic, k, calibration)
+    return ToxicityModel(weighting, index, ids, toxic, k, calibration, frequencies)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -138,8 +165,33 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     Repeated rows stay and score alike.
     """
     evidence = "array<struct<example_id: long, toxic: boolean, cosine: double>>"
-    fields = f"score double, cues array<string>, evidence {evidence}"
-    return describe_texts(docs, text, model.describe, fields)
+    fields = f"{_LISTED} double, score double, cues array<string>, evidence {evidence}"
+    scored = describe_texts(docs, text, replace(model, frequencies=None).describe, fields)
+    scored = _with_unlisted(docs, text, model.weighting, model.frequencies, scored)
+
+    # All cosines of a text shrink alike, so its neighbours stay and its votes shrink by the root.
+    def exact(vote: Column) -> Column:
+        return vote.withField("cosine", vote["cosine"] * _listed_share())
+
+    logit = float(model.calibration[0]) + F.col("score") * F.sqrt(_listed_share())
+    added = {"score": 0.5 + 0.5 * F.tanh(0.5 * logit), "evidence": F.transform("evidence", exact)}
+    return scored.withColumns(added).drop(_LISTED, _UNLISTED)
+
+
+def _with_unlisted(
+    docs: DataFrame, text: str, weighting: TfIdf, frequencies: DataFrame, described: DataFrame
+) -> DataFrame:
+    """Add the squared weights of the unlisted words; one never seen has a frequency of 0."""
+    idf = 1 + F.ln((1 + weighting.n_docs) / (1 + F.coalesce("n_docs", F.lit(0))))
+    square = ((1 + F.ln("count")) * idf) ** 2
+    choose = weighting.unlisted_bags
+    return with_word_sum(docs, text, _UNLISTED, choose, frequencies, square, described)
+
+
+def _listed_share() -> Column:
+    """The length of the vector of a text's listed words, over that of all its words."""
+    listed = F.col(_LISTED)
+    return F.when(listed > 0, F.sqrt(listed / (listed + F.col(_UNLISTED)))).otherwise(1.0)
 
 
 def _with_labels(texts: DataFrame, sample: DataFrame, how: str) -> DataFrame:
@@ -200,11 +252,9 @@ def _fit_weighting(
     cues = dict(telling.select("word", "n_docs").take(max_cues))
     common = commonest(counts, "n_docs", max_words)
 
-    rarest = min(common.values(), default=1)
     listed = cues | common
-    frequencies = np.maximum([*listed.values(), rarest], rarest)
-    idf = 1 + np.log((1 + n_docs) / (1 + frequencies))
-    return TfIdf(pa.array(list(listed), pa.string()), idf, len(cues))
+    idf = 1 + np.log((1 + n_docs) / (1 + np.array(list(listed.values()))))
+    return TfIdf(pa.array(list(listed), pa.string()), np.append(idf, 0), len(cues), n_docs)
 
 
 def _g_statistic(n_clean: int, n_toxic: int) -> Column:
@@ -221,19 +271,24 @@ def _g_statistic(n_clean: int, n_toxic: int) -> Column:
 
 
 def _example_vectors(
-    examples: DataFrame, weighting: TfIdf
+    examples: DataFrame, weighting: TfIdf, frequencies: DataFrame
 ) -> tuple[np.ndarray, np.ndarray, SparseRows]:
     """The ids, labels and cue vectors of the bounded sample, by ascending id."""
 
-    def vectorize(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            terms, weights, offsets = weighting.cue_vectors(block["text"])
-            block = block.drop_columns("text")
-            block = block.append_column("terms", ragged.to_lists(terms, offsets))
-            yield block.append_column("weights", ragged.to_lists(weights, offsets))
+    def vectorize(texts: pa.Array) -> dict:
+        (terms, weights, offsets), squares = weighting.cue_vectors(texts)
+        return {
+            "terms": ragged.to_lists(terms, offsets),
+            "weights": ragged.to_lists(weights, offsets),
+            _LISTED: squares,
+        }
 
-    schema = "id long, draw long, toxic boolean, terms array<long>, weights array<double>"
-    vectors = map_text_blocks(examples.select("id", "draw", "toxic", "text"), vectorize, schema)
+    examples = materialize(examples.select("id", "draw", "toxic", "text"))
+    fields = f"terms array<long>, weights array<double>, {_LISTED} double"
+    vectors = describe_texts(examples, "text", vectorize, fields)
+    vectors = _with_unlisted(examples, "text", weighting, frequencies, vectors)
+    weights = F.transform("weights", lambda weight: F.round(weight * _listed_share(), 12))
+    vectors = vectors.select("id", "draw", "toxic", "terms", weights.alias("weights"))
     table = vectors.dropDuplicates(["draw"]).toArrow()
     table = table.sort_by([("id", "ascending"), ("draw", "ascending")])
     terms, offsets = ragged.from_lists(table["terms"].combine_chunks())

@@ -78,6 +78,20 @@ def test_evidence_is_the_exact_nearest_examples(spark, texts, model):
         assert row.score > 0.8 if row.doc_id % 5 == 0 else row.score < 0.05
 
 
+def test_words_beyond_the_commonest_keep_their_own_frequency(spark, texts, model):
+    labels = labels_of(spark, [(n, int(n % 5 == 0)) for n in range(N_LABELLED)])
+    joined = train_toxicity_model(frame(spark, texts), labels, k=5, max_words=3)
+    docs = frame(spark, [*texts, texts[0], "grobnik", "grobnik neverseen"])
+    expected, rows = (by_id(score_toxicity(docs, each)) for each in (model, joined))
+    for n, row in rows.items():
+        cosines = [vote.cosine for vote in expected[n].evidence]
+        assert [vote.cosine for vote in row.evidence] == pytest.approx(cosines)
+        assert row.score == pytest.approx(expected[n].score)
+    cue, new = (1 + math.log(401 / (1 + n)) for n in (sum("grobnik" in t for t in texts), 0))
+    shrunk = rows[402].evidence[0].cosine / rows[401].evidence[0].cosine
+    assert shrunk == pytest.approx(cue / math.hypot(cue, new))
+
+
 def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_cues(spark, texts):
     copies = [f"{texts[0]} {prose(1_000, 200)} version{n}" for n in range(100)]
     labels = [(n, int(n % 5 == 0 or n >= len(texts))) for n in range(len(texts) + len(copies))]
