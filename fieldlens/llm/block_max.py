@@ -32,7 +32,8 @@ class BlockMaxIndex:
     """Postings by term, cut at the same rows into blocks that each know their greatest weight.
 
     The maxima bound what any row of a block can score. A search opens blocks from the highest
-    bound down, and stops at the first that cannot reach its k-th best score.
+    bound down, and stops at the first that cannot reach its k-th best score. Only the pairs of a
+    term and a block that have postings are stored.
     """
 
     def __init__(self, vectors: SparseRows, n_terms: int, block_size: int = 64):
@@ -49,9 +50,10 @@ class BlockMaxIndex:
         cells = terms * self.n_blocks + blocks
         order = np.argsort(cells, kind="stable")
         self._slots, self._weights = slots[order], weights[order]
-        self._starts = ragged.offsets_of(np.bincount(cells, minlength=n_terms * self.n_blocks))
-        self._maxima = np.zeros((n_terms, self.n_blocks))
-        np.maximum.at(self._maxima, (terms, blocks), weights)
+        self._cells, firsts = np.unique(cells[order], return_index=True)
+        self._starts = np.append(firsts, len(cells))
+        self._maxima = np.maximum.reduceat(self._weights, firsts)
+        self._term_starts = np.searchsorted(self._cells, np.arange(n_terms + 1) * self.n_blocks)
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``k`` best rows and their scores, best first, ties by row number.
@@ -67,8 +69,7 @@ class BlockMaxIndex:
         return rows, scores
 
     def _search_group(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
-        ceilings = queries.weights[:, None] * self._maxima[queries.terms]
-        bounds = np.add.reduceat(ceilings, queries.offsets[:-1])
+        bounds = self._bounds(queries)
         rows, scores = np.full((len(bounds), k), -1), np.zeros((len(bounds), k))
         active = np.arange(len(bounds))
         for blocks in np.argsort(-bounds, axis=1).T:
@@ -84,11 +85,21 @@ class BlockMaxIndex:
             scores[active] = np.take_along_axis(all_scores, best, axis=1)
         return rows, scores
 
+    def _bounds(self, queries: SparseRows) -> np.ndarray:
+        """The most that each query can score in each block."""
+        starts, n_queries = self._term_starts, len(queries.offsets) - 1
+        entries, cells = ragged.spans(starts[queries.terms], starts[queries.terms + 1])
+        ceilings = queries.weights[entries] * self._maxima[cells]
+        asker = ragged.owners(queries.offsets)[entries]
+        places = asker * self.n_blocks + self._cells[cells] % self.n_blocks
+        return np.bincount(places, ceilings, n_queries * self.n_blocks).reshape(n_queries, -1)
+
     def _score_blocks(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
         """Each query's exact scores for the rows of its block, from that block's postings."""
         asker, size = ragged.owners(queries.offsets), self._rows.shape[1]
         cells = queries.terms * self.n_blocks + blocks[asker]
-        entries, postings = ragged.spans(self._starts[cells], self._starts[cells + 1])
+        starts, stops = self._starts[np.searchsorted(self._cells, [cells, cells + 1])]
+        entries, postings = ragged.spans(starts, stops)
         products = queries.weights[entries] * self._weights[postings]
         places = asker[entries] * size + self._slots[postings]
         return np.bincount(places, products, len(blocks) * size).reshape(-1, size)

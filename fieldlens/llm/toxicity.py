@@ -117,7 +117,6 @@ def train_toxicity_model(
     label: str = "toxic",
     k: int = 15,
     max_examples: int = 20_000,
-    max_cues: int = 1024,
     max_words: int = 65_536,
 ) -> ToxicityModel:
     """Index a bounded sample of the labelled ``docs`` and calibrate the votes of ``k`` neighbours.
@@ -130,7 +129,7 @@ def train_toxicity_model(
 
     Document frequencies are counted over all ``docs`` and stay in the shared folder. Those of the
     cues and the ``max_words`` commonest words are sent to every task and the rest are joined, so
-    ``max_words`` changes no result. The model holds at most ``max_cues`` cues.
+    ``max_words`` changes no result. Every word that the examples tie to toxicity is a cue.
     With no toxic example every score is 0, and with only toxic ones it is 1.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
@@ -142,7 +141,7 @@ def train_toxicity_model(
         counts = count_words(marked.withColumn("clean", ~F.col("toxic")), "toxic", "clean")
         counts.write.parquet(stored)
         counts = docs.sparkSession.read.schema(counts.schema).parquet(stored)
-        weighting = _fit_weighting(counts, texts.count(), drawn, max_cues, max_words)
+        weighting = _fit_weighting(counts, texts.count(), drawn, max_words)
         frequencies = counts.select("word", "n_docs")
         examples = marked.where(F.col("toxic").isNotNull())
         ids, toxic, vectors = _example_vectors(examples, weighting, frequencies)
@@ -239,9 +238,7 @@ def _without_near_copies(texts: DataFrame, sample: DataFrame) -> DataFrame:
     return materialize(sample.join(F.broadcast(later), "draw", "left_anti"))
 
 
-def _fit_weighting(
-    counts: DataFrame, n_docs: int, drawn: np.ndarray, max_cues: int, max_words: int
-) -> TfIdf:
+def _fit_weighting(counts: DataFrame, n_docs: int, drawn: np.ndarray, max_words: int) -> TfIdf:
     n_clean, n_toxic = (max(int(count), 1) for count in drawn)
     significance = _g_statistic(n_clean, n_toxic)
     # The more words are tested, the higher the best of them scores by chance alone.
@@ -249,7 +246,7 @@ def _fit_weighting(
     threshold = max(MIN_SIGNIFICANCE, 2 * math.log(tested + 1))
     lifted = F.col("toxic") / n_toxic >= MIN_LIFT * F.col("clean") / n_clean
     telling = counts.where(lifted & (significance >= threshold)).sort(significance.desc(), "word")
-    cues = dict(telling.select("word", "n_docs").take(max_cues))
+    cues = dict(telling.select("word", "n_docs").collect())
     common = commonest(counts, "n_docs", max_words)
 
     listed = cues | common

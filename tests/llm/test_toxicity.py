@@ -99,6 +99,17 @@ def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_cues(spark, tex
     assert set(model.weighting.words[: model.weighting.n_cues].to_pylist()) == set(INSULTS)
 
 
+def test_every_telling_word_is_a_cue_however_many_there_are(spark):
+    # These insults are made up for the test.
+    insults = [f"grob{n:04}" for n in range(1_200)]
+    toxic = [" ".join(random.Random(n).sample(insults, 900)) for n in range(60)]
+    docs = frame(spark, toxic + [prose(n, 40) for n in range(120)])
+    model = train_toxicity_model(docs, labels_of(spark, [(n, int(n < 60)) for n in range(180)]))
+    assert model.weighting.n_cues == len(insults)
+    for row in score_toxicity(frame(spark, insults), model).collect():
+        assert row.cues == [row.text] and len(row.evidence) == model.k
+
+
 def test_insults_at_the_end_of_a_very_long_text_count(spark, model):
     calm = "the of and " * 300_000
     rows = by_id(score_toxicity(frame(spark, [calm, calm + " ".join(INSULTS * 9)]), model))
