@@ -21,7 +21,7 @@ from fieldlens.functions.pii import has_email, has_titled_name, keyed_token
 from fieldlens.operators.joins import lookup, stack
 from fieldlens.operators.masking import MaskingPolicy
 from fieldlens.operators.profiling import count_rows, text_columns
-from fieldlens.operators.sizing import measured, spread
+from fieldlens.operators.sizing import spread
 from fieldlens.plans.commercial import MASKING_POLICY, Commercial
 from fieldlens.sources.lake import Lake
 from fieldlens.sources.scratch import materialize, tidy
@@ -88,7 +88,7 @@ def publish_masked_layer(
         .agg(F.max("specialty").alias("specialty"), total("count").alias("n_prescriptions"))
     )
     return (
-        lookup(stored["masked.notes"], measured(by_token), "hcp_token", row_id="note_id")
+        lookup(stored["masked.notes"], by_token, "hcp_token", row_id="note_id")
         .fillna(0, "n_prescriptions")
         .select("note_id", "hcp_token", "specialty", "n_prescriptions", "note_text")
     )

@@ -199,3 +199,15 @@ def test_erasure_removes_unlinks_and_scrubs_and_is_then_done(spark, tmp_path, ou
     assert governance.erase_prescribers(spark, write_sources(tmp_path / "after", **after)).isEmpty()
     with pytest.raises(LeakError, match="prescriptions"):
         refuse_remains(kept, kept["hcp_master"].select("hcp_id"))
+
+
+def test_a_layer_too_large_to_broadcast_can_be_read_back(spark, tmp_path, without_broadcasts):
+    folder = write_sources(
+        tmp_path,
+        hcp_master=[{"hcp_id": "1", "specialty": "Cardiology"}],
+        prescriptions=records("prescription_id hcp_id", ("P1", "1"), ("P2", "1"), ("P3", None)),
+        field_notes=records("note_id hcp_id", ("N1", "1"), ("N2", None)),
+    )
+    published = governance.publish_masked_layer(spark, folder, secret="made-up secret")
+    found = tuples(published, "note_id", "specialty", "n_prescriptions")
+    assert found == [("N1", "Cardiology", 2), ("N2", None, 0)]
