@@ -16,7 +16,14 @@ from fieldlens.session import side_by_side
 from fieldlens.sources.lake import Lake, Triage
 from fieldlens.sources.scratch import materialize, scratch_scope, shared_folder
 from fieldlens.sources.tables import Sources
-from tests.support import Stopped, session_settings, stop_before_publishing, tuples, write_sources
+from tests.support import (
+    Stopped,
+    logged_stages,
+    session_settings,
+    stop_before_publishing,
+    tuples,
+    write_sources,
+)
 
 
 @pytest.fixture
@@ -191,3 +198,13 @@ def test_large_merges_are_folded_into_the_table(spark, table):
     keyed.merge(numbers(spark, 50, 200), batch=1)
     assert tuples(table.read(), "id", "part") == tuples(numbers(spark, 0, 200))
     assert (table.mark("revision"), table.mark("batch")) == (0, 1)
+
+
+def test_rows_are_split_by_verdict_without_being_held_in_memory(spark, output_dir):
+    reasons = F.when(F.col("part") == 0, "bad").otherwise("")
+    triage = Triage(numbers(spark, 0, 900).withColumn("reasons", reasons), "app.good", "app.bad")
+    with logged_stages(spark) as stages:
+        stored = Lake(spark, output_dir).replace_all({}, triaged=[triage])
+    assert max(stage.get("internal.metrics.peakExecutionMemory", 0) for stage in stages) == 0
+    assert (stored["app.good"].count(), stored["app.bad"].count()) == (600, 300)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
