@@ -1,16 +1,17 @@
 """Answering a whole table of metric requests in a few passes over the facts.
 
 Requests differ endlessly in their filter values and dates, but they have few shapes: the dimensions
-that they group or filter on. The model computes the shapes together as subtotals, each cell with
-its running totals by day. A distinct request then picks its cells by an equi-join on its filter
-values, and takes the difference of two totals.
+that they group or filter on. The facts are joined to their dimensions once and summed into the
+cells of each shape, with running totals by day. A distinct request then picks its cells by an
+equi-join on its filter values, and takes the difference of two totals. The ranked dimension has
+too many values for that, so only those that are asked about or can win a place get cells.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -19,15 +20,17 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.arrays import constant, count_at_most
 from fieldlens.functions.measures import or_zero
-from fieldlens.operators.joins import broadcast_if_small, lookup, stack
+from fieldlens.operators.joins import broadcast_if_small, lookup, sieved, stack
+from fieldlens.operators.leaders import period_leaders
 from fieldlens.operators.ranking import top_k
 from fieldlens.operators.semantic import Between, Model, Request, request_json
-from fieldlens.operators.sizing import measured, shuffle_width
+from fieldlens.operators.sizing import measured, shuffle_width, width_for
 from fieldlens.session import side_by_side
 from fieldlens.sources.scratch import materialize
 
 _MATCHED_ON = ["shape", "filtered", "filter"]
 _USES = "array<array<struct<shape:array<string>,filtered:array<string>>>>"
+_NAME_LISTS = "array<array<string>>"
 _DATE, _DAY = "date", "day"
 
 
@@ -77,42 +80,63 @@ class BulkRequests:
         """Each distinct answerable ``request`` with rows of ``measure``, ``cell`` and ``value``."""
         # Shapes with the ranked dimension run apart, so the rest are subtotals of a small table.
         use = F.when(F.array_contains("dimensions", self.ranked), "ranking")
-        use = use.when(F.array_contains("shape", self.ranked), "single").otherwise("coarse")
+        use = use.when(F.array_contains("filtered", self.ranked), "single").otherwise("coarse")
         kind = ["measure", "shape", "filtered", "use"]
         conditions = ["date_from", "date_to", *self.filters, *(f"not_{f}" for f in self.filters)]
         requests = described.where("answerable").withColumn("use", use)
         requests = requests.select("request", "dimensions", *kind, *conditions)
         requests = materialize(requests.distinct())
 
-        families = defaultdict(list)
+        by_table = defaultdict(list)
         possible = len(self.model.measures) * 2 ** (len(self.model.dimensions) + len(self.filters))
         edges = requests.withColumn("edge", F.explode(F.array(*_edges())))
         kinds = edges.groupBy(kind).agg(F.collect_set("edge").alias("edges"))
-        for found in kinds.take(possible):
-            families[self.model.measures[found.measure].table, found.use].append(found)
-        runs = [partial(self._answer_family, tables, requests, each) for each in families.values()]
+        for found in kinds.where(F.size("edges") > 0).take(possible):
+            by_table[self.model.measures[found.measure].table].append(found)
+        runs = [partial(self._answer_table, tables, requests, each) for each in by_table.values()]
         nothing = requests.limit(0).select(
             "request", "measure", F.lit("").alias("cell"), F.lit(0.0).alias("value")
         )
         return stack([nothing, *side_by_side(requests.sparkSession, *runs)])
 
-    def _answer_family(
+    def _answer_table(
         self, tables: Mapping[str, DataFrame], requests: DataFrame, kinds: Sequence[Row]
+    ) -> DataFrame:
+        facts, families = materialize(self._facts(tables, kinds)), defaultdict(list)
+        for kind in kinds:
+            families[kind.use, self._ranks_a_sum(kind)].append(kind)
+        runs = [partial(self._answer_family, facts, requests, each) for each in families.values()]
+        return stack(side_by_side(requests.sparkSession, *runs))
+
+    def _facts(self, tables: Mapping[str, DataFrame], kinds: Sequence[Row]) -> DataFrame:
+        """One table's rows with their dimensions, parts and ``day``, a number."""
+        measures, edges = sorted({kind.measure for kind in kinds}), _all_edges(kinds)
+        grouped = _dimensions_in(kind.shape for kind in kinds)
+        if _DATE not in self.model.dimensions_of(measures[0]):
+            rows = self.model.part_rows(tables, Request(measures, grouped))
+            return rows.withColumn(_DAY, F.lit(edges[0]))
+        date = self.model.dimensions[_DATE]
+        day = replace(date, value=F.unix_date(date.value))
+        model = replace(self.model, dimensions={**self.model.dimensions, _DAY: day})
+        until = {_DATE: Between(high=F.date_from_unix_date(F.lit(edges[-1])))}
+        return model.part_rows(tables, Request(measures, [*grouped, _DAY], until))
+
+    def _answer_family(
+        self, facts: DataFrame, requests: DataFrame, kinds: Sequence[Row]
     ) -> DataFrame:
         measures, use = sorted({kind.measure for kind in kinds}), kinds[0].use
-        wanted = requests.where(F.col("measure").isin(measures) & (F.col("use") == use))
-        for name in self.filters:
-            wanted = wanted.withColumn(name, F.explode_outer(name))
-        wanted = measured(wanted.withColumn("filter", F.struct(*self.filters)).drop(*self.filters))
+        requests = requests.where(F.col("measure").isin(measures) & (F.col("use") == use))
+        wanted = measured(self._by_filter_value(requests))
+        if self._ranks_a_sum(kinds[0]):
+            leaders = materialize(self._leaders(facts, requests, kinds))
+            facts = lookup(sieved(facts, leaders, self.ranked), leaders, self.ranked, "left_semi")
 
-        cells = self._cells(tables, measures, kinds)
+        cells = self._cells(facts, wanted, measures, kinds)
         if use == "ranking":
             pairs = lookup(cells, wanted, _MATCHED_ON, "inner", "values")
         else:
             pairs = cells.join(broadcast_if_small(wanted), _MATCHED_ON)
-        for name in self.filters:
-            is_excluded = F.array_contains(f"not_{name}", F.col("values")[name])
-            pairs = pairs.where(~is_excluded.eqNullSafe(True))
+        pairs = self._without_excluded(pairs)
         sums = [
             F.sum(F.when(F.col("measure") == measure, _total_between_edges(part))).alias(part)
             for measure in measures
@@ -135,8 +159,38 @@ class BulkRequests:
             rows = top_k(rows, ["request"], [F.desc("value"), *ties], self.top, "place")
         return materialize(rows.drop("place").withColumn("cell", F.to_json("cell")))
 
+    def _leaders(self, facts: DataFrame, requests: DataFrame, kinds: Sequence[Row]) -> DataFrame:
+        """The values of the ranked dimension that have a place in any of these rankings.
+
+        Requests that differ only in their measure and period are one ``contest``.
+        """
+        measures = sorted({kind.measure for kind in kinds})
+        parts = [part for measure in measures for part in self.model.part_names(measure)]
+        grouped = _dimensions_in(kind.shape for kind in kinds)
+        terms = ["dimensions", "filtered", *self.filters, *(f"not_{f}" for f in self.filters)]
+        requests = requests.withColumn("contest", F.unhex(F.md5(F.to_json(F.struct(*terms)))))
+        contests = materialize(self._by_filter_value(requests.select("contest", *terms).distinct()))
+
+        filtered = constant(sorted({tuple(kind.filtered) for kind in kinds}), _NAME_LISTS)
+        daily = (
+            _on_edges(facts, _all_edges(kinds))
+            .groupBy(*grouped, _DAY)
+            .agg(*(_whole_sum(facts, part) for part in parts))
+            .withColumns({"values": self._values(grouped), "filtered": F.explode(filtered)})
+            .withColumn("filter", _values_among("filtered", self.filters))
+        )
+        entered = daily.join(broadcast_if_small(contests), ["filtered", "filter"])
+        amounts = self._without_excluded(entered).withColumns(
+            {name: _value_if_among("dimensions", name) for name in grouped}
+        )
+        part = F.array_position(F.lit(measures), F.col("measure")) - 1
+        periods = requests.withColumns({"part": part, **dict(zip(("before", "through"), _edges()))})
+        n_heats = width_for(facts.sparkSession, facts.count())
+        leaders = period_leaders(amounts, periods, grouped, parts, self.top, n_heats)
+        return leaders.select(self.ranked).distinct()
+
     def _cells(
-        self, tables: Mapping[str, DataFrame], measures: Sequence[str], kinds: Sequence[Row]
+        self, facts: DataFrame, wanted: DataFrame, measures: Sequence[str], kinds: Sequence[Row]
     ) -> DataFrame:
         """The cells of every shape, once for each set of its dimensions that is filtered on."""
         filtered_by_shape = defaultdict(set)
@@ -147,15 +201,14 @@ class BulkRequests:
             [{"shape": shape, "filtered": each} for each in sorted(filtered_by_shape[shape])]
             for shape in shapes
         ]
-        daily = self._daily_sums(tables, measures, shapes, kinds)
-        values = {
-            name: (F.col(name) if name in daily.columns else F.lit(None)).cast("string").alias(name)
-            for name in self.model.dimensions
-        }
         parts = [part for measure in measures for part in self.model.part_names(measure)]
+        if kinds[0].use == "single":
+            daily = _daily_sums(self._asked_about(facts, wanted, shapes), shapes, parts)
+        else:
+            daily = _subtotals(_on_edges(facts, _all_edges(kinds)), shapes, parts)
         is_ranking = kinds[0].use == "ranking"
-        owner = values[self.ranked] if is_ranking else F.lit("")
-        daily = daily.withColumns({"owner": owner, "values": F.struct(*values.values())})
+        owner = F.col(self.ranked).cast("string") if is_ranking else F.lit("")
+        daily = daily.withColumns({"owner": owner, "values": self._values(daily.columns)})
         if is_ranking:
             # With an owner's cells in one task, its totals are cut to the top before any shuffle.
             daily = daily.repartition(shuffle_width(daily.sparkSession), "owner")
@@ -171,27 +224,47 @@ class BulkRequests:
             .withColumn("filter", _values_among("filtered", self.filters))
         )
 
-    def _daily_sums(
-        self,
-        tables: Mapping[str, DataFrame],
-        measures: Sequence[str],
-        shapes: Sequence[tuple],
-        kinds: Sequence[Row],
+    def _asked_about(
+        self, facts: DataFrame, wanted: DataFrame, shapes: Sequence[tuple]
     ) -> DataFrame:
-        """The subtotals by ``day``, a number. Days that no request tells apart become one."""
-        grouped = sorted({name for shape in shapes for name in shape})
-        edges = sorted({edge for kind in kinds for edge in kind.edges})
-        if _DATE not in self.model.dimensions_of(measures[0]):
-            sums = self.model.sum_parts(tables, Request(measures, grouped, subtotals=shapes))
-            return sums.withColumn(_DAY, F.lit(edges[0]))
-        date = self.model.dimensions[_DATE]
-        next_edges = [edges[bisect_left(edges, day)] for day in range(edges[0], edges[-1] + 1)]
-        offset = F.greatest(F.unix_date(date.value) - edges[0], F.lit(0))
-        day = replace(date, value=F.get(constant(next_edges, "array<int>"), offset))
-        model = replace(self.model, dimensions={**self.model.dimensions, _DAY: day})
-        until = {_DATE: Between(high=F.date_from_unix_date(F.lit(edges[-1])))}
-        by_day = [(*shape, _DAY) for shape in shapes]
-        return model.sum_parts(tables, Request(measures, [*grouped, _DAY], until, by_day))
+        """The facts of each value of the ranked dimension, once per ``level`` asked of it.
+
+        Days that none of its own requests tell apart become one.
+        """
+        level = F.array_position(constant(shapes, _NAME_LISTS), F.col("shape")) - 1
+        owner = F.col("filter")[self.ranked].alias(self.ranked)
+        asked = materialize(
+            wanted.withColumn("edge", F.explode(F.array(*_edges())))
+            .groupBy(owner, level.cast("int").alias("level"))
+            .agg(F.sort_array(F.collect_set("edge")).alias("edges"))
+        )
+        rows = lookup(sieved(facts, asked, self.ranked), asked, self.ranked, "inner")
+        next_edge = F.get("edges", count_at_most(F.col("edges"), F.col(_DAY) - 1))
+        return rows.where(F.col(_DAY) <= F.array_max("edges")).withColumn(_DAY, next_edge)
+
+    def _ranks_a_sum(self, kind: Row) -> bool:
+        return kind.use == "ranking" and self.model.measures[kind.measure].is_sum
+
+    def _by_filter_value(self, requests: DataFrame) -> DataFrame:
+        """One row per combination of a request's filter values, as the struct ``filter``."""
+        for name in self.filters:
+            requests = requests.withColumn(name, F.explode_outer(name))
+        return requests.withColumn("filter", F.struct(*self.filters)).drop(*self.filters)
+
+    def _without_excluded(self, pairs: DataFrame) -> DataFrame:
+        for name in self.filters:
+            is_excluded = F.array_contains(f"not_{name}", F.col("values")[name])
+            pairs = pairs.where(~is_excluded.eqNullSafe(True))
+        return pairs
+
+    def _values(self, present: Sequence[str]) -> Column:
+        """All the model's dimensions as texts, null for those that are not ``present``."""
+        return F.struct(
+            *(
+                (F.col(name) if name in present else F.lit(None)).cast("string").alias(name)
+                for name in self.model.dimensions
+            )
+        )
 
     def _filters_set(self, prefix: str) -> Column:
         """The names of the filters whose array with this prefix has a value."""
@@ -208,6 +281,50 @@ def _edges() -> tuple[Column, Column]:
     return F.unix_date("date_from") - 1, F.unix_date("date_to")
 
 
+def _all_edges(kinds: Sequence[Row]) -> list[int]:
+    return sorted({edge for kind in kinds for edge in kind.edges})
+
+
+def _dimensions_in(shapes: Iterable[Sequence[str]]) -> list[str]:
+    return sorted({name for shape in shapes for name in shape})
+
+
+def _on_edges(facts: DataFrame, edges: Sequence[int]) -> DataFrame:
+    """Move each day on to the next edge, so that days which no request tells apart become one."""
+    next_edges = [edges[bisect_left(edges, day)] for day in range(edges[0], edges[-1] + 1)]
+    offset = F.greatest(F.col(_DAY) - edges[0], F.lit(0))
+    next_edge = F.get(constant(next_edges, "array<int>"), offset)
+    return facts.where(F.col(_DAY) <= edges[-1]).withColumn(_DAY, next_edge)
+
+
+def _subtotals(facts: DataFrame, shapes: Sequence[tuple], parts: Sequence[str]) -> DataFrame:
+    """The daily sums of all shapes. One that lies within another is summed from that one's sums."""
+    within = [[] for _ in shapes]
+    for level, shape in enumerate(shapes):
+        widest = max((other for other in shapes if set(shape) <= set(other)), key=len)
+        within[shapes.index(widest)].append(level)
+    outermost = F.lit([level for level, inner in enumerate(within) if inner])
+    sums = _daily_sums(facts.withColumn("level", F.explode(outermost)), shapes, parts)
+    inner = F.get(constant(within, "array<array<int>>"), "level")
+    return _daily_sums(sums.withColumn("level", F.explode(inner)), shapes, parts)
+
+
+def _daily_sums(rows: DataFrame, shapes: Sequence[tuple], parts: Sequence[str]) -> DataFrame:
+    """Sum rows by day and by the shape at the position ``level``; other dimensions become null."""
+
+    def kept(name: str) -> Column:
+        levels = [level for level, shape in enumerate(shapes) if name in shape]
+        return F.when(F.col("level").isin(levels), F.col(name)).alias(name)
+
+    groups = rows.groupBy("level", _DAY, *map(kept, _dimensions_in(shapes)))
+    return groups.agg(*(F.sum(part).alias(part) for part in parts))
+
+
+def _whole_sum(facts: DataFrame, part: str) -> Column:
+    """A sum in units of its last decimal place, which doubles add up without rounding."""
+    return (F.sum(part) * 10 ** getattr(facts.schema[part].dataType, "scale", 0)).alias(part)
+
+
 def _total_between_edges(part: str) -> Column:
     before, through = (F.get("totals", F.col(n) - 1)[part] for n in ("n_before", "n_through"))
     return through - or_zero(before)
@@ -215,9 +332,8 @@ def _total_between_edges(part: str) -> Column:
 
 def _values_among(listed: str, dimensions: Sequence[str]) -> Column:
     """A row's ``values`` of these dimensions, null for those that the array ``listed`` lacks."""
-    return F.struct(
-        *(
-            F.when(F.array_contains(listed, name), F.col("values")[name]).alias(name)
-            for name in dimensions
-        )
-    )
+    return F.struct(*(_value_if_among(listed, name).alias(name) for name in dimensions))
+
+
+def _value_if_among(listed: str, name: str) -> Column:
+    return F.when(F.array_contains(listed, name), F.col("values")[name])

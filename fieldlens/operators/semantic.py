@@ -56,7 +56,8 @@ class Dimension:
 class Measure:
     """A figure of one table: ``finish`` applied to the sums of ``parts``, or a distinct count.
 
-    The parts may use columns of the parent tables in ``borrows``.
+    The parts may use columns of the parent tables in ``borrows``. If it ``is_sum``, the figure
+    equals the sum of its one part.
     """
 
     table: str
@@ -64,11 +65,12 @@ class Measure:
     finish: Callable[..., Column] = or_zero
     distinct: str | None = None
     borrows: tuple[str, ...] = ()
+    is_sum: bool = False
 
     @classmethod
     def sum_of(cls, table: str, value: Column, data_type: str = "bigint") -> Measure:
         """A sum that skips nulls and is 0 for none."""
-        return cls(table, (value,), lambda amount: or_zero(amount).cast(data_type))
+        return cls(table, (value,), lambda amount: or_zero(amount).cast(data_type), is_sum=True)
 
     @classmethod
     def mean_of(
@@ -156,6 +158,18 @@ class Model:
             sums = sums.groupBy(*_groups(request)).agg(*(F.sum(p).alias(p) for p in parts))
         return sums
 
+    def part_rows(self, tables: Mapping[str, DataFrame], request: Request) -> DataFrame:
+        """The dimensions and parts of each row behind a request for sums or means of one table."""
+        self._check_request(request)
+        (home,) = {self.measures[name].table for name in request.measures}
+        borrowed = {table for name in request.measures for table in self.measures[name].borrows}
+        needed = borrowed.union(*(self.dimensions[name].tables_for(home) for name in request.used))
+        rows = self._select(self._with_parents(tables, home, needed), request.used, request)
+        return rows.select(
+            *(F.col(_slot(name)).alias(name) for name in request.dimensions),
+            *(value.alias(part) for part, value in self._parts(request.measures).items()),
+        )
+
     def part_names(self, measure: str) -> list[str]:
         """The columns that hold the summed parts of a measure."""
         return [f"_{measure}_{i}" for i in range(len(self.measures[measure].parts) or 1)]
@@ -203,11 +217,7 @@ class Model:
     def _aggregate(self, tables: Mapping[str, DataFrame], home: str, request: Request) -> DataFrame:
         """The summed parts of the requested measures of one table."""
         names = [name for name in request.measures if self.measures[name].table == home]
-        parts = {
-            part: value
-            for name in names
-            for part, value in zip(self.part_names(name), self.measures[name].parts)
-        }
+        parts = self._parts(names)
         counted = {
             self.part_names(name)[0]: self.measures[name].distinct
             for name in names
@@ -239,6 +249,13 @@ class Model:
         aggregates += [F.count_distinct(column).alias(part) for part, column in counted.items()]
         return _group(rows, request, aggregates)
 
+    def _parts(self, measures: Sequence[str]) -> dict[str, Column]:
+        return {
+            part: value
+            for name in measures
+            for part, value in zip(self.part_names(name), self.measures[name].parts)
+        }
+
     def _select(self, rows: DataFrame, dimensions: Sequence[str], request: Request) -> DataFrame:
         """Compute these dimensions and apply the request's filters on them."""
         rows = rows.withColumns({_slot(name): self.dimensions[name].value for name in dimensions})

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from fieldlens.sources.scratch import materialize
 
 # Below this much input per core, Parquet row groups are too few to keep every core busy.
 _BYTES_PER_CORE = 64 * 1024 * 1024
+# This many narrow rows take some tens of megabytes in a sort or a hash table.
+ROWS_PER_TASK = 500_000
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -49,6 +53,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def width_for(spark: SparkSession, n_rows: float) -> int:
+    """How many tasks share ``n_rows`` so that each can hold its part in memory.
+
+    Spark sizes tasks by compressed bytes, which says little about the room that narrow rows take.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+
+
 def spread(rows: DataFrame, row_id: str) -> DataFrame:
     """Deal a few small files out to all cores ahead of costly per-row work; leave any more be."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -13,6 +13,7 @@ from fieldlens.functions.arrays import constant
 from fieldlens.functions.text import tokens
 from fieldlens.operators.joins import lookup
 from fieldlens.operators.phrases import Glossary, concepts, mentions, tags
+from fieldlens.operators.sizing import width_for
 from fieldlens.plans.answers import conditions, periods
 from fieldlens.plans.answers.routing import NOTE_CUES
 from fieldlens.plans.commercial import Commercial
@@ -107,6 +108,8 @@ def _matched(data: Commercial) -> DataFrame:
     )
     speller = Glossary(data["glossary"].unionByName(hints.table))
     worded = materialize(speller.corrected(worded, "question_id", "words"))
+    # Reading a question costs far more than moving it, so all cores get an equal share.
+    worded = worded.repartition(width_for(data.sources.spark, worded.count()), "question_id")
     named = data.glossary.with_matches(worded, "question_id", F.col("words"))
     named = named.withColumn("terms", tags()).withColumnRenamed("matches", "named")
     both = hints.with_matches(named, "question_id", F.col("words"))

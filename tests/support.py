@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from fieldlens.operators import sizing
 from fieldlens.plans.commercial import AS_OF
 from fieldlens.sources.lake import Table
 from fieldlens.sources.schemas import SCHEMAS
@@ -168,8 +169,11 @@ def logged_stages(spark):
         log.stop()
     for line in (folder / "log").read_text().split("\n"):
         if line.startswith('{"Event":"SparkListenerStageCompleted"'):
-            metrics = json.loads(line)["Stage Info"]["Accumulables"]
-            stages.append({metric["Name"]: metric["Value"] for metric in metrics})
+            stage = json.loads(line)["Stage Info"]
+            metrics = {metric["Name"]: metric["Value"] for metric in stage["Accumulables"]}
+            counts = (m for m in stage["Accumulables"] if m["Name"] == "number of output rows")
+            most_rows = max((int(count["Value"]) for count in counts), default=0)
+            stages.append({"n_tasks": stage["Number of Tasks"], "most_rows": most_rows, **metrics})
 
 
 @contextmanager
@@ -181,6 +185,21 @@ def shuffled_rows(spark):
     counts += [stage.get("internal.metrics.shuffle.write.recordsWritten", 0) for stage in stages]
 
 
+@contextmanager
+def rows_per_task(spark, aim):
+    """Aim at this many rows a task. Afterwards the list holds each stage's mean shuffle read."""
+    loads = []
+    with mock.patch.object(sizing, "ROWS_PER_TASK", aim), logged_stages(spark) as stages:
+        yield loads
+    read = "internal.metrics.shuffle.read.recordsRead"
+    loads += [stage.get(read, 0) / stage["n_tasks"] for stage in stages if stage["n_tasks"]]
+
+
+def rows_per_file(folder):
+    """How many rows each Parquet file under a folder holds."""
+    return [pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet")]
+
+
 def stored_text(folder):
     """Every value of every Parquet file under a folder, published or not, as one text."""
     files = [path for path in Path(folder).rglob("*.parquet") if path.is_file()]
