@@ -24,6 +24,7 @@ from tests.support import (
     days_ago,
     query,
     records,
+    shuffled_rows,
     tuples,
     write_sources,
 )
@@ -296,3 +297,21 @@ def test_searches_can_use_the_stored_index(spark, awkward_dir, small_dir, output
     search.build_note_index(spark, awkward_dir, output_dir)
     for job in (search.keyword_search, search.filtered_search):
         assert_matches_sql(job, job(spark, awkward_dir, index_dir=output_dir), awkward_dir)
+
+
+def test_only_the_prescribers_asked_about_are_summed(spark, tmp_path):
+    sales = [
+        {"hcp_id": f"H{n % 100}", "quantity": 2, "prescription_date": days_ago(n // 100 * 31)}
+        for n in range(2_000)
+    ]
+    folder = write_sources(
+        tmp_path,
+        hcp_master=[{"hcp_id": f"H{n}"} for n in range(100)],
+        prescriptions=sales,
+        rep_questions=[{"question_id": 1, "hcp_id": "H7", "question_text": "Units per month"}],
+        glossary=GLOSSARY,
+    )
+    with shuffled_rows(spark) as counts:
+        translated = answers.translate_questions(spark, folder)
+    assert tuples(translated, "value") == [(2,)] * 20
+    assert max(counts) < len(sales) / 2
