@@ -1,4 +1,4 @@
-"""Finding out what is in a table. Every profile reads its table once, whatever its width."""
+"""Finding out what is in a table. No profile needs more passes over a table for its width."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlens.functions.measures import total, total_if
+from fieldlens.operators.grouping import grouped_in_parts
 from fieldlens.operators.joins import stack
 from fieldlens.operators.ranking import top_k
 from fieldlens.sources.literals import one_row
@@ -65,11 +66,15 @@ def exact_profile(rows: DataFrame) -> DataFrame:
         for column, own in rows.dtypes
     ]
     weightless = one_row(rows.sparkSession, F.lit(0).alias("_weight"))
-    values = (
-        stack([rows.withColumn("_weight", F.lit(1)), weightless])
-        .select("_weight", F.inline(F.array(*cells)))
-        .groupBy("column_name", *slots.values())
-        .agg(F.sum("_weight").alias("n"))
+    # Each part reads one column, which costs no more than one pass over a columnar table.
+    parts = [rows.select(cell.alias("cell"), F.lit(1).alias("_weight")) for cell in cells]
+    nulls = [F.lit(None).cast(kind).alias(column) for column, kind in rows.dtypes]
+    blanks = weightless.select(*nulls, "_weight").select(F.explode(F.array(*cells)), "_weight")
+    keys = ["column_name", *slots.values()]
+    values = grouped_in_parts(
+        stack([*parts, blanks.toDF("cell", "_weight")]).select("cell.*", "_weight"),
+        keys,
+        lambda some: some.groupBy(keys).agg(F.sum("_weight").alias("n")),
     )
     filled = F.coalesce(*(F.when(F.col(slot).isNotNull(), True) for slot in slots.values()))
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlens.operators import profiling
 from fieldlens.operators.joins import stack_labelled
 from fieldlens.plans.commercial import Commercial
+from fieldlens.session import side_by_side
 from fieldlens.sources.schemas import CORE_TABLES
 from fieldlens.sources.tables import Sources
 
@@ -29,8 +31,8 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give rows, nulls, distinct values and extremes of every source column."""
     sources = Sources(spark, source_dir)
-    profiles = {table: profiling.exact_profile(sources[table]) for table in CORE_TABLES}
-    return stack_labelled("table_name", profiles)
+    runs = [partial(profiling.exact_profile, sources[table]) for table in CORE_TABLES]
+    return stack_labelled("table_name", dict(zip(CORE_TABLES, side_by_side(spark, *runs))))
 
 
 def profile_columns_approx(spark: SparkSession, source_dir: str) -> DataFrame:
