@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fieldlens.operators.joins import lookup, stack
 from fieldlens.operators.matrices import best_pairs, blocks, greatest_columns, normalized, unit_rows
 from fieldlens.operators.ranking import best_hits, top_k
-from fieldlens.operators.sizing import shuffle_width, spread
+from fieldlens.operators.sizing import shuffle_width, spread, width_for
 from fieldlens.operators.vector_index import draw_vectors, exact_search
 from fieldlens.sources.scratch import materialize
 
@@ -52,14 +52,18 @@ def nearest_neighbors(
     their true neighbour of the same rank, or with a warning after ``max_passes``.
     """
     vectors = materialize(spread(vectors, "id"))
-    width = max(1, min(vectors.count() // block_size, shuffle_width(vectors.sparkSession)))
+    spark, n_vectors = vectors.sparkSession, vectors.count()
+    width = max(1, min(n_vectors // block_size, shuffle_width(spark)))
     truth = _true_neighbors(vectors, k, seed)
     kept, best = max(k, _MIN_KEPT), None
     for number in range(1, max_passes + 1):
         found = _search_blocks(vectors, kept, block_size, width, seed + number)
+        n_searches = _ORDERS_PER_PASS
         if best is not None:
             found = stack([found, best.drop("hit_rank"), _search_circles(vectors, best, kept)])
-        best = materialize(_rank_others(found.repartition("query_id"), kept))
+            n_searches += 1 + 2 * kept
+        n_tasks = width_for(spark, n_vectors * n_searches * (kept + 1))
+        best = materialize(_rank_others(found.repartition(n_tasks, "query_id"), kept))
         nearest = best.where(F.col("hit_rank") <= k)
         if (reached := _good_share(nearest, truth, tolerance)) >= accuracy:
             break

@@ -11,7 +11,14 @@ from fieldlens.plans import search
 from fieldlens.plans.search.meaning import open_vector_index
 from fieldlens.sources.lake import Lake
 from fieldlens.sources.scratch import materialize
-from tests.support import assert_same_rows, query, tuples, unit_vectors, write_sources
+from tests.support import (
+    assert_same_rows,
+    query,
+    rows_per_task,
+    tuples,
+    unit_vectors,
+    write_sources,
+)
 
 
 def random_vectors(spark, count, key="id", size=8, seed=0):
@@ -158,3 +165,12 @@ def test_embedding_no_notes(spark, tmp_path):
     folder = write_sources(tmp_path, saved_searches=[{"search_id": 1, "query_text": "anything"}])
     assert tuples(search.embed_notes(spark, folder)) == [("search", "1", None)]
     assert search.semantic_search(spark, folder).isEmpty()
+
+
+def test_candidate_neighbours_are_ranked_in_small_tasks(spark):
+    vectors, _ = random_vectors(spark, 1_500, size=3)
+    with rows_per_task(spark, 2_000):
+        neighbors = nearest_neighbors(vectors, 5, 0.02)
+    by_task = neighbors.groupBy(F.input_file_name()).count()
+    assert max(tuples(by_task, "count")) < (600,)
+    assert tuples(neighbors.groupBy("query_id").count().drop("query_id")) == [(5,)] * 1_500
