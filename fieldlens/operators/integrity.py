@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.functions.measures import or_zero, total, total_if
+from fieldlens.operators.grouping import grouped_in_parts
 from fieldlens.operators.joins import lookup, stack
 from fieldlens.sources.scratch import materialize
 
@@ -17,12 +18,17 @@ ROW_COUNT = "_n_rows"
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Complete keys held by several rows, and whether these are ``exact`` or ``conflicting``."""
+
+    def count_variants(some: DataFrame) -> DataFrame:
+        return (
+            some.groupBy(rows.columns)
+            .agg(F.count("*").alias("_copies"))
+            .groupBy(*keys)
+            .agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_variants"))
+        )
+
     return (
-        rows.dropna(subset=list(keys))
-        .groupBy(rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(*keys)
-        .agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_variants"))
+        grouped_in_parts(rows.dropna(subset=list(keys)), keys, count_variants)
         .where(F.col("n_rows") > 1)
         .withColumn("kind", F.when(F.col("n_variants") == 1, "exact").otherwise("conflicting"))
     )

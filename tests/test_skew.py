@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from fieldlens.operators.components import group_by_shared_values
 from fieldlens.operators.exposure import documents_per_owner
+from fieldlens.operators.integrity import repeated_keys
 from fieldlens.operators.joins import hot_keys, lookup, sieved
 from fieldlens.operators.overlap import best_overlap
 from fieldlens.operators.ranking import number_rows
 from fieldlens.sources.scratch import materialize
-from tests.support import session_settings, shuffled_rows, tuples
+from tests.support import rows_per_task, session_settings, shuffled_rows, tuples
 
 NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -154,3 +155,12 @@ def test_a_document_counts_once_per_owner(spark):
     )
     exposing = {o: [d for d in documents if documents[d] & owners[o]] for o in owners}
     assert sorted(tuples(found)) == [(o, len(ds), max(ds)) for o, ds in exposing.items() if ds]
+
+
+def test_repeated_keys_are_found_in_small_tasks(spark, without_broadcasts):
+    key = F.when(F.col("id") >= 40_000, -1).otherwise(F.greatest("id", F.lit(2)))
+    rows = spark.range(0, 60_000, 1, 2).select(key.alias("key"), (F.col("id") == 0).alias("x"))
+    with rows_per_task(spark, 4_000) as loads:
+        found = tuples(repeated_keys(rows, ["key"]))
+    assert found == [(-1, 20_000, 1, "exact"), (2, 3, 2, "conflicting")]
+    assert max(loads) < 5_000
