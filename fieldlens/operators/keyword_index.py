@@ -12,7 +12,7 @@ from fieldlens.functions.measures import or_zero, total
 from fieldlens.functions.text import term_counts, token_set
 from fieldlens.operators.joins import lookup, stack
 from fieldlens.operators.ranking import best_hits
-from fieldlens.operators.sizing import measured, rows_if_few, shuffle_width
+from fieldlens.operators.sizing import measured, rows_if_few, shuffle_width, width_for
 from fieldlens.sources.scratch import materialize
 
 # BM25: how fast repeats of a term stop counting, and how much a document's length matters.
@@ -43,11 +43,18 @@ class KeywordIndex:
 
     @classmethod
     def of(
-        cls, tokenized: DataFrame, doc_id: str, day: str, vocabulary: Sequence[str] | None = None
+        cls,
+        tokenized: DataFrame,
+        doc_id: str,
+        day: str,
+        vocabulary: Sequence[str] | None = None,
+        to_store: bool = False,
     ) -> KeywordIndex:
         """Index documents by their array column ``terms``. Only the term table needs a shuffle.
 
         With a ``vocabulary``, other terms count towards lengths but cannot be searched for.
+        The postings of an index ``to_store`` come in parts that a task can sort in memory; for
+        that, the documents are shuffled too, before they are split into terms.
         """
         kept = F.filter("terms", lambda term: _is_among(term, vocabulary))
         columns = {"doc_len": F.size("terms"), "terms": term_counts(kept)}
@@ -57,6 +64,10 @@ class KeywordIndex:
         terms = postings.groupBy("term").agg(
             F.count("*").alias("df"), F.sum("tf").alias("total_tf"), F.max(day).alias("last_day")
         )
+        if to_store:
+            width = width_for(sized.sparkSession, sized.agg(total("doc_len")).first()[0])
+            dealt = sized.repartition(width, doc_id)
+            postings = dealt.select(*documents.columns, F.inline("terms"))
         sizes = sized.select(F.lit(1).alias("n_documents"), F.col("doc_len").alias("n_tokens"))
         return cls(doc_id, documents, postings, terms, add_up_corpus(sizes), vocabulary)
 

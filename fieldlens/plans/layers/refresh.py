@@ -68,7 +68,8 @@ def refresh_all_layers(
         return Commercial(spark, source_dir, stored)
 
     def index() -> None:
-        store_index(index_notes(lake["analytics.notes"].read(), raw().redactor), lake)
+        notes = lake["analytics.notes"].read()
+        store_index(index_notes(notes, raw().redactor, to_store=True), lake)
 
     def brief() -> None:
         star = (lake[f"analytics.{table}"].read() for table in STAR_TABLES)

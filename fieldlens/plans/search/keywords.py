@@ -27,7 +27,8 @@ def build_note_index(
     Writes ``analytics.note_index_documents``, ``_postings``, ``_terms`` and ``_corpus``.
     """
     data = Commercial(spark, source_dir)
-    index = store_index(index_notes(data["field_notes"], data.redactor), Lake(spark, output_dir))
+    built = index_notes(data["field_notes"], data.redactor, to_store=True)
+    index = store_index(built, Lake(spark, output_dir))
     postings = lookup(index.postings, index.terms, "term", "inner", "note_id")
     return postings.select("note_id", "term", "tf", "doc_len", "df")
 

@@ -24,10 +24,14 @@ def redacted_terms(notes: DataFrame, redactor: Redactor) -> DataFrame:
 
 
 def index_notes(
-    notes: DataFrame, redactor: Redactor, vocabulary: Sequence[str] | None = None
+    notes: DataFrame,
+    redactor: Redactor,
+    vocabulary: Sequence[str] | None = None,
+    to_store: bool = False,
 ) -> KeywordIndex:
     """An index of these notes, for all terms or just a ``vocabulary``, to search or to store."""
-    return KeywordIndex.of(redacted_terms(notes, redactor), "note_id", "note_date", vocabulary)
+    tokenized = redacted_terms(notes, redactor)
+    return KeywordIndex.of(tokenized, "note_id", "note_date", vocabulary, to_store)
 
 
 def store_index(index: KeywordIndex, lake: Lake) -> KeywordIndex:

@@ -11,7 +11,16 @@ from fieldlens.operators.semantic import Request
 from fieldlens.plans import answers, curation, metrics, notes, search
 from fieldlens.plans.answers.briefs import find_brief
 from fieldlens.sources.lake import Lake
-from tests.support import query, session_settings, shuffled_rows, tuples, write_sources
+from tests.support import (
+    assert_matches_sql,
+    query,
+    rows_per_file,
+    rows_per_task,
+    session_settings,
+    shuffled_rows,
+    tuples,
+    write_sources,
+)
 
 # Jobs in which a hot prescriber, term or address meets another large table.
 EXPOSED_TO_SKEW = [
@@ -139,3 +148,12 @@ def test_semantic_search_fits_again_only_for_other_notes(spark, small_dir, awkwa
 
     first = run(small_dir)
     assert run(small_dir) == first and run(awkward_dir)[1] != first[1]
+
+
+def test_postings_are_sorted_in_small_parts(spark, tmp_path, output_dir):
+    made_up = [{"note_id": f"N{n}", "note_text": f"a b c d word{n}"} for n in range(4_000)]
+    folder = write_sources(tmp_path, field_notes=made_up)
+    with rows_per_task(spark, 500):
+        postings = search.build_note_index(spark, folder, output_dir)
+    assert max(rows_per_file(f"{output_dir}/analytics/note_index_postings")) < 1_000
+    assert_matches_sql(search.build_note_index, postings, folder)
