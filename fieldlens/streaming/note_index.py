@@ -33,7 +33,7 @@ def stream_note_index(
     terms, redactor = _term_table(lake), data.redactor
 
     def extend(notes: DataFrame, batch: int) -> None:
-        added = index_notes(notes, redactor)
+        added = index_notes(notes, redactor, to_store=True)
         postings = added.postings.sortWithinPartitions("term")
         side_by_side(
             spark,

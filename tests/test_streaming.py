@@ -17,6 +17,8 @@ from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_sql,
     days_ago,
+    rows_per_file,
+    rows_per_task,
     stop_before_publishing,
     write_sources,
     write_table,
@@ -98,3 +100,12 @@ def test_running_trends_cannot_be_moved_to_another_date(spark, awkward_dir, outp
     streaming.stream_prescriber_trends(spark, awkward_dir, output_dir)
     with pytest.raises(ValueError, match="as of 2026-06-30"):
         streaming.stream_prescriber_trends(spark, awkward_dir, output_dir, as_of=days_ago(1))
+
+
+def test_a_large_batch_of_notes_is_sorted_in_small_parts(spark, tmp_path, output_dir):
+    made_up = [{"note_id": f"N{n}", "note_text": f"a b c d word{n}"} for n in range(4_000)]
+    folder = write_sources(tmp_path, field_notes=made_up)
+    with rows_per_task(spark, 500):
+        terms = streaming.stream_note_index(spark, folder, output_dir)
+    assert max(rows_per_file(f"{output_dir}/analytics/live_note_index_postings")) < 1_000
+    assert_matches_sql(streaming.stream_note_index, terms, folder)
