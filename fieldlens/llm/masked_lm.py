@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -112,9 +113,10 @@ def score_documents(docs: DataFrame, model: MaskedModel, text: str = "text") ->
     text, or one without words, has 0 tokens, a sum of 0 and a null perplexity. Repeated rows stay.
     """
     local = replace(model, counts=None)
-    scored = describe_texts(docs, text, local.describe, "n_tokens long, log_likelihood double")
+    fields = "n_tokens long, log_likelihood double"
+    describe = partial(describe_texts, text=text, describe=local.describe, fields=fields)
     term = F.col("count") * F.ln("n_uses")
-    scored = with_word_sum(docs, text, _LOG_USES, local.rare_bags, model.counts, term, scored)
+    scored = with_word_sum(docs, text, _LOG_USES, local.rare_bags, model.counts, term, describe)
     total = F.col("log_likelihood") + F.col(_LOG_USES)
     perplexity = F.exp(F.try_divide(-total, F.col("n_tokens")))
     return scored.withColumns({"log_likelihood": total, "perplexity": perplexity}).drop(_LOG_USES)

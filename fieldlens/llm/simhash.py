@@ -22,7 +22,7 @@ from fieldlens.llm.batches import describe_texts, limit_batches
 from fieldlens.llm.bk_trees import Forest, grow_trees
 from fieldlens.llm.frames import packed, unpacked
 from fieldlens.operators.components import connected_components
-from fieldlens.operators.joins import broadcast_if_small, lookup
+from fieldlens.operators.joins import broadcast_if_small, lookup, sieved, sieved_out
 from fieldlens.operators.ranking import first_row
 from fieldlens.sources.scratch import materialize
 
@@ -88,7 +88,12 @@ def drop_near_duplicates(
     has_own_id = ~F.col("unnamed") & F.isnull("count")
 
     rows, own_text = packed(docs, id=F.col(doc_id).cast("long")), F.col("row")[text]
-    named = lookup(rows, leaders.where(has_own_id).select("id"), "id", "left_semi")
+    # Most rows stay, so only those that may be among the losers are shuffled with their texts.
+    ids = stored.select(F.col("doc_id").alias("id")).dropna().distinct()
+    losers = materialize(ids.join(leaders.where(has_own_id), "id", "left_anti"))
+    with_id = rows.where(F.isnotnull("id"))
+    cleared = lookup(sieved(with_id, losers, "id"), losers, "id", "left_anti")
+    named = sieved_out(with_id, losers, "id").unionByName(cleared)
     others = lookup(rows, repeated, "id", "left_semi").unionByName(rows.where(F.isnull("id")))
     others = add_fingerprints(others.withColumn("text", own_text), "text", shingle_words)
     others = first_row(others, ["fingerprint"], [F.asc_nulls_last("id"), "text"])

@@ -9,7 +9,9 @@ one, and clean examples that use a cue harmlessly vote against it.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -165,8 +167,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     """
     evidence = "array<struct<example_id: long, toxic: boolean, cosine: double>>"
     fields = f"{_LISTED} double, score double, cues array<string>, evidence {evidence}"
-    scored = describe_texts(docs, text, replace(model, frequencies=None).describe, fields)
-    scored = _with_unlisted(docs, text, model.weighting, model.frequencies, scored)
+    describe = replace(model, frequencies=None).describe
+    scored = _with_unlisted(docs, text, model.weighting, model.frequencies, describe, fields)
 
     # All cosines of a text shrink alike, so its neighbours stay and its votes shrink by the root.
     def exact(vote: Column) -> Column:
@@ -178,13 +180,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 
 def _with_unlisted(
-    docs: DataFrame, text: str, weighting: TfIdf, frequencies: DataFrame, described: DataFrame
+    docs: DataFrame,
+    text: str,
+    weighting: TfIdf,
+    frequencies: DataFrame,
+    describe: Callable[[pa.Array], dict],
+    fields: str,
 ) -> DataFrame:
-    """Add the squared weights of the unlisted words; one never seen has a frequency of 0."""
+    """Add the ``fields`` of ``describe`` and the squared weights of the unlisted words.
+
+    A word that was never seen has a frequency of 0.
+    """
     idf = 1 + F.ln((1 + weighting.n_docs) / (1 + F.coalesce("n_docs", F.lit(0))))
     square = ((1 + F.ln("count")) * idf) ** 2
     choose = weighting.unlisted_bags
-    return with_word_sum(docs, text, _UNLISTED, choose, frequencies, square, described)
+    described = partial(describe_texts, text=text, describe=describe, fields=fields)
+    return with_word_sum(docs, text, _UNLISTED, choose, frequencies, square, described, sparse=True)
 
 
 def _listed_share() -> Column:
@@ -282,8 +293,7 @@ def _example_vectors(
 
     examples = materialize(examples.select("id", "draw", "toxic", "text"))
     fields = f"terms array<long>, weights array<double>, {_LISTED} double"
-    vectors = describe_texts(examples, "text", vectorize, fields)
-    vectors = _with_unlisted(examples, "text", weighting, frequencies, vectors)
+    vectors = _with_unlisted(examples, "text", weighting, frequencies, vectorize, fields)
     weights = F.transform("weights", lambda weight: F.round(weight * _listed_share(), 12))
     vectors = vectors.select("id", "draw", "toxic", "terms", weights.alias("weights"))
     table = vectors.dropDuplicates(["draw"]).toArrow()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fieldlens.llm import ragged
 from fieldlens.llm.batches import map_text_blocks
 from fieldlens.llm.frames import or_empty
+from fieldlens.operators.joins import sieved, sieved_out
 from fieldlens.sources.scratch import materialize
 
 # Once the separators beyond ASCII are spaces, a single byte tells whether it is part of a word.
@@ -93,13 +94,15 @@ def with_word_sum(
     choose: Callable[[Words], tuple[np.ndarray, np.ndarray, np.ndarray]],
     table: DataFrame,
     term: Column,
-    described: DataFrame,
+    describe: Callable[[DataFrame], DataFrame],
+    sparse: bool = False,
 ) -> DataFrame:
-    """Add to ``described``, which has the texts of ``docs``, each text's sum of ``term``.
+    """``docs`` with what ``describe`` adds to each row, and each text's sum of ``term``.
 
     The sum covers the part of :meth:`Words.bags` that ``choose`` returns. ``term`` sees the word's
     ``count`` in the text and its columns in ``table``, which are null if it is missing there. The
-    table is joined by ``word``, so it may be of any size.
+    table is joined by ``word``, so it may be of any size. If few texts have chosen words, say
+    ``sparse``: the others then bypass the shuffle that brings rows and sums together.
     """
 
     def chosen(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,8 +118,14 @@ def with_word_sum(
     entries = bags.join(table, "word", "left").distinct()
     sums = entries.groupBy(F.col("digest").alias(key)).agg(F.sum(term).alias(name))
     # Spark can split the join for a much copied text only if it is apart from the aggregation.
-    joined = described.withColumn(key, digest).join(materialize(sums), key, "left").drop(key)
-    return joined.withColumn(name, F.coalesce(name, F.lit(0.0)))
+    sums, keyed = materialize(sums), docs.withColumn(key, digest)
+    joining = sieved(keyed, sums, key) if sparse else keyed
+    joined = describe(joining).join(sums, key, "left").drop(key)
+    joined = joined.withColumn(name, F.coalesce(name, F.lit(0.0)))
+    if not sparse:
+        return joined
+    others = describe(sieved_out(keyed, sums, key)).drop(key)
+    return joined.union(others.withColumn(name, F.lit(0.0)))
 
 
 def commonest(counts: DataFrame, count: str, limit: int) -> dict[str, int]:

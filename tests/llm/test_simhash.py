@@ -12,8 +12,9 @@ from xxhash import xxh64_intdigest
 from fieldlens.llm.bk_trees import Forest, grow_trees
 from fieldlens.llm.jobs import simhash_groups
 from fieldlens.llm.simhash import add_fingerprints, drop_near_duplicates, group_fingerprints
+from fieldlens.sources.scratch import materialize
 from tests.llm.support import assert_passes_through, frame, least_reachable, odd_frame, prose
-from tests.support import session_settings
+from tests.support import logged_stages, session_settings
 
 ALL_BITS = 2**64 - 1
 
@@ -103,3 +104,14 @@ def test_no_group_is_lost_or_doubled_where_ids_repeat_or_are_missing(spark, broa
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         kept = drop_near_duplicates(docs).collect()
     assert sorted(map(tuple, kept), key=repr) == sorted(staying, key=repr)
+
+
+def test_texts_without_a_copy_are_not_shuffled(spark):
+    texts = [random.Random(n % 900).randbytes(4_000).hex() for n in range(1_000)]
+    docs = materialize(frame(spark, texts))
+    limit = {"spark.sql.autoBroadcastJoinThreshold": "600"}
+    with session_settings(spark, limit), logged_stages(spark) as stages:
+        kept = drop_near_duplicates(docs).collect()
+    assert sorted(map(tuple, kept)) == list(enumerate(texts[:900]))
+    shuffled = max(stage.get("internal.metrics.shuffle.write.bytesWritten", 0) for stage in stages)
+    assert shuffled < sum(map(len, texts)) / 4

@@ -12,7 +12,9 @@ from fieldlens.llm import ragged
 from fieldlens.llm.block_max import BlockMaxIndex, SparseRows
 from fieldlens.llm.jobs import toxicity_scores
 from fieldlens.llm.toxicity import score_toxicity, train_toxicity_model
+from fieldlens.sources.scratch import materialize
 from tests.llm.support import assert_passes_through, by_id, frame, odd_frame, prose
+from tests.support import assert_same_rows, logged_stages, session_settings
 
 INSULTS = ("grobnik", "snarfle", "dweezle", "plonkor")
 N_LABELLED = 300
@@ -138,3 +140,16 @@ def test_held_out_documents_are_told_apart_and_calibrated(spark, large_dir):
     assert tested.predicted[tested.toxic == 1].mean() > 0.85
     assert tested.predicted[tested.toxic == 0].mean() < 0.01
     assert abs(tested.score.mean() - tested.toxic.mean()) < 0.02
+
+
+def test_texts_without_a_cue_are_not_shuffled(spark, model):
+    texts = [random.Random(n).randbytes(4_000).hex() for n in range(500)]
+    texts += [f"{INSULTS[0]} unheard{n}" for n in range(50)]
+    docs = materialize(frame(spark, texts))
+    limit = {"spark.sql.autoBroadcastJoinThreshold": "600"}
+    with session_settings(spark, limit), logged_stages(spark) as stages:
+        scored = score_toxicity(docs, model).select("text", "score").collect()
+    assert_same_rows(scored, score_toxicity(docs, model).select("text", "score").collect())
+    assert sorted(row.text for row in scored) == sorted(texts)
+    shuffled = max(stage.get("internal.metrics.shuffle.write.bytesWritten", 0) for stage in stages)
+    assert shuffled < sum(map(len, texts)) / 4
