@@ -4,7 +4,8 @@ Requests differ endlessly in their filter values and dates, but they have few sh
 that they group or filter on. The facts are joined to their dimensions once and summed into the
 cells of each shape, with running totals by day. A distinct request then picks its cells by an
 equi-join on its filter values, and takes the difference of two totals. The ranked dimension has
-too many values for that, so only those that are asked about or can win a place get cells.
+too many values for that, so only those that are often asked about or can win a place get cells.
+The few requests about any other value are summed straight from its facts.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from fieldlens.functions.arrays import constant, count_at_most
 from fieldlens.functions.measures import or_zero
@@ -24,7 +27,7 @@ from fieldlens.operators.joins import broadcast_if_small, lookup, sieved, stack
 from fieldlens.operators.leaders import period_leaders
 from fieldlens.operators.ranking import top_k
 from fieldlens.operators.semantic import Between, Model, Request, request_json
-from fieldlens.operators.sizing import measured, shuffle_width, width_for
+from fieldlens.operators.sizing import fits_broadcast, measured, shuffle_width, width_for
 from fieldlens.session import side_by_side
 from fieldlens.sources.scratch import materialize
 
@@ -32,6 +35,10 @@ _MATCHED_ON = ["shape", "filtered", "filter"]
 _USES = "array<array<struct<shape:array<string>,filtered:array<string>>>>"
 _NAME_LISTS = "array<array<string>>"
 _DATE, _DAY = "date", "day"
+# Up to this many requests cost less to try on each fact of a value than its running totals do.
+_FEW_REQUESTS = 32
+# For each place of a ranking, at least this many favourites set the bar for the other entrants.
+_FAVOURITES_PER_PLACE = 2
 
 
 @dataclass(frozen=True)
@@ -85,7 +92,7 @@ class BulkRequests:
         conditions = ["date_from", "date_to", *self.filters, *(f"not_{f}" for f in self.filters)]
         requests = described.where("answerable").withColumn("use", use)
         requests = requests.select("request", "dimensions", *kind, *conditions)
-        requests = materialize(requests.distinct())
+        requests = materialize(self._with_rare_use(materialize(requests.distinct())))
 
         by_table = defaultdict(list)
         possible = len(self.model.measures) * 2 ** (len(self.model.dimensions) + len(self.filters))
@@ -99,18 +106,33 @@ class BulkRequests:
         )
         return stack([nothing, *side_by_side(requests.sparkSession, *runs)])
 
+    def _with_rare_use(self, requests: DataFrame) -> DataFrame:
+        """Set ``use`` to ``rare`` where a request is about one value that few others are about."""
+        about_one = (F.col("use") == "single") & (F.size(self.ranked) == 1)
+        requests = requests.withColumn("owner", F.when(about_one, F.get(self.ranked, 0)))
+        counts = requests.groupBy("owner").count()
+        popular = materialize(counts.where(F.col("count") > _FEW_REQUESTS))
+        use = F.when(F.col("owner").isNotNull() & F.isnull("count"), "rare").otherwise(F.col("use"))
+        marked = lookup(requests, popular, "owner", row_id="request").withColumn("use", use)
+        return marked.drop("owner", "count")
+
     def _answer_table(
         self, tables: Mapping[str, DataFrame], requests: DataFrame, kinds: Sequence[Row]
     ) -> DataFrame:
-        facts, families = materialize(self._facts(tables, kinds)), defaultdict(list)
+        facts = self._facts(tables, kinds)
+        # Amounts in units of their last decimal place add up just as exactly, and much faster.
+        units = _decimal_units(facts.select(self._parts(kinds)))
+        whole = {part: (F.col(part) * unit).cast("long") for part, unit in units.items()}
+        facts, families = materialize(facts.withColumns(whole)), defaultdict(list)
         for kind in kinds:
             families[kind.use, self._ranks_a_sum(kind)].append(kind)
-        runs = [partial(self._answer_family, facts, requests, each) for each in families.values()]
+        answer = partial(self._answer_family, facts, units, requests)
+        runs = [partial(answer, each) for each in families.values()]
         return stack(side_by_side(requests.sparkSession, *runs))
 
     def _facts(self, tables: Mapping[str, DataFrame], kinds: Sequence[Row]) -> DataFrame:
         """One table's rows with their dimensions, parts and ``day``, a number."""
-        measures, edges = sorted({kind.measure for kind in kinds}), _all_edges(kinds)
+        measures, edges = _measures(kinds), _all_edges(kinds)
         grouped = _dimensions_in(kind.shape for kind in kinds)
         if _DATE not in self.model.dimensions_of(measures[0]):
             rows = self.model.part_rows(tables, Request(measures, grouped))
@@ -122,34 +144,18 @@ class BulkRequests:
         return model.part_rows(tables, Request(measures, [*grouped, _DAY], until))
 
     def _answer_family(
-        self, facts: DataFrame, requests: DataFrame, kinds: Sequence[Row]
+        self, facts: DataFrame, units: Mapping[str, int], requests: DataFrame, kinds: Sequence[Row]
     ) -> DataFrame:
-        measures, use = sorted({kind.measure for kind in kinds}), kinds[0].use
+        measures, use = _measures(kinds), kinds[0].use
         requests = requests.where(F.col("measure").isin(measures) & (F.col("use") == use))
-        wanted = measured(self._by_filter_value(requests))
-        if self._ranks_a_sum(kinds[0]):
-            leaders = materialize(self._leaders(facts, requests, kinds))
-            facts = lookup(sieved(facts, leaders, self.ranked), leaders, self.ranked, "left_semi")
-
-        cells = self._cells(facts, wanted, measures, kinds)
-        if use == "ranking":
-            pairs = lookup(cells, wanted, _MATCHED_ON, "inner", "values")
-        else:
-            pairs = cells.join(broadcast_if_small(wanted), _MATCHED_ON)
-        pairs = self._without_excluded(pairs)
-        sums = [
-            F.sum(F.when(F.col("measure") == measure, _total_between_edges(part))).alias(part)
-            for measure in measures
-            for part in self.model.part_names(measure)
-        ]
+        pairs = (self._own_facts if use == "rare" else self._own_cells)(facts, requests, kinds)
+        sums = [(F.sum(part) / units.get(part, 1)).alias(part) for part in self._parts(kinds)]
         cell = _values_among("dimensions", self.model.dimensions).alias("cell")
         value = F.coalesce(
             *(F.when(F.col("measure") == m, self.model.figure(m).cast("double")) for m in measures)
         )
-        n_before, n_through = (count_at_most(F.col("days"), edge) for edge in _edges())
         rows = (
-            pairs.withColumns({"n_before": n_before, "n_through": n_through})
-            .where(F.col("n_before") < F.col("n_through"))
+            self._without_excluded(pairs)
             .groupBy("request", "measure", "owner", cell)
             .agg(*sums)
             .select("request", "measure", "cell", value.alias("value"))
@@ -159,39 +165,113 @@ class BulkRequests:
             rows = top_k(rows, ["request"], [F.desc("value"), *ties], self.top, "place")
         return materialize(rows.drop("place").withColumn("cell", F.to_json("cell")))
 
-    def _leaders(self, facts: DataFrame, requests: DataFrame, kinds: Sequence[Row]) -> DataFrame:
-        """The values of the ranked dimension that have a place in any of these rankings.
+    def _own_facts(self, facts: DataFrame, requests: DataFrame, kinds: Sequence[Row]) -> DataFrame:
+        """Requests about one ``owner`` each, with every fact in their period and filters."""
+        others = [name for name in _dimensions_in(k.shape for k in kinds) if name != self.ranked]
+        own_names = {self.ranked: "owner", **{name: f"_own_{name}" for name in others}}
+        asked = requests.withColumn("owner", F.get(self.ranked, 0))
+        facts = facts.select(_DAY, *self._parts(kinds), *own_names).withColumnsRenamed(own_names)
+        facts = facts.withColumns({own: F.col(own).cast("string") for own in own_names.values()})
+        theirs = sieved(facts, measured(asked.select("owner").distinct()), "owner")
+        before, through = _edges()
+        pairs = lookup(theirs, asked, "owner", "inner", skewed_like=facts, hashed=True)
+        pairs = pairs.where((before.isNull() | (F.col(_DAY) > before)) & (F.col(_DAY) <= through))
+        for name in _dimensions_in(kind.filtered for kind in kinds):
+            is_wanted = F.array_contains(name, F.col(own_names[name]))
+            pairs = pairs.where(_if_any(name).isNull() | is_wanted)
+        pairs = pairs.withColumns({name: F.col(own) for name, own in own_names.items()})
+        return pairs.withColumn("values", self._values(list(own_names)))
+
+    def _own_cells(self, facts: DataFrame, requests: DataFrame, kinds: Sequence[Row]) -> DataFrame:
+        """Requests with every cell that has facts in their period and filters, and their sums."""
+        wanted = measured(self._by_filter_value(requests))
+        if self._ranks_a_sum(kinds[0]):
+            facts = self._of_leaders(facts, requests, kinds)
+        cells = self._cells(facts, wanted, kinds)
+        if kinds[0].use == "ranking":
+            pairs = lookup(cells, wanted, _MATCHED_ON, "inner", "values")
+        else:
+            pairs = cells.join(broadcast_if_small(wanted), _MATCHED_ON)
+        totals = (_total_between_edges(part).alias(part) for part in self._parts(kinds))
+        # Unlike a filter, a generator does not make Spark compute the counts once more.
+        if_any = F.when(F.col("n_before") < F.col("n_through"), F.array(F.struct(*totals)))
+        return _with_day_counts(pairs, len(_all_edges(kinds))).select("*", F.inline(if_any))
+
+    def _of_leaders(self, facts: DataFrame, requests: DataFrame, kinds: Sequence[Row]) -> DataFrame:
+        """The facts of the values of the ranked dimension that have a place in any ranking.
 
         Requests that differ only in their measure and period are one ``contest``.
         """
-        measures = sorted({kind.measure for kind in kinds})
-        parts = [part for measure in measures for part in self.model.part_names(measure)]
-        grouped = _dimensions_in(kind.shape for kind in kinds)
         terms = ["dimensions", "filtered", *self.filters, *(f"not_{f}" for f in self.filters)]
         requests = requests.withColumn("contest", F.unhex(F.md5(F.to_json(F.struct(*terms)))))
         contests = materialize(self._by_filter_value(requests.select("contest", *terms).distinct()))
+        part = F.array_position(F.lit(_measures(kinds)), F.col("measure")) - 1
+        periods = requests.withColumns({"part": part, **dict(zip(("before", "through"), _edges()))})
+        if not fits_broadcast(facts):
+            facts = self._facts_of(self._contenders(facts, contests, periods, kinds), facts, kinds)
+        return self._facts_of(self._places(facts, contests, periods, kinds), facts, kinds)
 
+    def _contenders(
+        self, facts: DataFrame, contests: DataFrame, periods: DataFrame, kinds: Sequence[Row]
+    ) -> DataFrame:
+        """The entrants that may have a place.
+
+        An entrant's ceiling is the sum of all its gains, which no period exceeds. The favourites,
+        those with the highest ceilings, run first. If they fill all places of every period, the
+        least total among these is a bar that a ceiling must reach.
+        """
+        parts, grouped = self._parts(kinds), _dimensions_in(kind.shape for kind in kinds)
+        gains = facts.withColumns({part: F.greatest(part, F.lit(0)) for part in parts})
+        entered = self._entered(_summed(gains, grouped, parts), contests, kinds)
+        ceilings = _summed(entered, ["contest", *grouped], parts)
+        ceilings = materialize(ceilings.select("contest", self.ranked, *parts))
+
+        def reaching(rows: DataFrame, values: Iterable[Column]) -> DataFrame:
+            least = (F.min(value).alias(f"bar{part}") for part, value in zip(parts, values))
+            bars = broadcast_if_small(materialize(rows.groupBy("contest").agg(*least)))
+            reached = (F.col(part) >= F.col(f"bar{part}") for part in parts)
+            return ceilings.join(bars, "contest").where(reduce(or_, reached))
+
+        # The best of a few random lots show how high the highest ceilings are, without any sort.
+        lot = F.pmod(F.xxhash64(self.ranked), F.lit(max(self.top, 1) * _FAVOURITES_PER_PLACE))
+        best = ceilings.groupBy("contest", lot).agg(*(F.max(part).alias(part) for part in parts))
+        favourites = self._facts_of(reaching(best, map(F.col, parts)), facts, kinds)
+        last = self._places(favourites, contests, periods, kinds).where(F.col("place") == self.top)
+        bar = F.coalesce("total", F.lit(float("-inf")))
+        by_part = (F.when(F.col("part") == number, bar) for number in range(len(parts)))
+        return reaching(periods.join(last.select("request", "total"), "request", "left"), by_part)
+
+    def _places(
+        self, facts: DataFrame, contests: DataFrame, periods: DataFrame, kinds: Sequence[Row]
+    ) -> DataFrame:
+        """Each ranking's best entrants among these facts."""
+        parts, grouped = self._parts(kinds), _dimensions_in(kind.shape for kind in kinds)
+        daily = _summed(_on_edges(facts, _all_edges(kinds)), [*grouped, _DAY], parts)
+        amounts = self._entered(daily, contests, kinds)
+        n_heats = width_for(facts.sparkSession, facts.count())
+        return period_leaders(amounts, periods, grouped, parts, self.top, n_heats)
+
+    def _entered(self, sums: DataFrame, contests: DataFrame, kinds: Sequence[Row]) -> DataFrame:
+        """Sums once per ``contest`` that admits them; dimensions that it ignores become null."""
+        grouped = _dimensions_in(kind.shape for kind in kinds)
         filtered = constant(sorted({tuple(kind.filtered) for kind in kinds}), _NAME_LISTS)
-        daily = (
-            _on_edges(facts, _all_edges(kinds))
-            .groupBy(*grouped, _DAY)
-            .agg(*(_whole_sum(facts, part) for part in parts))
-            .withColumns({"values": self._values(grouped), "filtered": F.explode(filtered)})
+        entered = (
+            sums.withColumns({"values": self._values(grouped), "filtered": F.explode(filtered)})
             .withColumn("filter", _values_among("filtered", self.filters))
+            .join(broadcast_if_small(contests), ["filtered", "filter"])
         )
-        entered = daily.join(broadcast_if_small(contests), ["filtered", "filter"])
-        amounts = self._without_excluded(entered).withColumns(
+        return self._without_excluded(entered).withColumns(
             {name: _value_if_among("dimensions", name) for name in grouped}
         )
-        part = F.array_position(F.lit(measures), F.col("measure")) - 1
-        periods = requests.withColumns({"part": part, **dict(zip(("before", "through"), _edges()))})
-        n_heats = width_for(facts.sparkSession, facts.count())
-        leaders = period_leaders(amounts, periods, grouped, parts, self.top, n_heats)
-        return leaders.select(self.ranked).distinct()
 
-    def _cells(
-        self, facts: DataFrame, wanted: DataFrame, measures: Sequence[str], kinds: Sequence[Row]
-    ) -> DataFrame:
+    def _facts_of(self, entrants: DataFrame, facts: DataFrame, kinds: Sequence[Row]) -> DataFrame:
+        """The facts of these entrants' values of the ranked dimension, summed between the edges."""
+        values = materialize(entrants.select(self.ranked).distinct())
+        rows = _on_edges(sieved(facts, values, self.ranked), _all_edges(kinds))
+        sums = _summed(rows, [*_dimensions_in(k.shape for k in kinds), _DAY], self._parts(kinds))
+        return measured(sums.join(broadcast_if_small(values), self.ranked))
+
+    def _cells(self, facts: DataFrame, wanted: DataFrame, kinds: Sequence[Row]) -> DataFrame:
         """The cells of every shape, once for each set of its dimensions that is filtered on."""
         filtered_by_shape = defaultdict(set)
         for kind in kinds:
@@ -201,9 +281,9 @@ class BulkRequests:
             [{"shape": shape, "filtered": each} for each in sorted(filtered_by_shape[shape])]
             for shape in shapes
         ]
-        parts = [part for measure in measures for part in self.model.part_names(measure)]
+        parts = self._parts(kinds)
         if kinds[0].use == "single":
-            daily = _daily_sums(self._asked_about(facts, wanted, shapes), shapes, parts)
+            daily = _daily_sums(self._asked_about(facts, wanted, shapes, parts), shapes, parts)
         else:
             daily = _subtotals(_on_edges(facts, _all_edges(kinds)), shapes, parts)
         is_ranking = kinds[0].use == "ranking"
@@ -212,7 +292,9 @@ class BulkRequests:
         if is_ranking:
             # With an owner's cells in one task, its totals are cut to the top before any shuffle.
             daily = daily.repartition(shuffle_width(daily.sparkSession), "owner")
-        cell = ["level", "owner", "values"]
+        # Cells sort much faster behind their hash.
+        daily = daily.withColumn("hash", F.xxhash64("level", "values"))
+        cell = ["hash", "level", "owner", "values"]
         so_far = Window.partitionBy(cell).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, 0)
         totals = (or_zero(F.sum(part).over(so_far)).cast("double").alias(part) for part in parts)
         used_as = F.inline(F.get(constant(uses, _USES), "level"))
@@ -225,7 +307,7 @@ class BulkRequests:
         )
 
     def _asked_about(
-        self, facts: DataFrame, wanted: DataFrame, shapes: Sequence[tuple]
+        self, facts: DataFrame, wanted: DataFrame, shapes: Sequence[tuple], parts: Sequence[str]
     ) -> DataFrame:
         """The facts of each value of the ranked dimension, once per ``level`` asked of it.
 
@@ -238,10 +320,14 @@ class BulkRequests:
             .groupBy(owner, level.cast("int").alias("level"))
             .agg(F.sort_array(F.collect_set("edge")).alias("edges"))
         )
-        rows = lookup(sieved(facts, asked, self.ranked), asked, self.ranked, "inner")
+        sums = _summed(sieved(facts, asked, self.ranked), [*_dimensions_in(shapes), _DAY], parts)
+        rows = sums.join(broadcast_if_small(asked), self.ranked)
         next_edge = F.get("edges", count_at_most(F.col("edges"), F.col(_DAY) - 1))
         return rows.where(F.col(_DAY) <= F.array_max("edges")).withColumn(_DAY, next_edge)
 
+    def _parts(self, kinds: Sequence[Row]) -> list[str]:
+        return [part for measure in _measures(kinds) for part in self.model.part_names(measure)]
+
     def _ranks_a_sum(self, kind: Row) -> bool:
         return kind.use == "ranking" and self.model.measures[kind.measure].is_sum
 
@@ -281,6 +367,10 @@ def _edges() -> tuple[Column, Column]:
     return F.unix_date("date_from") - 1, F.unix_date("date_to")
 
 
+def _measures(kinds: Sequence[Row]) -> list[str]:
+    return sorted({kind.measure for kind in kinds})
+
+
 def _all_edges(kinds: Sequence[Row]) -> list[int]:
     return sorted({edge for kind in kinds for edge in kind.edges})
 
@@ -316,13 +406,34 @@ def _daily_sums(rows: DataFrame, shapes: Sequence[tuple], parts: Sequence[str])
         levels = [level for level, shape in enumerate(shapes) if name in shape]
         return F.when(F.col("level").isin(levels), F.col(name)).alias(name)
 
-    groups = rows.groupBy("level", _DAY, *map(kept, _dimensions_in(shapes)))
-    return groups.agg(*(F.sum(part).alias(part) for part in parts))
+    return _summed(rows, ["level", _DAY, *map(kept, _dimensions_in(shapes))], parts)
+
+
+def _summed(rows: DataFrame, keys: Sequence[Column | str], parts: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(part).alias(part) for part in parts))
+
+
+def _decimal_units(parts: DataFrame) -> dict[str, int]:
+    """For each decimal column, how many units of its last place make one."""
+    types = {field.name: field.dataType for field in parts.schema}
+    return {name: 10**kind.scale for name, kind in types.items() if isinstance(kind, DecimalType)}
+
+
+def _with_day_counts(pairs: DataFrame, most_days: int) -> DataFrame:
+    """Add ``n_before`` and ``n_through``: how many of a cell's ``days`` are not past each edge.
+
+    The bisection is spelled out, as a lambda would have Spark copy the cell's arrays for each pair.
+    """
+    edges = dict(zip(("n_before", "n_through"), _edges()))
+    pairs = pairs.withColumns(dict.fromkeys(edges, F.lit(0)))
 
+    def advanced(count: str, step: int) -> Column:
+        is_within = F.get("days", F.col(count) + (step - 1)) <= edges[count]
+        return F.col(count) + F.when(is_within, step).otherwise(0)
 
-def _whole_sum(facts: DataFrame, part: str) -> Column:
-    """A sum in units of its last decimal place, which doubles add up without rounding."""
-    return (F.sum(part) * 10 ** getattr(facts.schema[part].dataType, "scale", 0)).alias(part)
+    for power in reversed(range(most_days.bit_length())):
+        pairs = pairs.withColumns({count: advanced(count, 2**power) for count in edges})
+    return pairs
 
 
 def _total_between_edges(part: str) -> Column:

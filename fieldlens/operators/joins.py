@@ -20,11 +20,15 @@ from fieldlens.operators.sizing import broadcast_limit, fits_broadcast, input_by
 _PROBE_BYTES = 256 * 1024 * 1024
 _MIN_PROBE_SHARE = 1e-5
 _MIN_SIGHTINGS = 20
+# Where rows far outnumber their keys, a hot key stands out even in this share of a probe.
+_THIN_PROBE_SHARE = 0.05
 # A hot key is cut into pieces of at most a quarter of an average task, so that they pack evenly.
 _PIECES_PER_TASK = 4
 # A Bloom filter is a table of 64-bit words: the size of a row, and the bits that a key sets.
 _BLOOM_ROW_BYTES = 24
 _BLOOM_BITS = 4
+# A hash table cannot spill, so a task builds one from at most about this much of a stored table.
+_HASHED_BYTES = 4 * 1024 * 1024
 
 _probed: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
@@ -41,6 +45,7 @@ def lookup(
     how: str = "left",
     row_id: str | None = None,
     skewed_like: DataFrame | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
@@ -50,14 +55,20 @@ def lookup(
 
     Hot keys are looked for in ``skewed_like`` if it is given. Naming the source table there spares
     the probe from computing ``rows``, and lets several joins share one probe.
+
+    Say ``hashed`` if the rows far outnumber those of the table. They are then not sorted, as long
+    as a task can hold its share of the table.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched table rows, as a {how} join does")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    table = narrowed(table, rows, keys)
-    hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
+    can_hold = input_bytes(table) <= _HASHED_BYTES * shuffle_width(rows.sparkSession)
+    table, probed = narrowed(table, rows, keys), rows if skewed_like is None else skewed_like
+    if hashed and can_hold:
+        table, probed = table.hint("shuffle_hash"), probed.sample(_THIN_PROBE_SHARE, seed=0)
+    hot = hot_keys(probed, keys)
     if not hot:
         return rows.join(table, keys, how)
     pieces = _pieces(F.xxhash64(*keys), hot)

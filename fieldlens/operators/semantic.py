@@ -164,7 +164,8 @@ class Model:
         (home,) = {self.measures[name].table for name in request.measures}
         borrowed = {table for name in request.measures for table in self.measures[name].borrows}
         needed = borrowed.union(*(self.dimensions[name].tables_for(home) for name in request.used))
-        rows = self._select(self._with_parents(tables, home, needed), request.used, request)
+        rows = self._with_parents(tables, home, needed, hashed=True)
+        rows = self._select(rows, request.used, request)
         return rows.select(
             *(F.col(_slot(name)).alias(name) for name in request.dimensions),
             *(value.alias(part) for part, value in self._parts(request.measures).items()),
@@ -267,14 +268,16 @@ class Model:
                 rows = rows.where(value.isNull() | ~_condition(value, request.excluded[name]))
         return rows
 
-    def _with_parents(self, tables: Mapping[str, DataFrame], table: str, needed: set) -> DataFrame:
+    def _with_parents(
+        self, tables: Mapping[str, DataFrame], table: str, needed: set, hashed: bool = False
+    ) -> DataFrame:
         rows = tables[table]
         for link in self._links_from(table, needed):
             parent = self._with_parents(tables, link.parent, needed)
             if link.one_to_one:
                 rows = rows.join(parent, link.key, _join_type(link))
             else:
-                rows = lookup(rows, parent, link.key, _join_type(link))
+                rows = lookup(rows, parent, link.key, _join_type(link), hashed=hashed)
         return rows
 
     def _links_from(self, table: str, needed: set[str]) -> list[Link]:

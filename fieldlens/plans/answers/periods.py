@@ -78,9 +78,18 @@ def with_period(questions: DataFrame, periods: Sequence[Period]) -> DataFrame:
     No period ends after ``day``, and without one only the start is open. The array ``periods``
     holds the wording of all that occur, so the caller can tell that later ones were not applied.
     """
+    return with_dates(questions.withColumn("periods", named_periods(periods)), periods)
+
+
+def named_periods(periods: Sequence[Period]) -> Column:
+    """The wording of each of these periods in a question's ``words``."""
     any_period = "|".join(period.pattern for period in periods)
     whole_words = F.lit(f"(?<![^ ])(?:{any_period})(?![^ ])")
-    found = F.regexp_extract_all(F.array_join("words", " "), whole_words, 0)
+    return F.regexp_extract_all(F.array_join("words", " "), whole_words, 0)
+
+
+def with_dates(questions: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """:func:`with_period` for questions that have their :func:`named_periods` as ``periods``."""
     first, day = F.get("periods", 0), F.col("day")
     dates = F.coalesce(
         *(
@@ -89,8 +98,7 @@ def with_period(questions: DataFrame, periods: Sequence[Period]) -> DataFrame:
         )
     )
     return (
-        questions.withColumn("periods", found)
-        .withColumn("_dates", dates)
+        questions.withColumn("_dates", dates)
         .withColumns({"date_from": F.get("_dates", 0), "date_to": F.least(F.get("_dates", 1), day)})
         .drop("_dates")
     )

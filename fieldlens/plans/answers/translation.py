@@ -47,11 +47,15 @@ def translate_questions(spark: SparkSession, source_dir: str, top: int = 10) ->
     data = Commercial(spark, source_dir)
     requests, results = run_requests(data, read_questions(data), top)
     found = F.when(F.isnull("cell"), "no_data").otherwise("answered")
-    return lookup(requests, results.drop("measure"), "request", row_id="question_id").select(
+    # Requests are long and all begin alike, so they sort much faster behind their hash.
+    keys = {"request_hash": F.xxhash64("request"), "request": F.col("request")}
+    asked = requests.withColumns({**keys, "chart": _chart()})
+    results = results.drop("measure").withColumns(keys)
+    return lookup(asked, results, list(keys), row_id="question_id").select(
         "question_id",
         F.coalesce("obstacle", found).alias("status"),
         "request",
-        F.when(F.col("cell").isNotNull(), _chart()).alias("chart"),
+        F.when(F.col("cell").isNotNull(), F.col("chart")).alias("chart"),
         "measure",
         "cell",
         "value",

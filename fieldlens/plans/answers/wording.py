@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlens.functions.arrays import constant
+from fieldlens.functions.arrays import bind, constant
 from fieldlens.functions.text import tokens
 from fieldlens.operators.joins import lookup
 from fieldlens.operators.phrases import Glossary, concepts, mentions, tags
@@ -67,8 +67,25 @@ def read_questions(data: Commercial) -> DataFrame:
     ``terms`` lists what it names outright, to search notes by. ``known`` and ``territory_id``
     describe the prescriber on screen.
     """
+    worded = data.questions.select(
+        "question_id",
+        "hcp_id",
+        F.to_date("asked_at").alias("day"),
+        tokens("question_text").alias("words"),
+    )
+    worded = materialize(worded.withColumn("wording", F.unhex(F.md5(F.array_join("words", " ")))))
+    meanings = _meanings(data, materialize(worded.select("wording", "words").distinct()))
+    homes = data.profiles.select("hcp_id", "territory_id", F.lit(True).alias("known"))
+    located = lookup(worded.drop("words"), homes, "hcp_id", "left", "question_id")
+    read = lookup(located, meanings, "wording", "inner", "question_id", worded)
+    dated = periods.with_dates(read, periods.ALL_PERIODS).drop("wording", "periods")
+    return materialize(dated.withColumn("known", F.col("known").isNotNull()))
+
+
+def _meanings(data: Commercial, wordings: DataFrame) -> DataFrame:
+    """What each ``wording`` asks for, whatever the day and whoever is on screen."""
     negations = F.filter("matches", lambda match: match["kind"] == "negation")["position"]
-    scoped = conditions.with_conditions(_matched(data), negations, RESUMING_WORDS)
+    scoped = conditions.with_conditions(_matched(data, wordings), negations, RESUMING_WORDS)
     on_volume = F.size(F.array_remove(concepts("measure"), "volume")) == 0
     falling = F.array_contains(concepts("trend"), "down")
     wants = {
@@ -79,19 +96,16 @@ def read_questions(data: Commercial) -> DataFrame:
     on_topic = (F.size("unread") == 0) | mentions(*conditions.CONDITIONS)
     implied = F.when(mentions("amount", "trend") & on_topic, F.array(F.lit("volume")))
     measures = F.when(mentions("measure"), concepts("measure")).otherwise(implied)
-    homes = data.profiles.select("hcp_id", "territory_id", F.lit(True).alias("known"))
-    read = (
-        periods.with_period(scoped, periods.ALL_PERIODS)
-        .withColumns(wants)
+    return materialize(
+        scoped.withColumns({"periods": periods.named_periods(periods.ALL_PERIODS), **wants})
         .withColumn("unread", _unread_wording())
         .withColumn("measures", F.when(~F.col("wants_cohort"), measures))
-        .drop("words", "periods")
+        .withColumn("matches", F.filter("matches", lambda match: match["kind"] != "harmless"))
+        .drop("words")
     )
-    located = lookup(read, homes, "hcp_id", "left", "question_id", data["rep_questions"])
-    return materialize(located.withColumn("known", F.col("known").isNotNull()))
 
 
-def _matched(data: Commercial) -> DataFrame:
+def _matched(data: Commercial, wordings: DataFrame) -> DataFrame:
     implied = [
         {"kind": kind, "phrase": phrase, "concept": concept}
         for (kind, concept), phrases in IMPLIED.items()
@@ -100,19 +114,13 @@ def _matched(data: Commercial) -> DataFrame:
     listed = constant(implied, "array<struct<kind:string,phrase:string,concept:string>>")
     extra = one_row(data.sources.spark, F.inline(listed)).union(conditions.group_phrases(data))
     hints = Glossary(materialize(extra))
-    worded = data.questions.select(
-        "question_id",
-        "hcp_id",
-        F.to_date("asked_at").alias("day"),
-        tokens("question_text").alias("words"),
-    )
     speller = Glossary(data["glossary"].unionByName(hints.table))
-    worded = materialize(speller.corrected(worded, "question_id", "words"))
+    worded = materialize(speller.corrected(wordings, "wording", "words"))
     # Reading a question costs far more than moving it, so all cores get an equal share.
-    worded = worded.repartition(width_for(data.sources.spark, worded.count()), "question_id")
-    named = data.glossary.with_matches(worded, "question_id", F.col("words"))
+    worded = worded.repartition(width_for(data.sources.spark, worded.count()), "wording")
+    named = data.glossary.with_matches(worded, "wording", F.col("words"))
     named = named.withColumn("terms", tags()).withColumnRenamed("matches", "named")
-    both = hints.with_matches(named, "question_id", F.col("words"))
+    both = hints.with_matches(named, "wording", F.col("words"))
     return both.withColumn("matches", F.concat("named", "matches")).drop("named")
 
 
@@ -129,16 +137,17 @@ def _unread_wording() -> Column:
     def places(match: Column) -> Column:
         return F.sequence(match["position"], match["position"] + match["length"] - 1)
 
-    def is_served(match: Column) -> Column:
+    def is_served(match: Column, kinds: Column) -> Column:
         # "Noted lately" asks for the newest notes, whereas "volume lately" leaves the period open.
         cues = F.filter("matches", lambda cue: cue["kind"] == "cue")
         follows_cue = F.exists(cues, lambda c: c["position"] + c["length"] == match["position"])
         kind = match["kind"]
-        return F.array_contains(served, kind) | ((kind == "recency") & follows_cue)
+        return F.array_contains(kinds, kind) | ((kind == "recency") & follows_cue)
 
-    read = F.filter("matches", is_served)
+    read = bind(served, lambda kinds: F.filter("matches", lambda match: is_served(match, kinds)))
     everywhere = F.transform("words", lambda _, index: index + 1)
     left_over = F.array_except(everywhere, F.flatten(F.transform(read, places)))
     words = F.transform(left_over, lambda place: F.get("words", place - 1))
     words = F.array_except(words, periods.applied_period_words())
-    return F.when(F.size(words) > 0, words).otherwise(periods.further_periods())
+    further = periods.further_periods()
+    return bind(words, lambda unread: F.when(F.size(unread) > 0, unread).otherwise(further))

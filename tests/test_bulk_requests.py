@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from unittest import mock
 
 import pytest
 
-from fieldlens.operators import leaders
+from fieldlens.operators import bulk_requests, leaders
+from fieldlens.operators.phrases import Glossary
 from fieldlens.plans import answers
 from tests.awkward import ALIASES, GLOSSARY
 from tests.support import days_ago, logged_stages, tuples, write_sources
@@ -73,3 +75,81 @@ def test_rankings_do_not_pair_every_request_with_every_prescriber(spark, tmp_pat
         best = "; ".join("{hcp_id} {quantity} units".format(**sale) for sale in dated[:3])
         assert reply.answer_text.endswith(f": {best}.")
     assert max(stage["most_rows"] for stage in stages) < n_prescribers * n_days / 10
+
+
+def test_only_those_who_can_win_a_place_are_ranked(spark, tmp_path, without_broadcasts):
+    sales = [
+        {"hcp_id": f"H{n}", "quantity": n // 2 + 1, "prescription_date": days_ago(n % 3)}
+        for n in range(600)
+    ]
+    # The only recent sale of this specialty is by its least prescriber, who is no favourite.
+    sales += [
+        {"hcp_id": f"S{n}", "quantity": n + 1, "prescription_date": days_ago(50 * bool(n))}
+        for n in range(60)
+    ]
+    specialties = {"H": "Oncology", "S": "Surgery"}
+    texts = [
+        "Rank accounts on units",
+        "Rank accounts on units in the last 2 days",
+        "Rank surgery accounts on units in the last 9 days",
+    ]
+    folder = write_sources(
+        tmp_path,
+        hcp_master=[{**sale, "specialty": specialties[sale["hcp_id"][0]]} for sale in sales],
+        prescriptions=sales,
+        rep_questions=[{"question_id": n, "question_text": text} for n, text in enumerate(texts)],
+        glossary=GLOSSARY,
+    )
+    n_entrants = []
+
+    def counting(amounts, *others):
+        n_entrants.append(amounts.select("hcp_id").distinct().count())
+        return leaders.period_leaders(amounts, *others)
+
+    with mock.patch.object(bulk_requests, "period_leaders", counting):
+        translated = answers.translate_questions(spark, folder, top=3)
+    best = [
+        {"H598": 300, "H599": 300, "H596": 299},
+        {"H598": 300, "H597": 299, "H594": 298},
+        {"S0": 1},
+    ]
+    assert Counter(tuples(translated, "question_id", "cell", "value")) == Counter(
+        (n, f'{{"hcp_id":"{who}"}}', units)
+        for n, places in enumerate(best)
+        for who, units in places.items()
+    )
+    assert max(n_entrants) < len(sales) / 3
+
+
+def test_one_wording_is_read_once_and_answered_for_each_day_and_prescriber(spark, tmp_path):
+    asked = [("often", ago) for ago in range(40)] + [("seldom", ago) for ago in (0, 7, 48)]
+    sales = [
+        {"hcp_id": who, "quantity": ago + len(who), "prescription_date": days_ago(ago)}
+        for who in ("often", "seldom", "never")
+        for ago in range(50)
+    ]
+    questions = [
+        {
+            "question_id": n,
+            "hcp_id": who,
+            "asked_at": datetime(2026, 6, 30) - timedelta(ago),
+            "question_text": "Units in the last 5 days" + "?" * n,
+        }
+        for n, (who, ago) in enumerate(asked)
+    ]
+    folder = write_sources(
+        tmp_path, hcp_master=sales, prescriptions=sales, rep_questions=questions, glossary=GLOSSARY
+    )
+    n_read, with_matches = [], Glossary.with_matches
+
+    def counting(glossary, rows, *others):
+        n_read.append(rows.count())
+        return with_matches(glossary, rows, *others)
+
+    with mock.patch.object(Glossary, "with_matches", counting):
+        translated = answers.translate_questions(spark, folder)
+    assert Counter(tuples(translated, "question_id", "value")) == Counter(
+        (n, sum(day + len(who) for day in range(ago, min(ago + 5, 50))))
+        for n, (who, ago) in enumerate(asked)
+    )
+    assert set(n_read) == {1}
