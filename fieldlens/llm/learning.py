@@ -63,6 +63,8 @@ class RowRmsProp:
 
     def __init__(self, table: np.ndarray):
         self.table, self._square = table, np.zeros(len(table), table.dtype)
+        # Rows are stored much faster as single items than number by number.
+        self._rows = table.view(f"V{table.shape[1] * table.itemsize}")[:, 0]
 
     def step(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
         """Move the distinct ``rows`` against their ``gradient``."""
@@ -70,7 +72,7 @@ class RowRmsProp:
         self._square[rows] = square = 0.99 * self._square[rows] + 0.01 * square
         moved = self.table.take(rows, axis=0)
         moved -= gradient * (rate / (np.sqrt(square) + 1e-9))[:, None]
-        self.table[rows] = moved
+        self._rows.put(rows, moved.view(self._rows.dtype))
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:

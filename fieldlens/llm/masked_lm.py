@@ -28,7 +28,7 @@ _ENDINGS = 256
 # so that the copies have a common direction before they train apart for long.
 _PASS_ENDS = (1, 4, 16)
 _SHARDS = 256
-_SCORED_AT_ONCE = 4000
+_SCORED_AT_ONCE = 65_536
 _LOG_USES = "_log_uses_of_rare_words"
 
 

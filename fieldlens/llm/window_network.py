@@ -6,16 +6,19 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from types import SimpleNamespace
 
 import numpy as np
 
 from fieldlens.llm import ragged
 from fieldlens.llm.learning import Adam, RowRmsProp, Shapes, named_views, sigmoid, zero_parameters
 
-# A batch is computed for this many places at a time, so that its arrays stay in the CPU's cache.
-_TILE = 448
-# Powers of two up to this exponent, of either sign, are safe to sum and invert as 32-bit floats.
-_SAFE_EXPONENT = 80
+# A pass scores this many places, a tile at a time, so that its arrays stay in the CPU's cache.
+_PASS, _TILE = 4096, 512
+# Numbers between this and its inverse are safe to sum and invert as 32-bit floats.
+_SAFE_ODDS = 2.0**80
+# A table row that a batch uses at most this often has its slopes added one at a time.
+_FEW_USES = 6
 # The weights that grow with the number of tokens.
 _TABLES = ("embeddings", "forks")
 
@@ -41,6 +44,23 @@ class WindowNetwork:
         """The first token of each member of each class, and the end of the last run."""
         return ragged.offsets_of(self.sizes or [1] * self.side**2)
 
+    @cached_property
+    def run_of(self) -> np.ndarray:
+        """The run that each token belongs to."""
+        return ragged.owners(self.runs).astype(np.min_scalar_type(self.side**2))
+
+    @cached_property
+    def depths(self) -> np.ndarray:
+        """How many forks lie on the way to each token."""
+        below = {1: np.zeros(1, np.int8)}
+
+        def of_run(size: int) -> np.ndarray:
+            if size not in below:
+                below[size] = np.append(of_run(size // 2), of_run(size - size // 2)) + 1
+            return below[size]
+
+        return np.concatenate([of_run(size) for size in np.diff(self.runs).tolist()])
+
     @property
     def n_tokens(self) -> int:
         """How many tokens there are. This number itself stands for "outside the text"."""
@@ -93,12 +113,15 @@ class WindowNetwork:
         self, parameters: np.ndarray, line: np.ndarray, places: np.ndarray
     ) -> np.ndarray:
         """The natural logarithm of the probability of the token at each place, given its window."""
-        batch, logarithms = _Batch(self, parameters, line, places), np.empty(len(places))
-        for tile in batch.tiles():
-            chances = tile.odds.take(tile.answers).astype(np.float64) / tile.totals
-            runs = np.log(np.maximum(chances[0] * chances[1], 1e-60))
-            losses = np.bincount(tile.turners, np.logaddexp(0, -tile.margins), len(runs))
-            logarithms[batch.order[tile.span]] = runs - losses
+        weights, logarithms = named_views(parameters, self.shapes), np.empty(len(places))
+        order = self._by_run(line, places)
+        for first in range(0, len(order), _PASS):
+            own = order[first : first + _PASS]
+            batch = _Pass(self, weights, line, places[own])
+            chances = np.hstack([t.right_odds.astype(np.float64) / t.totals for t in batch.tiles()])
+            scores = np.log(np.maximum(chances[0] * chances[1], 1e-60))
+            losses = np.log1p(np.exp(-np.abs(batch.margins))) - np.minimum(batch.margins, 0)
+            logarithms[own] = scores - np.bincount(batch.turners, losses, len(own))
         return logarithms
 
     def gradient(self, parameters: np.ndarray, line: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -113,43 +136,47 @@ class WindowNetwork:
         self, parameters: np.ndarray, line: np.ndarray, places: np.ndarray
     ) -> tuple[np.ndarray, dict[str, tuple[np.ndarray, np.ndarray]]]:
         """The :meth:`gradient` of the layers, and of each table the rows in use with theirs."""
-        batch = _Batch(self, parameters, line, places)
-        weights, gradient = batch.weights, np.zeros_like(parameters[self.layers])
+        weights, share = named_views(parameters, self.shapes), 1 / max(len(places), 1)
+        batch = _Pass(self, weights, line, places[self._by_run(line, places)])
+        gradient = np.zeros_like(parameters[self.layers])
         layers = {name: shape for name, shape in self.shapes.items() if name not in _TABLES}
-        slopes = named_views(gradient, layers)
-        by_turn = np.empty((self.hidden + 1, len(batch.forks)), parameters.dtype)
-        by_input = np.empty((batch.mixing.shape[1], len(places)), parameters.dtype)
-        by_axis = batch.mixing.reshape(self.hidden, -1, self.width).T.reshape(-1, self.hidden)
-        for tile in batch.tiles():
-            errors = tile.odds
-            errors *= 1 / (len(places) * tile.totals[:, None])
-            errors.reshape(-1)[tile.answers] -= 1 / len(places)
-            (class_errors, member_errors), by_place = errors, tile.states.T.copy()
+        slopes, states = named_views(gradient, layers), batch.states
 
-            slopes.classes += class_errors @ by_place
-            blame = np.empty_like(hidden := tile.states[:-1])
+        blame = np.empty_like(states)
+        for tile in batch.tiles():
+            class_errors, member_errors = errors = tile.odds
+            errors *= (share / tile.totals)[..., None]
+            errors.reshape(-1)[tile.answers] -= share
+            slopes.classes += class_errors.T @ tile.states
+            own_blame = blame[tile.span]
             for number, part in tile.parts:
-                own = member_errors[:, part]
-                slopes.members[number] += own @ by_place[part]
-                np.matmul(weights.members[number, :, :-1].T, own, out=blame[:, part])
-            blame += weights.classes[:, :-1].T @ class_errors
-
-            turn_errors = sigmoid(-tile.margins) * batch.signs[tile.turns] / -len(places)
-            by_turn[:, tile.turns] = tile.turn_states.T * turn_errors
-            firsts = np.flatnonzero(np.diff(tile.turners, prepend=-1))
-            passed = np.multiply(tile.turn_weights.T[:-1], turn_errors, order="C")
-            blame[:, tile.turners[firsts]] += np.add.reduceat(passed, firsts, axis=1)
-            blame *= 1 - hidden * hidden
-
-            slopes.mixing[:, :-1] += blame @ tile.inputs
-            slopes.mixing[:, -1] += blame @ tile.states[-1]
-            by_input[:, tile.span] = by_axis @ blame
-
+                own, slope = member_errors[part], slopes.members[number]
+                slope += own.T.dot(tile.states[part])
+                own.dot(weights.members[number], own_blame[part])
+            own_blame += class_errors @ weights.classes
+
+        turn_errors = (sigmoid(-batch.margins) * batch.signs * -share).repeat(self.hidden + 1)
+        turn_errors = turn_errors.reshape(batch.turn_states.shape)
+        by_turn = np.multiply(batch.turn_states, turn_errors, out=batch.turn_states)
+        passed = np.multiply(batch.turn_weights, turn_errors, out=batch.turn_weights)
+        first, *deeper = batch.levels
+        for level in deeper:
+            passed[: level.stop - level.start] += passed[level]
+        blame[batch.turners[first]] += passed[first]
+        blame *= np.subtract(1, np.square(states, out=states), out=states)
+
+        blame = blame[:, :-1]
+        slopes.mixing[:, :-1] = blame.T @ batch.inputs
+        slopes.mixing[:, -1] = np.ones(len(places), blame.dtype) @ blame
+        by_input = np.matmul(blame, weights.mixing[:, :-1], out=batch.inputs)
         return gradient, {
-            "embeddings": _row_sums(batch.windows.T.ravel(), by_input.reshape(self.width, -1)),
+            "embeddings": _row_sums(batch.windows.ravel(), by_input.reshape(-1, self.width)),
             "forks": _row_sums(batch.forks, by_turn),
         }
 
+    def _by_run(self, line: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return np.argsort(self.run_of.take(line.take(places)), kind="stable")
+
 
 class Trainer:
     """Trains ``parameters`` in place. A step touches only the table rows that its batch uses."""
@@ -168,93 +195,134 @@ class Trainer:
             self._tables[name].step(rows, values, rate)
 
 
-def _row_sums(rows: np.ndarray, by_axis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows``, and for each the sum of its columns of ``by_axis``."""
-    distinct, codes = np.unique(rows, return_inverse=True)
-    sums = np.empty((len(distinct), len(by_axis)), by_axis.dtype)
-    for axis, values in enumerate(by_axis):
-        sums[:, axis] = np.bincount(codes, values, len(distinct))
-    return distinct, sums
-
-
-def _turns(bounds: np.ndarray, runs: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The ways down ``runs`` to ``tokens``, by place: the place, the fork, and -1 or 1 for up."""
-    turns = [np.empty((3, 0), np.int64)]
-    places, low, high = np.arange(len(tokens)), bounds[runs], bounds[runs + 1]
-    while (wide := high - low > 1).any():
-        places, low, high = places[wide], low[wide], high[wide]
-        middle = (low + high) // 2
-        up = tokens[places] >= middle
-        turns.append(np.array([places, middle - runs[places] - 1, 2 * up - 1]))
+def _row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and for each the sum of its ``values``."""
+    if not len(rows):
+        return rows, values
+    # Sorting rows with their positions in the low bits is several times faster than an argsort.
+    bits = len(rows).bit_length()
+    keys = np.sort(rows << bits | np.arange(len(rows)))
+    rows, order = keys >> bits, keys & (2**bits - 1)
+    bounds = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1], [True]]))
+    uses = np.minimum(bounds[1:] - bounds[:-1], _FEW_USES + 1).astype(np.int8)
+    by_use, n_above = _greatest_first(uses, _FEW_USES + 1)
+    starts, n_often = bounds[by_use], n_above[-1]
+    sums = values.take(order[starts], axis=0)
+    for use, count in enumerate(n_above[1:-1], 1):
+        sums[n_often:count] += values.take(order[starts[n_often:count] + use], axis=0)
+    stops = bounds[by_use[:n_often] + 1]
+    often = values.take(order[ragged.spans(starts[:n_often], stops)[1]], axis=0)
+    sums[:n_often] = np.add.reduceat(often, ragged.offsets_of(stops - starts[:n_often])[:-1])
+    return rows[starts], sums
+
+
+def _greatest_first(counts: np.ndarray, limit: int) -> tuple[np.ndarray, list[int]]:
+    """The order of falling ``counts``, and how many exceed each number below ``limit``."""
+    order = np.argsort(negated := -counts, kind="stable")
+    return order, negated[order].searchsorted(-np.arange(limit, dtype=counts.dtype)).tolist()
+
+
+def _turns(
+    network: WindowNetwork, runs: np.ndarray, tokens: np.ndarray
+) -> tuple[list[slice], np.ndarray, np.ndarray, np.ndarray]:
+    """The ways down to ``tokens``: the span of each level, and each turn's place, fork and side.
+
+    The longest ways come first, so the places of a level are the first ones of the level above.
+    """
+    depths = network.depths.take(tokens)
+    places, counts = _greatest_first(depths, depths.max(initial=1))
+    places = places[: counts[0]]
+    tokens, following = tokens[places], runs[places] + 1
+    low, high = network.runs[following - 1], network.runs[following]
+    levels, turns, start = [], [], 0
+    for count in counts:
+        low, high = low[:count], high[:count]
+        middle = (low + high) >> 1
+        up = tokens[:count] >= middle
+        turns.append((places[:count], middle - following[:count], up))
+        levels.append(slice(start, start := start + count))
         low, high = np.where(up, middle, low), np.where(up, high, middle)
-    turns = np.hstack(turns)
-    return turns.take(np.argsort(turns[0], kind="stable"), axis=1)
+    return levels, *map(np.concatenate, zip(*turns))
+
+
+def _states(inputs: np.ndarray, mixing: np.ndarray) -> np.ndarray:
+    """The tanh layer and a last column of ones. numpy's exp is much faster than its tanh."""
+    doubled = np.zeros((mixing.shape[1], len(mixing) + 1), mixing.dtype)
+    doubled[:, :-1] = -2 * mixing.T
+    states = inputs @ doubled[:-1]
+    states += doubled[-1]
+    with np.errstate(over="ignore"):
+        np.exp(states, out=states)
+    states += 1
+    np.divide(2, states, out=states)
+    states -= 1
+    states[:, -1] = 1
+    return states
 
 
-class _Batch:
-    """The windows around some places, sorted by the class of the hidden token."""
+class _Pass:
+    """The forward pass over places that are sorted by their token's class, with one row per place.
+
+    ``margins`` are the logits of the true turns at the forks, and ``turners`` their rows.
+    """
 
     def __init__(
-        self, network: WindowNetwork, parameters: np.ndarray, line: np.ndarray, places: np.ndarray
+        self, network: WindowNetwork, weights: SimpleNamespace, line: np.ndarray, places: np.ndarray
     ):
-        self.weights = named_views(parameters, network.shapes)
-        self.mixing = np.ascontiguousarray(self.weights.mixing[:, :-1])
-        tokens = line[places]
-        runs = np.searchsorted(network.runs, tokens, "right") - 1
-        self.order = np.argsort((runs // network.side).astype(np.int16), kind="stable")
-        tokens, runs, places = tokens[self.order], runs[self.order], places[self.order]
-        self.classes = runs // network.side
-        self.members = runs - self.classes * network.side
-        self.turners, self.forks, signs = _turns(network.runs, runs, tokens)
-        self.signs = signs.astype(parameters.dtype)
-        self.bounds = np.searchsorted(self.classes, np.arange(network.side + 1)).tolist()
+        self.weights, tokens = weights, line.take(places)
+        runs = network.run_of.take(tokens).astype(np.int64)
+        classes = runs // network.side
+        self.choices = np.array([classes, runs - classes * network.side])
+        self.bounds = classes.searchsorted(np.arange(network.side + 1)).tolist()
         around = [step for step in range(-network.reach, network.reach + 1) if step]
-        self.windows = np.column_stack([line[places + step] for step in around])
+        self.windows = line.take(np.column_stack([places + step for step in around]))
+        inputs = weights.embeddings.take(self.windows, axis=0)
+        self.inputs = inputs.reshape(len(places), len(around) * network.width)
+        self.states = _states(self.inputs, weights.mixing)
+
+        self.levels, self.turners, self.forks, up = _turns(network, runs, tokens)
+        self.signs = 2 * up.astype(inputs.dtype) - 1
+        self.turn_weights = weights.forks.take(self.forks, axis=0)
+        self.turn_states = self.states.take(self.turners, axis=0)
+        self.margins = np.einsum("ij,ij->i", self.turn_weights, self.turn_states) * self.signs
 
     def tiles(self) -> Iterator[_Tile]:
-        """The forward pass over all places, a tile at a time."""
-        for first in range(0, len(self.order), _TILE):
+        """The softmaxes of all places, a tile at a time."""
+        for first in range(0, len(self.states), _TILE):
             yield _Tile(self, slice(first, first + _TILE))
 
 
 class _Tile:
-    """The values of the forward pass for a span of a batch, with one column per place.
+    """The two softmaxes for a span of a pass.
 
     ``odds`` holds the classes and then the members of the true class, before division by their
     ``totals``. ``answers`` are the flat positions of the true class and member in it.
-    ``margins`` are the logits of the true turns at the forks, and ``turners`` their columns.
     """
 
-    def __init__(self, batch: _Batch, span: slice):
-        weights, classes = batch.weights, batch.classes[span]
-        (side, n_states), size = weights.classes.shape, len(classes)
-        self.span = span
+    def __init__(self, batch: _Pass, span: slice):
+        self.span, self.states, choices = span, batch.states[span], batch.choices[:, span]
+        side, size = len(batch.weights.classes), len(self.states)
         self.parts = [
             (number, slice(max(start - span.start, 0), stop - span.start))
-            for number in range(classes[0], classes[-1] + 1)
+            for number in range(choices[0, 0], choices[0, -1] + 1)
             if (start := batch.bounds[number]) < (stop := batch.bounds[number + 1])
         ]
-        self.inputs = weights.embeddings.take(batch.windows[span], axis=0).reshape(size, -1)
-        self.states = np.ones((n_states, size), self.inputs.dtype)
-        mixed = batch.mixing @ self.inputs.T
-        mixed += weights.mixing[:, -1:]
-        np.tanh(mixed, out=self.states[:-1])
-
-        # Powers of two cost half as much as powers of e.
-        scaled = self.states * math.log2(math.e)
-        logits = np.empty((2, side, size), scaled.dtype)
-        np.matmul(weights.classes, scaled, out=logits[0])
+        self.answers = np.arange(0, 2 * size * side, side).reshape(2, size) + choices
+        with np.errstate(over="ignore", invalid="ignore"):
+            self._exponentiate(self._logits(batch.weights))
+        if not (self.totals.max() < _SAFE_ODDS and self.right_odds.min() > 1 / _SAFE_ODDS):
+            logits = self._logits(batch.weights)
+            self._exponentiate(logits - logits.max(axis=2, keepdims=True))
+
+    def _logits(self, weights: SimpleNamespace) -> np.ndarray:
+        logits = np.empty((2, len(self.states), len(weights.classes)), self.states.dtype)
+        of_classes, of_members = logits
+        np.matmul(self.states, weights.classes.T, out=of_classes)
         for number, part in self.parts:
-            np.matmul(weights.members[number], scaled[:, part], out=logits[1, :, part])
-        if max(logits.max(), -logits.min()) > _SAFE_EXPONENT:
-            logits -= logits.max(axis=1, keepdims=True)
-        self.odds = np.exp2(logits, out=logits)
-        self.totals = np.ones(side, logits.dtype) @ self.odds
-        self.answers = np.array([classes, side + batch.members[span]]) * size + np.arange(size)
-
-        self.turns = slice(*np.searchsorted(batch.turners, [span.start, span.stop]))
-        self.turners = batch.turners[self.turns] - span.start
-        self.turn_weights = weights.forks.take(batch.forks[self.turns], axis=0)
-        self.turn_states = self.states.T.take(self.turners, axis=0)
-        upward = np.einsum("ij,ij->i", self.turn_weights, self.turn_states)
-        self.margins = upward * batch.signs[self.turns]
+            self.states[part].dot(weights.members[number].T, of_members[part])
+        return logits
+
+    def _exponentiate(self, logits: np.ndarray) -> None:
+        self.odds = np.exp(logits, out=logits)
+        self.totals = self.odds @ np.ones(logits.shape[2], logits.dtype)
+        self.right_odds = self.odds.take(self.answers)

@@ -39,13 +39,12 @@ class Words:
         """Split a column of texts that holds no null."""
         spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " ")
         data, bounds = ragged.from_bytes(spaced)
-        inside = _IN_WORD[data]
-        after_gap = np.concatenate([[True], ~inside])
-        after_gap[bounds] = True
-        begins, letters = inside & after_gap[:-1], data[inside]
-        starts = np.append(np.flatnonzero(begins[inside]), len(letters))
-        coded = ragged.to_bytes(letters, starts).dictionary_encode()
-        offsets = np.searchsorted(np.flatnonzero(begins), bounds)
+        inside, apart = _IN_WORD.take(data), np.ones(len(data) + 1, bool)
+        apart[1:-1] = ~(inside[1:] & inside[:-1])
+        apart[bounds] = True
+        firsts, lasts = np.flatnonzero(inside & apart[:-1]), np.flatnonzero(inside & apart[1:])
+        words = ragged.to_bytes(data[inside], ragged.offsets_of(lasts - firsts + 1))
+        coded, offsets = words.dictionary_encode(), np.searchsorted(firsts, bounds)
         return cls(coded.dictionary.cast(pa.string()), coded.indices.to_numpy(), offsets)
 
     def bags(self, only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,8 +60,12 @@ class Words:
         return *np.divmod(pairs, size), counts
 
     def places_in(self, vocabulary: pa.Array) -> np.ndarray:
-        """For each distinct word its position in ``vocabulary``, or -1."""
-        return pc.index_in(self.distinct, value_set=vocabulary).fill_null(-1).to_numpy()
+        """For each distinct word its position in a ``vocabulary`` without repeats, or -1."""
+        # A hash table of the block's words stays small, however the vocabulary grows.
+        codes = pc.index_in(vocabulary, value_set=self.distinct).fill_null(-1).to_numpy()
+        found, places = np.flatnonzero(codes >= 0), np.full(len(self.distinct), -1, np.int32)
+        places[codes[found]] = found
+        return places
 
 
 def count_words(rows: DataFrame, *flags: str) -> DataFrame:

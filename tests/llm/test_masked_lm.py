@@ -3,6 +3,7 @@
 import math
 import random
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -101,6 +102,20 @@ def test_runs_of_tokens_are_normalized_and_have_the_right_gradient():
         assert gradient @ direction == pytest.approx((high - low).mean() / 2e-6, rel=1e-5)
 
 
+def test_a_batch_equals_its_single_places_without_numpys_slow_routines():
+    network, draw = replace(TINY, sizes=(1, 1, 2, 1, 3, 4, 1, 37, 150)), np.random.default_rng(0)
+    parameters = draw.normal(0, 0.5, len(network.initial_parameters(np.ones(200), seed=0)))
+    line, places = network.padded(draw.zipf(1.2, 600) % 200, np.array([0, 250, 600]))
+    scores = [network.log_probabilities(parameters, line, place) for place in places[:, None]]
+    gradients = [network.gradient(parameters, line, place) for place in places[:, None]]
+    with mock.patch.multiple(np, exp2=None, tanh=None, logaddexp=None, unique=None):
+        together = network.log_probabilities(parameters, line, places)
+    assert together == pytest.approx(np.ravel(scores))
+    with mock.patch.multiple(np, exp2=None, unique=None, bincount=None):
+        gradient = network.gradient(parameters, line, places)
+    assert gradient == pytest.approx(np.mean(gradients, axis=0))
+
+
 def test_the_vocabulary_grows_to_tell_all_frequent_words_apart(spark):
     words = [f"w{n:03}x" for n in range(200)]
     model = train_masked_model(frame(spark, [" ".join(words)] * 150), network=SMALL, batch_size=64)

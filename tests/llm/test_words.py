@@ -1,8 +1,10 @@
 """Splitting and counting words."""
 
 from collections import Counter
+from unittest import mock
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,3 +26,11 @@ def test_counts_cover_all_rows(spark):
     docs = frame(spark, ["a b a", None, "B", "b", ""]).selectExpr("text", "doc_id = 2 AS flagged")
     counted = Counter(map(tuple, count_words(docs, "flagged").collect()))
     assert counted == Counter([("a", 2, 1, 0), ("b", 3, 3, 1)])
+
+
+def test_a_block_hashes_its_own_words_and_not_the_whole_vocabulary():
+    words, vocabulary = Words.of(pa.array(["w7 new w0 w7"])), [f"w{n}" for n in range(1_000)]
+    with mock.patch.object(pc, "index_in", wraps=pc.index_in) as index_in:
+        assert words.places_in(pa.array(vocabulary)).tolist() == [7, -1, 0]
+    assert len(index_in.call_args.kwargs["value_set"]) == 3
+    assert words.places_in(pa.array([], pa.string())).tolist() == [-1, -1, -1]
