@@ -68,13 +68,39 @@ class RowRmsProp:
 
     def step(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
         """Move the distinct ``rows`` against their ``gradient``."""
-        square = np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
-        self._square[rows] = square = 0.99 * self._square[rows] + 0.01 * square
+        width = gradient.shape[1]
+        square = np.einsum("ij,ij->i", gradient, gradient) / width
+        self._square[rows] = square = 0.99 * self._square.take(rows) + 0.01 * square
+        move = (rate / (np.sqrt(square) + 1e-9)).repeat(width).reshape(gradient.shape)
+        move *= gradient
         moved = self.table.take(rows, axis=0)
-        moved -= gradient * (rate / (np.sqrt(square) + 1e-9))[:, None]
+        moved -= move
         self._rows.put(rows, moved.view(self._rows.dtype))
 
 
+class RowSums:
+    """Sums slopes by the row of a table, without sorting them or visiting the unused rows."""
+
+    def __init__(self, n_rows: int):
+        self._slots = np.empty(n_rows, np.int32)
+
+    def of(self, rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ``rows``, and for each the sum of its ``values``."""
+        # One use of each row is left in its slot, and the others are added to that one.
+        self._slots[rows] = uses = np.arange(len(rows), dtype=np.int32)
+        left = self._slots.take(rows) == uses
+        kept, others = np.flatnonzero(left), np.flatnonzero(~left)
+        distinct, sums = rows.take(kept), values.take(kept, axis=0)
+        self._slots[distinct] = uses[: len(kept)]
+        # As complex numbers, the columns are added two at a time.
+        unit = values.dtype if values.shape[1] % 2 else np.result_type(values, np.complex64)
+        added = values.take(others, axis=0).view(unit)
+        starts = self._slots.take(rows.take(others)).astype(np.intp) * added.shape[1]
+        cells = starts[:, None] + np.arange(added.shape[1])
+        np.add.at(sums.view(unit).ravel(), cells.ravel(), added.ravel())
+        return distinct, sums
+
+
 def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The intercept and slopes that turn ``features`` into the probability of a true label.
 

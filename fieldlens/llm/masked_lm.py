@@ -7,9 +7,9 @@ after each pass (McDonald, Hall and Mann, 2010).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.llm import ragged
-from fieldlens.llm.batches import describe_texts, map_text_blocks
+from fieldlens.llm.batches import map_text_blocks
+from fieldlens.llm.frames import or_empty, with_fields
 from fieldlens.llm.window_network import Trainer, WindowNetwork
-from fieldlens.llm.words import Words, commonest, count_words, with_word_sum
-from fieldlens.sources.scratch import materialize, scratch_scope
+from fieldlens.llm.words import Words, commonest, count_words
+from fieldlens.sources.scratch import materialize
 
 # A word too rare to learn weights for belongs to the token for its last byte.
 _ENDINGS = 256
@@ -28,8 +29,8 @@ _ENDINGS = 256
 # so that the copies have a common direction before they train apart for long.
 _PASS_ENDS = (1, 4, 16)
 _SHARDS = 256
-_SCORED_AT_ONCE = 65_536
-_LOG_USES = "_log_uses_of_rare_words"
+# Words are sorted by class this many at a time; the more, the fewer weights a pass needs.
+_SCORED_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -46,20 +47,15 @@ class MaskedModel:
     rare_uses: np.ndarray
     counts: DataFrame | None
 
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens and offsets of a block of texts; the endings come before the vocabulary."""
-        words = Words.of(texts)
+    def tokens(self, words: Words) -> np.ndarray:
+        """The token of each distinct word; the endings come before the vocabulary."""
         places = words.places_in(self.vocabulary)
-        tokens = np.where(places < 0, _last_bytes(words.distinct), places + _ENDINGS)
-        return tokens[words.codes], words.offsets
-
-    def rare_bags(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The bags of the words outside the vocabulary."""
-        return words.bags(words.places_in(self.vocabulary) < 0)
+        return np.where(places < 0, _last_bytes(words.distinct), places + _ENDINGS)
 
     def describe(self, texts: pa.Array) -> dict:
-        """The length and log-likelihood of each text, as if each unlisted word had one use."""
-        tokens, offsets = self.tokens(texts)
+        """Each text's length, its unlisted words, and its log-likelihood if these had one use."""
+        of_distinct = self.tokens(words := Words.of(texts))
+        tokens, offsets = of_distinct.take(words.codes), words.offsets
         line, places = self.network.padded(tokens, offsets)
         scores = np.where(tokens < _ENDINGS, -np.log1p(self.rare_uses).take(tokens, mode="clip"), 0)
         for first in range(0, len(places), _SCORED_AT_ONCE):
@@ -67,7 +63,10 @@ class MaskedModel:
             scores[part] += self.network.log_probabilities(self.parameters, line, places[part])
         counts = np.diff(offsets)
         totals = np.bincount(ragged.owners(offsets), scores, len(counts)).astype(np.float64)
-        return {"n_tokens": counts, "log_likelihood": totals}
+        rows, codes, repeats = words.bags(of_distinct < _ENDINGS)
+        bags = pa.StructArray.from_arrays([words.distinct.take(codes), repeats], ["word", "count"])
+        unlisted = ragged.to_lists(bags, rows.searchsorted(np.arange(len(offsets))))
+        return {"n_tokens": counts, "log_likelihood": totals, "unlisted": unlisted}
 
 
 def train_masked_model(
@@ -112,14 +111,41 @@ def score_documents(docs: DataFrame, model: MaskedModel, text: str = "text") ->
     is ``exp(-log_likelihood / n_tokens)``: the lower, the more a text reads like the corpus. A null
     text, or one without words, has 0 tokens, a sum of 0 and a null perplexity. Repeated rows stay.
     """
+    key, score = (f"_{uuid.uuid4().hex}" for _ in range(2))
+    keyed = docs.withColumn(key, F.unhex(F.md5(or_empty(text))))
+    texts = keyed.select(F.col(key).alias("digest"), F.col(text).alias("text"))
+    # Spark can split the join for a much copied text only if it is apart from the aggregation.
+    scores = materialize(_text_scores(texts, model))
+    perplexity = F.exp(F.try_divide(-F.col("log_likelihood"), F.col("n_tokens")))
+    fields = F.struct("n_tokens", "log_likelihood", perplexity.alias("perplexity"))
+    scored = keyed.join(scores.select("digest", fields).toDF(key, score), key, "left")
+    return with_fields(scored, F.col(score)).drop(key, score)
+
+
+def _text_scores(texts: DataFrame, model: MaskedModel) -> DataFrame:
+    """One row per ``digest`` with its ``n_tokens`` and ``log_likelihood``.
+
+    The pass that runs the network also lists the words outside the vocabulary. Their counts are
+    joined by ``word``, so that table may be of any size.
+    """
     local = replace(model, counts=None)
-    fields = "n_tokens long, log_likelihood double"
-    describe = partial(describe_texts, text=text, describe=local.describe, fields=fields)
-    term = F.col("count") * F.ln("n_uses")
-    scored = with_word_sum(docs, text, _LOG_USES, local.rare_bags, model.counts, term, describe)
-    total = F.col("log_likelihood") + F.col(_LOG_USES)
-    perplexity = F.exp(F.try_divide(-total, F.col("n_tokens")))
-    return scored.withColumns({"log_likelihood": total, "perplexity": perplexity}).drop(_LOG_USES)
+
+    def describe(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield pa.record_batch({"digest": block["digest"], **local.describe(block["text"])})
+
+    fields = "n_tokens long, log_likelihood double, unlisted array<struct<word string, count long>>"
+    described = map_text_blocks(texts, describe, f"digest binary, {fields}")
+    # Copies of a text share a digest, and their words must count once.
+    one = F.min(F.struct("n_tokens", "log_likelihood", "unlisted")).alias("one")
+    described = materialize(described.groupBy("digest").agg(one).select("digest", "one.*"))
+    # A word with one use adds the logarithm of 1, as does a new word.
+    reused = model.counts.where(F.col("n_uses") > 1)
+    entries = described.select("digest", F.inline("unlisted")).join(reused, "word")
+    gains = entries.select("digest", (F.col("count") * F.ln("n_uses")).alias("log_likelihood"))
+    terms = described.drop("unlisted").unionByName(gains, allowMissingColumns=True)
+    sums = [F.sum(name).alias(name) for name in ("n_tokens", "log_likelihood")]
+    return terms.groupBy("digest").agg(*sums)
 
 
 def _last_bytes(words: pa.Array) -> np.ndarray:
@@ -174,7 +200,9 @@ def _train_and_average(
         trainer = Trainer(model.network, model.parameters.copy())
         random, seen = np.random.default_rng(seed), 0
         for block in blocks:
-            line, places = model.network.padded(*model.tokens(block["text"]))
+            words = Words.of(block["text"])
+            tokens = model.tokens(words).take(words.codes)
+            line, places = model.network.padded(tokens, words.offsets)
             places, n_batches = random.permutation(places), -(-len(places) // batch_size)
             for batch in (places[first::n_batches] for first in range(n_batches)):
                 trainer.step(line, batch, learning_rate * len(batch) / batch_size)
@@ -183,36 +211,36 @@ def _train_and_average(
             for number, values in enumerate(np.array_split(trainer.parameters, _SHARDS)):
                 yield _shard_rows({number: (seen, values)})
 
-    schema = "shard int, n_tokens long, weights array<float>"
+    # As bytes, weights pass through Spark without being converted number by number.
+    schema = "shard int, n_tokens long, weights binary"
     trained = map_text_blocks(texts, train, schema)
     averaged = trained.repartition("shard").mapInArrow(_average_shards, schema).toArrow()
     if not len(averaged):
         return model.parameters
-    return ragged.from_lists(averaged.sort_by("shard")["weights"].combine_chunks())[0]
+    return np.concatenate([_weights(each) for each in averaged.sort_by("shard")["weights"]])
 
 
 def _average_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep one running sum per shard, however many tasks have sent their weights."""
     sums: dict[int, tuple] = {}
     for batch in batches:
-        values, offsets = ragged.from_lists(batch["weights"])
-        shards, counts = batch["shard"].to_numpy(), batch["n_tokens"].to_numpy()
-        for shard in np.unique(shards).tolist():
-            rows = np.flatnonzero(shards == shard)
-            weights = values[ragged.spans(offsets[rows], offsets[rows + 1])[1]]
+        shards, counts = batch["shard"].to_pylist(), batch["n_tokens"].to_pylist()
+        for shard, count, weights in zip(shards, counts, batch["weights"]):
             seen, total = sums.get(shard, (0, 0))
-            added = counts[rows] @ weights.reshape(len(rows), -1)
-            sums[shard] = seen + int(counts[rows].sum()), total + added
+            sums[shard] = seen + count, total + np.float64(count) * _weights(weights)
     if sums:
         yield _shard_rows({shard: (seen, total / seen) for shard, (seen, total) in sums.items()})
 
 
 def _shard_rows(shards: dict[int, tuple[int, np.ndarray]]) -> pa.RecordBatch:
     counts, weights = zip(*shards.values())
-    values = np.concatenate(weights).astype(np.float32)
     columns = {
         "shard": pa.array(list(shards), pa.int32()),
         "n_tokens": pa.array(counts, pa.int64()),
-        "weights": ragged.to_lists(values, ragged.offsets_of([len(each) for each in weights])),
+        "weights": pa.array([each.astype(np.float32).tobytes() for each in weights], pa.binary()),
     }
     return pa.record_batch(columns)
+
+
+def _weights(stored: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(stored.as_buffer(), np.float32)

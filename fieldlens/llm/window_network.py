@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from types import SimpleNamespace
@@ -11,14 +10,12 @@ from types import SimpleNamespace
 import numpy as np
 
 from fieldlens.llm import ragged
-from fieldlens.llm.learning import Adam, RowRmsProp, Shapes, named_views, sigmoid, zero_parameters
+from fieldlens.llm.learning import Adam, RowRmsProp, RowSums, Shapes, named_views, zero_parameters
 
-# A pass scores this many places, a tile at a time, so that its arrays stay in the CPU's cache.
-_PASS, _TILE = 4096, 512
+# A pass scores this many places, so that its arrays stay in the CPU's cache.
+_PASS = 4096
 # Numbers between this and its inverse are safe to sum and invert as 32-bit floats.
 _SAFE_ODDS = 2.0**80
-# A table row that a batch uses at most this often has its slopes added one at a time.
-_FEW_USES = 6
 # The weights that grow with the number of tokens.
 _TABLES = ("embeddings", "forks")
 
@@ -105,7 +102,7 @@ class WindowNetwork:
     def padded(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Texts in one line with enough padding between them, and each token's place in it."""
         places = np.arange(len(tokens)) + self.reach * (ragged.owners(offsets) + 1)
-        line = np.full(len(tokens) + self.reach * len(offsets), self.n_tokens)
+        line = np.full(len(tokens) + self.reach * len(offsets), self.n_tokens, np.int32)
         line[places] = tokens
         return line, places
 
@@ -114,135 +111,66 @@ class WindowNetwork:
     ) -> np.ndarray:
         """The natural logarithm of the probability of the token at each place, given its window."""
         weights, logarithms = named_views(parameters, self.shapes), np.empty(len(places))
-        order = self._by_run(line, places)
+        order = _by_run(self, line, places)
         for first in range(0, len(order), _PASS):
             own = order[first : first + _PASS]
-            batch = _Pass(self, weights, line, places[own])
-            chances = np.hstack([t.right_odds.astype(np.float64) / t.totals for t in batch.tiles()])
-            scores = np.log(np.maximum(chances[0] * chances[1], 1e-60))
-            losses = np.log1p(np.exp(-np.abs(batch.margins))) - np.minimum(batch.margins, 0)
-            logarithms[own] = scores - np.bincount(batch.turners, losses, len(own))
+            logarithms[own] = _Pass(self, weights, line, places.take(own)).log_probabilities()
         return logarithms
 
     def gradient(self, parameters: np.ndarray, line: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative of :meth:`log_probabilities`."""
         gradient = np.zeros_like(parameters)
-        gradient[self.layers], tables = self.sparse_gradient(parameters, line, places)
+        gradient[self.layers], tables = Trainer(self, parameters).sparse_gradient(line, places)
         for name, (rows, values) in tables.items():
             getattr(named_views(gradient, self.shapes), name)[rows] = values
         return gradient
 
-    def sparse_gradient(
-        self, parameters: np.ndarray, line: np.ndarray, places: np.ndarray
-    ) -> tuple[np.ndarray, dict[str, tuple[np.ndarray, np.ndarray]]]:
-        """The :meth:`gradient` of the layers, and of each table the rows in use with theirs."""
-        weights, share = named_views(parameters, self.shapes), 1 / max(len(places), 1)
-        batch = _Pass(self, weights, line, places[self._by_run(line, places)])
-        gradient = np.zeros_like(parameters[self.layers])
-        layers = {name: shape for name, shape in self.shapes.items() if name not in _TABLES}
-        slopes, states = named_views(gradient, layers), batch.states
-
-        blame = np.empty_like(states)
-        for tile in batch.tiles():
-            class_errors, member_errors = errors = tile.odds
-            errors *= (share / tile.totals)[..., None]
-            errors.reshape(-1)[tile.answers] -= share
-            slopes.classes += class_errors.T @ tile.states
-            own_blame = blame[tile.span]
-            for number, part in tile.parts:
-                own, slope = member_errors[part], slopes.members[number]
-                slope += own.T.dot(tile.states[part])
-                own.dot(weights.members[number], own_blame[part])
-            own_blame += class_errors @ weights.classes
-
-        turn_errors = (sigmoid(-batch.margins) * batch.signs * -share).repeat(self.hidden + 1)
-        turn_errors = turn_errors.reshape(batch.turn_states.shape)
-        by_turn = np.multiply(batch.turn_states, turn_errors, out=batch.turn_states)
-        passed = np.multiply(batch.turn_weights, turn_errors, out=batch.turn_weights)
-        first, *deeper = batch.levels
-        for level in deeper:
-            passed[: level.stop - level.start] += passed[level]
-        blame[batch.turners[first]] += passed[first]
-        blame *= np.subtract(1, np.square(states, out=states), out=states)
-
-        blame = blame[:, :-1]
-        slopes.mixing[:, :-1] = blame.T @ batch.inputs
-        slopes.mixing[:, -1] = np.ones(len(places), blame.dtype) @ blame
-        by_input = np.matmul(blame, weights.mixing[:, :-1], out=batch.inputs)
-        return gradient, {
-            "embeddings": _row_sums(batch.windows.ravel(), by_input.reshape(-1, self.width)),
-            "forks": _row_sums(batch.forks, by_turn),
-        }
-
-    def _by_run(self, line: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return np.argsort(self.run_of.take(line.take(places)), kind="stable")
-
 
 class Trainer:
     """Trains ``parameters`` in place. A step touches only the table rows that its batch uses."""
 
     def __init__(self, network: WindowNetwork, parameters: np.ndarray):
         self.network, self.parameters = network, parameters
-        weights = named_views(parameters, network.shapes)
+        self._weights = named_views(parameters, network.shapes)
         self._layers = Adam(parameters[network.layers])
-        self._tables = {name: RowRmsProp(getattr(weights, name)) for name in _TABLES}
+        self._tables = {name: RowRmsProp(getattr(self._weights, name)) for name in _TABLES}
+        self._gradient = np.empty_like(parameters[network.layers])
+        layers = {name: shape for name, shape in network.shapes.items() if name not in _TABLES}
+        self._slopes = named_views(self._gradient, layers)
+        self._sums = RowSums(network.n_tokens + 1)
 
     def step(self, line: np.ndarray, places: np.ndarray, rate: float) -> None:
         """Make the tokens at ``places`` likelier."""
-        gradient, tables = self.network.sparse_gradient(self.parameters, line, places)
-        self._layers.step(gradient, rate)
+        gradient, tables = self.sparse_gradient(line, places)
         for name, (rows, values) in tables.items():
             self._tables[name].step(rows, values, rate)
+        self._layers.step(gradient, rate)
 
+    def sparse_gradient(
+        self, line: np.ndarray, places: np.ndarray
+    ) -> tuple[np.ndarray, dict[str, tuple[np.ndarray, np.ndarray]]]:
+        """The gradient of the layers, and of each table the rows in use with theirs.
+
+        The next call overwrites the gradient of the layers.
+        """
+        weights, slopes, share = self._weights, self._slopes, 1 / max(len(places), 1)
+        batch = _Pass(self.network, weights, line, places.take(_by_run(self.network, line, places)))
+        states = batch.states
+        blame = batch.classes().backward(share, slopes.classes[None])
+        blame += batch.members().backward(share, slopes.members)
+        forks = self._sums.of(*batch.turns().backward(share, blame))
+        blame *= np.subtract(1, np.square(states, out=states), out=states)
+
+        blame = blame[:, :-1]
+        slopes.mixing[:, :-1] = blame.T @ batch.inputs
+        slopes.mixing[:, -1] = np.ones(len(places), blame.dtype) @ blame
+        by_input = np.matmul(blame, weights.mixing[:, :-1], out=batch.inputs)
+        embeddings = self._sums.of(batch.windows.ravel(), by_input.reshape(-1, self.network.width))
+        return self._gradient, {"embeddings": embeddings, "forks": forks}
 
-def _row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows``, and for each the sum of its ``values``."""
-    if not len(rows):
-        return rows, values
-    # Sorting rows with their positions in the low bits is several times faster than an argsort.
-    bits = len(rows).bit_length()
-    keys = np.sort(rows << bits | np.arange(len(rows)))
-    rows, order = keys >> bits, keys & (2**bits - 1)
-    bounds = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1], [True]]))
-    uses = np.minimum(bounds[1:] - bounds[:-1], _FEW_USES + 1).astype(np.int8)
-    by_use, n_above = _greatest_first(uses, _FEW_USES + 1)
-    starts, n_often = bounds[by_use], n_above[-1]
-    sums = values.take(order[starts], axis=0)
-    for use, count in enumerate(n_above[1:-1], 1):
-        sums[n_often:count] += values.take(order[starts[n_often:count] + use], axis=0)
-    stops = bounds[by_use[:n_often] + 1]
-    often = values.take(order[ragged.spans(starts[:n_often], stops)[1]], axis=0)
-    sums[:n_often] = np.add.reduceat(often, ragged.offsets_of(stops - starts[:n_often])[:-1])
-    return rows[starts], sums
-
-
-def _greatest_first(counts: np.ndarray, limit: int) -> tuple[np.ndarray, list[int]]:
-    """The order of falling ``counts``, and how many exceed each number below ``limit``."""
-    order = np.argsort(negated := -counts, kind="stable")
-    return order, negated[order].searchsorted(-np.arange(limit, dtype=counts.dtype)).tolist()
-
-
-def _turns(
-    network: WindowNetwork, runs: np.ndarray, tokens: np.ndarray
-) -> tuple[list[slice], np.ndarray, np.ndarray, np.ndarray]:
-    """The ways down to ``tokens``: the span of each level, and each turn's place, fork and side.
-
-    The longest ways come first, so the places of a level are the first ones of the level above.
-    """
-    depths = network.depths.take(tokens)
-    places, counts = _greatest_first(depths, depths.max(initial=1))
-    places = places[: counts[0]]
-    tokens, following = tokens[places], runs[places] + 1
-    low, high = network.runs[following - 1], network.runs[following]
-    levels, turns, start = [], [], 0
-    for count in counts:
-        low, high = low[:count], high[:count]
-        middle = (low + high) >> 1
-        up = tokens[:count] >= middle
-        turns.append((places[:count], middle - following[:count], up))
-        levels.append(slice(start, start := start + count))
-        low, high = np.where(up, middle, low), np.where(up, high, middle)
-    return levels, *map(np.concatenate, zip(*turns))
+
+def _by_run(network: WindowNetwork, line: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return network.run_of.take(line.take(places)).argsort(kind="stable")
 
 
 def _states(inputs: np.ndarray, mixing: np.ndarray) -> np.ndarray:
@@ -261,68 +189,145 @@ def _states(inputs: np.ndarray, mixing: np.ndarray) -> np.ndarray:
 
 
 class _Pass:
-    """The forward pass over places that are sorted by their token's class, with one row per place.
-
-    ``margins`` are the logits of the true turns at the forks, and ``turners`` their rows.
-    """
+    """The forward pass over places that are sorted by their token's class, one row per place."""
 
     def __init__(
         self, network: WindowNetwork, weights: SimpleNamespace, line: np.ndarray, places: np.ndarray
     ):
-        self.weights, tokens = weights, line.take(places)
-        runs = network.run_of.take(tokens).astype(np.int64)
-        classes = runs // network.side
-        self.choices = np.array([classes, runs - classes * network.side])
-        self.bounds = classes.searchsorted(np.arange(network.side + 1)).tolist()
+        self.network, self.weights, self.tokens = network, weights, line.take(places)
+        self.runs = network.run_of.take(self.tokens).astype(np.intp)
+        self.class_of = self.runs // network.side
         around = [step for step in range(-network.reach, network.reach + 1) if step]
-        self.windows = line.take(np.column_stack([places + step for step in around]))
+        self.windows = np.empty((len(places), len(around)), np.intp)
+        for column, step in enumerate(around):
+            self.windows[:, column] = line.take(places + step)
         inputs = weights.embeddings.take(self.windows, axis=0)
         self.inputs = inputs.reshape(len(places), len(around) * network.width)
         self.states = _states(self.inputs, weights.mixing)
 
-        self.levels, self.turners, self.forks, up = _turns(network, runs, tokens)
-        self.signs = 2 * up.astype(inputs.dtype) - 1
-        self.turn_weights = weights.forks.take(self.forks, axis=0)
-        self.turn_states = self.states.take(self.turners, axis=0)
-        self.margins = np.einsum("ij,ij->i", self.turn_weights, self.turn_states) * self.signs
+    def classes(self) -> _Softmax:
+        """The choice of each token's class."""
+        bounds = [0, len(self.states)]
+        return _Softmax(self.states, self.weights.classes[None], bounds, self.class_of)
+
+    def members(self) -> _Softmax:
+        """The choice of each token's run among the members of its class."""
+        side = self.network.side
+        bounds = self.class_of.searchsorted(np.arange(side + 1)).tolist()
+        return _Softmax(self.states, self.weights.members, bounds, self.runs - self.class_of * side)
 
-    def tiles(self) -> Iterator[_Tile]:
-        """The softmaxes of all places, a tile at a time."""
-        for first in range(0, len(self.states), _TILE):
-            yield _Tile(self, slice(first, first + _TILE))
+    def turns(self) -> _Turns:
+        """The choice of each token within its run."""
+        return _Turns(self)
 
+    def log_probabilities(self) -> np.ndarray:
+        """The natural logarithm of the chance that all three choices are right."""
+        scores = np.log(np.maximum(self.classes().chances() * self.members().chances(), 1e-60))
+        turns = self.turns()
+        scores[turns.places] -= turns.losses()
+        return scores
 
-class _Tile:
-    """The two softmaxes for a span of a pass.
 
-    ``odds`` holds the classes and then the members of the true class, before division by their
-    ``totals``. ``answers`` are the flat positions of the true class and member in it.
+class _Softmax:
+    """A softmax in which the places between each two ``bounds`` use the next one of ``layers``.
+
+    ``odds`` are not yet divided by their ``totals``, and ``answers`` are the flat positions of the
+    true ``choices`` in them.
     """
 
-    def __init__(self, batch: _Pass, span: slice):
-        self.span, self.states, choices = span, batch.states[span], batch.choices[:, span]
-        side, size = len(batch.weights.classes), len(self.states)
+    def __init__(
+        self, states: np.ndarray, layers: np.ndarray, bounds: list[int], choices: np.ndarray
+    ):
+        side = layers.shape[1]
+        self.states, self.odds = states, np.empty((len(states), side), states.dtype)
+        self.answers = np.arange(0, self.odds.size, side) + choices
         self.parts = [
-            (number, slice(max(start - span.start, 0), stop - span.start))
-            for number in range(choices[0, 0], choices[0, -1] + 1)
-            if (start := batch.bounds[number]) < (stop := batch.bounds[number + 1])
+            (number, span := slice(start, stop), layers[number], states[span], self.odds[span])
+            for number, (start, stop) in enumerate(zip(bounds, bounds[1:]))
+            if start < stop
         ]
-        self.answers = np.arange(0, 2 * size * side, side).reshape(2, size) + choices
         with np.errstate(over="ignore", invalid="ignore"):
-            self._exponentiate(self._logits(batch.weights))
-        if not (self.totals.max() < _SAFE_ODDS and self.right_odds.min() > 1 / _SAFE_ODDS):
-            logits = self._logits(batch.weights)
-            self._exponentiate(logits - logits.max(axis=2, keepdims=True))
-
-    def _logits(self, weights: SimpleNamespace) -> np.ndarray:
-        logits = np.empty((2, len(self.states), len(weights.classes)), self.states.dtype)
-        of_classes, of_members = logits
-        np.matmul(self.states, weights.classes.T, out=of_classes)
-        for number, part in self.parts:
-            self.states[part].dot(weights.members[number].T, of_members[part])
-        return logits
-
-    def _exponentiate(self, logits: np.ndarray) -> None:
-        self.odds = np.exp(logits, out=logits)
-        self.totals = self.odds @ np.ones(logits.shape[2], logits.dtype)
+            self._exponentiate(shifted=False)
+        greatest, least = self.totals.max(initial=1), self.right_odds.min(initial=1)
+        if not (greatest < _SAFE_ODDS and least > 1 / _SAFE_ODDS):
+            self._exponentiate(shifted=True)
+
+    def chances(self) -> np.ndarray:
+        """The probability of each true choice."""
+        return self.right_odds.astype(np.float64) / self.totals
+
+    def backward(self, share: float, slopes: np.ndarray) -> np.ndarray:
+        """Write the ``slopes`` of the layers and return those of the states; uses up the odds."""
+        scales = share / self.totals
+        self.odds *= scales[:, None]
+        self.odds.put(self.answers, self.right_odds * scales - share)
+        blame = np.empty_like(self.states)
+        slopes.fill(0)
+        for number, span, layer, states, errors in self.parts:
+            errors.T.dot(states, slopes[number])
+            errors.dot(layer, blame[span])
+        return blame
+
+    def _exponentiate(self, shifted: bool) -> None:
+        for _, _, layer, states, logits in self.parts:
+            states.dot(layer.T, logits)
+        if shifted:
+            self.odds -= self.odds.max(axis=1, keepdims=True)
+        np.exp(self.odds, out=self.odds)
+        self.totals = self.odds @ np.ones(self.odds.shape[1], self.odds.dtype)
         self.right_odds = self.odds.take(self.answers)
+
+
+class _Turns:
+    """The turns on the ways down to the tokens of a pass, one level after the other.
+
+    ``places`` are the rows that have a turn. The longest ways come first, so the places of a level
+    are the first ones of the level above. ``margins`` are the logits of the true turns.
+    """
+
+    def __init__(self, batch: _Pass):
+        network, dtype = batch.network, batch.states.dtype
+        heights = -network.depths.take(batch.tokens)
+        order = heights.argsort(kind="stable")
+        steps = np.arange(0, heights.min(initial=-1), -1, dtype=heights.dtype)
+        counts = heights.take(order).searchsorted(steps).tolist()
+        self.places = order[: counts[0]]
+
+        # A fork is numbered by the token after it, less the number of runs up to its own.
+        runs = batch.runs.take(self.places)
+        goal, low = batch.tokens.take(self.places) - runs - 1, network.runs.take(runs) - runs - 1
+        size = network.runs.take(runs + 1) - network.runs.take(runs)
+        turns = []
+        for count in counts:
+            low, size = low[:count], size[:count]
+            fork = low + (half := size >> 1)
+            up = (goal[:count] >= fork).astype(np.intp)
+            turns.append((self.places[:count], fork, up))
+            low, size = low + half * up, half + (size & up)
+        turners, self.forks, up = map(np.concatenate, zip(*turns))
+
+        self.counts, self.signs = counts, 2 * up.astype(dtype) - 1
+        self.weights = batch.weights.forks.take(self.forks, axis=0)
+        self.states = batch.states.take(turners, axis=0)
+        self.margins = np.einsum("ij,ij->i", self.weights, self.states) * self.signs
+
+    def losses(self) -> np.ndarray:
+        """For each of ``places``, the negative logarithm of the chance of its true turns."""
+        losses = np.log(1 + np.exp(-np.abs(self.margins))) - np.minimum(self.margins, 0)
+        return self._by_place(losses.astype(np.float64))
+
+    def backward(self, share: float, blame: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add the slopes of the states to ``blame``, and return each turn's fork and its slope."""
+        with np.errstate(over="ignore"):
+            errors = self.signs * -share / (1 + np.exp(self.margins))
+        errors = errors.repeat(self.states.shape[1]).reshape(self.states.shape)
+        passed = self._by_place(np.multiply(self.weights, errors, out=self.weights))
+        passed += blame.take(self.places, axis=0)
+        blame[self.places] = passed
+        return self.forks, np.multiply(self.states, errors, out=self.states)
+
+    def _by_place(self, values: np.ndarray) -> np.ndarray:
+        start, *deeper = self.counts
+        for count in deeper:
+            values[:count] += values[start : (start := start + count)]
+        return values[: len(self.places)]

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,10 @@ from fieldlens.sources.scratch import materialize
 
 # Once the separators beyond ASCII are spaces, a single byte tells whether it is part of a word.
 _WIDE_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
-_IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+_IN_WORD = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
+_FIRST_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
+# A task adds up this many counts of its blocks before it hands them to Spark.
+_COUNTS_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -39,13 +43,13 @@ class Words:
         """Split a column of texts that holds no null."""
         spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " ")
         data, bounds = ragged.from_bytes(spaced)
-        inside, apart = _IN_WORD.take(data), np.ones(len(data) + 1, bool)
-        apart[1:-1] = ~(inside[1:] & inside[:-1])
-        apart[bounds] = True
-        firsts, lasts = np.flatnonzero(inside & apart[:-1]), np.flatnonzero(inside & apart[1:])
-        words = ragged.to_bytes(data[inside], ragged.offsets_of(lasts - firsts + 1))
-        coded, offsets = words.dictionary_encode(), np.searchsorted(firsts, bounds)
-        return cls(coded.dictionary.cast(pa.string()), coded.indices.to_numpy(), offsets)
+        # A space before each text keeps it from the last, and those at the end leave room to read.
+        bounds, data = bounds.tolist(), memoryview(data)
+        line = b" ".join([b"", *(data[a:b] for a, b in zip(bounds, bounds[1:])), b" " * 8])
+        inside = np.frombuffer(line.translate(_IN_WORD), bool)
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        offsets = edges.searchsorted(bounds + np.arange(len(bounds)), "right") // 2
+        return cls(*_coded(line, edges), offsets)
 
     def bags(self, only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text number, word code and count for each distinct word of each text, by text.
@@ -68,6 +72,24 @@ class Words:
         return places
 
 
+def _coded(line: bytes, edges: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words and each word's code; ``edges`` are where words start and stop, in turn.
+
+    Numbers hash faster than strings, so a word of up to eight bytes is read as one. A longer word
+    gets a serial number above a low byte of zero, which no word starts with.
+    """
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    pieces = ragged.to_bytes(np.frombuffer(line, np.uint8), np.append(edges, len(line)))
+    eights = np.ndarray(len(line) - 7, "<u8", line, strides=1)
+    keys, long = eights[starts] & _FIRST_BYTES.take(sizes, mode="clip"), np.flatnonzero(sizes > 8)
+    serials = pieces.take(2 * long).dictionary_encode().indices.to_numpy()
+    keys[long] = serials.astype(np.uint64) << 8
+    codes, distinct = pd.factorize(keys, size_hint=len(keys) // 4)
+    one_use = np.empty(len(distinct), np.intp)
+    one_use.put(codes, np.arange(0, len(edges), 2))
+    return pieces.take(one_use).cast(pa.string()), codes
+
+
 def count_words(rows: DataFrame, *flags: str) -> DataFrame:
     """Each ``word`` of the column ``text`` with its ``n_uses`` and ``n_docs``, over all rows.
 
@@ -76,20 +98,37 @@ def count_words(rows: DataFrame, *flags: str) -> DataFrame:
     """
     counts = ["n_uses", "n_docs", *flags]
 
+    def count_block(block: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words.of(block["text"])
+        texts, codes, _ = words.bags()
+        marks = [block[flag].fill_null(False).to_numpy(zero_copy_only=False) for flag in flags]
+        counted = [words.codes, codes, *(codes[marked[texts]] for marked in marks)]
+        totals = [np.bincount(each, minlength=len(words.distinct)) for each in counted]
+        return pa.record_batch([words.distinct, *totals], ["word", *counts])
+
     def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            words = Words.of(block["text"])
-            texts, codes, _ = words.bags()
-            marks = [block[flag].fill_null(False).to_numpy(zero_copy_only=False) for flag in flags]
-            counted = [words.codes, codes, *(codes[marked[texts]] for marked in marks)]
-            totals = [np.bincount(each, minlength=len(words.distinct)) for each in counted]
-            yield pa.record_batch([words.distinct, *totals], ["word", *counts])
+        waiting, n_waiting = [], 0
+        for counted in map(count_block, blocks):
+            waiting.append(counted)
+            if (n_waiting := n_waiting + len(counted)) >= _COUNTS_AT_ONCE:
+                yield _summed_by_word(waiting)
+                waiting, n_waiting = [], 0
+        if n_waiting:
+            yield _summed_by_word(waiting)
 
     schema = ", ".join(["word string", *(f"{name} long" for name in counts)])
     partial = map_text_blocks(rows.select("text", *flags), count, schema)
     return partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in counts))
 
 
+def _summed_by_word(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    words, *counts = pa.concat_batches(batches).columns
+    coded = words.dictionary_encode()
+    codes = coded.indices.to_numpy().astype(np.intp)
+    sums = [np.bincount(codes, each.to_numpy()).astype(np.int64) for each in counts]
+    return pa.record_batch([coded.dictionary, *sums], batches[0].schema)
+
+
 def with_word_sum(
     docs: DataFrame,
     text: str,

@@ -8,6 +8,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
+from fieldlens.llm import batches
 from fieldlens.llm.jobs import fluency_scores
 from fieldlens.llm.learning import named_views
 from fieldlens.llm.masked_lm import score_documents, train_masked_model
@@ -135,6 +136,14 @@ def test_rare_words_share_their_ending_by_their_own_counts(spark):
     assert model.rare_uses[ord("x")] == 12
 
 
+def test_scoring_sends_the_texts_to_python_once(spark, model):
+    with mock.patch.object(batches, "valid_text", wraps=batches.valid_text) as sent:
+        rows = by_id(score_documents(frame(spark, ["w1 new w2", "w3", "w1 new w2"]), model))
+    assert sent.call_count == 1
+    assert [rows[n].n_tokens for n in range(3)] == [3, 1, 3]
+    assert rows[0].log_likelihood == rows[2].log_likelihood
+
+
 @pytest.mark.parametrize("n_learned", [0, 100])
 def test_odd_rows_in_training_and_scoring(spark, n_learned):
     docs = odd_frame(spark)

@@ -5,6 +5,7 @@ from unittest import mock
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,3 +35,26 @@ def test_a_block_hashes_its_own_words_and_not_the_whole_vocabulary():
         assert words.places_in(pa.array(vocabulary)).tolist() == [7, -1, 0]
     assert len(index_in.call_args.kwargs["value_set"]) == 3
     assert words.places_in(pa.array([], pa.string())).tolist() == [-1, -1, -1]
+
+
+def test_words_that_differ_in_one_byte_stay_apart_at_any_length():
+    words = [stem * size + end for size in range(18) for stem in "aé" for end in "ab1"]
+    split = Words.of(pa.array([*words, "", "\x00".join(words), "!"]))
+    assert split.distinct.to_pylist() == list(dict.fromkeys(words))
+    assert split.distinct.take(split.codes).to_pylist() == words * 2
+    n_words = len(words)
+    assert split.offsets.tolist() == [*range(n_words + 1), n_words, 2 * n_words, 2 * n_words]
+
+
+@pytest.mark.parametrize("n_words, sizes", [(3, [8]), (100_000, [6, 2])])
+def test_a_task_adds_up_its_blocks_in_bounded_memory(spark, n_words, sizes):
+    with mock.patch("fieldlens.llm.words.map_text_blocks") as mapped:
+        count_words(frame(spark, [""]).selectExpr("text", "true AS flagged"), "flagged")
+    words = [f"w{n}" for n in range(n_words)]
+    block = pa.record_batch({"text": [" ".join(words * 2), "w0"], "flagged": [True, False]})
+    batches = list(mapped.call_args.args[1](iter([block] * 8)))
+    assert len(batches) == len(sizes)
+    for batch, size in zip(batches, sizes):
+        first, *others = zip(*batch.to_pydict().values())
+        assert first == ("w0", 3 * size, 2 * size, size)
+        assert others == [(word, 2 * size, size, size) for word in words[1:]]
